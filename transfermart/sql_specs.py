@@ -19,7 +19,11 @@ def specified_queries() -> list[str]:
 
 def sql_spec(name: str) -> str:
     """The query's statement, complete with the shared definitions that it uses."""
-    statement = _statements()[name].read_text().strip()
+    return with_shared_definitions(_statements()[name].read_text().strip())
+
+
+def with_shared_definitions(statement: str) -> str:
+    """Any statement, preceded by the shared definitions that it uses."""
     definitions = _definitions_for(statement, {})
     if not definitions:
         return statement
