@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
+from transfermart.operators import timeline
 from transfermart.session import build_session
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.warehouse import Warehouse
@@ -36,7 +37,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of source tables: the generated ones, a small and very dirty one, and an empty one."""
+    """Folders of source tables: the generated ones, a small dirty one and an empty one."""
     generated = {sf: f"{os.environ['TEST_DATA_DIR']}/{sf}" for sf in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **generated,
@@ -52,15 +53,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def scratch(spark) -> Iterator[Scratch]:
-    """Scratch space that is removed after the test."""
-    with Scratch(spark) as space:
+def scratch(request) -> Iterator[Scratch]:
+    """Scratch space in the session that the test uses, removed after the test."""
+    session = "sliced_finely" if "sliced_finely" in request.fixturenames else "spark"
+    with Scratch(request.getfixturevalue(session)) as space:
         yield space
 
 
 @pytest.fixture
-def sliced_finely(spark) -> SparkSession:
-    """A session that spreads even a few rows over many partitions and never merges them."""
+def sliced_finely(spark, monkeypatch) -> SparkSession:
+    """A session that spreads even a few rows over many partitions, and treats small keys as hot."""
+    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "13")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

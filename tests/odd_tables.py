@@ -52,7 +52,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, columns in SOURCE_SCHEMAS.items():
         fields = [column.split()[:2] for column in columns.split(",")]
         schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -169,7 +170,8 @@ def _message(rng: Random, number: int) -> dict:
     }
     text = json.dumps({"params": {"result": log}, "extra": [1]}, indent=rng.choice([None, 1]))
     garbled = [None, "", text[:-3], f"{text} x", f"[{text}]", text.replace('"', "'"), "null", "7"]
-    no_event = ["{}", '{"params": 1}', '{"params": {"result": "0x1"}}', '{"params": {"result": []}}']
+    no_event = ["{}", '{"params": 1}', '{"params": {"result": "0x1"}}']
+    no_event += ['{"params": {"result": []}}']
     return {
         "message_id": number,
         "received_at": datetime(2025, 3, 14, 22) + rng.choice(OFFSETS),

@@ -16,7 +16,7 @@ def run(spark, warehouse, data_dirs, tmp_path):
     return lambda line, *more: main([*line.format(**places).split(), *more], session)
 
 
-def test_stages_run_one_by_one_give_the_result_of_the_whole(run, spark, data_dirs, tmp_path, capsys):
+def test_single_stages_give_the_result_of_the_whole(run, spark, data_dirs, tmp_path, capsys):
     for line in (
         "set-up --source {source}",
         "enrich --full-refresh",

@@ -100,7 +100,8 @@ def test_files_hold_disjoint_times_and_a_range_opens_only_its_own(
 ):
     table = build_enriched(warehouse, History.read(sliced_finely, data_dirs["sf0.01"]))
     by_file = table.read().groupBy(F.input_file_name())
-    spans = sorted(by_file.agg(F.min("block_timestamp"), F.max("block_timestamp")).dropna().collect(), key=lambda s: s[1:])
+    spans = by_file.agg(F.min("block_timestamp"), F.max("block_timestamp")).dropna().collect()
+    spans.sort(key=lambda span: span[1:])
     assert len(spans) > 14
     assert all(earlier[2] <= later[1] for earlier, later in zip(spans, spans[1:]))
 

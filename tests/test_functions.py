@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame
-from transfermart.functions import clock, hexadecimal, text_formats
+from transfermart.functions import clock, hexadecimal, money, text_formats
 
 _RNG = Random(3)
 WORDS = [0, 1, 2**53 + 1, 2**64 - 1, 2**64, 10**38 - 1, 10**38, 10**72, 2**256 - 1]
@@ -25,10 +25,8 @@ def evaluate(spark, kind, values, expression):
 @pytest.mark.parametrize("spelling", ["0x{:x}", "0x{:064X}"])
 def test_words_decode_exactly(spark, spelling):
     texts = [spelling.format(word) for word in WORDS]
-    decoded = [
-        evaluate(spark, "string", texts, decode)
-        for decode in (hexadecimal.hex_to_text, hexadecimal.hex_to_double, hexadecimal.hex_to_decimal)
-    ]
+    decoders = (hexadecimal.hex_to_text, hexadecimal.hex_to_double, hexadecimal.hex_to_decimal)
+    decoded = [evaluate(spark, "string", texts, decode) for decode in decoders]
     assert decoded[0] == [str(word) for word in WORDS]
     assert decoded[1] == [float(word) for word in WORDS]
     assert decoded[2] == [word if word < 10**38 else None for word in WORDS]
@@ -48,6 +46,11 @@ def test_length_limits_count_digits_but_a_decimal_counts_value(spark):
     assert longs == [16**15 - 1, None]
 
 
+def test_base_units_keep_every_digit_of_a_double(spark):
+    amounts = [0.9, 2.0**62, *(float(word) for word in WORDS if word < 10**37)]
+    assert evaluate(spark, "double", amounts, money.exact_units) == list(map(int, amounts))
+
+
 def test_times_are_cut_alike_in_any_zone_and_century(spark):
     times = [datetime(2025, 3, 9, 2, 44, 59, 999999), datetime(1969, 12, 31, 23, 59, 59, 5)]
     times += [datetime(2025, 11, 2, 1, 30), datetime(9999, 12, 31, 23, 59, 59, 1)]
@@ -73,12 +76,19 @@ def test_only_a_whole_json_object_has_members(spark):
     broken = [None, "", "[]", "null", '{"a":1', '{"a":1} x', '{"a":1}]', "{'a':1}", '{"a":NaN}']
     broken += ['{"a":1},{"b":2}', '[{"a":1}]']
     texts = [' {"b": 1, "a": null} ', "{}", *broken]
-    keys = evaluate(spark, "string", texts, lambda text: F.map_keys(text_formats.json_members(text)))
+    keys = evaluate(spark, "string", texts, lambda t: F.map_keys(text_formats.json_members(t)))
     assert keys == [["b", "a"], [], *[None] * len(broken)]
 
 
+def test_json_must_fit_its_schema_throughout(spark):
+    texts = ['{"a": [1], "extra": 2}', '{"a": [1, "x"]}', '{"a": 1}', '{"a": [1.5]}', "[]"]
+    schema = "struct<a: array<int>>"
+    parsed = evaluate(spark, "string", texts, lambda text: text_formats.json_as(text, schema))
+    assert parsed == [([1],), *[None] * 4]
+
+
 def test_csv_fields_are_exact_and_may_be_very_long(spark):
     long = 'x""' * 50_000
     lines = ['a,"b, ""c"""', " a , b ", f'a,"{long}"', "a", "a,b,c", "a,", 'a,""', 'a,"b', None]
-    fields = evaluate(spark, "string", lines, lambda line: text_formats.csv_fields(line, ("p", "q")))
+    fields = evaluate(spark, "string", lines, lambda t: text_formats.csv_fields(t, ("p", "q")))
     assert fields == [("a", 'b, "c"'), (" a ", " b "), ("a", 'x"' * 50_000), *[None] * 6]

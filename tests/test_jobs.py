@@ -69,13 +69,13 @@ def test_the_newest_of_plain_staged_files_is_loaded_once(spark, warehouse, tmp_p
     stage("01", {"older": "0x1"}).write_bytes(b"not parquet")
     stage("02", {"a": "0x5", "zero": "0x0", "bad": "0xzz", "huge": "0x" + "f" * 40, None: "0x6"})
     metadata = frame(spark, "asset_metadata", [asset()])
-    counts = [
-        backfill.backfill_newest_file(warehouse, str(tmp_path / "stage"), metadata) for _ in range(2)
-    ]
+    folder = str(tmp_path / "stage")
+    counts = [backfill.backfill_newest_file(warehouse, folder, metadata) for _ in range(2)]
     assert counts == [2, 1], "only the row without a complete key is inserted again"
     name = "logs/date=2025-03-02/logs.parquet"
+    set_aside = warehouse.read("set_aside_logs")
     assert_same_rows(
-        warehouse.read("set_aside_logs").select("file_name", "transaction_hash", "reason").collect(),
+        set_aside.select("file_name", "transaction_hash", "reason").collect(),
         [(name, "bad", "undecodable_amount"), (name, "huge", "oversized_amount")],
     )
 
@@ -129,7 +129,8 @@ def test_deliveries_may_come_twice_in_parts_and_out_of_order(warehouse, odd, mat
 
 def test_price_history_is_inserted_once(warehouse, odd):
     table = setup.load_prices(warehouse, odd("token_prices"))
-    counts = [deliveries.load_price_history(warehouse, odd("price_csv_lines")).count() for _ in "12"]
+    lines = odd("price_csv_lines")
+    counts = [deliveries.load_price_history(warehouse, lines).count() for _ in range(2)]
     assert counts[0] > 0 and counts[1] == 0
     assert table.read().count() == odd("token_prices").count() + counts[0]
     assert warehouse.read("invalid_price_lines").count() > 0

@@ -43,7 +43,8 @@ def test_a_forecast_follows_the_rhythm_and_ignores_an_outage_and_the_future(spar
         for hour in range(24)
         for number in range(0 if (day, hour) == (4, 12) else rhythm[hour] + rng.randint(-3, 3))
     ]
-    events = frame(spark, "blockchain string, transaction_hash string, block_timestamp timestamp_ntz", events)
+    columns = "blockchain string, transaction_hash string, block_timestamp timestamp_ntz"
+    events = frame(spark, columns, events)
     forecasts = backtest(events).select("hour", "forecast").collect()
     assert all(abs(forecast - rhythm[hour.hour]) < 4 for hour, forecast in forecasts)
     blind = backtest(events.where("day(block_timestamp) < 13")).select("hour", "forecast")

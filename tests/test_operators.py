@@ -36,6 +36,7 @@ def test_running_totals_carry_across_slices(sliced_finely, scratch):
     rng = Random(5)
     keys = ["hot"] * 6 + ["a", "b", "c", None]
     rows = [(rng.choice(keys), step, rng.choice([None, *range(-9, 9)])) for step in range(600)]
+    rows += [("small", 0, 4), ("small", 1, 5)]
     expected = []
     for _, own in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
         seen = []
@@ -45,9 +46,9 @@ def test_running_totals_carry_across_slices(sliced_finely, scratch):
 
     values = frame(sliced_finely, "key string, step int, value bigint", rows)
     timeline = Timeline.of(values, ["key"], ["step"], scratch)
-    assert timeline.rows.groupBy("timeline_slice").count().agg(F.max("count")).first()[0] < 100
-    running = timeline.with_preceding(sum=total("value"), low=least("value"), high=greatest("value"))
-    assert_same_rows(running.to_frame().collect(), expected)
+    assert timeline.sliced.groupBy("timeline_slice").count().agg(F.max("count")).first()[0] < 100
+    folds = {"sum": total("value"), "low": least("value"), "high": greatest("value")}
+    assert_same_rows(timeline.with_preceding(**folds).to_frame().collect(), expected)
 
 
 def test_as_of_sees_all_that_is_known_and_nothing_later(sliced_finely, scratch):
@@ -55,10 +56,11 @@ def test_as_of_sees_all_that_is_known_and_nothing_later(sliced_finely, scratch):
     times = [None, *range(12)]
     facts = [(rng.choice("aaaabz"), rng.choice(times[1:]), number) for number in range(400)]
     known = [(rng.choice("aab"), rng.choice(times), rng.randrange(999)) for _ in range(40)]
-    expected = [
-        (key, time, number, max((v for k, t, v in known if k == key and (t or 0) <= time), default=None))
-        for key, time, number in facts
-    ]
+
+    def best(key, time):
+        return max((v for k, t, v in known if k == key and (t or 0) <= time), default=None)
+
+    expected = [(key, time, number, best(key, time)) for key, time, number in facts]
     answered = as_of(
         frame(sliced_finely, "key string, time int, number int", facts),
         frame(sliced_finely, "key string, since int, value int", known),

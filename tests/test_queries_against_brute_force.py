@@ -70,7 +70,8 @@ def address_components(rows, tables):
         if small is not large:
             large |= small
             clusters |= dict.fromkeys(small, large)
-    names = {id(members): min(members) for members in {id(c): c for c in clusters.values()}.values()}
+    distinct = {id(members): members for members in clusters.values()}
+    names = {identity: min(members) for identity, members in distinct.items()}
     assert_same_rows(rows, [(a, names[id(own)], len(own)) for a, own in clusters.items()])
 
 
@@ -118,7 +119,7 @@ def realized_gains_fifo(rows, tables):
             if time is None or raw is None or raw >= 1e30:
                 total["skipped"] += 1
                 continue
-            left, unit = int(Decimal(repr(raw))), None if usd is None else usd / raw
+            left, unit = int(raw), None if usd is None else usd / raw
             if holder == receiver:
                 queue.append([left, unit])
                 continue
@@ -219,8 +220,9 @@ def address_kind_classifier(rows, tables):
                GROUP BY 1 HAVING min(kind) = max(kind)"""
         )
     )
+    held_out = [row for row in rows if row.held_out]
     contracts, wallets = (
-        np.array([row.dapp_score for row in rows if row.held_out and kinds.get(row.address) == kind])
+        np.array([row.dapp_score for row in held_out if kinds.get(row.address) == kind])
         for kind in ("dapp", "eoa")
     )
     if min(len(contracts), len(wallets)) >= 50:
@@ -291,7 +293,11 @@ CASES = [(name, data) for data in ("odd", "sf0.001", "sf0.1", "empty") for name
 @pytest.fixture(scope="module")
 def results(spark, data_dirs, run_ahead):
     queries = all_queries()
-    return run_ahead(lambda name, data: queries[name](spark.newSession(), data_dirs[data]).collect())
+
+    def run(name: str, data: str) -> list:
+        return queries[name](spark.newSession(), data_dirs[data]).collect()
+
+    return run_ahead(run)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

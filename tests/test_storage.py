@@ -12,7 +12,8 @@ from tests.rows import at, frame
 from transfermart.operators.days import DayRange
 from transfermart.storage.files import Folder
 from transfermart.storage.scratch import Scratch, shared_folder
-from transfermart.storage.table import Progress, SchemaMismatch, TableSpec
+from transfermart.storage.table import SchemaMismatch
+from transfermart.storage.versions import Progress, TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 COLUMNS = "key int, time timestamp_ntz, value string NOT NULL"
@@ -49,9 +50,9 @@ def test_upsert_moves_a_row_between_days_and_leaves_other_files_alone(table, row
     assert table.read(first_day).inputFiles() == untouched
 
 
-def test_upsert_deletes_and_inserts_in_one_change(table, rows):
+def test_matching_rows_are_deleted_and_others_inserted_in_one_change(table, rows):
     version = table.version
-    table.upsert(rows((9, None, "new")), delete=rows(*STORED[:2]).select("value"))
+    table.replace_matching(rows(*STORED[:2]).select("value"), rows((9, None, "new")))
     assert_same_rows(table.read().collect(), [*STORED[2:], (9, None, "new")])
     assert table.version == version + 1
 
@@ -109,6 +110,18 @@ def test_compaction_keeps_the_rows_in_fewer_files(table, rows):
     assert_same_rows(table.read().collect(), STORED + added)
 
 
+def test_a_set_of_days_may_name_the_rows_without_a_time(table):
+    assert_same_rows(table.read({date(2025, 3, 2), None}).collect(), STORED[1:])
+
+
+def test_unused_folders_are_reported_but_not_removed(table, rows):
+    assert table.unused_folders() == []
+    table.upsert(rows((2, at("05 10:00"), "moved")))
+    (unused,) = table.unused_folders()
+    assert unused.endswith("2025-03-02") and Path(unused).is_dir()
+    assert not any(unused in file for file in table.read().inputFiles())
+
+
 def test_tables_are_readable_by_name_from_a_path_with_odd_characters(spark, tmp_path, rows):
     session = spark.newSession()
     Warehouse(session, str(tmp_path / "a b=c%ü")).table(SPEC).replace(rows(*STORED))
@@ -127,6 +140,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_pin(spark, scratch):
+    first = scratch.pin(spark.range(3), replacing=spark.range(1))
+    (file, *_) = first.inputFiles()
+    assert scratch.pin(first.where("id > 0"), replacing=first).count() == 2
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.rows import TOKEN, asset, at, frame, price, transfer
 from transfermart.functions.logs import TRANSFER_SIGNATURE
+from transfermart.models.tables import PRICES
 from transfermart.sources.log_messages import stream_message_lines
 from transfermart.sources.tables import stream_source
 from transfermart.streaming.dedup import start_transfer_dedup
@@ -43,7 +44,7 @@ def log_text(**fields) -> str:
     return json.dumps({"params": {"result": {**log, **fields}}})
 
 
-def test_a_full_copy_in_a_later_batch_is_dropped_and_a_late_row_suppresses_nothing(deliver, warehouse):
+def test_a_later_copy_is_dropped_and_a_late_row_suppresses_nothing(deliver, warehouse):
     first, late = transfer("a", "01 10:00"), transfer("b", "01 10:00", inserted_at=at("02 10:01"))
     deliver(start_transfer_dedup, {"token_transfers": [first, late, late]})
     deliver(start_transfer_dedup, {"token_transfers": [first, transfer("b", "09 10:00")]})
@@ -54,25 +55,59 @@ def test_a_full_copy_in_a_later_batch_is_dropped_and_a_late_row_suppresses_nothi
 
 def test_only_an_earlier_copy_replaces_an_enriched_row(spark, deliver, warehouse):
     inputs = {
-        "prices": frame(spark, "token_prices", [price("01 10:00", 2.0)]),
-        "metadata": frame(spark, "asset_metadata", [asset()]),
+        "prices": lambda: frame(spark, "token_prices", [price("01 10:00", 2.0)]),
+        "metadata": lambda: frame(spark, "asset_metadata", [asset()]),
     }
     for time, expected in [(None, None), ("01 10:30", 2.0), ("02 10:30", 2.0)]:
         deliver(start_enriched_upsert, {"token_transfers": [transfer("a", time)]}, **inputs)
         assert warehouse.read("enriched_transfers").select("amount_usd").collect() == [(expected,)]
 
 
-def test_a_transfer_is_released_once_the_price_stream_has_passed_its_wait(spark, deliver, warehouse):
+def test_a_running_stream_uses_prices_stored_after_its_start(spark, warehouse, tmp_path):
+    prices, inbox = warehouse.table(PRICES), tmp_path / "inbox"
+    inbox.mkdir()
+    query = start_enriched_upsert(
+        stream_source(spark, str(inbox), "token_transfers"),
+        warehouse,
+        str(tmp_path / "progress"),
+        prices=prices.scan,
+        metadata=lambda: frame(spark, "asset_metadata", [asset()]),
+        interval="1 second",
+    )
+    try:
+        prices.append(frame(spark, "token_prices", [price("01 10:00", 2.0)]))
+        landing = frame(spark, "token_transfers", [transfer("a", "01 10:30")]).coalesce(1)
+        landing.write.parquet(str(inbox / "first"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.read("enriched_transfers").select("amount_usd").collect() == [(2.0,)]
+
+
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(3):
+        (inbox / f"{number}.jsonl").write_text(log_text())
+    messages = stream_message_lines(spark, str(inbox), max_files=2)
+    start_transfer_ingest(messages, warehouse, str(tmp_path / "progress")).awaitTermination()
+    raw = warehouse.open("token_transfers")
+    assert (raw.version, raw.read().count()) == (2, 3)
+
+
+def test_a_transfer_is_released_once_the_prices_have_passed_its_wait(spark, deliver, warehouse):
     metadata = frame(spark, "asset_metadata", [asset()])
 
     def released_after(transfers, prices):
         batches = {"token_transfers": transfers, "token_prices": prices}
-        deliver(start_price_wait, batches, metadata=metadata)
+        deliver(start_price_wait, batches, metadata=lambda: metadata)
         return [row.usd_price for row in warehouse.read("transfers_after_price_wait").collect()]
 
     deadline = at("01 12:00")
-    assert released_after([transfer("a", "01 10:00")], [price("01 10:10", 1.0, inserted_at=deadline)]) == []
-    in_time, too_late = price("01 10:20", 2.0, inserted_at=deadline), price("01 10:30", 3.0, inserted_at=at("01 12:00:01"))
+    first = price("01 10:10", 1.0, inserted_at=deadline)
+    assert released_after([transfer("a", "01 10:00")], [first]) == []
+    in_time = price("01 10:20", 2.0, inserted_at=deadline)
+    too_late = price("01 10:30", 3.0, inserted_at=at("01 12:00:01"))
     assert released_after([], [in_time, too_late]) == [2.0]
     assert warehouse.read("transfers_awaiting_price").count() == 0
 
@@ -91,7 +126,7 @@ def test_a_withdrawn_log_gives_way_and_is_never_revived(deliver, warehouse):
     numbers = count()
 
     def blocks_after(*texts):
-        messages = [(next(numbers), at("15 10:00"), text) for text in texts]
+        messages = [(n, at(f"{10 + n} 10:00"), text) for text, n in zip(texts, numbers)]
         deliver(start_log_retraction, {"log_messages": messages})
         return [row.block_hash for row in warehouse.read("live_transfers").collect()]
 
@@ -107,8 +142,9 @@ def test_a_running_ingest_takes_text_lines_of_chosen_contracts(spark, warehouse,
     query = start_transfer_ingest(
         messages, warehouse, str(tmp_path / "progress"), "1 second", contracts=[TOKEN.upper()]
     )
+    files = [[log_text(), "{cut"], [log_text(address="0xb"), log_text()]]
     try:
-        for number, lines in enumerate([[log_text(), "{cut"], [log_text(address="0xb"), log_text()]]):
+        for number, lines in enumerate(files):
             (tmp_path / "draft").write_text("\n".join(lines))
             (tmp_path / "draft").rename(inbox / f"{number}.jsonl")
             query.processAllAvailable()

@@ -68,10 +68,11 @@ def differences_from_feed(transfers: DataFrame, staged_logs: DataFrame) -> DataF
         .agg(F.max(hex_to_double("data")).alias("archive_amount"))
     )
     fed, archived = F.col("feed_amount"), F.col("archive_amount")
+    differs = fed.isNull() | (F.abs(fed - archived) > AMOUNT_TOLERANCE * archived)
     status = (
         F.when(F.isnull("fed"), "missing_in_feed")
         .when(archived.isNull(), "missing_in_archive")
-        .when(fed.isNull() | (F.abs(fed - archived) > AMOUNT_TOLERANCE * archived), "amount_differs")
+        .when(differs, "amount_differs")
     )
     compared = feed.join(archive, key, "full").select(*key, status.alias("status"), fed, archived)
     return compared.where(F.isnotnull("status"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.logs import ZERO_ADDRESS
-from transfermart.functions.money import usd_total
+from transfermart.functions.money import exact_units, usd_total
 from transfermart.models.events import PARTIES, party_sides
 from transfermart.models.history import read_valued_events
 from transfermart.operators.timeline import Timeline, greatest, total
@@ -43,7 +43,8 @@ def fifo_gains(valued: DataFrame) -> DataFrame:
 
     # A lot and a disposal that overlap meet once: at the row of the one that starts later.
     other = F.when(is_disposal, F.col("last_lot")).otherwise(F.col("last_disposal"))
-    overlap = _at_least_zero(F.when(other.isNotNull(), F.least("end", other["end"]) - F.col("start")))
+    shared_end = F.when(other.isNotNull(), F.least("end", other["end"]))
+    overlap = _at_least_zero(shared_end - F.col("start"))
     own_usd, other_usd = F.col("unit_usd"), other["unit_usd"]
     priced = own_usd.isNotNull() & other_usd.isNotNull()
     matched = F.when(priced, overlap).cast("double")
@@ -78,7 +79,7 @@ def _legs(valued: DataFrame) -> DataFrame:
         "event_index",
         "transaction_hash",
         F.col("sends").alias("is_disposal"),
-        F.when(usable, amount.try_cast(_QUANTITY)).alias("quantity"),
+        F.when(usable, exact_units(amount)).alias("quantity"),
         F.try_divide("amount_usd", amount).alias("unit_usd"),
     )
 

@@ -28,11 +28,12 @@ def clusters(events: DataFrame) -> DataFrame:
 
 def influence(events: DataFrame) -> DataFrame:
     """Each linked address with its PageRank, in which every transfer is one link."""
-    return page_rank(links(events), Scratch(events.sparkSession)).withColumnRenamed("node", "address")
+    ranks = page_rank(links(events), Scratch(events.sparkSession))
+    return ranks.withColumnRenamed("node", "address")
 
 
 def trace_funds(events: DataFrame, labels: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """The unwatched addresses that watched ones reach by transfers that follow each other in time."""
+    """The unwatched addresses that watched ones reach by transfers in order of time."""
     hops = links(events).where(F.isnotnull("time") & (F.col("raw_amount") > 0))
     watched = labels.where("watched").select(F.lower("address").alias("node"))
     reached = earliest_arrivals(hops, watched, max_hops, Scratch(events.sparkSession))

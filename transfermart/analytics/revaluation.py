@@ -77,7 +77,8 @@ def value_ranges(history: History) -> DataFrame:
         F.min("usd_price").alias("min_price"),
         F.max("usd_price").alias("max_price"),
     )
-    contested = lookup(choices.where("price_count > 1"), token_decimals(history.metadata), TOKEN_KEY)
+    decimals = token_decimals(history.metadata)
+    contested = lookup(choices.where("price_count > 1"), decimals, TOKEN_KEY)
     events = with_hour(transfer_events(history.transfers, *VALUATION_INPUTS))
     extremes = [usd_value(usd_price=price) for price in ("min_price", "max_price")]
     return lookup(events, contested, TOKEN_HOUR, "inner").select(

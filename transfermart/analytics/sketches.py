@@ -11,7 +11,8 @@ from transfermart.models.events import PARTIES, read_events
 from transfermart.models.history import read_valued_events
 from transfermart.schemas import TOKEN_KEY
 from transfermart.sources.tables import read_source
-from transfermart.storage.table import Table, TableSpec
+from transfermart.storage.table import Table
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 # Sketches of 2^13 entries have a standard error of about 1.1%.

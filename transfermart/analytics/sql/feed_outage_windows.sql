@@ -1,6 +1,7 @@
 WITH neighbours AS (
     SELECT blockchain,
-           lag(block_timestamp) OVER (PARTITION BY blockchain ORDER BY block_timestamp) AS gap_start,
+           lag(block_timestamp) OVER (PARTITION BY blockchain ORDER BY block_timestamp)
+               AS gap_start,
            block_timestamp AS gap_end
     FROM token_transfers
     WHERE block_timestamp IS NOT NULL

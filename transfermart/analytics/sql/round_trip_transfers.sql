@@ -2,7 +2,8 @@ WITH moved AS (
     SELECT *, lower(token_address) AS token, lower(from_address) AS sender,
            lower(to_address) AS receiver
     FROM earliest_copies
-    WHERE raw_amount > 0 AND sender <> receiver AND '0x' || repeat('0', 40) NOT IN (sender, receiver)
+    WHERE raw_amount > 0 AND sender <> receiver
+      AND '0x' || repeat('0', 40) NOT IN (sender, receiver)
 )
 SELECT e.blockchain, e.transaction_hash, e.event_index, e.block_timestamp,
        r.transaction_hash AS return_hash, r.event_index AS return_index,

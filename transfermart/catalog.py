@@ -18,8 +18,8 @@ def all_queries() -> dict[str, Query]:
     for name in _PACKAGES:
         package = importlib.import_module(f"transfermart.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            queries |= {key: value for key, value in members.items() if _is_query(value, found.name)}
+            members = vars(importlib.import_module(found.name)).items()
+            queries |= {key: value for key, value in members if _is_query(value, found.name)}
     return queries
 
 

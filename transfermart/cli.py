@@ -5,13 +5,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from transfermart.catalog import all_queries
 from transfermart.learning import address_kinds
 from transfermart.models.history import History
-from transfermart.models.tables import ENRICHED, EVENTS
+from transfermart.models.tables import ENRICHED
+from transfermart.models.valuation import value_at_hour
 from transfermart.operators.checks import DataTestFailure
 from transfermart.operators.days import DayRange
 from transfermart.plans import (
@@ -32,7 +34,7 @@ from transfermart.sources.stage import stream_stage
 from transfermart.sources.tables import read_source, stream_source
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.table import SchemaMismatch
-from transfermart.storage.warehouse import Warehouse
+from transfermart.storage.warehouse import NoSuchTable, Warehouse
 from transfermart.streaming import dedup, metrics, retraction, sessions
 from transfermart.streaming import enrichment as live_enrichment
 from transfermart.streaming import ingest as live_ingest
@@ -53,6 +55,8 @@ _OPTIONS = {
     "--progress": {"help": "folder in which the stream keeps its position and state"},
     "--interval": {"help": "such as '1 minute'; without it the stream stops once it has caught up"},
     "--lines": {"action": "store_true", "help": "messages land as plain text, one per line"},
+    "--max-files": {"type": int, "help": "take at most this many files per batch"},
+    "--contracts": {"nargs": "+", "default": (), "help": "ingest only these token addresses"},
     "--until": {"type": datetime.fromisoformat, "help": "take only what arrived before this time"},
     "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "last day, as YYYY-MM-DD"},
@@ -66,8 +70,13 @@ _OPTIONS = {
 class Run:
     """One call of a command."""
 
-    spark: SparkSession
     args: argparse.Namespace
+    session: SparkSession | None = None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The caller's session, or one that is started when a command first needs it."""
+        return self.session or build_session(self.args.master)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -181,9 +190,10 @@ def repair_prices(run: Run) -> DataFrame:
 
 @command("--source --warehouse", "--output")
 def remove_orphans(run: Run) -> DataFrame:
-    """Remove or replace the stored events that came from dead blocks."""
-    events = run.warehouse.open(EVENTS.name)
-    return repair.remove_orphans(events, run.history.transfers, run.source("block_headers"))
+    """Remove or replace the enriched transfers that came from dead blocks."""
+    enriched, history = run.warehouse.open(ENRICHED.name), run.history
+    valued = partial(value_at_hour, prices=history.prices, metadata=history.metadata)
+    return repair.remove_orphans(enriched, history.transfers, run.source("block_headers"), valued)
 
 
 @command("--source --warehouse", "--output")
@@ -238,23 +248,34 @@ def compact(run: Run) -> None:
     run.warehouse.open(run.args.name).compact(run.days)
 
 
-@command("name --input --warehouse --progress", "--source --price-input --interval --lines")
+@command("name --warehouse")
+def unused_folders(run: Run) -> None:
+    """Print the folders of a stored table that its current version does not use."""
+    for path in run.warehouse.open(run.args.name).unused_folders():
+        print(path)
+
+
+@command(
+    "name --input --warehouse --progress",
+    "--source --price-input --interval --max-files --lines --contracts",
+)
 def stream(run: Run) -> None:
     """Run a streaming job: ingest, retraction, latest-price, backfill, dedup, enrich, price-wait,
     hourly-metrics, sessions or fan-out."""
-    spark, args, history = run.spark, run.args, run.history
+    spark, args = run.spark, run.args
 
     def landed(table: str, inbox: str = args.input) -> DataFrame:
         if table == "log_messages" and args.lines:
-            return stream_message_lines(spark, inbox)
+            return stream_message_lines(spark, inbox, args.max_files)
         if table == "staged_logs":
-            return stream_stage(spark, inbox)
-        return stream_source(spark, inbox, table)
+            return stream_stage(spark, inbox, args.max_files)
+        return stream_source(spark, inbox, table, args.max_files)
 
-    metadata = {"metadata": history.metadata}
-    valuation = {"prices": history.prices, **metadata}
+    metadata = {"metadata": lambda: run.history.metadata}
+    valuation = {"prices": lambda: run.history.prices, **metadata}
+    contracts = {"contracts": args.contracts}
     jobs = {
-        "ingest": (live_ingest.start_transfer_ingest, "log_messages", {}),
+        "ingest": (live_ingest.start_transfer_ingest, "log_messages", contracts),
         "retraction": (retraction.start_log_retraction, "log_messages", {}),
         "latest-price": (live_ingest.start_latest_price, "price_responses", {}),
         "backfill": (live_ingest.start_staged_backfill, "staged_logs", metadata),
@@ -275,6 +296,13 @@ def stream(run: Run) -> None:
     started.awaitTermination()
 
 
+@command()
+def queries(_run: Run) -> None:
+    """List the named queries and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 @command("name --source", "--output")
 def query(run: Run) -> DataFrame:
     """Run one of the named queries on a folder of source tables."""
@@ -315,8 +343,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("transfermart").setLevel(logging.INFO)
     try:
-        result = args.function(Run(spark or build_session(args.master), args))
-    except (DataTestFailure, SchemaMismatch) as error:
+        result = args.function(Run(args, spark))
+    except (DataTestFailure, SchemaMismatch, NoSuchTable) as error:
         logger.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with `value` evaluated once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -4,6 +4,8 @@ Spark's ``conv`` stops at 64 bits and reads bad digits as zero, so each function
 first and returns null for what it cannot represent.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ WORD_DIGITS = 64
 # Fifteen hex digits always fit a signed 64-bit integer.
 LONG_DIGITS = 15
 
-DECIMAL_LIMIT = 10**38
+# Checks the text and drops its leading zeros in one pass.
+_UP_TO_128_BITS = r"\A0x0*([1-9a-fA-F][0-9a-fA-F]{0,31}+|0)\z"
 
 # Long multiplication for `hex_to_text`: eight 32-bit limbs times eight-digit decimal groups add up
 # to less than 2^63, and ten groups cover the 78 decimal digits of a word.
@@ -41,20 +44,13 @@ def hex_to_double(text: Column | str) -> Column:
     return F.when(is_hex(text, WORD_DIGITS), literal.cast("double"))
 
 
-def hex_is_below(text: Column | str, limit: int) -> Column:
-    """Whether the text is hex of any length worth less than `limit`; false for null."""
-    greatest = f"{limit - 1:x}"
-    digits = F.lower(_significant_digits(text))
-    fits = (F.length(digits) <= len(greatest)) & (F.lpad(digits, len(greatest), "0") <= greatest)
-    return is_hex(text) & fits
-
-
 def hex_to_decimal(text: Column | str) -> Column:
-    """The exact value as ``decimal(38,0)``; null from 10^38 upwards."""
-    digits = F.lpad(_significant_digits(text), 32, "0")
+    """The exact value of hex of any length as ``decimal(38,0)``; null from 10^38 upwards."""
+    significant = F.nullif(F.regexp_extract(as_column(text), _UP_TO_128_BITS, 1), F.lit(""))
+    digits = F.lpad(significant, 32, "0")
     high, low = (_base_ten(F.substring(digits, at, 16)).cast("decimal(20,0)") for at in (1, 17))
-    value = high * F.lit(str(2**64)).cast("decimal(20,0)") + low
-    return F.when(hex_is_below(text, DECIMAL_LIMIT), value.cast("decimal(38,0)"))
+    value = F.try_add(F.try_multiply(high, F.lit(Decimal(2**64))), low)
+    return value.cast("decimal(38,0)")
 
 
 def hex_to_text(text: Column | str) -> Column:
@@ -95,9 +91,5 @@ def _digits(text: Column | str) -> Column:
     return F.substr(as_column(text), F.lit(3))
 
 
-def _significant_digits(text: Column | str) -> Column:
-    return F.ltrim(_digits(text), F.lit("0"))
-
-
 def _base_ten(digits: Column) -> Column:
     return F.conv(digits, 16, 10)

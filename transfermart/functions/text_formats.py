@@ -7,23 +7,38 @@ feed that was cut or garbled must be rejected instead, so these functions return
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transfermart.functions import as_column
+from transfermart.functions import as_column, once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT = "misfit"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
 
 # Possessive quantifiers keep matching linear and off the stack on very long lines.
 _FILLED_CSV_FIELD = r'(?:"(?:[^"]++|"")++"|[^",]++)'
 
 
-def json_members(text: Column | str) -> Column:
-    """The members of a JSON object as ``map<string,variant>`` in written order, else null."""
+def json_as(text: Column | str, schema: str) -> Column:
+    """The text's value if it is one whole JSON value that fits `schema` throughout, else null."""
     # The parser stops after the first value. Inside a list, anything that trails it is noticed.
-    framed = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    parsed = F.from_json(framed, "array<map<string,variant>>", _STRICT_JSON)
-    sole_value = F.transform(
-        F.array(parsed), lambda items: F.when(F.size(items) == 2, F.get(items, 0))
-    )
-    return sole_value[0]
+    framed = F.concat(F.lit('{"items":['), as_column(text), F.lit(",null]}"))
+    parsed = F.from_json(framed, f"items array<{schema}>, {_MISFIT} string", _STRICT_JSON)
+
+    def sole_item(frame: Column) -> Column:
+        fits = frame[_MISFIT].isNull() & (F.size(frame["items"]) == 2)
+        return F.when(fits, F.get(frame["items"], 0))
+
+    return once(parsed, sole_item)
+
+
+def json_members(text: Column | str) -> Column:
+    """The members of any JSON object as ``map<string,variant>`` in written order, else null.
+
+    This is several times slower than `json_as`, so it is meant for what that turns down.
+    """
+    return json_as(text, "map<string,variant>")
 
 
 def json_number(value: Column) -> Column:

@@ -17,7 +17,7 @@ from transfermart.operators.pick import keep_first
 from transfermart.schemas import TRANSFER_KEY
 from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

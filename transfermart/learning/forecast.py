@@ -59,7 +59,8 @@ def fit_daily_rhythm(counts: DataFrame, day_count: int) -> DataFrame:
     )
     noise = _NOISE_MARGIN * scale * scale * F.col("variance") / observations
     power = F.pow("cosine", 2) + F.pow("sine", 2)
-    kept = F.when(harmonic == 0, 1.0).otherwise(F.greatest(1 - F.try_divide(noise, power), F.lit(0)))
+    above_noise = F.greatest(1 - F.try_divide(noise, power), F.lit(0))
+    kept = F.when(harmonic == 0, 1.0).otherwise(above_noise)
     return fitted.select(
         "blockchain", "harmonic", *((kept * F.col(name)).alias(name) for name in ("cosine", "sine"))
     )
@@ -91,10 +92,11 @@ def backtest(
     means = past.groupBy("blockchain", F.hour("hour").alias("hour_of_day")).agg(
         (F.sum("transactions") / day_count).alias("baseline")
     )
+    actual = counts.withColumnRenamed("transactions", "actual_count")
     compared = (
         forecasts.withColumn("hour_of_day", F.hour("hour"))
         .join(means, ["blockchain", "hour_of_day"], "left")
-        .join(counts.withColumnRenamed("transactions", "actual_count"), ["blockchain", "hour"], "left")
+        .join(actual, ["blockchain", "hour"], "left")
     )
     return compared.select("blockchain", "hour", "actual_count", "baseline", "forecast").fillna(0)
 

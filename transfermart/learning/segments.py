@@ -39,7 +39,12 @@ def segment_addresses(events: DataFrame, count: int = SEGMENT_COUNT, seed: int =
     point = array_to_vector(F.array(*map(F.log1p, _COUNTS))).alias("point")
     distinct = activity.groupBy(*_COUNTS).count().sortWithinPartitions(*_COUNTS)
     k_means = KMeans(
-        k=count, featuresCol="point", weightCol="count", predictionCol="segment", maxIter=100, seed=seed
+        k=count,
+        featuresCol="point",
+        weightCol="count",
+        predictionCol="segment",
+        maxIter=100,
+        seed=seed,
     )
     model = k_means.fit(scratch.pin(distinct).select(point, "count"))
     return model.transform(activity.select("*", point)).drop("point")

@@ -1,6 +1,6 @@
 """Relating transfers to the blocks of the final chain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.operators.joins import lookup
@@ -23,3 +23,8 @@ def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     whole = F.col("block_number").try_cast("bigint")
     located = rows.withColumn("height", F.when(whole == F.col("block_number"), whole))
     return lookup(located, blocks, ["blockchain", "height"]).drop("height")
+
+
+def is_orphaned() -> Column:
+    """Whether a row of `with_header` names another block than the final chain has at its height."""
+    return (F.col("block_hash") != F.col("header_hash")).eqNullSafe(True)

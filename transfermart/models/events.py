@@ -4,33 +4,40 @@ The listener stores whatever it receives, so one event can be there several time
 can disagree. The earliest one counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.logs import ZERO_ADDRESS
-from transfermart.operators.joins import lookup, matching
 from transfermart.operators.pick import keep_first
 from transfermart.schemas import TRANSFER_KEY
 from transfermart.sources.tables import read_source
+from transfermart.storage.scratch import Scratch
 
 EVENT_ORDER = ("block_timestamp", "inserted_at")
 PARTIES = ("from_address", "to_address")
 ADDRESSES = (*PARTIES, "token_address")
 
 
-def transfer_events(transfers: DataFrame, *columns: str) -> DataFrame:
-    """One row per event, with its key, its ``block_timestamp`` and the given `columns`.
+def earliest_copies(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row with the earliest ``block_timestamp`` (nulls last), then commit.
 
-    The copy with the earliest ``block_timestamp`` (nulls last) counts, then the first committed.
     Where rows record the message they came from, ties go to loaded history before the live feed.
     """
-    order = EVENT_ORDER
-    if "message_id" in transfers.columns:
-        transfers = transfers.withColumn("is_live", F.isnotnull("message_id"))
-        order = ("block_timestamp", "is_live", "inserted_at", "message_id")
+    if "message_id" not in transfers.columns:
+        return keep_first(transfers, keys, EVENT_ORDER)
+    ranked = transfers.withColumn("is_live", F.isnotnull("message_id"))
+    order = ("block_timestamp", "is_live", "inserted_at", "message_id")
+    return keep_first(ranked, keys, order).drop("is_live")
+
+
+def transfer_events(transfers: DataFrame, *columns: str) -> DataFrame:
+    """The earliest copy of each event, with its key, its time and the given `columns`."""
     wanted = list(dict.fromkeys([*TRANSFER_KEY, "block_timestamp", *columns]))
-    copies = transfers.select(*dict.fromkeys([*wanted, *order]))
-    return keep_first(copies, TRANSFER_KEY, order).select(*wanted)
+    needed = {*wanted, *EVENT_ORDER, "message_id"}
+    copies = transfers.select([name for name in transfers.columns if name in needed])
+    return earliest_copies(copies, TRANSFER_KEY).select(wanted)
 
 
 def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -38,13 +45,22 @@ def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return transfer_events(read_source(spark, data_dir, "token_transfers"), *columns)
 
 
-def earlier_than_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events that are new to `stored`, or whose copy comes before the one stored."""
-    rank = F.struct(F.isnull("block_timestamp"), *EVENT_ORDER)
-    known = matching(stored.select(*TRANSFER_KEY, rank.alias("stored_rank")), events, TRANSFER_KEY)
-    compared = lookup(events, known, TRANSFER_KEY)
-    is_earlier = F.col("stored_rank").isNull() | (rank < F.col("stored_rank"))
-    return compared.where(is_earlier).select(*events.columns)
+def settle_against_stored(
+    arrived: DataFrame, stored: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The arrived events that are new or come before their stored copy, and the copies displaced.
+
+    Of the latter only key and time are given. Only those columns of `stored` are read, once.
+    """
+    rank = F.struct(F.isnull("block_timestamp").alias("timeless"), *EVENT_ORDER)
+    challengers = arrived.select(*TRANSFER_KEY, rank.alias("challenger"))
+    contested = scratch.pin(
+        stored.join(challengers, list(TRANSFER_KEY)).select(
+            *TRANSFER_KEY, "block_timestamp", (rank <= F.col("challenger")).alias("stays")
+        )
+    )
+    winners = arrived.join(contested.where("stays"), list(TRANSFER_KEY), "anti")
+    return winners, contested.where("NOT stays").drop("stays")
 
 
 def lower_addresses(rows: DataFrame) -> DataFrame:

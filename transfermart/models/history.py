@@ -47,6 +47,11 @@ class History:
         known = F.col("inserted_at").isNull() | (F.col("inserted_at") < instant(cutoff))
         return replace(self, transfers=self.transfers.where(known), prices=self.prices.where(known))
 
+    def committed_since(self, start: datetime) -> Self:
+        """The transfers and quotes that were committed at `start` or later."""
+        new = F.col("inserted_at") >= instant(start)
+        return replace(self, transfers=self.transfers.where(new), prices=self.prices.where(new))
+
     def after(self, start: datetime) -> Self:
         """The transfers strictly after `start`, and the quotes that can value them."""
         days = DayRange(first=start.date())
@@ -63,7 +68,7 @@ class History:
         return value_at_hour(events, self.prices, self.metadata)
 
     def register_views(self) -> None:
-        """Offer SQL the transfers as ``transfer_view`` and the described quotes as ``price_view``."""
+        """Offer SQL the transfers as ``transfer_view`` and the quotes as ``price_view``."""
         self.transfers.select(*TRANSFER_COLUMNS).createOrReplaceTempView(TRANSFER_VIEW)
         prices_with_metadata(self.prices, self.metadata).createOrReplaceTempView(PRICE_VIEW)
 

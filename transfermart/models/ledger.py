@@ -1,21 +1,24 @@
 """An exact double-entry ledger of token moves, from the archive's logs."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import day_of
-from transfermart.functions.hexadecimal import hex_is_below, hex_to_decimal
+from transfermart.functions.hexadecimal import hex_to_decimal
 from transfermart.functions.logs import (
     ZERO_ADDRESS,
     is_transfer,
     names_both_parties,
     topic_address,
 )
+from transfermart.operators.parse_once import with_parsed
 from transfermart.sources.tables import read_source
 
 # Larger amounts come from spam tokens. Ten billion moves below this still add up exactly in a
 # 38-digit decimal.
-MOVE_LIMIT = 10**28
+MOVE_LIMIT = Decimal(10**28)
 
 
 def token_moves(staged_logs: DataFrame) -> DataFrame:
@@ -30,7 +33,6 @@ def token_moves(staged_logs: DataFrame) -> DataFrame:
         & (F.size("topics") == 3)
         & is_transfer("topics")
         & names_both_parties("topics")
-        & hex_is_below("data", MOVE_LIMIT)
     )
     distinct_logs = logs.select(
         "transaction_hash",
@@ -42,12 +44,13 @@ def token_moves(staged_logs: DataFrame) -> DataFrame:
         F.get("topics", 1).alias("sender"),
         F.get("topics", 2).alias("receiver"),
     ).distinct()
-    return distinct_logs.select(
+    decoded = with_parsed(distinct_logs, "amount", hex_to_decimal("data"))
+    return decoded.where(F.col("amount") < MOVE_LIMIT).select(
         F.lower("address").alias("token_address"),
         F.lower(topic_address("sender")).alias("sender"),
         F.lower(topic_address("receiver")).alias("receiver"),
         day_of("block_timestamp").alias("day"),
-        hex_to_decimal("data").alias("amount"),
+        "amount",
     )
 
 

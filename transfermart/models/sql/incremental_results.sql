@@ -21,7 +21,8 @@ WITH runs AS (
                 OR s.block_timestamp > max(block_timestamp) - to_hours(s.lookback_hours)
             FROM after_first t WHERE t.lookback_hours = s.lookback_hours))
     QUALIFY row_number() OVER (
-        PARTITION BY lookback_hours, blockchain, transaction_hash, event_index ORDER BY run DESC, copy) = 1
+        PARTITION BY lookback_hours, blockchain, transaction_hash, event_index
+        ORDER BY run DESC, copy) = 1
 ), after_third AS (
     SELECT * FROM (
         SELECT * FROM after_second
@@ -32,7 +33,8 @@ WITH runs AS (
                 OR s.block_timestamp > max(block_timestamp) - to_hours(s.lookback_hours)
             FROM after_second t WHERE t.lookback_hours = s.lookback_hours))
     QUALIFY row_number() OVER (
-        PARTITION BY lookback_hours, blockchain, transaction_hash, event_index ORDER BY run DESC, copy) = 1
+        PARTITION BY lookback_hours, blockchain, transaction_hash, event_index
+        ORDER BY run DESC, copy) = 1
 )
 SELECT e.*, e.raw_amount / u.unit AS amount, e.raw_amount * p.usd_price / u.unit AS amount_usd
 FROM after_third e

@@ -4,8 +4,8 @@ SELECT 'ethereum' AS blockchain,
        '0x' || right(topics[3], 40) AS to_address,
        log ->> 'address' AS token_address,
        list_sum([
-           try_cast('0x' || substr(lpad(substr(log ->> 'data', 3), 64, '0'), 8 * i + 1, 8) AS BIGINT)
-           * pow(2, 32 * (7 - i)) FOR i IN range(8)]) AS raw_amount,
+           try_cast('0x' || substr(lpad(substr(log ->> 'data', 3), 64, '0'), 8 * i + 1, 8)
+                    AS BIGINT) * pow(2, 32 * (7 - i)) FOR i IN range(8)]) AS raw_amount,
        log ->> 'transactionHash' AS transaction_hash,
        try_cast(log ->> 'logIndex' AS BIGINT) AS event_index,
        date_trunc('second', received_at) AS block_timestamp,

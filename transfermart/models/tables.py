@@ -1,7 +1,7 @@
 """The stored tables that more than one job works on."""
 
 from transfermart import schemas
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 
 # Rows from the live feed record their message; rows loaded from history have none.
 RAW_TRANSFERS = TableSpec(
@@ -54,6 +54,7 @@ REJECTED_MESSAGES = TableSpec(
     "rejected_messages",
     "message_id bigint, received_at timestamp_ntz, reason string, message string",
     key=("message_id",),
+    time_column="received_at",
 )
 
 SKIPPED_RESPONSES = TableSpec(
@@ -66,6 +67,7 @@ SKIPPED_RESPONSES = TableSpec(
     reason string
     """,
     key=("response_id",),
+    time_column="requested_at",
 )
 
 ARCHIVE_TRANSFERS = TableSpec(

@@ -51,7 +51,7 @@ class Suite:
     with_context: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def failures(self) -> DataFrame:
-        """One row per failure, with the offending row or key as JSON. One scan runs all row tests."""
+        """One row per failure, with the offending row or key as JSON."""
         failed = F.array(*(F.when(fails, name) for name, fails in self.row_tests.items()))
         bad_rows = self.with_context(self.rows).select(
             F.explode(F.array_compact(failed)).alias("test_name"), _as_json(self.rows.columns)

@@ -13,6 +13,12 @@ from transfermart.functions.clock import clock_hour, day_of, hours, instant, mid
 PARTITION_DAY = "partition_day"
 
 
+def days_of(rows: DataFrame, *times: Column | str) -> set[date | None]:
+    """The days on which the rows' `times` fall, with None if one of them is null."""
+    days = rows.select(F.explode(F.array(*map(day_of, times)))).distinct()
+    return {day for (day,) in days.collect()}
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Whole days from `first` to `last`, either end open. With any end, no time means outside."""
@@ -20,22 +26,24 @@ class DayRange:
     first: date | None = None
     last: date | None = None
 
+    @classmethod
+    def covering(cls, days: set[date | None]) -> Self:
+        """The days from the least to the greatest of `days`; none if there are none."""
+        known = days - {None}
+        return cls(min(known, default=date.max), max(known, default=date.min))
+
     @classmethod
     def spanning(cls, rows: DataFrame, *times: Column | str) -> Self:
-        """The days from the least to the greatest of the rows' `times`; none if there are none."""
-        each = F.array(*times)
-        bounds = rows.agg(day_of(F.min(F.array_min(each))), day_of(F.max(F.array_max(each))))
-        first, last = bounds.first()
-        return cls(first, last) if first else cls(date.max, date.min)
-
-    def holds(self, day: date | None) -> bool:
-        """Whether the day lies in the range."""
+        """The days from the least to the greatest of the rows' `times`."""
+        return cls.covering(days_of(rows, *times))
+
+    def __contains__(self, day: date | None) -> bool:
         if day is None:
             return self.first is None and self.last is None
         return (self.first or date.min) <= day <= (self.last or date.max)
 
     def filter(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows whose `time` lies in the range, skipping whole partitions where there are any."""
+        """The rows whose `time` lies in the range, skipping whole partitions if it can."""
         conditions = []
         if self.first:
             conditions.append(F.col(time) >= instant(self.first))

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         renaming = scratch.pin(_lowest_neighbours(remaining, seed=iteration))
         renamings.append(renaming)
         renamed = _rename(_rename(remaining, "source", renaming), "target", renaming)
-        remaining = scratch.pin(_undirected(renamed).where("source != target"))
+        remaining = scratch.pin(_undirected(renamed).where("source != target"), replacing=remaining)
         if remaining.isEmpty():
             break
 
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
-    return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    return ordered.distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -107,7 +108,8 @@ def page_rank(
                 .agg(F.max("shards").alias("shards"), F.sum("inflow").alias("inflow"))
             )
             flowed = Observation()
-            scores = scratch.pin(gathered.observe(flowed, F.sum("inflow").alias("total")))
+            gathered = gathered.observe(flowed, F.sum("inflow").alias("total"))
+            scores = scratch.pin(gathered, replacing=scores)
             base = (1 - (flowed.get["total"] or 0.0)) / node_count
     finally:
         routes.unpersist()
@@ -182,6 +184,7 @@ def earliest_arrivals(
                 F.coalesce("hops", F.lit(hop)).alias("hops"),
                 F.when(improved, F.col("offer")).otherwise(F.col("arrival")).alias("arrival"),
                 improved.eqNullSafe(True).alias("improved"),
-            )
+            ),
+            replacing=reached,
         )
     return reached.where("hops > 0").drop("improved")

@@ -10,4 +10,4 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     A filter on an ordinary column is pushed below it with the whole expression copied in, once per
     use. Filters cannot pass the generator that yields this one.
     """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(name)))

@@ -1,8 +1,8 @@
 """Running totals and as-of joins over keys of any size.
 
-A window partitioned by key hands a whole key to one task. A `Timeline` instead cuts the sorted
-rows into slices of even size, runs the window inside each slice, and carries the totals of a key's
-earlier slices into its later ones.
+A window partitioned by key hands a whole key to one task, which is fine for all but the hot keys.
+A `Timeline` cuts the sorted rows of those into slices of even size, runs the window inside each
+slice, and carries the totals of a key's earlier slices into its later ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from transfermart.functions import as_column
 from transfermart.storage.scratch import Scratch
 
+# A key with more rows than this is sliced.
+HOT_KEY_ROWS = 50_000
+
+_KEY_HASH = "timeline_key"
 _SLICE = "timeline_slice"
 
 
@@ -43,9 +47,10 @@ def least(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in a fixed order within each key."""
+    """Rows in a fixed order within each key: `whole` ordinary keys, and `sliced` hot ones."""
 
-    rows: DataFrame
+    whole: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[Column | str]
 
@@ -53,34 +58,50 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scratch: Scratch
     ) -> Self:
-        """Slice the rows. Those equal in `order` stay together, so it should tell rows apart."""
-        ranged = rows.repartitionByRange(F.xxhash64(*keys), *keys, *order)
-        return cls(scratch.pin(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        """Slice the hot keys. Rows equal in `order` stay together, so it should tell them apart."""
+        rows = scratch.pin(rows.withColumn(_KEY_HASH, F.xxhash64(*keys)))
+        sizes = rows.groupBy(_KEY_HASH).count()
+        hot = scratch.pin(sizes.where(F.col("count") > HOT_KEY_ROWS).select(_KEY_HASH))
+        if hot.isEmpty():
+            return cls(rows, None, keys, order)
+        whole, large = (rows.join(hot, _KEY_HASH, how) for how in ("anti", "semi"))
+        ranged = large.repartitionByRange(*keys, *order)
+        sliced = scratch.pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(whole, sliced, keys, order)
 
     def with_preceding(self, **folds: Fold) -> Self:
         """Add a column per fold, over the key's rows before this one; null where there are none."""
-        before = (Window.unboundedPreceding, -1)
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order).rowsBetween(*before)
-        rows = self.rows.withColumns(
-            {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
-        )
-        same_key = F.struct(*self.keys) == F.col("carry_key")
+        whole = self._fold_within(self.whole, [_KEY_HASH, *self.keys], folds)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        in_slice = self._fold_within(self.sliced, [_SLICE, *self.keys], folds)
         # A cut between two slices divides at most one key, so there are fewer carries than slices.
-        rows = rows.join(
-            F.broadcast(self._carries(folds)), (F.col(_SLICE) == F.col("carry_to")) & same_key, "left"
-        )
-        rows = rows.withColumns(
+        carries = F.broadcast(self._carries(folds))
+        same_key = F.struct(*self.keys) == F.col("carry_key")
+        carried = in_slice.join(carries, same_key & (F.col(_SLICE) == F.col("carry_to")), "left")
+        sliced = carried.withColumns(
             {name: fold.combine(F.col("carry")[name], F.col(name)) for name, fold in folds.items()}
         )
-        return replace(self, rows=rows.drop("carry_key", "carry_to", "carry"))
+        return replace(self, whole=whole, sliced=sliced.drop(*carries.columns))
 
     def to_frame(self) -> DataFrame:
         """The rows with the added columns."""
-        return self.rows.drop(_SLICE)
+        if self.sliced is None:
+            return self.whole.drop(_KEY_HASH)
+        return self.whole.unionByName(self.sliced.drop(_SLICE)).drop(_KEY_HASH)
+
+    def _fold_within(
+        self, rows: DataFrame, group: Sequence[str], folds: dict[str, Fold]
+    ) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*self.order)
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: fold.aggregate(fold.value).over(before) for name, fold in folds.items()}
+        )
 
     def _carries(self, folds: dict[str, Fold]) -> DataFrame:
         """For each slice that continues a key, the folds over that key's earlier slices."""
-        per_slice = self.rows.groupBy(_SLICE, *self.keys).agg(
+        per_slice = self.sliced.groupBy(_SLICE, *self.keys).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)

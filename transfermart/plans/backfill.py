@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import instant, utc_now
@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 def judge_logs(logs: DataFrame, metadata: DataFrame) -> DataFrame:
     """The non-zero Transfer logs of tracked tokens, with a ``token_amount`` or a ``reason`` why
     there is none."""
-    tracked = metadata.where(F.col("blockchain") == LOG_CHAIN).selectExpr("token_address AS address")
+    tracked = metadata.where(_on_log_chain()).select(F.col("token_address").alias("address"))
     transfers = matching(logs.where(is_transfer("topics")), tracked, ["address"])
     decoded = transfers.withColumn("token_amount", hex_to_decimal("data"))
     amount = F.col("token_amount")
@@ -64,7 +64,8 @@ def backfill_newest_file(warehouse: Warehouse, stage: str, metadata: DataFrame)
     """
     with Scratch(warehouse.spark) as scratch:
         judged = scratch.pin(judge_logs(read_newest_file(warehouse.spark, stage), metadata))
-        warehouse.table(SET_ASIDE_LOGS).upsert(set_aside(judged), delete=judged.select("file_name"))
+        file = judged.select("file_name").distinct()
+        warehouse.table(SET_ASIDE_LOGS).replace_matching(file, set_aside(judged))
         inserted = warehouse.table(ARCHIVE_TRANSFERS).insert_missing(archive_transfers(judged))
     count = inserted.count()
     logger.info("inserted %d transfers from the newest file in %s", count, stage)
@@ -95,21 +96,25 @@ def recover_lost_transfers(
 ) -> DataFrame:
     """Insert the archive's transfers that the raw table lacks, and return them."""
     raw = warehouse.table(RAW_TRANSFERS)
-    with Scratch(warehouse.spark) as scratch:
-        lost = with_header(raw.missing(scratch.pin(decode_archive(staged_logs))), headers)
-        rows = lost.withColumns(
-            {
-                "block_number": F.col("block_number").cast("double"),
-                "block_hash": F.col("header_hash"),
-                "inserted_at": instant(utc_now()),
-                "message_id": F.lit(None).cast("bigint"),
-            }
-        )
-        inserted = raw.append(rows.drop("header_hash", "header_timestamp"))
+    stored = raw.read().where(_on_log_chain()).select(*TRANSFER_KEY).distinct()
+    lost = decode_archive(staged_logs).join(stored, list(TRANSFER_KEY), "anti")
+    rows = with_header(lost, headers.where(_on_log_chain())).withColumns(
+        {
+            "block_number": F.col("block_number").cast("double"),
+            "block_hash": F.col("header_hash"),
+            "inserted_at": instant(utc_now()),
+            "message_id": F.lit(None).cast("bigint"),
+        }
+    )
+    inserted = raw.append(rows.drop("header_hash", "header_timestamp"))
     logger.info("inserted %d transfers that the listener lost", inserted.count())
     return inserted.select(*TRANSFER_COLUMNS)
 
 
+def _on_log_chain() -> Column:
+    return F.col("blockchain") == LOG_CHAIN
+
+
 def staged_backfill_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive transfer table after one run before the newest file lands and one after."""
     warehouse = Warehouse.fresh(spark)

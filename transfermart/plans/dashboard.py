@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from transfermart.functions.clock import TICK, clock_hour, instant
 from transfermart.functions.money import usd_total
-from transfermart.models.events import earlier_than_stored, transfer_events
+from transfermart.models.events import settle_against_stored, transfer_events
 from transfermart.models.history import History
-from transfermart.models.tables import EVENTS
-from transfermart.models.valuation import value_at_hour, with_hour
-from transfermart.operators.days import DayRange, hour_spine
-from transfermart.operators.joins import matching, not_matching
+from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_hour
+from transfermart.operators.days import DayRange, days_of, hour_spine
 from transfermart.plans.enrichment import RUN_CUTOFFS, build_enriched
-from transfermart.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
+from transfermart.schemas import EVENTS_TO_VALUE, TRANSFER_KEY
 from transfermart.storage.scratch import Scratch
-from transfermart.storage.table import Progress, Table, TableSpec
+from transfermart.storage.table import Table
+from transfermart.storage.versions import Progress, TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 DASHBOARD_START, DASHBOARD_END = date(2025, 3, 2), date(2025, 3, 14)
@@ -35,6 +34,9 @@ HOURLY_ROLLUP = TableSpec(
     key=CHAIN_HOUR,
 )
 
+# The copy of each event that the rollup has counted.
+ROLLUP_EVENTS = TableSpec("hourly_rollup_events", EVENTS_TO_VALUE, TRANSFER_KEY, "block_timestamp")
+
 _REFRESH = "hourly_rollup"
 
 
@@ -68,30 +70,34 @@ def refresh_rollup(warehouse: Warehouse, history: History, until: datetime | Non
     an earlier copy of it has arrived. The table of events, which remembers how far the refreshes
     have got, is changed last, so a refresh that stops halfway is redone by the next.
     """
-    events, rollup = warehouse.table(EVENTS), warehouse.table(HOURLY_ROLLUP)
+    events, rollup = warehouse.table(ROLLUP_EVENTS), warehouse.table(HOURLY_ROLLUP)
     since, until = events.position(_REFRESH), until or _after_last_commit(history)
     if since and since >= until.isoformat():
         return rollup
     known = history.known_before(until)
-    is_new = F.col("inserted_at") >= instant(datetime.fromisoformat(since)) if since else F.lit(True)
+    new = known.committed_since(datetime.fromisoformat(since)) if since else known
 
     with Scratch(warehouse.spark) as scratch:
-        arrived = transfer_events(known.transfers.where(is_new), *TRANSFER_COLUMNS, "inserted_at")
-        stored = events.read()
-        winners = scratch.pin(earlier_than_stored(scratch.pin(arrived), stored))
-        displaced = matching(stored, winners, TRANSFER_KEY)
+        arrived = scratch.pin(transfer_events(new.transfers, *VALUATION_INPUTS, "inserted_at"))
+        winners, displaced = settle_against_stored(arrived, events.read(), scratch)
         affected = scratch.pin(
-            _chain_hours(known.transfers.where(is_new), "block_timestamp")
+            _chain_hours(new.transfers, "block_timestamp")
             .union(_chain_hours(displaced, "block_timestamp"))
-            .union(_chain_hours(known.prices.where(is_new), "timestamp"))
+            .union(_chain_hours(new.prices, "timestamp"))
             .distinct()
         )
-        days = DayRange.spanning(affected, "hour")
-        current = not_matching(events.read(days), winners, TRANSFER_KEY).unionByName(winners)
-        recount = matching(with_hour(current), affected, CHAIN_HOUR)
-        valued = value_at_hour(recount, days.filter(known.prices, "timestamp"), known.metadata)
-        rollup.upsert(chain_hour_figures(valued), delete=affected)
-        events.upsert(winners, progress=Progress(_REFRESH, until.isoformat()))
+        days = days_of(affected, "hour")
+        staying = events.read(days).join(displaced, list(TRANSFER_KEY), "anti")
+        recount = with_hour(staying.unionByName(winners)).join(affected, list(CHAIN_HOUR), "semi")
+        quotes = DayRange.covering(days).filter(known.prices, "timestamp")
+        figures = chain_hour_figures(value_at_hour(recount, quotes, known.metadata))
+        rollup.replace_matching(affected, figures)
+        events.replace_matching(
+            displaced.select(*TRANSFER_KEY),
+            winners,
+            days=days_of(displaced, "block_timestamp"),
+            progress=Progress(_REFRESH, until.isoformat()),
+        )
     return rollup
 
 

@@ -19,7 +19,7 @@ from transfermart.operators.joins import lookup
 from transfermart.plans.enrichment import build_enriched
 from transfermart.schemas import SOURCE_SCHEMAS, TOKEN_KEY, TRANSFER_KEY
 from transfermart.sources.tables import read_source
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 MAX_DECIMALS = 36

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import instant, utc_now
 from transfermart.models.tables import METADATA, PRICES
 from transfermart.operators.checks import repeated_keys, require_primary_key
-from transfermart.operators.joins import lookup, matching, not_matching
+from transfermart.operators.joins import matching, not_matching
 from transfermart.operators.pick import keep_last
 from transfermart.plans.setup import load_metadata, load_prices
 from transfermart.schemas import ASSET_CSV_LINES, PRICE_CSV_LINES, PRICE_KEY, TOKEN_KEY
@@ -18,7 +18,8 @@ from transfermart.sources.csv_deliveries import (
 )
 from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
-from transfermart.storage.table import Table, TableSpec
+from transfermart.storage.table import Table
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 # What a delivery says about a token, and the same as columns of a table.
@@ -62,8 +63,8 @@ def upsert_metadata(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     require_primary_key(after, TOKEN_KEY)
 
     entered = before.select(*TOKEN_KEY, F.lit("replaced").alias("action")).distinct()
-    actions = lookup(delivered.select(*TOKEN_KEY), entered, TOKEN_KEY).fillna({"action": "inserted"})
-    reported = lookup(after, actions, TOKEN_KEY).fillna({"action": "kept"})
+    actions = delivered.select(*TOKEN_KEY).join(entered, list(TOKEN_KEY), "left").fillna("inserted")
+    reported = after.join(actions, list(TOKEN_KEY), "left").fillna({"action": "kept"})
     return reported.select(*TOKEN_KEY, *FACTS, "action")
 
 
@@ -80,7 +81,7 @@ def record_metadata_history(warehouse: Warehouse, lines: DataFrame) -> Table:
         known = matching(said.read(), delivered, TOKEN_KEY).unionByName(delivered)
         latest = scratch.pin(keep_last(known, DELIVERED_FACTS.key, ["line_id"]))
         said.upsert(latest)
-        history.upsert(metadata_versions(latest), delete=latest.select(*TOKEN_KEY))
+        history.replace_matching(latest.select(*TOKEN_KEY), metadata_versions(latest))
     return history
 
 
@@ -105,9 +106,9 @@ def load_price_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     table, parsed = warehouse.table(PRICES), parse_price_lines(lines)
     _quarantine(warehouse.table(INVALID_PRICE_LINES), parsed, lines.columns)
     valid = parsed.where("valid").select("line_id", *PRICE_FIELDS, "provider")
-    with Scratch(warehouse.spark) as scratch:
-        quotes = scratch.pin(keep_last(valid, PRICE_KEY, ["line_id"]))
-        new = Scratch(warehouse.spark).pin(table.missing(quotes).select(*PRICE_FIELDS, "provider"))
+    stored = table.read().select(*PRICE_KEY).distinct()
+    missing = keep_last(valid, PRICE_KEY, ["line_id"]).join(stored, list(PRICE_KEY), "anti")
+    new = Scratch(warehouse.spark).pin(missing.select(*PRICE_FIELDS, "provider"))
     table.append(new.select(*PRICE_FIELDS, instant(utc_now()).alias("inserted_at")))
     return new
 

@@ -28,7 +28,8 @@ from transfermart.sources.price_responses import (
     usable_quotes,
 )
 from transfermart.sources.tables import read_source
-from transfermart.storage.table import Progress, Table
+from transfermart.storage.table import Table
+from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
 # A table, and how its rows are derived from a judged feed.

@@ -8,7 +8,8 @@ from transfermart.functions.hexadecimal import hex_to_long
 from transfermart.operators.days import hour_spine
 from transfermart.sources.log_messages import judge_messages
 from transfermart.sources.tables import read_source
-from transfermart.storage.table import Table, TableSpec
+from transfermart.storage.table import Table
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 # An hour is noisy when more than one message in this many is rejected.

@@ -1,17 +1,18 @@
 """Correcting stored transfers after late prices and chain reorganisations."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import TICK, midnight
-from transfermart.models.blocks import with_header
-from transfermart.models.events import transfer_events
+from transfermart.models.blocks import is_orphaned, with_header
+from transfermart.models.events import earliest_copies, transfer_events
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED, EVENTS
 from transfermart.models.valuation import value_as_known, value_at_hour
-from transfermart.operators.days import ALL_DAYS, DayRange
+from transfermart.operators.days import ALL_DAYS, DayRange, days_of
 from transfermart.operators.joins import lookup, matching
 from transfermart.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
 from transfermart.sources.tables import read_source
@@ -47,28 +48,44 @@ def repair_prices(
     stored = enriched.read(days).select(*_EVENT_COLUMNS, F.struct(*_VALUE_COLUMNS).alias("old"))
     revalued = value_at_hour(stored, days.filter(prices, "timestamp"), metadata)
     changed = Scratch(enriched.spark).pin(revalued.where(F.col("old") != F.struct(*_VALUE_COLUMNS)))
-    if not changed.isEmpty():
-        enriched.upsert(changed.drop("old"), days=days)
+    if stale := days_of(changed, "block_timestamp"):
+        enriched.replace_matching(changed.select(*TRANSFER_KEY), changed.drop("old"), days=stale)
     repriced = F.col("amount").isNotNull() & ~F.col("usd_price").eqNullSafe(F.col("old.usd_price"))
     return changed.where(repriced).select(
-        *TRANSFER_KEY, F.col("old.amount_usd").alias("old_usd"), F.col("amount_usd").alias("new_usd")
+        *TRANSFER_KEY,
+        F.col("old.amount_usd").alias("old_usd"),
+        F.col("amount_usd").alias("new_usd"),
     )
 
 
-def remove_orphans(events: Table, transfers: DataFrame, headers: DataFrame) -> DataFrame:
+def remove_orphans(
+    events: Table,
+    transfers: DataFrame,
+    headers: DataFrame,
+    as_stored: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> DataFrame:
     """Take out the stored events whose block is not on the final chain, and report them.
 
     If the event was delivered again from a block that is not known to be dead, the earliest such
-    copy takes its place. Deletions and replacements take effect together.
+    copy takes its place; `as_stored` adds whatever else the table holds about an event, such as its
+    value. Deletions and replacements take effect together.
     """
-    orphaned = (F.col("block_hash") != F.col("header_hash")).eqNullSafe(True)
     scratch = Scratch(events.spark)
-    orphans = with_header(events.read(), headers).where(orphaned)
-    orphans = scratch.pin(orphans.select(*TRANSFER_KEY, F.col("block_hash").alias("old_block_hash")))
-    copies = with_header(matching(transfers, orphans, TRANSFER_KEY), headers).where(~orphaned)
-    successors = scratch.pin(transfer_events(copies, *_EVENT_COLUMNS))
-    if not orphans.isEmpty():
-        events.upsert(successors, delete=orphans.select(*TRANSFER_KEY))
+    orphans = scratch.pin(
+        with_header(events.read(), headers)
+        .where(is_orphaned())
+        .select(
+            *TRANSFER_KEY,
+            F.col("block_hash").alias("old_block_hash"),
+            F.col("block_timestamp").alias("old_time"),
+        )
+    )
+    # One copy per block is enough to choose from, however often an event was delivered.
+    per_block = earliest_copies(transfers, [*TRANSFER_KEY, "block_number", "block_hash"])
+    copies = with_header(matching(per_block, orphans, TRANSFER_KEY), headers)
+    successors = scratch.pin(transfer_events(copies.where(~is_orphaned()), *_EVENT_COLUMNS))
+    if days := days_of(orphans, "old_time"):
+        events.replace_matching(orphans.select(*TRANSFER_KEY), as_stored(successors), days=days)
     return lookup(orphans, successors, TRANSFER_KEY).select(
         *TRANSFER_KEY,
         F.when(F.isnull("inserted_at"), "deleted").otherwise("replaced").alias("action"),

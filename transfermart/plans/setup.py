@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from transfermart.models.history import History
 from transfermart.models.tables import METADATA, PRICES, RAW_TRANSFERS
 from transfermart.schemas import SOURCE_SCHEMAS
-from transfermart.storage.table import Progress, Table
+from transfermart.storage.table import Table
+from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
 _HISTORY_LOADED = Progress("history", 1)

@@ -19,7 +19,8 @@ WITH tested AS (
            NOT EXISTS (SELECT 1 FROM asset_metadata m
                        WHERE m.blockchain = t.blockchain AND m.token_address = t.token_address)
                AS unlisted,
-           list_bool_or([NOT regexp_full_match(a, '0x[0-9a-f]{40}') FOR a IN addresses]) AS malformed
+           list_bool_or([NOT regexp_full_match(a, '0x[0-9a-f]{40}') FOR a IN addresses])
+               AS malformed
     FROM tested t
 ), counted AS (
     SELECT table_name, count(key) AS rows_checked,

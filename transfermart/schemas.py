@@ -89,6 +89,17 @@ SOURCE_SCHEMAS = {
     "address_labels": ADDRESS_LABELS,
 }
 
+# As much of an event as it takes to rank its copies and to value it.
+EVENTS_TO_VALUE = """
+    blockchain string,
+    transaction_hash string,
+    event_index bigint,
+    block_timestamp timestamp_ntz,
+    token_address string,
+    raw_amount double,
+    inserted_at timestamp_ntz
+"""
+
 # What a transfer says about itself, without the bookkeeping of when it was stored.
 TRANSFER_COLUMNS = (
     "blockchain",

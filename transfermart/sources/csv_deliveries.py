@@ -33,4 +33,5 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    return with_parsed(lines, "fields", csv_fields("line", names)).select(*lines.columns, "fields.*")
+    parsed = with_parsed(lines, "fields", csv_fields("line", names))
+    return parsed.select(*lines.columns, "fields.*")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transfermart.functions import once
 from transfermart.functions.clock import EPOCH, instant, whole_second
 from transfermart.functions.hexadecimal import (
     LONG_DIGITS,
@@ -12,7 +13,7 @@ from transfermart.functions.hexadecimal import (
     is_hex,
 )
 from transfermart.functions.logs import LOG_CHAIN, is_transfer, names_both_parties, topic_address
-from transfermart.functions.text_formats import json_members
+from transfermart.functions.text_formats import json_as, json_members
 from transfermart.operators.parse_once import with_parsed
 from transfermart.sources.tables import stream_files
 
@@ -28,11 +29,15 @@ LOG_SCHEMA = """struct<
     removed: variant
 >"""
 
+MESSAGE_SCHEMA = f"struct<params: struct<result: {LOG_SCHEMA}>>"
 
-def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_message_lines(
+    spark: SparkSession, folder: str, max_files: int | None = None
+) -> DataFrame:
     """Messages from plain text files, one per line, stamped with the time they are picked up."""
     since_epoch = F.current_timestamp() - F.timestamp_seconds(F.lit(0))
-    return stream_files(spark, folder, "value string", "text").select(
+    return stream_files(spark, folder, "value string", "text", max_files).select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
         (instant(EPOCH) + since_epoch).alias("received_at"),
         F.col("value").alias("message"),
@@ -40,13 +45,17 @@ def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
-    """Add to each message its parsed ``log`` and the ``reason`` to reject it, null if none."""
-    parsed = with_parsed(messages, "members", json_members("message"))
-    params = F.try_element_at("members", F.lit("params"))
-    parsed = with_parsed(parsed, "log", F.try_variant_get(params, "$.result", LOG_SCHEMA))
-    log = F.col("log")
+    """Add to each message its parsed ``log`` and the ``reason`` to reject it, null if none.
+
+    Only rejected messages keep their text.
+    """
+    envelope = F.coalesce(
+        json_as("message", MESSAGE_SCHEMA), once(json_members("message"), _salvage)
+    )
+    parsed = with_parsed(messages, "envelope", envelope)
+    log = F.col("envelope.params.result")
     reason = (
-        F.when(F.col("members").isNull(), "bad_json")
+        F.when(F.col("envelope").isNull(), "bad_json")
         .when(log.isNull(), "not_event")
         .when(~names_both_parties(log["topics"]), "short_topics")
         .when(~is_transfer(log["topics"]), "other_event")
@@ -55,7 +64,14 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(~is_hex(log["logIndex"], LONG_DIGITS), "bad_log_index")
         .when(log["address"].isNull() | log["transactionHash"].isNull(), "missing_field")
     )
-    return parsed.withColumn("reason", reason).drop("members")
+    judged = parsed.withColumns({"log": log, "reason": reason}).drop("envelope")
+    return judged.withColumn("message", F.when(F.isnotnull("reason"), F.col("message")))
+
+
+def _salvage(members: Column) -> Column:
+    """A JSON object that does not fit the message schema, with null for the parts that do not."""
+    log = F.try_variant_get(F.try_element_at(members, F.lit("params")), "$.result", LOG_SCHEMA)
+    return F.when(members.isNotNull(), F.struct(F.struct(log.alias("result")).alias("params")))
 
 
 def rejected_messages(judged: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Decoding the price service's responses into quotes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import from_unix_seconds, whole_second
-from transfermart.functions.text_formats import json_integer, json_members, json_number
+from transfermart.functions.text_formats import (
+    finite,
+    json_as,
+    json_integer,
+    json_members,
+    json_number,
+)
 from transfermart.operators.parse_once import with_parsed
 
-# A body maps token addresses to entries with these fields. Their JSON types are checked one by
-# one, so that a mistyped entry for another token does not spoil the body.
-ENTRY_SCHEMA = "struct<usd: variant, last_updated_at: variant>"
+# A body maps token addresses to their quotes.
+BODY_SCHEMA = "map<string, struct<usd: double, last_updated_at: bigint>>"
 
 FIRST_ERROR_STATUS = 400
 
@@ -24,20 +29,16 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     one is taken: the request named a single token, so the key is merely spelled differently.
     """
     succeeded = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
-    parsed = with_parsed(responses, "entries", json_members(F.when(succeeded, F.col("body"))))
-
-    own = F.try_element_at("entries", F.lower("token_address"))
-    first = F.get(F.map_values("entries"), 0)
-    entry = F.coalesce(F.when(~F.is_variant_null(own), own), first).try_cast(ENTRY_SCHEMA)
-    parsed = with_parsed(parsed, "entry", entry)
-    quote = F.struct(
-        json_number(F.col("entry.usd")).alias("usd"),
-        json_integer(F.col("entry.last_updated_at")).alias("seconds"),
+    body = F.when(succeeded, F.col("body"))
+    entries = F.coalesce(
+        json_as(body, BODY_SCHEMA), F.transform_values(json_members(body), _salvage)
     )
-    parsed = with_parsed(parsed, "quote", quote)
+    own = F.try_element_at("entries", F.lower("token_address"))
+    entry = F.coalesce(own, F.get(F.map_values("entries"), 0))
+    parsed = with_parsed(with_parsed(responses, "entries", entries), "entry", entry)
 
-    usd, seconds = F.col("quote.usd"), F.col("quote.seconds")
-    complete = usd.isNotNull() & seconds.between(0, LAST_UNIX_SECOND).eqNullSafe(True)
+    usd, seconds = F.col("entry.usd"), F.col("entry.last_updated_at")
+    complete = finite(usd).isNotNull() & seconds.between(0, LAST_UNIX_SECOND).eqNullSafe(True)
     reason = (
         F.when(~succeeded, "request_failed")
         .when(F.col("entries").isNull(), "bad_body")
@@ -55,6 +56,15 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _salvage(_address: Column, entry: Column) -> Column:
+    """An entry with null for each mistyped field, so that one bad entry does not spoil the body."""
+    usd, seconds = (
+        F.try_variant_get(entry, path, "variant") for path in ("$.usd", "$.last_updated_at")
+    )
+    typed = F.struct(json_number(usd).alias("usd"), json_integer(seconds).alias("last_updated_at"))
+    return F.when(~F.is_variant_null(entry), typed)
+
+
 def usable_quotes(judged: DataFrame) -> DataFrame:
     """One row of the price table per usable response; retries and stale quotes included."""
     return judged.where(F.col("reason").isNull()).select(

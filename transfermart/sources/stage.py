@@ -26,9 +26,9 @@ def read_newest_file(spark: SparkSession, stage: str) -> DataFrame:
     return logs.where(F.col("file_name") == F.lit(newest))
 
 
-def stream_stage(spark: SparkSession, stage: str) -> DataFrame:
+def stream_stage(spark: SparkSession, stage: str, max_files: int | None = None) -> DataFrame:
     """The logs of every staged file as it lands, with its ``file_name``."""
-    logs = stream_files(spark, stage, ARCHIVE_FILE)
+    logs = stream_files(spark, stage, ARCHIVE_FILE, max_files=max_files)
     return logs.withColumn("file_name", _file_name(spark, stage))
 
 

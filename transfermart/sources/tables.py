@@ -1,9 +1,16 @@
 """The source tables, as Parquet files or folders named ``<table>.parquet`` in one folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transfermart.schemas import SOURCE_SCHEMAS
 
+# Gives a table as it is now. A DataFrame keeps the files it was created with, so a stream that is
+# to see new prices or tokens takes one of these and calls it for every batch.
+Reader = Callable[[], DataFrame]
+
 # A file stream passes over files that are older than this when it first sees them. After a long
 # stop they are still wanted, so the age is set out of reach.
 _ANY_AGE = "36500d"
@@ -14,14 +21,30 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_reader(spark: SparkSession, data_dir: str, name: str) -> Reader:
+    """A `Reader` of a source table."""
+    return partial(read_source, spark, data_dir, name)
+
+
 def stream_files(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
-    """The files that land anywhere below `folder`, as a stream under a declared schema."""
+    """The files that land anywhere below `folder`, as a stream under a declared schema.
+
+    With `max_files`, a backlog is worked off in batches of that many files, oldest first.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).load(folder)
 
 
-def stream_source(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def stream_source(
+    spark: SparkSession, inbox: str, name: str, max_files: int | None = None
+) -> DataFrame:
     """The rows of a source table that land in `inbox` as Parquet files, as a stream."""
-    return stream_files(spark, inbox, SOURCE_SCHEMAS[name])
+    return stream_files(spark, inbox, SOURCE_SCHEMAS[name], max_files=max_files)

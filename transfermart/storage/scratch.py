@@ -31,6 +31,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._pins: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -38,12 +39,21 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._folder.remove()
 
-    def pin(self, rows: DataFrame) -> DataFrame:
+    def location(self, name: str) -> str:
+        """A path that lasts as long as the scratch space."""
+        return f"{self._folder.path}/{name}"
+
+    def pin(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Compute `rows` once and return them as read back from Parquet.
 
         This cuts the lineage, fixes anything non-deterministic, and tells the optimizer the true
-        size of the rows, on which it bases its choice of join.
+        size of the rows, on which it bases its choice of join. A loop passes its previous pin as
+        `replacing` to have that one removed.
         """
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = OwnFolder(self._spark, self._folder.path, "pin")
+        rows.write.parquet(folder.path)
+        pinned = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._pins[pinned] = folder
+        if replacing in self._pins:
+            self._pins.pop(replacing).remove()
+        return pinned

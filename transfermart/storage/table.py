@@ -1,29 +1,37 @@
-"""A Parquet table that changes all at once or not at all.
+"""Appending to, merging into and replacing a Parquet table, all at once or not at all.
 
-Overwriting a Parquet folder in place leaves it broken when a job stops halfway. Here Spark only
-ever writes new files, and a change takes effect when one small numbered manifest appears that
-lists the table's files. A table has one writer at a time.
+Spark has no ``MERGE`` for plain Parquet, and overwriting partitions in place leaves a table broken
+when a job stops halfway. So every write goes to a new folder, a merge is an anti-join and a union
+over the day folders that it affects, and a new version then names the folders that count. A table
+has one writer at a time.
 """
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Container, Sequence
+from dataclasses import replace
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transfermart.functions.clock import day_of
-from transfermart.operators.days import ALL_DAYS, PARTITION_DAY, DayRange
-from transfermart.operators.joins import matching, not_matching
+from transfermart.operators.days import ALL_DAYS, PARTITION_DAY
+from transfermart.operators.joins import not_matching
 from transfermart.storage.files import Folder
+from transfermart.storage.versions import (
+    Progress,
+    TableSpec,
+    Version,
+    latest_version,
+    publish_version,
+)
 
 Audit = Callable[[DataFrame], None]
 
+# A `DayRange` or a set of days, in which None stands for the rows without a time.
+Days = Container[date | None]
+
 _WRITE = "write_id"
 
 
@@ -31,42 +39,6 @@ class SchemaMismatch(Exception):
     """The rows to write have other columns or types than the table."""
 
 
-class Progress(NamedTuple):
-    """How far a writer has got. A change that is not beyond the stored position is skipped."""
-
-    writer: str
-    position: int | str
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """The declaration of a table.
-
-    `columns` is DDL, and a write fails on a null in a ``NOT NULL`` column. A table with a
-    `time_column` is partitioned by its day and sorted by it within each file. If it is also
-    `clustered`, the files of one write cover disjoint stretches of time.
-    """
-
-    name: str
-    columns: str
-    key: Sequence[str] = ()
-    time_column: str | None = None
-    clustered: bool = False
-
-
-@dataclass
-class _Manifest:
-    spec: TableSpec
-    version: int = 0
-    files: list[str] = field(default_factory=list)
-    positions: dict[str, int | str] = field(default_factory=dict)
-
-    def covers(self, progress: Progress | None) -> bool:
-        if progress is None or progress.writer not in self.positions:
-            return False
-        return self.positions[progress.writer] >= progress.position
-
-
 class Table:
     """A stored table. A DataFrame read from it keeps showing the version it was read at."""
 
@@ -74,16 +46,12 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._log = Folder(spark, f"{self.path}/_versions")
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that was never written."""
-        beyond = 1
-        while self._manifests.has(_manifest_name(beyond)):
-            beyond *= 2
-        numbers = range(1, beyond)
-        return bisect_left(numbers, True, key=lambda n: not self._manifests.has(_manifest_name(n)))
+        return self._current().number
 
     def position(self, writer: str) -> int | str | None:
         """The position that came with the writer's last change."""
@@ -91,24 +59,24 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that hold rows, ascending, known without reading any of them."""
-        return sorted({day for name in self._current().files if (day := _file_day(name))})
+        return sorted({_day(folder) for folder in self._current().folders} - {None})
 
-    def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The table's rows. Files outside `days` are not opened."""
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's rows. Folders outside `days` are not even listed."""
         return self.scan(days).drop(PARTITION_DAY)
 
-    def scan(self, days: DayRange = ALL_DAYS) -> DataFrame:
+    def scan(self, days: Days = ALL_DAYS) -> DataFrame:
         """Like `read`, but with the partition column, so that later filters can prune as well."""
         current = self._current()
-        return self._load(current.spec, _files_in(current.files, days))
+        return self._scan(current.spec, _folders_in(current, days)).drop(_WRITE)
 
     def replace(
         self, rows: DataFrame, progress: Progress | None = None, audit: Audit | None = None
     ) -> None:
         """Make `rows` the whole table, under the declared columns even if they have changed."""
-        current = self._current()
+        current = replace(self._current(), spec=self.spec)
         if not current.covers(progress):
-            self._commit(current, self.spec, self._write(self.spec, rows, audit), progress)
+            self._commit(current, current.folders, self._write(self.spec, rows, audit), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Add `rows` and return them as stored."""
@@ -116,8 +84,8 @@ class Table:
         added = []
         if not current.covers(progress):
             added = self._write(current.spec, rows)
-            self._commit(current, current.spec, current.files + added, progress)
-        return self._load(current.spec, added).drop(PARTITION_DAY)
+            self._commit(current, [], added, progress)
+        return self._read(current.spec, added)
 
     def insert_missing(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Insert-only merge: add the rows whose key is not stored, and return them.
@@ -125,105 +93,151 @@ class Table:
         A key with a null never matches, and repeats within `rows` are all inserted. `rows` is
         evaluated twice.
         """
-        return self.append(self.missing(rows), progress)
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored."""
-        # Narrowing the stored keys first spares them a shuffle whenever `rows` is small.
-        key = self.spec.key
-        return not_matching(rows, matching(self.read().select(*key), rows, key), key)
+        key = list(self.spec.key)
+        # When `rows` is small enough to broadcast, this spares the stored keys their shuffle.
+        stored, offered = (side.select(key).distinct() for side in (self.read(), rows))
+        return self.append(not_matching(rows, stored.join(offered, key, "semi"), key), progress)
 
     def upsert(
         self,
         rows: DataFrame,
         *,
-        delete: DataFrame | None = None,
-        days: DayRange = ALL_DAYS,
+        days: Days = ALL_DAYS,
         progress: Progress | None = None,
         audit: Audit | None = None,
     ) -> None:
-        """Add `rows` in place of the stored rows with the same key.
+        """Add `rows` in place of the stored rows with the same key, looked for within `days`.
 
-        If `delete` is given, the rows to give way are instead those that equal one of its rows in
-        all its columns; it is evaluated twice. They are looked for only within `days`. Only the
-        files that hold such a row are rewritten. `audit` sees the new rows before they count.
+        `audit` sees the new rows as written, and can keep them from counting by raising.
         """
         current = self._current()
         if current.covers(progress):
             return
         spec = current.spec
         added = self._write(spec, rows, audit)
-        searched = _files_in(current.files, days)
-        outdated = set()
-        if searched and (added or delete is not None):
-            doomed = self._load(spec, added).select(*spec.key) if delete is None else delete
-            stored = self._load(spec, searched, with_file=True)
-            holders = matching(stored, doomed, doomed.columns).select("file").distinct()
-            outdated = {_relative(row.file) for row in holders.collect()}
+        outdated = []
+        if added and _folders_in(current, days):
+            keys = self._read(spec, added).select(*spec.key)
+            outdated = self._folders_holding(current, keys, days)
+            if outdated:
+                added += self._write(spec, not_matching(self._read(spec, outdated), keys, spec.key))
+        self._commit(current, outdated, added, progress)
+
+    def replace_matching(
+        self,
+        matches: DataFrame,
+        rows: DataFrame,
+        *,
+        days: Days = ALL_DAYS,
+        progress: Progress | None = None,
+    ) -> None:
+        """Delete the rows within `days` that equal one of `matches` in its columns; add `rows`.
+
+        `matches` is evaluated twice.
+        """
+        current = self._current()
+        if current.covers(progress):
+            return
+        _require_columns(rows, current.spec)
+        outdated = self._folders_holding(current, matches, days)
         if outdated:
-            neighbours = self._load(spec, sorted(outdated)).drop(PARTITION_DAY)
-            added += self._write(spec, not_matching(neighbours, doomed, doomed.columns))
-        kept = [name for name in current.files if name not in outdated]
-        self._commit(current, spec, kept + added, progress)
+            spared = not_matching(self._read(current.spec, outdated), matches, matches.columns)
+            rows = rows.unionByName(spared)
+        self._commit(current, outdated, self._write(current.spec, rows), progress)
 
-    def compact(self, days: DayRange = ALL_DAYS) -> None:
-        """Rewrite the many small files that frequent changes leave within `days` as few."""
+    def compact(self, days: Days = ALL_DAYS) -> None:
+        """Rewrite as one folder each of the `days` that frequent changes have left in several."""
+        current = self._current()
+        by_day: dict[date | None, list[str]] = {}
+        for folder in _folders_in(current, days):
+            by_day.setdefault(_day(folder), []).append(folder)
+        scattered = [folder for own in by_day.values() if len(own) > 1 for folder in own]
+        if scattered:
+            merged = self._write(current.spec, self._read(current.spec, scattered))
+            self._commit(current, scattered, merged, None)
+
+    def unused_folders(self) -> list[str]:
+        """The paths that were replaced, or written by a job that failed or is still running.
+
+        They are left for the owner to delete, once no job that started earlier is running.
+        """
         current = self._current()
-        small = _files_in(current.files, days)
-        if small:
-            merged = self._write(current.spec, self._load(current.spec, small).drop(PARTITION_DAY))
-            self._commit(current, current.spec, [*{*current.files} - {*small}, *merged], None)
-
-    def _current(self) -> _Manifest:
-        version = self.version
-        if not version:
-            return _Manifest(self.spec)
-        stored = json.loads(self._manifests.read_text(_manifest_name(version)))
-        return _Manifest(**{**stored, "spec": TableSpec(**stored["spec"])})
+        written = [name for name in Folder(self.spark, self.path).names() if _WRITE in name]
+        found = {folder for write in written for folder in self._folders_of(current.spec, write)}
+        return [f"{self.path}/{folder}" for folder in sorted(found - {*current.folders})]
+
+    def _current(self) -> Version:
+        return latest_version(self._log) or Version(self.spec)
 
     def _commit(
-        self, base: _Manifest, spec: TableSpec, files: list[str], progress: Progress | None
+        self, base: Version, removed: Sequence[str], added: list[str], progress: Progress | None
     ) -> None:
+        folders = sorted({*base.folders, *added} - {*removed})
         positions = {**base.positions, **dict([progress] if progress else [])}
-        manifest = _Manifest(spec, base.version + 1, sorted(files), positions)
-        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        publish_version(self._log, Version(base.spec, base.number + 1, folders, positions))
 
     def _write(self, spec: TableSpec, rows: DataFrame, audit: Audit | None = None) -> list[str]:
-        """Write rows to a new folder that no manifest lists yet, and name the files."""
-        folder = f"{self.path}/{_WRITE}={uuid.uuid4().hex}"
+        """Write rows to new folders that no version names yet, and return those."""
+        write = f"{_WRITE}={uuid.uuid4().hex}"
         rows = _conform(rows, spec)
         if spec.time_column is None:
-            rows.hint("rebalance").write.parquet(folder)
+            writer = rows.hint("rebalance").write
         else:
-            _arrange_by_time(rows, spec).write.partitionBy(PARTITION_DAY).parquet(folder)
-        uris = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        files = [_relative(uri) for uri in uris]
+            writer = _arrange_by_time(rows, spec).write.partitionBy(PARTITION_DAY)
+        writer.parquet(f"{self.path}/{write}")
+        folders = self._folders_of(spec, write)
         if audit:
-            audit(self._load(spec, files).drop(PARTITION_DAY))
-        return files
+            audit(self._read(spec, folders))
+        return folders
 
-    def _load(self, spec: TableSpec, files: list[str], with_file: bool = False) -> DataFrame:
-        columns = spec.columns + (f", {PARTITION_DAY} date" if spec.time_column else "")
-        if not files:
-            blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in _fields(columns)]
-            return self.spark.range(1).select(*blanks).limit(0)
-        reader = self.spark.read.schema(f"{columns}, {_WRITE} string").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in files))
-        if with_file:
-            rows = rows.withColumn("file", F.col("_metadata.file_path"))
-        return rows.drop(_WRITE)
+    def _folders_of(self, spec: TableSpec, write: str) -> list[str]:
+        if spec.time_column is None:
+            return [write]
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(PARTITION_DAY)]
 
+    def _folders_holding(self, current: Version, matches: DataFrame, days: Days) -> list[str]:
+        """The folders within `days` that hold a row equal to one of `matches` in its columns.
 
-def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows in the table's column order, failing on a null in a required column."""
-    fields = _fields(spec.columns)
-    expected = {(f.name, f.dataType.simpleString()) for f in fields}
+        Only hashes are joined. A collision costs a needless rewrite, and changes no row.
+        """
+        candidates = _folders_in(current, days)
+        if not candidates:
+            return []
+        hashed = F.xxhash64(*matches.columns).alias("hash")
+        levels = [_WRITE, PARTITION_DAY] if current.spec.time_column else [_WRITE]
+        stored = self._scan(current.spec, candidates).select(hashed, *levels)
+        hits = stored.join(matches.select(hashed), "hash", "semi").select(levels).distinct()
+        found = {(hit[_WRITE], hit.asDict().get(PARTITION_DAY)) for hit in hits.collect()}
+        return [folder for folder in candidates if (_value(folder, _WRITE), _day(folder)) in found]
+
+    def _read(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+        return self._scan(spec, folders).drop(_WRITE, PARTITION_DAY)
+
+    def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+        columns = f"{spec.columns}, {_WRITE} string"
+        columns += f", {PARTITION_DAY} date" if spec.time_column else ""
+        if not folders:
+            blank = F.lit(None).cast(StructType.fromDDL(columns).toNullable())
+            return self.spark.range(1).select(F.inline(F.array(blank))).limit(0)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def _require_columns(rows: DataFrame, spec: TableSpec) -> None:
+    expected = {(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(spec.columns)}
     if set(rows.dtypes) != expected:
         raise SchemaMismatch(
             f"{spec.name}: the rows lack {sorted(expected - set(rows.dtypes))}"
             f" and bring {sorted(set(rows.dtypes) - expected)}"
         )
+
+
+def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows in the table's column order, failing on a null in a required column."""
+    _require_columns(rows, spec)
     refusal = "coalesce(`{0}`, raise_error('{1}.{0} must not be null')) AS `{0}`"
+    fields = StructType.fromDDL(spec.columns)
     return rows.selectExpr(
         *(f"`{f.name}`" if f.nullable else refusal.format(f.name, spec.name) for f in fields)
     )
@@ -239,23 +253,15 @@ def _arrange_by_time(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.sortWithinPartitions(PARTITION_DAY, spec.time_column)
 
 
-def _fields(columns: str) -> StructType:
-    return StructType.fromDDL(columns)
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _relative(uri: str) -> str:
-    return uri[uri.rindex(f"{_WRITE}=") :]
+def _value(folder: str, column: str) -> str:
+    return folder.partition(f"{column}=")[2].partition("/")[0]
 
 
-def _file_day(name: str) -> date | None:
-    """The day of a file's rows; None for rows without a time."""
-    value = name.partition(f"{PARTITION_DAY}=")[2].partition("/")[0]
+def _day(folder: str) -> date | None:
+    """The day of a folder's rows; None for rows without a time."""
+    value = _value(folder, PARTITION_DAY)
     return date.fromisoformat(value) if value[:1].isdigit() else None
 
 
-def _files_in(files: list[str], days: DayRange) -> list[str]:
-    return [name for name in files if days.holds(_file_day(name))]
+def _folders_in(version: Version, days: Days) -> list[str]:
+    return [folder for folder in version.folders if _day(folder) in days]

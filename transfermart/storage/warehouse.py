@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transfermart.storage.files import Folder, OwnFolder
 from transfermart.storage.scratch import shared_folder
-from transfermart.storage.table import Table, TableSpec
+from transfermart.storage.table import Table
+from transfermart.storage.versions import TableSpec
+
+
+class NoSuchTable(LookupError):
+    """The warehouse has no table of the name asked for."""
 
 
 class Warehouse:
@@ -29,7 +34,7 @@ class Warehouse:
         """A stored table by name alone, under the declaration it was written with."""
         table = self.table(TableSpec(name, columns=""))
         if not table.version:
-            raise LookupError(f"no table {name!r} in {self.root}")
+            raise NoSuchTable(f"no table {name!r} in {self.root}")
         return table
 
     def read(self, name: str) -> DataFrame:

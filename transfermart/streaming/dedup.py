@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transfermart.schemas import TOKEN_TRANSFERS, TRANSFER_KEY
 from transfermart.sources.replay import DEFAULT_WAVES
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
 from transfermart.streaming.runner import MicroBatch, replay, start_stream

@@ -8,40 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transfermart.functions.clock import instant
-from transfermart.models.events import earlier_than_stored, transfer_events
+from transfermart.models.events import settle_against_stored, transfer_events
 from transfermart.models.tables import ENRICHED
 from transfermart.models.valuation import VALUATION_INPUTS, value_as_known, value_at_hour
-from transfermart.operators.days import DayRange
+from transfermart.operators.days import DayRange, days_of
 from transfermart.plans.enrichment import published
-from transfermart.schemas import TOKEN_PRICES, TRANSFER_COLUMNS, TRANSFER_KEY
+from transfermart.schemas import EVENTS_TO_VALUE, TOKEN_PRICES, TRANSFER_COLUMNS, TRANSFER_KEY
 from transfermart.sources.replay import DEFAULT_WAVES
-from transfermart.sources.tables import read_source
+from transfermart.sources.tables import Reader, source_reader
 from transfermart.storage.scratch import Scratch
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
 
 PRICE_WAIT = timedelta(hours=2)
 
-_EVENT_COLUMNS = """
-    blockchain string,
-    transaction_hash string,
-    event_index bigint,
-    block_timestamp timestamp_ntz
-"""
-
 STREAMED_QUOTES = TableSpec("streamed_quotes", TOKEN_PRICES, time_column="timestamp")
 
-WAITING_TRANSFERS = TableSpec(
-    "transfers_awaiting_price",
-    f"{_EVENT_COLUMNS}, token_address string, raw_amount double, inserted_at timestamp_ntz",
-    key=TRANSFER_KEY,
-)
+WAITING_TRANSFERS = TableSpec("transfers_awaiting_price", EVENTS_TO_VALUE, key=TRANSFER_KEY)
 
 RELEASED_TRANSFERS = TableSpec(
     "transfers_after_price_wait",
-    f"{_EVENT_COLUMNS}, quoted_at timestamp_ntz, usd_price double, amount_usd double",
+    """
+    blockchain string,
+    transaction_hash string,
+    event_index bigint,
+    block_timestamp timestamp_ntz,
+    quoted_at timestamp_ntz,
+    usd_price double,
+    amount_usd double
+    """,
     key=TRANSFER_KEY,
     time_column="block_timestamp",
 )
@@ -51,11 +48,11 @@ def start_enriched_upsert(
     transfers: DataFrame,
     warehouse: Warehouse,
     progress_dir: str,
-    prices: DataFrame,
-    metadata: DataFrame,
+    prices: Reader,
+    metadata: Reader,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the enriched table at one row per event, valued with the given prices.
+    """Keep the enriched table at one row per event, valued with the prices known on arrival.
 
     A copy that arrives later but has an earlier time replaces the stored row, so the table ends up
     as a full build would leave it, in whatever order the rows come.
@@ -64,9 +61,14 @@ def start_enriched_upsert(
 
     def apply_batch(batch: MicroBatch) -> None:
         events = batch.scratch.pin(transfer_events(batch.rows, *TRANSFER_COLUMNS, "inserted_at"))
-        winners = earlier_than_stored(events, table.read())
-        quotes = DayRange.spanning(events, "block_timestamp").filter(prices, "timestamp")
-        table.upsert(value_at_hour(winners, quotes, metadata), progress=batch.progress)
+        winners, displaced = settle_against_stored(events, table.read(), batch.scratch)
+        quotes = DayRange.spanning(events, "block_timestamp").filter(prices(), "timestamp")
+        table.replace_matching(
+            displaced.select(*TRANSFER_KEY),
+            value_at_hour(winners, quotes, metadata()),
+            days=days_of(displaced, "block_timestamp"),
+            progress=batch.progress,
+        )
 
     return start_stream(transfers, apply_batch, progress_dir, interval)
 
@@ -76,7 +78,7 @@ def start_price_wait(
     prices: DataFrame,
     warehouse: Warehouse,
     progress_dir: str,
-    metadata: DataFrame,
+    metadata: Reader,
     interval: str | None = None,
     wait: timedelta = PRICE_WAIT,
 ) -> StreamingQuery:
@@ -100,7 +102,7 @@ def start_price_wait(
         pending = batch.scratch.pin(waiting.read().unionByName(arrived))
         clock = new_quotes.agg(F.max("inserted_at")).first()[0]
         is_due = F.col("inserted_at") + F.lit(wait) < instant(clock) if clock else F.lit(False)
-        due = _value_after_wait(pending.where(is_due), warehouse, metadata, wait, batch.scratch)
+        due = _value_after_wait(pending.where(is_due), warehouse, metadata(), wait, batch.scratch)
         released.append(due, batch.progress)
         waiting.replace(pending.where(~is_due), batch.progress)
 
@@ -130,8 +132,8 @@ def stream_enriched_upsert(
     """The enriched table after all transfers have streamed into it."""
     start = partial(
         start_enriched_upsert,
-        prices=read_source(spark, data_dir, "token_prices"),
-        metadata=read_source(spark, data_dir, "asset_metadata"),
+        prices=source_reader(spark, data_dir, "token_prices"),
+        metadata=source_reader(spark, data_dir, "asset_metadata"),
     )
     warehouse = replay(spark, data_dir, ["token_transfers"], start, waves)
     return published(warehouse.table(ENRICHED).read())
@@ -139,7 +141,7 @@ def stream_enriched_upsert(
 
 def stream_await_price(spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Every event with the price that its hour had two hours after the event arrived."""
-    metadata = read_source(spark, data_dir, "asset_metadata")
+    metadata = source_reader(spark, data_dir, "asset_metadata")
     start = partial(start_price_wait, metadata=metadata)
     warehouse = replay(spark, data_dir, ["token_transfers", "token_prices"], start, waves)
-    return transfers_with_awaited_price(warehouse, metadata)
+    return transfers_with_awaited_price(warehouse, metadata())

@@ -23,8 +23,8 @@ from transfermart.sources.log_messages import (
 from transfermart.sources.price_responses import judge_responses
 from transfermart.sources.replay import DEFAULT_WAVES, stage_in_waves
 from transfermart.sources.stage import stream_stage
-from transfermart.sources.tables import read_source
-from transfermart.storage.table import TableSpec
+from transfermart.sources.tables import Reader, read_source, source_reader
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
 
@@ -90,7 +90,7 @@ def start_staged_backfill(
     logs: DataFrame,
     warehouse: Warehouse,
     progress_dir: str,
-    metadata: DataFrame,
+    metadata: Reader,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Insert each tracked transfer of the staged files once, from the oldest file that has it."""
@@ -100,7 +100,7 @@ def start_staged_backfill(
     null_key = F.when(F.isnull("transaction_hash") | F.isnull("log_index"), "null_key")
 
     def apply_batch(batch: MicroBatch) -> None:
-        judged = judge_logs(batch.rows, metadata)
+        judged = judge_logs(batch.rows, metadata())
         judged = batch.scratch.pin(judged.withColumn("reason", F.coalesce("reason", null_key)))
         unloadable.append(set_aside(judged), batch.progress)
         loadable = judged.where(F.col("reason").isNull()).select(*key, *order, "reason")
@@ -131,7 +131,7 @@ def stream_staged_backfill(
     """The archive transfer table after every staged file has landed and been loaded."""
     warehouse = Warehouse.fresh(spark)
     stage, progress_dir = warehouse.location("stage"), warehouse.location("progress")
-    metadata = read_source(spark, data_dir, "asset_metadata")
+    metadata = source_reader(spark, data_dir, "asset_metadata")
     for _ in stage_in_waves(read_source(spark, data_dir, "staged_logs"), stage, waves):
         logs = stream_stage(spark, stage)
         start_staged_backfill(logs, warehouse, progress_dir, metadata).awaitTermination()

@@ -16,12 +16,12 @@ from transfermart.functions.logs import ZERO_ADDRESS
 from transfermart.functions.money import usd_total
 from transfermart.models.events import PARTIES
 from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_hour
-from transfermart.operators.days import DayRange
+from transfermart.operators.days import DayRange, days_of
 from transfermart.operators.joins import matching
 from transfermart.plans.dashboard import CHAIN_HOUR, HOURLY_ROLLUP
 from transfermart.sources.replay import DEFAULT_WAVES
-from transfermart.sources.tables import read_source
-from transfermart.storage.table import TableSpec
+from transfermart.sources.tables import Reader, source_reader
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
@@ -64,8 +64,8 @@ def start_hourly_metrics(
     transfers: DataFrame,
     warehouse: Warehouse,
     progress_dir: str,
-    prices: DataFrame,
-    metadata: DataFrame,
+    prices: Reader,
+    metadata: Reader,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep events, distinct transactions and USD volume per chain and hour current."""
@@ -73,8 +73,9 @@ def start_hourly_metrics(
 
     def apply_batch(batch: MicroBatch) -> None:
         events = batch.scratch.pin(first_arrivals(batch.rows).where(F.isnotnull("block_timestamp")))
-        days = DayRange.spanning(events, "block_timestamp")
-        valued = value_at_hour(with_hour(events), days.filter(prices, "timestamp"), metadata)
+        days = days_of(events, "block_timestamp")
+        quotes = DayRange.covering(days).filter(prices(), "timestamp")
+        valued = value_at_hour(with_hour(events), quotes, metadata())
         reduced = valued.groupBy(*CHAIN_HOUR, "transaction_hash").agg(
             F.count("*").alias("events"), F.sum("amount_usd").alias("usd")
         )
@@ -105,7 +106,7 @@ def start_fan_out_alerts(
     def apply_batch(batch: MicroBatch) -> None:
         new = batch.scratch.pin(_payments_by_slot(first_arrivals(batch.rows)))
         payments.append(new, batch.progress)
-        days = DayRange.spanning(new, F.col("slot") - reach, F.col("slot") + reach)
+        days = days_of(new, F.col("slot") - reach, F.col("slot") + reach)
         touched = matching(_in_windows(payments.read(days)), _in_windows(new), _SENDER_WINDOW)
         recounted = touched.groupBy(*_SENDER_WINDOW).agg(
             F.count_distinct("receiver").alias("receiver_count"),
@@ -146,8 +147,8 @@ def stream_hourly_metrics(
     """The live hourly figures per chain after all transfers have streamed in."""
     start = partial(
         start_hourly_metrics,
-        prices=read_source(spark, data_dir, "token_prices"),
-        metadata=read_source(spark, data_dir, "asset_metadata"),
+        prices=source_reader(spark, data_dir, "token_prices"),
+        metadata=source_reader(spark, data_dir, "asset_metadata"),
     )
     return replay(spark, data_dir, ["token_transfers"], start, waves).table(HOURLY_METRICS).read()
 

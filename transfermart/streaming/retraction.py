@@ -1,14 +1,15 @@
 """A live transfer table that honours logs withdrawn after a chain reorganisation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from transfermart.operators.days import DayRange
 from transfermart.operators.joins import matching
 from transfermart.operators.pick import keep_first
 from transfermart.sources.log_messages import accepted_transfers, is_withdrawal, judge_messages
 from transfermart.sources.replay import DEFAULT_WAVES
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
 
@@ -33,6 +34,7 @@ LIVE_TRANSFERS = TableSpec("live_transfers", _LIVE_COLUMNS, _EVENT, time_column=
 LOG_SIGHTINGS = TableSpec(
     "log_sightings",
     f"{_LIVE_COLUMNS}, inserted_at timestamp_ntz, message_id bigint, withdrawn boolean",
+    time_column="block_timestamp",
 )
 
 
@@ -41,29 +43,34 @@ def start_log_retraction(
 ) -> StreamingQuery:
     """Keep one row per event that has a log which no message has withdrawn.
 
-    What each batch says about each log is appended to a table, so a withdrawal is remembered
-    whether it comes before or after its log. The events a batch mentions are then decided anew.
+    The stream's state holds each log's earliest message and whether it is withdrawn, so a
+    withdrawal counts whether it comes before or after its log. Changed logs are appended to a
+    table, from which the events of a batch are decided anew. The state also knows when each event
+    was first heard of, so no earlier day of either table is read.
     """
     sightings, live = warehouse.table(LOG_SIGHTINGS), warehouse.table(LIVE_TRANSFERS)
+    accepted = accepted_transfers(judge_messages(messages), is_withdrawal().alias("withdrawn"))
+    logs_and_events = accepted.groupingSets([_LOG, _EVENT], *_LOG).agg(
+        *_summary(), (F.grouping("block_hash") == 0).alias("is_log")
+    )
 
     def apply_batch(batch: MicroBatch) -> None:
-        accepted = accepted_transfers(judge_messages(batch.rows), is_withdrawal().alias("withdrawn"))
-        seen = batch.scratch.pin(_per_log(accepted))
-        sightings.append(seen, batch.progress)
-        standing = _per_log(matching(sightings.read(), seen, _EVENT)).where(~F.col("withdrawn"))
+        changed = batch.scratch.pin(batch.rows.select(*_LOG, "earliest.*", "withdrawn", "is_log"))
+        sightings.append(changed.where("is_log").drop("is_log"), batch.progress)
+        events = changed.where("NOT is_log").select(*_EVENT)
+        since = DayRange(first=DayRange.spanning(changed, "block_timestamp").first)
+        logs = matching(sightings.read(since), events, _EVENT).groupBy(*_LOG).agg(*_summary())
+        standing = logs.where("NOT withdrawn").select(*_LOG, "earliest.*")
         current = keep_first(standing, _EVENT, _ARRIVAL).select(*_LOG, *_CONTENT)
-        live.upsert(current, delete=seen.select(*_EVENT), progress=batch.progress)
+        live.replace_matching(events, current, days=since, progress=batch.progress)
 
-    return start_stream(messages, apply_batch, progress_dir, interval)
+    return start_stream(logs_and_events, apply_batch, progress_dir, interval)
 
 
-def _per_log(sightings: DataFrame) -> DataFrame:
-    """Each log's earliest message, and whether any message withdraws it."""
-    merged = sightings.groupBy(*_LOG).agg(
-        F.min(F.struct(*_ARRIVAL, *_CONTENT)).alias("earliest"),
-        F.bool_or("withdrawn").alias("withdrawn"),
-    )
-    return merged.select(*_LOG, "earliest.*", "withdrawn")
+def _summary() -> list[Column]:
+    """Aggregates: the earliest message, and whether any message is a withdrawal."""
+    earliest = F.min(F.struct(*_ARRIVAL, *_CONTENT))
+    return [earliest.alias("earliest"), F.bool_or("withdrawn").alias("withdrawn")]
 
 
 def stream_log_retraction(

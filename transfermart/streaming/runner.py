@@ -10,7 +10,7 @@ from transfermart.session import session_settings
 from transfermart.sources.replay import Feed, land_in_waves
 from transfermart.sources.tables import read_source, stream_source
 from transfermart.storage.scratch import Scratch
-from transfermart.storage.table import Progress
+from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
 # State is never evicted, so unless the session says otherwise it is kept on disk, not on the heap.
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # The column by which the rows of each source table arrive.
@@ -78,12 +79,13 @@ def replay(
     `start` is called with one stream per source, then the warehouse and the progress folder.
     """
     warehouse = Warehouse.fresh(spark)
-    inboxes = {name: warehouse.location("inbox", name) for name in sources}
-    feeds = [
-        Feed(read_source(spark, data_dir, name), _ARRIVAL[name], inbox)
-        for name, inbox in inboxes.items()
-    ]
-    for _ in land_in_waves(*feeds, waves=waves):
-        streams = [stream_source(spark, inbox, name) for name, inbox in inboxes.items()]
-        start(*streams, warehouse, warehouse.location("progress")).awaitTermination()
+    with Scratch(spark) as scratch:
+        inboxes = {name: scratch.location(name) for name in sources}
+        feeds = [
+            Feed(read_source(spark, data_dir, name), _ARRIVAL[name], inbox)
+            for name, inbox in inboxes.items()
+        ]
+        for _ in land_in_waves(*feeds, waves=waves):
+            streams = [stream_source(spark, inbox, name) for name, inbox in inboxes.items()]
+            start(*streams, warehouse, warehouse.location("progress")).awaitTermination()
     return warehouse

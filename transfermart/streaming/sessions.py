@@ -11,7 +11,7 @@ from transfermart.functions.logs import ZERO_ADDRESS
 from transfermart.operators.days import DayRange
 from transfermart.operators.joins import lookup, matching
 from transfermart.sources.replay import DEFAULT_WAVES
-from transfermart.storage.table import TableSpec
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
@@ -64,7 +64,7 @@ def start_sender_sessions(
         spans = batch.scratch.pin(_touched_spans(nearby, events))
         recounted = _count_sessions(sent.read(DayRange.spanning(spans, "start", "end")), spans)
         absorbed = spans.where("is_stored").select(*_SENDER, F.col("start").alias("session_start"))
-        sessions.upsert(recounted, delete=absorbed, days=since, progress=batch.progress)
+        sessions.replace_matching(absorbed, recounted, days=since, progress=batch.progress)
 
     stream = with_copy_counts(transfers, "block_timestamp", "from_address")
     return start_stream(stream, apply_batch, progress_dir, interval)
@@ -99,7 +99,7 @@ def _touched_spans(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _count_sessions(sent: DataFrame, spans: DataFrame) -> DataFrame:
-    """The figures of the spans' sessions. A slot belongs to one session, so this is an equi-join."""
+    """The figures of the spans' sessions. A slot has one session, so this is an equi-join."""
     first, last = (clock_slot(time, GAP_MINUTES) for time in ("start", "end"))
     slots = spans.select(*_SESSION, F.explode(F.sequence(first, last, F.lit(_GAP))).alias("slot"))
     slotted = sent.withColumn("slot", clock_slot("block_timestamp", GAP_MINUTES))
