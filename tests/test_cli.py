@@ -48,6 +48,8 @@ def test_maintenance_commands_work_on_one_warehouse(run, warehouse):
         "repair-prices --start 2025-03-04 --end 2025-03-06",
         "remove-orphans --source {source}",
         "check-sources",
+        "check-drift",
+        "unused-folders enriched_transfers",
         "record-health --source {source}",
         "export --start 2025-03-04 --end 2025-03-06 --output {tmp}/extract",
     ):
@@ -62,6 +64,10 @@ def test_a_failed_data_test_is_a_failed_command(run, warehouse):
     assert run("check-enriched --source {source} --warehouse {warehouse}") == 1
 
 
+def test_a_missing_table_is_a_failed_command(run):
+    assert run("check-drift --warehouse {warehouse}") == 1
+
+
 def test_a_stream_takes_its_input_output_and_progress(run, spark, warehouse, data_dirs, tmp_path):
     read_source(spark, data_dirs["odd"], "log_messages").write.parquet(str(tmp_path / "inbox"))
     for _ in range(2):
@@ -73,5 +79,7 @@ def test_a_stream_takes_its_input_output_and_progress(run, spark, warehouse, dat
 def test_queries_are_run_by_name(run, capsys):
     assert run("query staged_file_inventory --source {source}") == 0
     assert "is_newest" in capsys.readouterr().out
+    assert run("queries") == 0
+    assert "daily_token_volume: Daily" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="choose from: .*daily_token_volume"):
         run("query nonsense --source {source}")

@@ -15,6 +15,7 @@ from transfermart.operators.checks import DataTestFailure
 from transfermart.operators.days import DayRange
 from transfermart.plans.dashboard import dashboard_figures, refresh_rollup
 from transfermart.plans.enrichment import build_enriched, enrich, export_days
+from transfermart.storage.files import Folder
 from transfermart.storage.table import SchemaMismatch
 
 
@@ -138,3 +139,18 @@ def test_the_rollup_follows_an_event_to_an_earlier_hour_and_a_late_price(spark,
     assert_same_rows(rollup.read().collect(), expected)
     version = rollup.version
     assert refresh_rollup(warehouse, rows).version == version
+
+
+def test_a_refresh_that_stopped_halfway_is_made_good_by_a_later_one(spark, warehouse, monkeypatch):
+    earlier_copy = transfer("a", "01 10:00", inserted_at=at("03 00:00"))
+    rows, publish = history(spark, [transfer("a", "01 12:00"), earlier_copy]), Folder.publish_text
+
+    def stop_before_events(folder, name, text):
+        if "hourly_rollup_events" in folder.path:
+            raise OSError("made-up crash")
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "publish_text", stop_before_events)
+        refresh_rollup(warehouse, rows, until=at("02 00:00"))
+    assert refresh_rollup(warehouse, rows).read().select("hour").collect() == [(at("01 10:00"),)]

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import day_of
 from transfermart.functions.logs import ZERO_ADDRESS
 from transfermart.functions.money import usd_total
-from transfermart.models.events import PARTIES, party_sides, read_events
+from transfermart.models.events import PARTIES, lower_addresses, party_sides, read_events
 from transfermart.models.history import read_valued_events
+from transfermart.models.labels import agreed_kinds
 from transfermart.operators.joins import lookup
 from transfermart.operators.pick import top_ranked
+from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
 
 COUNTERPARTY_COUNT = 3
@@ -30,6 +32,26 @@ def usd_flows(valued: DataFrame) -> DataFrame:
     )
 
 
+def flows_between_kinds(valued: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per chain and day, the events and USD that go from each kind of address to each kind.
+
+    An address is a wallet (``eoa``) or a contract (``dapp``) if its labels agree on that. The zero
+    address is ``supply``, and any other or missing one is ``unknown``.
+    """
+    flows = lower_addresses(valued.where(F.isnotnull("block_timestamp"))).select(
+        "blockchain", day_of("block_timestamp").alias("day"), *PARTIES, "amount_usd"
+    )
+    kinds = agreed_kinds(labels)
+    for party, name in zip(PARTIES, ("sender_kind", "receiver_kind")):
+        labelled = lookup(flows, kinds.withColumnRenamed("address", party), [party])
+        supply = F.when(F.col(party) == ZERO_ADDRESS, "supply")
+        kind = F.coalesce(supply, "kind", F.lit("unknown"))
+        flows = labelled.withColumn(name, kind).drop(party, "kind")
+    return flows.groupBy("blockchain", "day", "sender_kind", "receiver_kind").agg(
+        F.count("*").alias("event_count"), usd_total().alias("total_usd")
+    )
+
+
 def frequent_counterparties(events: DataFrame, count: int = COUNTERPARTY_COUNT) -> DataFrame:
     """The `count` addresses with which each address has the most events, in either direction."""
     sides = party_sides(events).where(F.col("address") != F.col("counterparty"))
@@ -67,6 +89,12 @@ def address_usd_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usd_flows(read_valued_events(spark, data_dir, *PARTIES))
 
 
+def address_kind_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain's daily transfers and USD volume between wallets, contracts, mints and burns."""
+    labels = read_source(spark, data_dir, "address_labels")
+    return flows_between_kinds(read_valued_events(spark, data_dir, *PARTIES), labels)
+
+
 def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's three most frequent counterparties, and how many it has in all."""
     return frequent_counterparties(read_events(spark, data_dir, *PARTIES))

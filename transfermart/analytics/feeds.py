@@ -1,12 +1,12 @@
-"""Audits of the live feeds: repeats, outages, what a nightly load misses, and polling coverage."""
+"""Audits of the live feeds: repeats, outages, dead blocks and polling coverage."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import clock_hour, clock_slot, day_of, seconds_between
-from transfermart.models.blocks import distinct_headers
+from transfermart.functions.clock import clock_hour, clock_slot, seconds_between
+from transfermart.models.blocks import distinct_headers, is_orphaned, with_header
 from transfermart.models.events import lower_addresses
 from transfermart.operators.checks import repeated_keys
 from transfermart.operators.days import with_each_hour
@@ -14,6 +14,7 @@ from transfermart.operators.joins import lookup
 from transfermart.schemas import TOKEN_KEY, TRANSFER_KEY
 from transfermart.sources.price_responses import judge_responses
 from transfermart.sources.tables import read_source
+from transfermart.storage.scratch import Scratch
 
 OUTAGE_MINUTES = 15
 
@@ -63,24 +64,19 @@ def outages(transfers: DataFrame, headers: DataFrame, minutes: int = OUTAGE_MINU
     )
 
 
-def missed_by_nightly_load(transfers: DataFrame) -> DataFrame:
-    """The events of which no copy is newer than the mark of the night that would load it."""
-    rows = transfers.withColumn("load_day", day_of("inserted_at"))
-    days = rows.groupBy("load_day").agg(F.max("block_timestamp").alias("newest"))
-    # The mark spans all chains, so this window is one group, of one row per calendar day.
-    earlier_days = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.select("load_day", F.max("newest").over(earlier_days).alias("mark"))
-
-    time, mark = F.col("block_timestamp"), F.col("mark")
-    skipped = mark.isNotNull() & (time.isNull() | (time <= mark))
-    keys = rows.join(F.broadcast(marks), "load_day").groupBy(*TRANSFER_KEY).agg(
-        F.min("inserted_at").alias("inserted_at"),
-        F.min_by(time, "inserted_at").alias("block_timestamp"),
-        F.min_by(mark, "inserted_at").alias("mark"),
-        F.bool_and(skipped).alias("missed"),
+def dead_blocks(transfers: DataFrame, headers: DataFrame) -> DataFrame:
+    """The blocks that the listener saw but that are not on the final chain, with their events.
+
+    An event is lost unless one of its copies comes from a block that is not known to be dead.
+    """
+    block = ["blockchain", "block_number", "block_hash"]
+    copies = transfers.select(*TRANSFER_KEY, "block_number", "block_hash").distinct()
+    located = Scratch(transfers.sparkSession).pin(with_header(copies, headers))
+    survivors = located.where(~is_orphaned()).select(*TRANSFER_KEY, F.lit(True).alias("survives"))
+    orphans = lookup(located.where(is_orphaned()), survivors.distinct(), TRANSFER_KEY)
+    return orphans.groupBy(*block, F.col("header_hash").alias("final_hash")).agg(
+        F.count("*").alias("event_count"), F.count_if(F.isnull("survives")).alias("lost_count")
     )
-    cause = F.when(time.isNull(), "no_timestamp").when(time == mark, "at_mark").otherwise("late")
-    return keys.where("missed").drop("missed").withColumn("cause", cause)
 
 
 def tracked_tokens(metadata: DataFrame) -> DataFrame:
@@ -113,9 +109,12 @@ def feed_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers that a nightly load without lookback would never pick up."""
-    return missed_by_nightly_load(read_source(spark, data_dir, "token_transfers"))
+def dead_block_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that reorganisations undid, and how many of their transfers never came back."""
+    return dead_blocks(
+        read_source(spark, data_dir, "token_transfers"),
+        read_source(spark, data_dir, "block_headers"),
+    )
 
 
 def price_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from transfermart.plans import (
     dashboard,
     data_tests,
     deliveries,
+    drift,
     end_to_end,
     enrichment,
     ingest,
@@ -221,6 +222,12 @@ def check_enriched(run: Run) -> DataFrame:
     return data_tests.check_enriched(run.warehouse, run.history.transfers)
 
 
+@command("--warehouse", "--source --output")
+def check_drift(run: Run) -> DataFrame:
+    """Count the enriched transfers that a full refresh would add, remove or change."""
+    return drift.drift_from_rebuild(run.warehouse.read(ENRICHED.name), run.history)
+
+
 @command("--source --warehouse")
 def record_health(run: Run) -> None:
     """Write the live ingest's hourly figures and alerts to the monitoring table."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transfermart.functions.clock import day_of
 from transfermart.models.events import EVENT_ORDER, PARTIES, party_sides
+from transfermart.models.labels import CONTRACT, WALLET, agreed_kinds
 from transfermart.operators.pick import keep_first
 from transfermart.schemas import TRANSFER_KEY
 from transfermart.sources.tables import read_source
@@ -22,8 +23,6 @@ from transfermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-CONTRACT, WALLET = "dapp", "eoa"
-
 # An address is held out by its last digit: a quarter of all, and the same ones in every run.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
@@ -64,14 +63,6 @@ def address_features(transfers: DataFrame) -> DataFrame:
     )
 
 
-def known_kinds(labels: DataFrame) -> DataFrame:
-    """The addresses whose labels agree on a kind, with ``label`` 1 for a contract, else 0."""
-    usable = labels.where(F.col("kind").isin(CONTRACT, WALLET))
-    label = (F.col("kind") == CONTRACT).cast("double")
-    votes = usable.groupBy(F.lower("address").alias("address")).agg(F.avg(label).alias("label"))
-    return votes.where(F.col("label").isin(0.0, 1.0))
-
-
 def train(warehouse: Warehouse, features: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit a model to the labelled addresses that are not held out, save it, and record its quality.
 
@@ -88,8 +79,10 @@ def train(warehouse: Warehouse, features: DataFrame, labels: DataFrame) -> Pipel
     prior = warehouse.spark.range(0, 2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in inputs)
     )
+    label = (F.col("kind") == CONTRACT).cast("double").alias("label")
+    known = agreed_kinds(labels).select("address", label)
     with Scratch(warehouse.spark) as scratch:
-        labelled = scratch.pin(features.join(known_kinds(labels), "address"))
+        labelled = scratch.pin(features.join(known, "address"))
         examples = labelled.where(~_is_held_out()).drop("address").unionByName(prior)
         path = warehouse.location("models", "address_kind", uuid.uuid4().hex)
         classifier.fit(examples).save(path)

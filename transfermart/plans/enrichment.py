@@ -1,12 +1,13 @@
 """Building and updating the enriched table: one row per event, with its amount and USD value."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfermart.models.history import PRICE_VIEW, History
+from transfermart.models.history import PRICE_VIEW, TRANSFER_VIEW, History
 from transfermart.models.tables import ENRICHED
 from transfermart.operators.checks import require_primary_key
 from transfermart.operators.days import DayRange
@@ -67,6 +68,18 @@ def build_enriched(
     return table
 
 
+def replay_incremental_runs(
+    warehouse: Warehouse,
+    history: History,
+    cutoffs: Sequence[datetime | None],
+    lookback: timedelta = timedelta(0),
+) -> Table:
+    """Make one run per cutoff, each seeing the history as it was known then."""
+    for cutoff in cutoffs:
+        build_enriched(warehouse, history.known_before(cutoff), lookback=lookback)
+    return warehouse.table(ENRICHED)
+
+
 def export_days(enriched: Table, days: DayRange, folder: str) -> DataFrame:
     """Write the transfers of whole days to a new folder, in chain order across its files."""
     rows = published(enriched.read(days))
@@ -89,9 +102,7 @@ def enriched_transfers_incremental(
 ) -> DataFrame:
     """The enriched table after incremental runs, each seeing the history known at its cutoff."""
     warehouse, history = Warehouse.fresh(spark), History.read(spark, data_dir)
-    for cutoff in cutoffs:
-        build_enriched(warehouse, history.known_before(cutoff), lookback=lookback)
-    return published(warehouse.table(ENRICHED).read())
+    return published(replay_incremental_runs(warehouse, history, cutoffs, lookback).read())
 
 
 def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +119,12 @@ def clustered_range_extract(
     return export_days(enriched, days, warehouse.location("extracts", f"{days.first}_{days.last}"))
 
 
+def transfer_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw transfer without the bookkeeping of its commit, read through the named view."""
+    History.read(spark, data_dir).register_views()
+    return spark.table(TRANSFER_VIEW)
+
+
 def price_metadata_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with its token's symbol and decimals, read through the named view."""
     History.read(spark, data_dir).register_views()
