@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
-from transfermart.operators import timeline
+from transfermart.operators import hot_keys
 from transfermart.session import build_session
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.warehouse import Warehouse
@@ -63,7 +63,7 @@ def scratch(request) -> Iterator[Scratch]:
 @pytest.fixture
 def sliced_finely(spark, monkeypatch) -> SparkSession:
     """A session that spreads even a few rows over many partitions, and treats small keys as hot."""
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "13")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

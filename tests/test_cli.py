@@ -64,6 +64,15 @@ def test_a_failed_data_test_is_a_failed_command(run, warehouse):
     assert run("check-enriched --source {source} --warehouse {warehouse}") == 1
 
 
+def test_a_token_entered_by_hand_can_be_corrected_and_is_polled(run, warehouse, capsys):
+    for decimals in (18, 6):
+        entry = f"gold gld Gold ethereum 0xAB {decimals} north"
+        assert run("add-token --warehouse {warehouse} --entry " + entry) == 0
+    assert warehouse.read("asset_metadata").select("decimals").collect() == [(6,)]
+    assert run("list-tokens --warehouse {warehouse}") == 0
+    assert "0xab" in capsys.readouterr().out
+
+
 def test_a_missing_table_is_a_failed_command(run):
     assert run("check-drift --warehouse {warehouse}") == 1
 

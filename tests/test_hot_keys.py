@@ -1,16 +1,21 @@
-"""The queries that rest on running totals give the same rows when their keys are sliced."""
+"""The queries that treat hot keys apart give the same rows when most keys count as hot."""
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from transfermart.catalog import all_queries
 
+QUERIES = [
+    "asof_price_enrichment",
+    "duplicate_transfer_keys",
+    "late_price_repair",
+    "realized_gains_fifo",
+    "round_trip_transfers",
+]
 
-@pytest.mark.parametrize(
-    "name",
-    ["asof_price_enrichment", "late_price_repair", "realized_gains_fifo", "round_trip_transfers"],
-)
-def test_slicing_changes_no_row(name, spark, data_dirs, request):
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_hot_keys_change_no_row(name, spark, data_dirs, request):
     query = all_queries()[name]
     whole = query(spark, data_dirs["odd"]).collect()
     sliced = query(request.getfixturevalue("sliced_finely"), data_dirs["odd"]).collect()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import clock_hour, clock_slot, seconds_between
 from transfermart.models.blocks import distinct_headers, is_orphaned, with_header
 from transfermart.models.events import lower_addresses
-from transfermart.operators.checks import repeated_keys
 from transfermart.operators.days import with_each_hour
+from transfermart.operators.hot_keys import rows_of_repeated_keys
 from transfermart.operators.joins import lookup
 from transfermart.schemas import TOKEN_KEY, TRANSFER_KEY
 from transfermart.sources.price_responses import judge_responses
@@ -22,8 +22,8 @@ OUTAGE_MINUTES = 15
 def disagreeing_copies(transfers: DataFrame) -> DataFrame:
     """The keys stored more than once, with how many deliveries, blocks and amounts they show."""
     # Most keys occur once; only the others go through the three distinct counts.
-    copies = lookup(transfers, repeated_keys(transfers, TRANSFER_KEY), TRANSFER_KEY, "left_semi")
-    return copies.groupBy(*TRANSFER_KEY).agg(
+    copies = rows_of_repeated_keys(transfers, TRANSFER_KEY, Scratch(transfers.sparkSession))
+    compared = copies.groupBy(*TRANSFER_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("inserted_at").alias("delivery_count"),
         F.min("block_timestamp").alias("first_seen"),
@@ -31,6 +31,7 @@ def disagreeing_copies(transfers: DataFrame) -> DataFrame:
         F.count_distinct("block_hash").alias("block_hash_count"),
         F.count_distinct("raw_amount").alias("amount_count"),
     )
+    return compared.where(F.col("row_count") > 1)
 
 
 def outages(transfers: DataFrame, headers: DataFrame, minutes: int = OUTAGE_MINUTES) -> DataFrame:

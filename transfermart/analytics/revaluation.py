@@ -11,7 +11,7 @@ from transfermart.functions.money import usd_value
 from transfermart.models.blocks import with_header
 from transfermart.models.events import lower_addresses, transfer_events
 from transfermart.models.history import History
-from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, token_decimals
+from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, with_decimals
 from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_amounts, with_hour
 from transfermart.operators.joins import lookup
 from transfermart.operators.timeline import as_of
@@ -26,7 +26,7 @@ def enrich_ignoring_case(history: History) -> DataFrame:
     """Enriched transfers with lower-cased addresses, and an ``amount`` even without a price."""
     events = lower_addresses(transfer_events(history.transfers, *TRANSFER_COLUMNS))
     priced = lookup(with_hour(events), hourly_prices(lower_addresses(history.prices)), TOKEN_HOUR)
-    scaled = lookup(priced, token_decimals(lower_addresses(history.metadata)), TOKEN_KEY)
+    scaled = with_decimals(priced, lower_addresses(history.metadata))
     return with_amounts(scaled).select(*ENRICHED_COLUMNS)
 
 
@@ -34,22 +34,22 @@ def value_at_last_quote(history: History, max_age: timedelta = MAX_QUOTE_AGE) ->
     """Each event at the last price quoted at or before it, unless that is older than `max_age`."""
     quoted = as_of(
         transfer_events(history.transfers, *VALUATION_INPUTS),
-        history.prices.where(F.isnotnull("usd_price")),
+        with_decimals(history.prices.where(F.isnotnull("usd_price")), history.metadata),
         TOKEN_KEY,
         at=F.col("block_timestamp"),
         known_from=F.col("timestamp"),
-        value=quote(),
+        value=quote("decimals"),
         name="quote",
         scratch=Scratch(history.transfers.sparkSession),
     )
     is_fresh = F.col("block_timestamp") - F.col("quote.quoted_at") <= F.lit(max_age)
     fresh = quoted.withColumn("quote", F.when(is_fresh, F.col("quote")))
-    return lookup(fresh, token_decimals(history.metadata), TOKEN_KEY).select(
+    return fresh.select(
         *TRANSFER_KEY,
         "block_timestamp",
         "quote.quoted_at",
         "quote.usd_price",
-        usd_value(usd_price="quote.usd_price").alias("amount_usd"),
+        usd_value(usd_price="quote.usd_price", decimals="quote.decimals").alias("amount_usd"),
     )
 
 
@@ -77,8 +77,7 @@ def value_ranges(history: History) -> DataFrame:
         F.min("usd_price").alias("min_price"),
         F.max("usd_price").alias("max_price"),
     )
-    decimals = token_decimals(history.metadata)
-    contested = lookup(choices.where("price_count > 1"), decimals, TOKEN_KEY)
+    contested = with_decimals(choices.where("price_count > 1"), history.metadata)
     events = with_hour(transfer_events(history.transfers, *VALUATION_INPUTS))
     extremes = [usd_value(usd_price=price) for price in ("min_price", "max_price")]
     return lookup(events, contested, TOKEN_HOUR, "inner").select(

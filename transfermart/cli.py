@@ -9,6 +9,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transfermart.analytics.feeds import tracked_tokens
 from transfermart.catalog import all_queries
 from transfermart.learning import address_kinds
 from transfermart.models.history import History
@@ -30,6 +31,7 @@ from transfermart.plans import (
     setup,
 )
 from transfermart.session import build_session
+from transfermart.sources.csv_deliveries import ASSET_FIELDS
 from transfermart.sources.log_messages import stream_message_lines
 from transfermart.sources.stage import stream_stage
 from transfermart.sources.tables import read_source, stream_source
@@ -58,6 +60,7 @@ _OPTIONS = {
     "--lines": {"action": "store_true", "help": "messages land as plain text, one per line"},
     "--max-files": {"type": int, "help": "take at most this many files per batch"},
     "--contracts": {"nargs": "+", "default": (), "help": "ingest only these token addresses"},
+    "--entry": {"nargs": len(ASSET_FIELDS), "metavar": ASSET_FIELDS, "action": "append"},
     "--until": {"type": datetime.fromisoformat, "help": "take only what arrived before this time"},
     "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "last day, as YYYY-MM-DD"},
@@ -123,6 +126,18 @@ def set_up(run: Run) -> None:
     setup.set_up_warehouse(run.warehouse, run.history)
 
 
+@command("--entry --warehouse")
+def add_token(run: Run) -> None:
+    """Enter a token into the metadata by hand, or correct its entry."""
+    setup.enter_tokens(run.warehouse, run.args.entry)
+
+
+@command("--warehouse", "--source --output")
+def list_tokens(run: Run) -> DataFrame:
+    """The tokens for the price poller to ask about: all that the metadata has."""
+    return tracked_tokens(run.history.metadata)
+
+
 @command("--source --warehouse", "--until")
 def ingest_prices(run: Run) -> None:
     """Append the price responses that have arrived since the last run."""

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 # An address is held out by its last digit: a quarter of all, and the same ones in every run.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
+# Distinct counts are exact up to 2^10, and within about 3% beyond.
+SKETCH_BITS = 10
+
 MODELS = TableSpec(
     "address_kind_models",
     """
@@ -46,23 +49,36 @@ def address_features(transfers: DataFrame) -> DataFrame:
     rows = transfers.select(*TRANSFER_KEY, *PARTIES, "token_address", *EVENT_ORDER)
     sides = party_sides(keep_first(rows, [*TRANSFER_KEY, *PARTIES], EVENT_ORDER))
     sends, partner = F.col("sends"), F.col("counterparty")
-    counts = {
-        "sent": F.count_if(sends),
-        "received": F.count_if(~sends),
-        "receivers": F.approx_count_distinct(F.when(sends, partner)),
-        "senders": F.approx_count_distinct(F.when(~sends, partner)),
-        "transactions": F.approx_count_distinct("transaction_hash"),
-        "tokens": F.approx_count_distinct(F.lower("token_address")),
-        "chains": F.approx_count_distinct("blockchain"),
-        "days": F.approx_count_distinct(day_of("block_timestamp")),
+    varieties = {
+        "receivers": F.when(sends, partner),
+        "senders": F.when(~sends, partner),
+        "transactions": F.col("transaction_hash"),
+        "tokens": F.lower("token_address"),
+        "chains": F.col("blockchain"),
+        "days": F.unix_date(day_of("block_timestamp")),
     }
-    # On a logarithmic scale, a linear model can also weigh the ratios between these counts.
-    return sides.groupBy("address").agg(
-        *(F.log1p(count).alias(name) for name, count in counts.items()),
-        F.avg(sends.cast("double")).alias("sent_share"),
+    counts = sides.groupBy("address").agg(
+        F.count_if(sends).alias("sent"),
+        F.count_if(~sends).alias("received"),
+        *(_distinct_count(values).alias(name) for name, values in varieties.items()),
+    )
+    legs = F.col("sent") + F.col("received")
+    return counts.select(
+        "address",
+        *(F.log1p(name).alias(f"log_{name}") for name in ("sent", "received", *varieties)),
+        (F.col("sent") / legs).alias("sent_share"),
+        # A contract takes tokens and hands others back within one transaction.
+        (F.log1p(legs) - F.log1p("transactions")).alias("legs_per_transaction"),
+        (F.log1p("sent") - F.log1p("receivers")).alias("sent_per_receiver"),
+        (F.log1p("received") - F.log1p("senders")).alias("received_per_sender"),
     )
 
 
+def _distinct_count(values: Column) -> Column:
+    """Aggregate: exact for the many small addresses, and in bounded memory for a hub."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(values, SKETCH_BITS))
+
+
 def train(warehouse: Warehouse, features: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit a model to the labelled addresses that are not held out, save it, and record its quality.
 
@@ -72,7 +88,7 @@ def train(warehouse: Warehouse, features: DataFrame, labels: DataFrame) -> Pipel
     classifier = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4),
+            LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4),
         ]
     )
     # One blank example of each kind acts as a prior, so there is a model even without labels.

@@ -10,9 +10,9 @@ from transfermart.schemas import TOKEN_KEY
 TOKEN_HOUR = (*TOKEN_KEY, "hour")
 
 
-def quote() -> Column:
+def quote(*carried: str) -> Column:
     """A price row as one comparable value: the greatest is the latest quote, as last revised."""
-    return F.struct(F.col("timestamp").alias("quoted_at"), "inserted_at", "usd_price")
+    return F.struct(F.col("timestamp").alias("quoted_at"), "inserted_at", "usd_price", *carried)
 
 
 def hourly_prices(prices: DataFrame, *aggregates: Column) -> DataFrame:
@@ -30,6 +30,11 @@ def token_decimals(metadata: DataFrame) -> DataFrame:
     return metadata.groupBy(*TOKEN_KEY).agg(F.max("decimals").alias("decimals"))
 
 
+def with_decimals(rows: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add the ``decimals`` of each row's token; null for a token that is not listed."""
+    return lookup(rows, token_decimals(metadata), TOKEN_KEY)
+
+
 def prices_with_metadata(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every quote with its token's symbol and decimals, once per entry of the token."""
     described = lookup(prices, metadata.select(*TOKEN_KEY, "symbol", "decimals"), TOKEN_KEY)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from transfermart.functions.clock import clock_hour
 from transfermart.functions.money import token_amount, usd_value
-from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, token_decimals
+from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, with_decimals
 from transfermart.operators.joins import lookup
 from transfermart.operators.timeline import as_of
-from transfermart.schemas import TOKEN_KEY
 from transfermart.storage.scratch import Scratch
 
 # What an event must bring to be valued, besides its key and time.
@@ -24,7 +23,7 @@ def value_at_hour(events: DataFrame, prices: DataFrame, metadata: DataFrame) ->
 
     Decimals come with the quote, so both amounts are null in an hour without one.
     """
-    quotes = lookup(hourly_prices(prices), token_decimals(metadata), TOKEN_KEY)
+    quotes = with_decimals(hourly_prices(prices), metadata)
     priced = lookup(with_hour(events), quotes, TOKEN_HOUR)
     return with_amounts(priced).select(*events.columns, "usd_price", "amount", "amount_usd")
 
@@ -38,20 +37,15 @@ def value_as_known(
     """
     quoted = as_of(
         with_hour(events),
-        prices.withColumn("hour", clock_hour("timestamp")),
+        with_decimals(prices, metadata).withColumn("hour", clock_hour("timestamp")),
         TOKEN_HOUR,
         at=known_by,
         known_from=F.col("inserted_at"),
-        value=quote(),
+        value=quote("decimals"),
         name="quote",
         scratch=scratch,
     )
-    priced = lookup(quoted, token_decimals(metadata), TOKEN_KEY).select(
-        *events.columns,
-        "quote.quoted_at",
-        "quote.usd_price",
-        F.when(F.col("quote").isNotNull(), F.col("decimals")).alias("decimals"),
-    )
+    priced = quoted.select(*events.columns, "quote.quoted_at", "quote.usd_price", "quote.decimals")
     return with_amounts(priced).drop("decimals")
 
 

@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfermart.functions import as_column
+from transfermart.operators.hot_keys import split_hot
 from transfermart.storage.scratch import Scratch
 
-# A key with more rows than this is sliced.
-HOT_KEY_ROWS = 50_000
-
-_KEY_HASH = "timeline_key"
 _SLICE = "timeline_slice"
 
 
@@ -59,19 +56,15 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scratch: Scratch
     ) -> Self:
         """Slice the hot keys. Rows equal in `order` stay together, so it should tell them apart."""
-        rows = scratch.pin(rows.withColumn(_KEY_HASH, F.xxhash64(*keys)))
-        sizes = rows.groupBy(_KEY_HASH).count()
-        hot = scratch.pin(sizes.where(F.col("count") > HOT_KEY_ROWS).select(_KEY_HASH))
-        if hot.isEmpty():
-            return cls(rows, None, keys, order)
-        whole, large = (rows.join(hot, _KEY_HASH, how) for how in ("anti", "semi"))
-        ranged = large.repartitionByRange(*keys, *order)
-        sliced = scratch.pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(whole, sliced, keys, order)
+        whole, hot = split_hot(scratch.pin(rows), keys, scratch)
+        if hot is None:
+            return cls(whole, None, keys, order)
+        sliced = hot.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(whole, scratch.pin(sliced), keys, order)
 
     def with_preceding(self, **folds: Fold) -> Self:
         """Add a column per fold, over the key's rows before this one; null where there are none."""
-        whole = self._fold_within(self.whole, [_KEY_HASH, *self.keys], folds)
+        whole = self._fold_within(self.whole, self.keys, folds)
         if self.sliced is None:
             return replace(self, whole=whole)
         in_slice = self._fold_within(self.sliced, [_SLICE, *self.keys], folds)
@@ -87,8 +80,8 @@ class Timeline:
     def to_frame(self) -> DataFrame:
         """The rows with the added columns."""
         if self.sliced is None:
-            return self.whole.drop(_KEY_HASH)
-        return self.whole.unionByName(self.sliced.drop(_SLICE)).drop(_KEY_HASH)
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def _fold_within(
         self, rows: DataFrame, group: Sequence[str], folds: dict[str, Fold]
@@ -134,12 +127,11 @@ def as_of(
     A history row counts from `known_from` on, or always if that is null. Facts and history are
     merged into one sorted sequence, so no pair of them is ever formed.
     """
-    known = history.groupBy(*keys, known_from.alias("as_of_time")).agg(F.max(value).alias(name))
-    asking = facts.withColumns({"as_of_time": at, "as_of_fact": F.xxhash64(*facts.columns)})
+    known = history.select(*keys, known_from.alias("as_of_time"), value.alias(name))
+    asking = facts.withColumns({"as_of_time": at, "is_fact": F.lit(True)})
     merged = asking.unionByName(known, allowMissingColumns=True)
-    # History has no fact hash, so it sorts before the facts of the same instant.
-    timeline = Timeline.of(merged, keys, ["as_of_time", "as_of_fact"], scratch)
+    # History sorts before the facts of the same instant. The number only lets ties be sliced.
+    numbered = merged.withColumn("as_of_row", F.monotonically_increasing_id())
+    timeline = Timeline.of(numbered, keys, ["as_of_time", "is_fact", "as_of_row"], scratch)
     answered = timeline.with_preceding(as_of_answer=greatest(name)).to_frame()
-    return answered.where(F.col("as_of_fact").isNotNull()).select(
-        *facts.columns, F.col("as_of_answer").alias(name)
-    )
+    return answered.where("is_fact").select(*facts.columns, F.col("as_of_answer").alias(name))

@@ -16,6 +16,7 @@ from transfermart.functions.logs import LOG_CHAIN, is_transfer, names_both_parti
 from transfermart.models.blocks import with_header
 from transfermart.models.tables import ARCHIVE_TRANSFERS, RAW_TRANSFERS, SET_ASIDE_LOGS
 from transfermart.operators.joins import matching
+from transfermart.operators.parse_once import with_parsed
 from transfermart.operators.pick import keep_first
 from transfermart.plans.setup import load_transfers
 from transfermart.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
@@ -33,7 +34,7 @@ def judge_logs(logs: DataFrame, metadata: DataFrame) -> DataFrame:
     there is none."""
     tracked = metadata.where(_on_log_chain()).select(F.col("token_address").alias("address"))
     transfers = matching(logs.where(is_transfer("topics")), tracked, ["address"])
-    decoded = transfers.withColumn("token_amount", hex_to_decimal("data"))
+    decoded = with_parsed(transfers, "token_amount", hex_to_decimal("data"))
     amount = F.col("token_amount")
     reason = F.when(~is_hex("data"), "undecodable_amount").when(amount.isNull(), "oversized_amount")
     return decoded.where(~amount.eqNullSafe(0)).withColumn("reason", reason)
@@ -118,10 +119,11 @@ def _on_log_chain() -> Column:
 def staged_backfill_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive transfer table after one run before the newest file lands and one after."""
     warehouse = Warehouse.fresh(spark)
-    stage = warehouse.location("stage")
     metadata = read_source(spark, data_dir, "asset_metadata")
-    for _ in stage_in_waves(read_source(spark, data_dir, "staged_logs"), stage, waves=2):
-        backfill_newest_file(warehouse, stage, metadata)
+    with Scratch(spark) as scratch:
+        stage = scratch.location("stage")
+        for _ in stage_in_waves(read_source(spark, data_dir, "staged_logs"), stage, waves=2):
+            backfill_newest_file(warehouse, stage, metadata)
     return warehouse.table(ARCHIVE_TRANSFERS).read()
 
 

@@ -1,7 +1,8 @@
 """Scheduled loads of the two raw feeds: price responses and log messages.
 
 A run takes what arrived since the previous one. Each table stores, in the same change as the rows,
-how far it has been loaded, so a run that stopped anywhere can simply be repeated.
+how far it has been loaded, so a run that stopped anywhere can simply be repeated. Where rows land
+out of order, give `until` a time up to which the feed is complete.
 """
 
 from collections.abc import Callable

@@ -1,5 +1,6 @@
 """Creating the typed source tables of a warehouse and loading the history into them."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,18 @@ def load_metadata(warehouse: Warehouse, metadata: DataFrame) -> Table:
     return table
 
 
+def enter_tokens(warehouse: Warehouse, entries: Sequence[Sequence[str]]) -> Table:
+    """Put a few hand-written entries into the metadata table, in place of those of their tokens.
+
+    An entry gives the table's columns in order, all as text.
+    """
+    fields = StructType.fromDDL(METADATA.columns)
+    as_text = warehouse.spark.createDataFrame(entries, fields.names)
+    table = warehouse.table(METADATA)
+    table.upsert(as_text.select(*(F.col(field.name).cast(field.dataType) for field in fields)))
+    return table
+
+
 def set_up_warehouse(warehouse: Warehouse, history: History) -> list[Table]:
     """Create and load the three source tables. Running it again changes nothing.
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession

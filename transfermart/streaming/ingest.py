@@ -24,6 +24,7 @@ from transfermart.sources.price_responses import judge_responses
 from transfermart.sources.replay import DEFAULT_WAVES, stage_in_waves
 from transfermart.sources.stage import stream_stage
 from transfermart.sources.tables import Reader, read_source, source_reader
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
@@ -130,9 +131,10 @@ def stream_staged_backfill(
 ) -> DataFrame:
     """The archive transfer table after every staged file has landed and been loaded."""
     warehouse = Warehouse.fresh(spark)
-    stage, progress_dir = warehouse.location("stage"), warehouse.location("progress")
     metadata = source_reader(spark, data_dir, "asset_metadata")
-    for _ in stage_in_waves(read_source(spark, data_dir, "staged_logs"), stage, waves):
-        logs = stream_stage(spark, stage)
-        start_staged_backfill(logs, warehouse, progress_dir, metadata).awaitTermination()
+    with Scratch(spark) as scratch:
+        stage, progress_dir = scratch.location("stage"), warehouse.location("progress")
+        for _ in stage_in_waves(read_source(spark, data_dir, "staged_logs"), stage, waves):
+            logs = stream_stage(spark, stage)
+            start_staged_backfill(logs, warehouse, progress_dir, metadata).awaitTermination()
     return warehouse.table(ARCHIVE_TRANSFERS).read()

@@ -55,7 +55,14 @@ FAN_OUT_ALERTS = TableSpec(
 
 PAYMENTS = TableSpec(
     "payments_by_slot",
-    "blockchain string, sender string, receiver string, slot timestamp_ntz, events bigint",
+    """
+    blockchain string,
+    sender string,
+    receiver string,
+    slot timestamp_ntz,
+    events bigint,
+    batch bigint
+    """,
     time_column="slot",
 )
 
@@ -105,9 +112,14 @@ def start_fan_out_alerts(
 
     def apply_batch(batch: MicroBatch) -> None:
         new = batch.scratch.pin(_payments_by_slot(first_arrivals(batch.rows)))
-        payments.append(new, batch.progress)
+        number = F.lit(batch.progress.position).cast("bigint")
+        payments.append(new.withColumn("batch", number), batch.progress)
         days = days_of(new, F.col("slot") - reach, F.col("slot") + reach)
-        touched = matching(_in_windows(payments.read(days)), _in_windows(new), _SENDER_WINDOW)
+        windowed = _in_windows(payments.read(days))
+        # Few windows have even enough events, and only those have their receivers counted.
+        is_candidate = F.bool_or(F.col("batch") == number) & (F.sum("events") >= min_receivers)
+        sized = windowed.groupBy(*_SENDER_WINDOW).agg(is_candidate.alias("is_candidate"))
+        touched = matching(windowed, batch.scratch.pin(sized.where("is_candidate")), _SENDER_WINDOW)
         recounted = touched.groupBy(*_SENDER_WINDOW).agg(
             F.count_distinct("receiver").alias("receiver_count"),
             F.sum("events").alias("event_count"),

@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The column by which the rows of each source table arrive.
 _ARRIVAL = {
     "token_transfers": "inserted_at",
@@ -85,7 +87,20 @@ def replay(
             Feed(read_source(spark, data_dir, name), _ARRIVAL[name], inbox)
             for name, inbox in inboxes.items()
         ]
+        sizing = {_PARTITIONS: str(_state_partitions(feeds[0].rows))}
         for _ in land_in_waves(*feeds, waves=waves):
             streams = [stream_source(spark, inbox, name) for name, inbox in inboxes.items()]
-            start(*streams, warehouse, warehouse.location("progress")).awaitTermination()
+            with session_settings(spark, sizing):
+                query = start(*streams, warehouse, warehouse.location("progress"))
+            query.awaitTermination()
     return warehouse
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """As many as the session says, unless both the cores and the input's splits are fewer.
+
+    Spark never merges small partitions of a stream's state, and each costs a store of its own.
+    """
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return min(int(spark.conf.get(_PARTITIONS)), useful)
