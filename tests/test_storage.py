@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import at, frame
 from transfermart.operators.days import DayRange
 from transfermart.storage.files import Folder
-from transfermart.storage.scratch import Scratch, shared_folder
+from transfermart.storage.scratch import Scratch, cleaning_up, shared_folder
 from transfermart.storage.table import SchemaMismatch
 from transfermart.storage.versions import Progress, TableSpec
 from transfermart.storage.warehouse import Warehouse
@@ -147,6 +147,15 @@ def test_a_loop_keeps_only_its_latest_pin(spark, scratch):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_cleaning_up_removes_what_its_block_left_and_nothing_else(spark):
+    before = Scratch(spark).pin(spark.range(3))
+    with cleaning_up(spark):
+        (file, *_) = Scratch(spark).pin(spark.range(3)).inputFiles()
+    assert Folder(spark, shared_folder(spark)).absolute_path in file
+    assert not Path(file.removeprefix("file://")).exists()
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

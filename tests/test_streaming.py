@@ -1,6 +1,7 @@
 """What the streaming jobs do between one batch and the next."""
 
 import json
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -53,8 +54,21 @@ def test_a_later_copy_is_dropped_and_a_late_row_suppresses_nothing(deliver, ware
     assert warehouse.read("late_transfers").count() == 2
 
 
-def test_only_an_earlier_copy_replaces_an_enriched_row(spark, deliver, warehouse):
+def test_with_bounded_state_only_a_much_later_copy_passes_again(deliver, warehouse):
+    for arrivals in (["a 01", "a 02"], ["a 03", "b 20"], ["c 21"], ["a 22", "b 22"]):
+        rows = [transfer(name, f"{day} 10:00") for name, day in map(str.split, arrivals)]
+        deliver(start_transfer_dedup, {"token_transfers": rows}, forget_after=timedelta(days=5))
+    passed = warehouse.read("unique_transfers").collect()
+    assert_same_rows(
+        [(row.transaction_hash, row.inserted_at.day) for row in passed],
+        [("a", 1), ("b", 20), ("c", 21), ("a", 22)],
+    )
+
+
+@pytest.mark.parametrize("forget_after", [None, timedelta(days=1)])
+def test_only_an_earlier_copy_replaces_an_enriched_row(spark, deliver, warehouse, forget_after):
     inputs = {
+        "forget_after": forget_after,
         "prices": lambda: frame(spark, "token_prices", [price("01 10:00", 2.0)]),
         "metadata": lambda: frame(spark, "asset_metadata", [asset()]),
     }

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +35,7 @@ from transfermart.sources.csv_deliveries import ASSET_FIELDS
 from transfermart.sources.log_messages import stream_message_lines
 from transfermart.sources.stage import stream_stage
 from transfermart.sources.tables import read_source, stream_source
-from transfermart.storage.scratch import Scratch
+from transfermart.storage.scratch import Scratch, cleaning_up
 from transfermart.storage.table import SchemaMismatch
 from transfermart.storage.warehouse import NoSuchTable, Warehouse
 from transfermart.streaming import dedup, metrics, retraction, sessions
@@ -59,6 +59,7 @@ _OPTIONS = {
     "--interval": {"help": "such as '1 minute'; without it the stream stops once it has caught up"},
     "--lines": {"action": "store_true", "help": "messages land as plain text, one per line"},
     "--max-files": {"type": int, "help": "take at most this many files per batch"},
+    "--forget-days": {"type": int, "help": "stop recognising a transfer's copies after this long"},
     "--contracts": {"nargs": "+", "default": (), "help": "ingest only these token addresses"},
     "--entry": {"nargs": len(ASSET_FIELDS), "metavar": ASSET_FIELDS, "action": "append"},
     "--until": {"type": datetime.fromisoformat, "help": "take only what arrived before this time"},
@@ -74,13 +75,8 @@ _OPTIONS = {
 class Run:
     """One call of a command."""
 
+    spark: SparkSession
     args: argparse.Namespace
-    session: SparkSession | None = None
-
-    @cached_property
-    def spark(self) -> SparkSession:
-        """The caller's session, or one that is started when a command first needs it."""
-        return self.session or build_session(self.args.master)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -279,7 +275,7 @@ def unused_folders(run: Run) -> None:
 
 @command(
     "name --input --warehouse --progress",
-    "--source --price-input --interval --max-files --lines --contracts",
+    "--source --price-input --interval --max-files --forget-days --lines --contracts",
 )
 def stream(run: Run) -> None:
     """Run a streaming job: ingest, retraction, latest-price, backfill, dedup, enrich, price-wait,
@@ -308,13 +304,15 @@ def stream(run: Run) -> None:
         "sessions": (sessions.start_sender_sessions, "token_transfers", {}),
         "fan-out": (metrics.start_fan_out_alerts, "token_transfers", {}),
     }
-    start, table, static_inputs = _choose(jobs, args.name)
+    start, table, options = _choose(jobs, args.name)
+    if table == "token_transfers" and args.forget_days:
+        options = {**options, "forget_after": timedelta(days=args.forget_days)}
     streams = [landed(table)]
     if args.name == "price-wait":
         if not args.price_input:
             raise SystemExit("price-wait needs --price-input")
         streams.append(landed("token_prices", args.price_input))
-    started = start(*streams, run.warehouse, args.progress, interval=args.interval, **static_inputs)
+    started = start(*streams, run.warehouse, args.progress, interval=args.interval, **options)
     started.awaitTermination()
 
 
@@ -364,13 +362,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("transfermart").setLevel(logging.INFO)
+    spark = spark or build_session(args.master)
     try:
-        result = args.function(Run(args, spark))
+        with cleaning_up(spark):
+            result = args.function(Run(spark, args))
+            if result is not None and args.output:
+                result.write.parquet(args.output)
+            elif result is not None:
+                result.show(_SHOWN_ROWS, truncate=False)
     except (DataTestFailure, SchemaMismatch, NoSuchTable) as error:
         logger.error("%s", error)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
     return 0

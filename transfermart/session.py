@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they decide how well skewed data is spread over tasks.
+# Results do not depend on these. They spread skewed data over tasks, and keep down the time that
+# each batch of a stream spends on planning.
 RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -1,19 +1,25 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transfermart.session import session_settings
 from transfermart.storage.files import OwnFolder
 
+# Inside `cleaning_up`, this setting narrows the shared folder to a part of it.
+_SCOPE = "transfermart.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return spark.conf.get(_SCOPE, configured)
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="transfermart-"))
@@ -24,7 +30,7 @@ class Scratch:
     """A private corner of the shared folder.
 
     Used in a ``with`` block, it is removed at the end of the block. Otherwise it stays, because
-    DataFrames handed to the caller still read from it.
+    DataFrames handed to the caller still read from it; see `cleaning_up`.
     """
 
     def __init__(self, spark: SparkSession):
@@ -56,3 +62,13 @@ class Scratch:
         if replacing in self._pins:
             self._pins.pop(replacing).remove()
         return pinned
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove all that the session has put in the shared folder during it.
+
+    Results of reports must be used up inside the block.
+    """
+    with Scratch(spark) as scratch, session_settings(spark, {_SCOPE: scratch.location("scope")}):
+        yield

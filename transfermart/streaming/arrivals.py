@@ -5,26 +5,51 @@ key to one task. Instead, the stream keeps a running count per key, which is pre
 holds no payload. A key is new in a batch when the batch contains all the copies counted so far.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfermart.functions.clock import EPOCH, instant, seconds_between
 from transfermart.schemas import TRANSFER_KEY
 
 _COPIES = "copies_so_far"
 
 
-def with_copy_counts(transfers: DataFrame, *columns: str) -> DataFrame:
-    """The stream's rows with the given `columns`, and a running count for each key in a batch."""
-    rows = transfers.select(*dict.fromkeys([*TRANSFER_KEY, *columns, "inserted_at"]))
-    counts = rows.groupBy(*TRANSFER_KEY).agg(F.count("*").alias(_COPIES))
+def with_copy_counts(
+    transfers: DataFrame, columns: Sequence[str], forget_after: timedelta | None = None
+) -> DataFrame:
+    """The stream's rows with their times and `columns`, and a running count for each key.
+
+    By default a key is remembered for good. With `forget_after` the state stays bounded, at a
+    price: a copy committed longer than that after the first may count as a new event, and a row
+    that lands longer than that behind the latest commit is dropped.
+    """
+    wanted = dict.fromkeys([*TRANSFER_KEY, "block_timestamp", "inserted_at", *columns])
+    rows = transfers.select(*wanted)
+    if forget_after is None:
+        counts = rows.groupBy(*TRANSFER_KEY).agg(F.count("*").alias(_COPIES))
+    else:
+        counts = _unremembered_keys(rows, forget_after).withColumn(_COPIES, F.lit(1))
     return rows.unionByName(counts, allowMissingColumns=True)
 
 
+def _unremembered_keys(rows: DataFrame, forget_after: timedelta) -> DataFrame:
+    committed = F.timestamp_seconds(seconds_between(instant(EPOCH), "inserted_at"))
+    return (
+        rows.select(*TRANSFER_KEY, committed.alias("committed"))
+        .withWatermark("committed", f"{forget_after.total_seconds():.0f} seconds")
+        .dropDuplicatesWithinWatermark(list(TRANSFER_KEY))
+        .drop("committed")
+    )
+
+
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """From a batch of `with_copy_counts`, the first committed row of each key not seen before."""
     payload = [name for name in batch.columns if name not in (*TRANSFER_KEY, _COPIES)]
     per_key = batch.groupBy(F.xxhash64(*TRANSFER_KEY), *TRANSFER_KEY).agg(
         F.min_by(F.struct(*payload), "inserted_at").alias("first"),
-        (F.count("inserted_at") == F.max(_COPIES)).alias("is_new"),
+        (F.count("inserted_at") >= F.max(_COPIES)).alias("is_new"),
     )
     return per_key.where("is_new").select(*TRANSFER_KEY, "first.*")

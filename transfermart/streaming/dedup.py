@@ -24,6 +24,7 @@ def start_transfer_dedup(
     warehouse: Warehouse,
     progress_dir: str,
     interval: str | None = None,
+    forget_after: timedelta | None = None,
     max_delay: timedelta = MAX_DELAY,
 ) -> StreamingQuery:
     """Pass on the first arrival of each event, however far apart its copies come.
@@ -34,9 +35,9 @@ def start_transfer_dedup(
     unique, late = warehouse.table(UNIQUE_TRANSFERS), warehouse.table(LATE_TRANSFERS)
     delay = F.col("inserted_at") - F.col("block_timestamp")
     on_time = (delay <= F.lit(max_delay)).eqNullSafe(True)
-    stream = with_copy_counts(transfers.where(on_time), *transfers.columns).unionByName(
-        transfers.where(~on_time).select(F.struct("*").alias("late")), allowMissingColumns=True
-    )
+    counted = with_copy_counts(transfers.where(on_time), transfers.columns, forget_after)
+    too_late = transfers.where(~on_time).select(F.struct("*").alias("late"))
+    stream = counted.unionByName(too_late, allowMissingColumns=True)
 
     def apply_batch(batch: MicroBatch) -> None:
         rows = batch.scratch.pin(batch.rows)

@@ -17,6 +17,7 @@ from transfermart.schemas import EVENTS_TO_VALUE, TOKEN_PRICES, TRANSFER_COLUMNS
 from transfermart.sources.replay import DEFAULT_WAVES
 from transfermart.sources.tables import Reader, source_reader
 from transfermart.storage.scratch import Scratch
+from transfermart.storage.table import Table
 from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
@@ -24,6 +25,8 @@ from transfermart.streaming.runner import MicroBatch, replay, start_stream
 
 PRICE_WAIT = timedelta(hours=2)
 
+_DAY = timedelta(days=1)
+
 STREAMED_QUOTES = TableSpec("streamed_quotes", TOKEN_PRICES, time_column="timestamp")
 
 WAITING_TRANSFERS = TableSpec("transfers_awaiting_price", EVENTS_TO_VALUE, key=TRANSFER_KEY)
@@ -51,17 +54,20 @@ def start_enriched_upsert(
     prices: Reader,
     metadata: Reader,
     interval: str | None = None,
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the enriched table at one row per event, valued with the prices known on arrival.
 
     A copy that arrives later but has an earlier time replaces the stored row, so the table ends up
-    as a full build would leave it, in whatever order the rows come.
+    as a full build would leave it, in whatever order the rows come. Each batch reads the keys of
+    the whole table, or with `forget_after` only those from that long before its own first day.
     """
     table = warehouse.table(ENRICHED)
 
     def apply_batch(batch: MicroBatch) -> None:
         events = batch.scratch.pin(transfer_events(batch.rows, *TRANSFER_COLUMNS, "inserted_at"))
-        winners, displaced = settle_against_stored(events, table.read(), batch.scratch)
+        stored = _recent_rows(table, events, forget_after) if forget_after else table.read()
+        winners, displaced = settle_against_stored(events, stored, batch.scratch)
         quotes = DayRange.spanning(events, "block_timestamp").filter(prices(), "timestamp")
         table.replace_matching(
             displaced.select(*TRANSFER_KEY),
@@ -73,6 +79,12 @@ def start_enriched_upsert(
     return start_stream(transfers, apply_batch, progress_dir, interval)
 
 
+def _recent_rows(table: Table, events: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored rows without a time, and those from `reach` before the events' first day on."""
+    first = DayRange.spanning(events, "block_timestamp", "inserted_at").first
+    return table.read({None, *(day for day in table.days() if first - day < reach + _DAY)})
+
+
 def start_price_wait(
     transfers: DataFrame,
     prices: DataFrame,
@@ -80,6 +92,7 @@ def start_price_wait(
     progress_dir: str,
     metadata: Reader,
     interval: str | None = None,
+    forget_after: timedelta | None = None,
     wait: timedelta = PRICE_WAIT,
 ) -> StreamingQuery:
     """Match the transfer stream with the price stream, letting each event `wait` for its price.
@@ -90,7 +103,7 @@ def start_price_wait(
     """
     quotes, released = warehouse.table(STREAMED_QUOTES), warehouse.table(RELEASED_TRANSFERS)
     waiting = warehouse.table(WAITING_TRANSFERS)
-    stream = with_copy_counts(transfers, "block_timestamp", *VALUATION_INPUTS).unionByName(
+    stream = with_copy_counts(transfers, VALUATION_INPUTS, forget_after).unionByName(
         prices.select(F.struct("*").alias("quote")), allowMissingColumns=True
     )
 

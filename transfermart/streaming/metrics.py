@@ -74,6 +74,7 @@ def start_hourly_metrics(
     prices: Reader,
     metadata: Reader,
     interval: str | None = None,
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep events, distinct transactions and USD volume per chain and hour current."""
     transactions, metrics = warehouse.table(HOURLY_TRANSACTIONS), warehouse.table(HOURLY_METRICS)
@@ -95,7 +96,7 @@ def start_hourly_metrics(
         )
         metrics.upsert(recounted, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, "block_timestamp", *VALUATION_INPUTS)
+    stream = with_copy_counts(transfers, VALUATION_INPUTS, forget_after)
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 
@@ -104,6 +105,7 @@ def start_fan_out_alerts(
     warehouse: Warehouse,
     progress_dir: str,
     interval: str | None = None,
+    forget_after: timedelta | None = None,
     min_receivers: int = FAN_OUT_RECEIVERS,
 ) -> StreamingQuery:
     """Keep an alert for each sender and sliding hour with `min_receivers` distinct receivers."""
@@ -127,7 +129,7 @@ def start_fan_out_alerts(
         raised = recounted.where(F.col("receiver_count") >= min_receivers)
         alerts.upsert(raised, days=days, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, "block_timestamp", *PARTIES)
+    stream = with_copy_counts(transfers, PARTIES, forget_after)
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 

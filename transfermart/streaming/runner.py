@@ -13,7 +13,7 @@ from transfermart.storage.scratch import Scratch
 from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
-# State is never evicted, so unless the session says otherwise it is kept on disk, not on the heap.
+# State can grow large, so unless the session says otherwise it is kept on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,10 +97,10 @@ def replay(
 
 
 def _state_partitions(rows: DataFrame) -> int:
-    """As many as the session says, unless both the cores and the input's splits are fewer.
+    """As many as the session says, unless both the cores and the input's files are fewer.
 
     Spark never merges small partitions of a stream's state, and each costs a store of its own.
     """
     spark = rows.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
     return min(int(spark.conf.get(_PARTITIONS)), useful)

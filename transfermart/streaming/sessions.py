@@ -46,7 +46,11 @@ SESSIONS = TableSpec(
 
 
 def start_sender_sessions(
-    transfers: DataFrame, warehouse: Warehouse, progress_dir: str, interval: str | None = None
+    transfers: DataFrame,
+    warehouse: Warehouse,
+    progress_dir: str,
+    interval: str | None = None,
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep a table of sessions: a sender's events that follow each other within 30 minutes.
 
@@ -66,7 +70,7 @@ def start_sender_sessions(
         absorbed = spans.where("is_stored").select(*_SENDER, F.col("start").alias("session_start"))
         sessions.replace_matching(absorbed, recounted, days=since, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, "block_timestamp", "from_address")
+    stream = with_copy_counts(transfers, ["from_address"], forget_after)
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 
