@@ -35,13 +35,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of source tables: the generated ones, a small dirty one and an empty one."""
+    """Folders of source tables: generated, small and dirty, of a single row, and empty."""
     generated = {sf: f"{os.environ['TEST_DATA_DIR']}/{sf}" for sf in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **generated,
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    odd = odd_tables()
+    built = {"odd": odd, "single": {name: rows[:1] for name, rows in odd.items()}, "empty": {}}
+    written = {name: write_tables(tmp_path_factory.mktemp(name), built[name]) for name in built}
+    return generated | written
 
 
 @pytest.fixture

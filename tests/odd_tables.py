@@ -21,7 +21,7 @@ HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 CHAINS = ["ethereum", "ethereum", "lumvara"]
 TOKENS = ["0x" + digit * 40 for digit in "aaabbcd"] + ["0x" + "A" * 40]
 PARTIES = ["0x" + "e" * 39 + digit for digit in "0011123456789"] + ["0x" + "E" * 39 + "1"]
-PARTIES += [ZERO_ADDRESS, None]
+PARTIES += ["", ZERO_ADDRESS, None]
 
 # Around midnights that end a run or a range, and the hour that daylight saving skips in New York.
 ANCHORS = [datetime(2025, 3, day, hour) for day, hour in [(1, 23), (4, 0), (5, 23), (9, 2)]]
@@ -100,7 +100,7 @@ def _transfers(rng: Random) -> list[dict]:
             "from_address": rng.choice(PARTIES),
             "to_address": rng.choice(PARTIES),
             "token_address": rng.choice(TOKENS),
-            "raw_amount": _mostly(rng, rng.choice([5.0, 5.0, 70.0]), None, 0.0, 1e6, 1e77),
+            "raw_amount": _mostly(rng, rng.choice([5.0, 5.0, 70.0]), None, 0.0, -3.5, 1e6, 1e77),
             "transaction_hash": _transaction(rng),
             "event_index": rng.randrange(4),
             "block_timestamp": _mostly(rng, time, None),
@@ -120,7 +120,7 @@ def _price(rng: Random) -> dict:
         "blockchain": rng.choice(CHAINS),
         "token_address": rng.choice(TOKENS[:-2] + TOKENS[-1:]),
         "timestamp": time,
-        "usd_price": _mostly(rng, rng.choice([1.0, 2.0, 2.5, 9.0]), None, 0.0),
+        "usd_price": _mostly(rng, rng.choice([1.0, 2.0, 2.5, 9.0]), None, 0.0, -1.0),
         "inserted_at": _mostly(rng, time + rng.choice(DELAYS), None),
     }
 
@@ -202,7 +202,7 @@ def _response(rng: Random, number: int) -> dict:
 
 def _staged_logs(rng: Random) -> list[dict]:
     files = ["logs/date=2025-03-01/logs.parquet", "logs/date=2025-03-02/a b+c%20.parquet"]
-    files += ["logs/date=2025-03-02/logs.parquet", "logs/date=2025-03-02_late/Ü.parquet"]
+    files += ["logs/date=2025-03-02/logs.parquet", "logs/date=2025-03-02_late/Ü.parquet", ""]
     rows = [
         {
             "file_name": rng.choice(files),

@@ -130,6 +130,7 @@ def realized_gains_fifo(rows, tables):
                     total["unpriced"] += taken
                 else:
                     total.update(matched=taken, proceeds=taken * unit, cost=taken * cost)
+                    total["turnover"] += taken * (abs(unit) + abs(cost))
                 left, queue[0][0] = left - taken, queue[0][0] - taken
                 if not queue[0][0]:
                     queue.popleft()
@@ -143,8 +144,8 @@ def realized_gains_fifo(rows, tables):
     ]
     assert_same_rows([row[:-1] for row in rows], expected)
     for row in rows:
-        gain = row.proceeds_usd - row.cost_usd
-        assert row.gain_usd == pytest.approx(gain, abs=1e-9 * (row.proceeds_usd + row.cost_usd))
+        turnover = totals[row[:3]]["turnover"]
+        assert row.gain_usd == pytest.approx(row.proceeds_usd - row.cost_usd, abs=1e-9 * turnover)
 
 
 @check
@@ -191,7 +192,7 @@ def approx_transfer_quantiles(rows, tables):
         for level, estimate in zip((0.5, 0.9, 0.99), estimates[*token]):
             low = own[max(math.floor((level - 0.01) * len(own)), 1) - 1]
             high = own[min(math.ceil((level + 0.01) * len(own)), len(own) - 1)]
-            assert low * (1 - 1e-9) <= estimate <= high * (1 + 1e-9)
+            assert low - 1e-9 * abs(low) <= estimate <= high + 1e-9 * abs(high)
 
 
 @check
@@ -212,7 +213,7 @@ def address_kind_classifier(rows, tables):
     addresses = tables.rows("SELECT lower(unnest([from_address, to_address])) FROM token_transfers")
     assert sorted(row.address for row in rows) == sorted({a for (a,) in addresses if a is not None})
     for address, held_out, score, kind in rows:
-        assert held_out == (address[-1] in "0123") and 0 <= score <= 1
+        assert held_out == address.endswith(tuple("0123")) and 0 <= score <= 1
         assert kind == ("dapp" if score >= 0.5 else "eoa")
     kinds = dict(
         tables.rows(
@@ -287,7 +288,7 @@ def suspicious_transfer_scores(rows, tables):
     assert all(0 <= row.score < math.inf for row in rows)
 
 
-CASES = [(name, data) for data in ("odd", "sf0.001", "sf0.1", "empty") for name in CHECKS]
+CASES = [(name, data) for data in ("odd", "sf0.001", "sf0.1", "single", "empty") for name in CHECKS]
 
 
 @pytest.fixture(scope="module")

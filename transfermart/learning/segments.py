@@ -44,6 +44,8 @@ def segment_addresses(events: DataFrame, count: int = SEGMENT_COUNT, seed: int =
         weightCol="count",
         predictionCol="segment",
         maxIter=100,
+        # The default solver fails when there are fewer distinct points than segments.
+        solver="row",
         seed=seed,
     )
     model = k_means.fit(scratch.pin(distinct).select(point, "count"))

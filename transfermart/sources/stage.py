@@ -11,6 +11,9 @@ from transfermart.schemas import ARCHIVE_FILE
 from transfermart.sources.tables import stream_files
 from transfermart.storage.files import Folder
 
+# What Spark writes in a partition folder's name for an empty text.
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def land_logs(staged_logs: DataFrame, stage: str) -> None:
     """Write rows that carry a ``file_name`` into the stage, as one staged file per name."""
@@ -40,7 +43,11 @@ def _file_name(spark: SparkSession, stage: str) -> Column:
     whole_file = F.regexp_replace(below_stage, r"/part-[^/]*\z", "")
     # `land_logs` leaves names escaped, as partition folders.
     landed = F.regexp_extract(whole_file, r"\Afile_name=(.*)", 1)
-    return F.when(landed != "", _unescape(landed)).otherwise(whole_file)
+    return (
+        F.when(landed == _EMPTY_PARTITION_VALUE, "")
+        .when(landed != "", _unescape(landed))
+        .otherwise(whole_file)
+    )
 
 
 def _unescape(text: Column) -> Column:
