@@ -26,7 +26,7 @@ def test_single_stages_give_the_result_of_the_whole(run, spark, data_dirs, tmp_p
         "enrich --lookback-hours 0",
         "compact enriched_transfers --start 2025-03-14",
         "check-enriched",
-        "hourly --start 2025-01-01 --end 2025-12-31 --output {tmp}/hourly",
+        "hourly --start 2025-01-01 --output {tmp}/hourly",
     ):
         assert run(line + " --warehouse {warehouse}") == 0
     figures = spark.read.parquet(str(tmp_path / "hourly"))
@@ -35,6 +35,8 @@ def test_single_stages_give_the_result_of_the_whole(run, spark, data_dirs, tmp_p
     statement = "SELECT count(*) > 0 AS found FROM transfer_view JOIN price_view USING (blockchain)"
     assert run("sql --warehouse {warehouse}", statement) == 0
     assert "|true |" in capsys.readouterr().out
+    assert run("sql --warehouse {warehouse}", "DESCRIBE enriched_transfers") == 0
+    assert "Base units moved" in capsys.readouterr().out
 
 
 def test_maintenance_commands_work_on_one_warehouse(run, warehouse):
@@ -73,6 +75,15 @@ def test_a_token_entered_by_hand_can_be_corrected_and_is_polled(run, warehouse,
     assert "0xab" in capsys.readouterr().out
 
 
+def test_responses_may_land_as_json_lines(run, spark, warehouse, data_dirs, tmp_path):
+    responses = read_source(spark, data_dirs["odd"], "price_responses")
+    landed = responses.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    landed.json(str(tmp_path / "price_responses.json"))
+    assert run("--format json ingest-prices --source {tmp} --warehouse {warehouse}") == 0
+    prices = warehouse.read("token_prices")
+    assert_matches_sql(prices, data_dirs["odd"], sql_spec("hourly_price_ingest"))
+
+
 def test_a_missing_table_is_a_failed_command(run):
     assert run("check-drift --warehouse {warehouse}") == 1
 

@@ -1,5 +1,6 @@
 """The general operators against brute force, on rows spread over many partitions."""
 
+from collections import Counter
 from datetime import date, datetime
 from itertools import groupby
 from random import Random
@@ -48,7 +49,9 @@ def test_running_totals_carry_across_slices(sliced_finely, scratch):
     timeline = Timeline.of(values, ["key"], ["step"], scratch)
     assert timeline.sliced.groupBy("timeline_slice").count().agg(F.max("count")).first()[0] < 100
     folds = {"sum": total("value"), "low": least("value"), "high": greatest("value")}
-    assert_same_rows(timeline.with_preceding(**folds).to_frame().collect(), expected)
+    running = timeline.with_preceding(**folds).to_frame()
+    assert_same_rows(running.collect(), expected)
+    assert max(Counter(running.select(F.spark_partition_id()).collect()).values()) < 100
 
 
 def test_as_of_sees_all_that_is_known_and_nothing_later(sliced_finely, scratch):

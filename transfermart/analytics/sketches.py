@@ -31,6 +31,7 @@ ADDRESS_SKETCHES = TableSpec(
     "daily_address_sketches",
     "blockchain string, token_address string, day date, event_count bigint, addresses binary",
     key=(*TOKEN_KEY, "day"),
+    time_column="day",
 )
 
 

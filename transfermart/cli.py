@@ -49,7 +49,7 @@ _SHOWN_ROWS = 50
 _OPTIONS = {
     "name": {"help": "which one"},
     "statement": {"help": "a Spark SQL query"},
-    "--source": {"help": "folder of source tables, each named <table>.parquet"},
+    "--source": {"help": "folder of source tables, each named <table>.<format>"},
     "--warehouse": {"help": "folder of the stored tables"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "--stage": {"help": "folder of staged log files"},
@@ -87,7 +87,7 @@ class Run:
     def history(self) -> History:
         """Transfers, prices and metadata: from ``--source`` if given, else from the warehouse."""
         if self.args.source:
-            return History.read(self.spark, self.args.source)
+            return History.read(self.spark, self.args.source, self.args.format)
         return History.stored(self.warehouse)
 
     @property
@@ -97,7 +97,7 @@ class Run:
 
     def source(self, name: str) -> DataFrame:
         """A table from ``--source``."""
-        return read_source(self.spark, self.args.source, name)
+        return read_source(self.spark, self.args.source, name, self.args.format)
 
 
 Command = Callable[[Run], DataFrame | None]
@@ -153,7 +153,7 @@ def enrich(run: Run) -> None:
     enrichment.build_enriched(run.warehouse, run.history, run.args.full_refresh, lookback)
 
 
-@command("--warehouse --start --end", "--whole-end-day --output")
+@command("--warehouse", "--start --end --whole-end-day --output")
 def hourly(run: Run) -> DataFrame:
     """The dashboard's hourly USD volume and transactions for a date range."""
     enriched, args = run.warehouse.open(ENRICHED.name), run.args
@@ -287,7 +287,7 @@ def stream(run: Run) -> None:
             return stream_message_lines(spark, inbox, args.max_files)
         if table == "staged_logs":
             return stream_stage(spark, inbox, args.max_files)
-        return stream_source(spark, inbox, table, args.max_files)
+        return stream_source(spark, inbox, table, args.format, args.max_files)
 
     metadata = {"metadata": lambda: run.history.metadata}
     valuation = {"prices": lambda: run.history.prices, **metadata}
@@ -325,7 +325,7 @@ def queries(_run: Run) -> None:
 
 @command("name --source", "--output")
 def query(run: Run) -> DataFrame:
-    """Run one of the named queries on a folder of source tables."""
+    """Run one of the named queries on a folder of Parquet source tables."""
     return _choose(all_queries(), run.args.name)(run.spark, run.args.source)
 
 
@@ -347,6 +347,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="transfermart", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument(
+        "--format", choices=("parquet", "json", "orc"), default="parquet", help="of a job's input"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, required, optional) in _COMMANDS.items():
         sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -30,10 +30,10 @@ class History:
     metadata: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+    def read(cls, spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Self:
         """The history held by a folder of source tables."""
         specs = (RAW_TRANSFERS, PRICES, METADATA)
-        return cls(*(read_source(spark, data_dir, spec.name) for spec in specs))
+        return cls(*(read_source(spark, data_dir, spec.name, file_format) for spec in specs))
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Self:

@@ -30,20 +30,20 @@ EVENTS = TableSpec(
 ENRICHED = TableSpec(
     "enriched_transfers",
     """
-    blockchain string,
-    block_timestamp timestamp_ntz,
-    block_number double,
-    block_hash string,
-    transaction_hash string,
-    event_index bigint,
-    from_address string,
-    to_address string,
-    token_address string,
-    raw_amount double,
-    amount double,
-    amount_usd double,
-    usd_price double,
-    inserted_at timestamp_ntz
+    blockchain string COMMENT 'Chain on which the transfer happened',
+    block_timestamp timestamp_ntz COMMENT 'UTC time of arrival, standing in for block time',
+    block_number double COMMENT 'Height of its block',
+    block_hash string COMMENT 'Hash of its block',
+    transaction_hash string COMMENT 'Hash of its transaction, which may hold other transfers',
+    event_index bigint COMMENT 'Position of its log',
+    from_address string COMMENT 'Sender, or the zero address for a mint',
+    to_address string COMMENT 'Receiver, or the zero address for a burn',
+    token_address string COMMENT 'Contract of the token, in the case it was received in',
+    raw_amount double COMMENT 'Base units moved',
+    amount double COMMENT 'Whole tokens moved, null without a quote in the hour or metadata',
+    amount_usd double COMMENT 'Worth of the amount at usd_price',
+    usd_price double COMMENT 'Last quote for one whole token in the same clock hour',
+    inserted_at timestamp_ntz COMMENT 'When the copy that counts was committed'
     """,
     key=schemas.TRANSFER_KEY,
     time_column="block_timestamp",

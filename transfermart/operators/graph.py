@@ -15,6 +15,10 @@ from transfermart.storage.scratch import Scratch
 # PageRank spreads a node's outgoing edges over several tasks once it has more than this many.
 EDGES_PER_SHARD = 100_000
 
+# Under an unchanged hash, a merged cluster keeps its low rank and swallows its neighbours at once.
+# A new one now and then keeps the guarantee for long chains.
+_STEPS_PER_SEED = 5
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` with its ``component``, the least node it is connected to, and its size.
@@ -26,7 +30,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     renamings = []
     remaining = scratch.pin(_undirected(edges))
     for iteration in count():
-        renaming = scratch.pin(_lowest_neighbours(remaining, seed=iteration))
+        renaming = scratch.pin(_lowest_neighbours(remaining, seed=iteration // _STEPS_PER_SEED))
         renamings.append(renaming)
         renamed = _rename(_rename(remaining, "source", renaming), "target", renaming)
         remaining = scratch.pin(_undirected(renamed).where("source != target"), replacing=remaining)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from transfermart.functions import as_column
 from transfermart.operators.hot_keys import split_hot
+from transfermart.session import shuffle_partitions
 from transfermart.storage.scratch import Scratch
 
 _SLICE = "timeline_slice"
@@ -59,15 +60,18 @@ class Timeline:
         whole, hot = split_hot(scratch.pin(rows), keys, scratch)
         if hot is None:
             return cls(whole, None, keys, order)
-        sliced = hot.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(whole, scratch.pin(sliced), keys, order)
+        ranged = hot.repartitionByRange(shuffle_partitions(hot.sparkSession), *keys, *order)
+        sliced = scratch.pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(whole, sliced, keys, order)
 
     def with_preceding(self, **folds: Fold) -> Self:
         """Add a column per fold, over the key's rows before this one; null where there are none."""
         whole = self._fold_within(self.whole, self.keys, folds)
         if self.sliced is None:
             return replace(self, whole=whole)
-        in_slice = self._fold_within(self.sliced, [_SLICE, *self.keys], folds)
+        # A task per slice: hashing would put several in one, and so would merging small partitions.
+        apart = self.sliced.repartitionById(shuffle_partitions(whole.sparkSession), _SLICE)
+        in_slice = self._fold_within(apart, [_SLICE, *self.keys], folds)
         # A cut between two slices divides at most one key, so there are fewer carries than slices.
         carries = F.broadcast(self._carries(folds))
         same_key = F.struct(*self.keys) == F.col("carry_key")
@@ -127,7 +131,7 @@ def as_of(
     A history row counts from `known_from` on, or always if that is null. Facts and history are
     merged into one sorted sequence, so no pair of them is ever formed.
     """
-    known = history.select(*keys, known_from.alias("as_of_time"), value.alias(name))
+    known = history.groupBy(*keys, known_from.alias("as_of_time")).agg(F.max(value).alias(name))
     asking = facts.withColumns({"as_of_time": at, "is_fact": F.lit(True)})
     merged = asking.unionByName(known, allowMissingColumns=True)
     # History sorts before the facts of the same instant. The number only lets ties be sliced.

@@ -51,14 +51,15 @@ def hourly_volume(enriched: DataFrame) -> DataFrame:
 
 
 def dashboard_figures(
-    enriched: Table, start: date, end: date, whole_end_day: bool = False
+    enriched: Table, start: date | None, end: date | None, whole_end_day: bool = False
 ) -> DataFrame:
     """`hourly_volume` from the midnight of `start` to that of `end`, reading only those days.
 
-    Both instants count. With `whole_end_day`, so does the rest of the last day.
+    Both instants count, and either may be left open. With `whole_end_day`, the rest of the last
+    day counts too.
     """
     rows = enriched.read(DayRange(start, end))
-    if not whole_end_day:
+    if end and not whole_end_day:
         rows = rows.where(F.col("block_timestamp") <= instant(end))
     return hourly_volume(rows)
 

@@ -1,4 +1,4 @@
-"""The source tables, as Parquet files or folders named ``<table>.parquet`` in one folder."""
+"""The source tables: files or folders named ``<table>.<format>`` in one folder."""
 
 from collections.abc import Callable
 from functools import partial
@@ -15,10 +15,16 @@ Reader = Callable[[], DataFrame]
 # stop they are still wanted, so the age is set out of reach.
 _ANY_AGE = "36500d"
 
+# A record of a text format that does not fit its table fails the read instead of becoming nulls.
+_STRICT = {"mode": "FAILFAST"}
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_source(
+    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """A source table under its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.format(file_format).schema(SOURCE_SCHEMAS[name]).options(**_STRICT)
+    return reader.load(f"{data_dir}/{name}.{file_format}")
 
 
 def source_reader(spark: SparkSession, data_dir: str, name: str) -> Reader:
@@ -37,14 +43,18 @@ def stream_files(
 
     With `max_files`, a backlog is worked off in batches of that many files, oldest first.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).options(**_STRICT)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).load(folder)
 
 
 def stream_source(
-    spark: SparkSession, inbox: str, name: str, max_files: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    name: str,
+    file_format: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
-    """The rows of a source table that land in `inbox` as Parquet files, as a stream."""
-    return stream_files(spark, inbox, SOURCE_SCHEMAS[name], max_files=max_files)
+    """The rows of a source table that land in `inbox`, as a stream."""
+    return stream_files(spark, inbox, SOURCE_SCHEMAS[name], file_format, max_files)

@@ -16,7 +16,7 @@ from transfermart.streaming.runner import MicroBatch, replay, start_stream
 MAX_DELAY = timedelta(hours=24)
 
 UNIQUE_TRANSFERS = TableSpec("unique_transfers", TOKEN_TRANSFERS, TRANSFER_KEY, "block_timestamp")
-LATE_TRANSFERS = TableSpec("late_transfers", TOKEN_TRANSFERS)
+LATE_TRANSFERS = TableSpec("late_transfers", TOKEN_TRANSFERS, time_column="inserted_at")
 
 
 def start_transfer_dedup(

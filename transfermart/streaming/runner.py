@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from transfermart.session import session_settings
+from transfermart.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from transfermart.sources.replay import Feed, land_in_waves
 from transfermart.sources.tables import read_source, stream_source
 from transfermart.storage.scratch import Scratch
@@ -22,8 +22,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # The column by which the rows of each source table arrive.
 _ARRIVAL = {
     "token_transfers": "inserted_at",
@@ -87,7 +85,7 @@ def replay(
             Feed(read_source(spark, data_dir, name), _ARRIVAL[name], inbox)
             for name, inbox in inboxes.items()
         ]
-        sizing = {_PARTITIONS: str(_state_partitions(feeds[0].rows))}
+        sizing = {SHUFFLE_PARTITIONS: str(_state_partitions(feeds[0].rows))}
         for _ in land_in_waves(*feeds, waves=waves):
             streams = [stream_source(spark, inbox, name) for name, inbox in inboxes.items()]
             with session_settings(spark, sizing):
@@ -103,4 +101,4 @@ def _state_partitions(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    return min(int(spark.conf.get(_PARTITIONS)), useful)
+    return min(shuffle_partitions(spark), useful)
