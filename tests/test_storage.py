@@ -131,6 +131,11 @@ def test_tables_are_readable_by_name_from_a_path_with_odd_characters(spark, tmp_
     assert session.sql("SELECT max(value), count(*) FROM things").first() == ("z", 4)
 
 
+def test_a_table_opened_by_name_knows_its_key(table, warehouse, rows):
+    inserted = warehouse.open("things").insert_missing(rows(STORED[0], (9, None, "new")))
+    assert inserted.collect() == [(9, None, "new")]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = Scratch(spark).pin(spark.range(3))
     with Scratch(spark) as scratch:

@@ -1,6 +1,6 @@
 """Read-only reports.
 
 Each report is a function of DataFrames, so it can run on stored tables as well as on sources, and a
-query of ``(spark, data_dir)`` that feeds it from a folder of source tables. Windows only ever run
-over rows already reduced to one per hour or day, so their size is bounded by the calendar.
+query of ``(spark, data_dir)`` that feeds it from a folder of source tables. A window over a whole
+key sees rows already reduced to one per hour, day or file; others go through a `Timeline`.
 """

@@ -32,7 +32,7 @@ def fifo_gains(valued: DataFrame) -> DataFrame:
     the transfers that cannot take part, for lack of a time or a plausible amount.
     """
     scratch = Scratch(valued.sparkSession)
-    stretches = _lay_out(_legs(valued), scratch)
+    stretches = scratch.pin(_lay_out(scratch.pin(_legs(valued)), scratch))
     is_disposal, length = F.col("is_disposal"), F.col("end") - F.col("start")
     stretch = F.when(length > 0, F.struct("start", "end", "unit_usd"))
     line = Timeline.of(stretches, _HOLDING, ["start", "is_disposal", "tiebreak"], scratch)

@@ -83,7 +83,7 @@ def returned_transfers(events: DataFrame, within: timedelta = RETURN_WITHIN) ->
 
     roles = F.inline(F.array(role(PARTIES, False), role(PARTIES[::-1], True)))
     position = ["block_timestamp", "transaction_hash", "event_index"]
-    rows = two_way.select(*TOKEN_KEY, "raw_amount", *position, roles)
+    rows = scratch.pin(two_way.select(*TOKEN_KEY, "raw_amount", *position, roles))
     # Within one instant the returns come last, since a return must be strictly later.
     backwards = [F.desc(position[0]), "is_return", *map(F.desc, position[1:])]
 

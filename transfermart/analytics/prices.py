@@ -106,6 +106,7 @@ def consensus(lines: DataFrame, dispute_ratio: float = DISPUTE_RATIO) -> DataFra
     quotes = parse_price_lines(lines).where("valid").withColumn("hour", clock_hour("timestamp"))
     quotes = quotes.select(*TOKEN_HOUR, "provider", "timestamp", "line_id", "usd_price")
     votes = keep_last(quotes, [*TOKEN_HOUR, "provider"], ["timestamp", "line_id"])
+    # The exact median holds a group in memory, which here is one vote per provider.
     tallied = votes.groupBy(*TOKEN_HOUR).agg(
         F.count("*").alias("provider_count"),
         F.median("usd_price").alias("median_price"),

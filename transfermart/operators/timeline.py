@@ -56,8 +56,11 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scratch: Scratch
     ) -> Self:
-        """Slice the hot keys. Rows equal in `order` stay together, so it should tell them apart."""
-        whole, hot = split_hot(scratch.pin(rows), keys, scratch)
+        """Slice the hot keys of `rows`, which are read several times and so should be pinned.
+
+        Rows equal in `order` stay together, so it should tell them apart.
+        """
+        whole, hot = split_hot(rows, keys, scratch)
         if hot is None:
             return cls(whole, None, keys, order)
         ranged = hot.repartitionByRange(shuffle_partitions(hot.sparkSession), *keys, *order)
@@ -132,10 +135,10 @@ def as_of(
     merged into one sorted sequence, so no pair of them is ever formed.
     """
     known = history.groupBy(*keys, known_from.alias("as_of_time")).agg(F.max(value).alias(name))
-    asking = facts.withColumns({"as_of_time": at, "is_fact": F.lit(True)})
-    merged = asking.unionByName(known, allowMissingColumns=True)
-    # History sorts before the facts of the same instant. The number only lets ties be sliced.
-    numbered = merged.withColumn("as_of_row", F.monotonically_increasing_id())
-    timeline = Timeline.of(numbered, keys, ["as_of_time", "is_fact", "as_of_row"], scratch)
+    # Numbering lets facts of one instant be sliced. History has no number, so it sorts before them.
+    asking = facts.withColumns({"as_of_time": at, "as_of_fact": F.monotonically_increasing_id()})
+    merged = scratch.pin(asking).unionByName(scratch.pin(known), allowMissingColumns=True)
+    timeline = Timeline.of(merged, keys, ["as_of_time", "as_of_fact"], scratch)
     answered = timeline.with_preceding(as_of_answer=greatest(name)).to_frame()
-    return answered.where("is_fact").select(*facts.columns, F.col("as_of_answer").alias(name))
+    answer = F.col("as_of_answer").alias(name)
+    return answered.where(F.isnotnull("as_of_fact")).select(*facts.columns, answer)

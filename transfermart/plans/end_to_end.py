@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
 from transfermart.plans.dashboard import hourly_volume
-from transfermart.plans.enrichment import build_enriched
+from transfermart.plans.enrichment import build_enriched, require_transfer_key
 from transfermart.plans.ingest import ingest_messages, ingest_prices
 from transfermart.plans.setup import set_up_warehouse
 from transfermart.sources.tables import read_source
@@ -18,14 +18,16 @@ def run_all_stages(
     """Load both feeds on top of the history, update the enriched table and roll it up by hour.
 
     Every stage remembers what it has loaded, so after a stop the whole run is simply started again.
-    The enrichment tests its key and raises before anything is rolled up.
+    A broken key anywhere in the enriched table raises before anything is rolled up.
     """
     set_up_warehouse(warehouse, history)
     if not warehouse.table(ENRICHED).version:
         build_enriched(warehouse, history, full_refresh=True)
     ingest_messages(warehouse, messages)
     ingest_prices(warehouse, responses)
-    return hourly_volume(build_enriched(warehouse, History.stored(warehouse)).read())
+    enriched = build_enriched(warehouse, History.stored(warehouse)).read()
+    require_transfer_key(enriched)
+    return hourly_volume(enriched)
 
 
 def raw_feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from transfermart.functions.clock import day_of
 from transfermart.operators.days import ALL_DAYS, PARTITION_DAY
-from transfermart.operators.joins import not_matching
+from transfermart.operators.joins import lookup, not_matching
 from transfermart.storage.files import Folder
 from transfermart.storage.versions import (
     Progress,
@@ -46,7 +47,13 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._log = Folder(spark, f"{self.path}/_versions")
+        self._log = _version_log(spark, self.path)
+
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at `path`, under the declaration it was written with; None if there is none."""
+        version = latest_version(_version_log(spark, path))
+        return version and cls(spark, path, version.spec)
 
     @property
     def version(self) -> int:
@@ -120,7 +127,7 @@ class Table:
             keys = self._read(spec, added).select(*spec.key)
             outdated = self._folders_holding(current, keys, days)
             if outdated:
-                added += self._write(spec, not_matching(self._read(spec, outdated), keys, spec.key))
+                added += self._write(spec, self._spared(spec, outdated, keys))
         self._commit(current, outdated, added, progress)
 
     def replace_matching(
@@ -141,8 +148,7 @@ class Table:
         _require_columns(rows, current.spec)
         outdated = self._folders_holding(current, matches, days)
         if outdated:
-            spared = not_matching(self._read(current.spec, outdated), matches, matches.columns)
-            rows = rows.unionByName(spared)
+            rows = rows.unionByName(self._spared(current.spec, outdated, matches))
         self._commit(current, outdated, self._write(current.spec, rows), progress)
 
     def compact(self, days: Days = ALL_DAYS) -> None:
@@ -211,6 +217,10 @@ class Table:
         found = {(hit[_WRITE], hit.asDict().get(PARTITION_DAY)) for hit in hits.collect()}
         return [folder for folder in candidates if (_value(folder, _WRITE), _day(folder)) in found]
 
+    def _spared(self, spec: TableSpec, folders: list[str], matches: DataFrame) -> DataFrame:
+        """The rows of `folders` that equal none of `matches` in its columns."""
+        return lookup(self._read(spec, folders), matches, matches.columns, "anti")
+
     def _read(self, spec: TableSpec, folders: list[str]) -> DataFrame:
         return self._scan(spec, folders).drop(_WRITE, PARTITION_DAY)
 
@@ -224,6 +234,10 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
+def _version_log(spark: SparkSession, path: str) -> Folder:
+    return Folder(spark, f"{path}/_versions")
+
+
 def _require_columns(rows: DataFrame, spec: TableSpec) -> None:
     expected = {(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(spec.columns)}
     if set(rows.dtypes) != expected:

@@ -28,12 +28,12 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The declared table; it reads as empty until it is first written."""
-        return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
+        return Table(self.spark, self.location("tables", spec.name), spec)
 
     def open(self, name: str) -> Table:
         """A stored table by name alone, under the declaration it was written with."""
-        table = self.table(TableSpec(name, columns=""))
-        if not table.version:
+        table = self._stored(name)
+        if table is None:
             raise NoSuchTable(f"no table {name!r} in {self.root}")
         return table
 
@@ -43,8 +43,8 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of the stored tables."""
-        folders = Folder(self.spark, f"{self.root}/tables").names()
-        return [name for name in folders if self.table(TableSpec(name, columns="")).version]
+        folders = Folder(self.spark, self.location("tables")).names()
+        return [name for name in folders if self._stored(name)]
 
     def register_views(self) -> None:
         """Offer the present version of every table to SQL, as a temporary view of its name."""
@@ -52,5 +52,8 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def location(self, *parts: str) -> str:
-        """A path for something other than a table."""
+        """A path inside the warehouse."""
         return "/".join((self.root, *parts))
+
+    def _stored(self, name: str) -> Table | None:
+        return Table.stored_at(self.spark, self.location("tables", name))
