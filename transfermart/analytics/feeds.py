@@ -47,7 +47,8 @@ def outages(transfers: DataFrame, headers: DataFrame, minutes: int = OUTAGE_MINU
     previous = F.lag("last").over(Window.partitionBy("blockchain").orderBy("slot"))
     start, end = F.col("gap_start"), F.col("gap_end")
     gaps = slots.withColumn("gap_start", previous)
-    gaps = gaps.where(end - start > F.lit(timedelta(minutes=minutes)))
+    is_long = end - start > F.lit(timedelta(minutes=minutes))
+    gaps = Scratch(transfers.sparkSession).pin(gaps.where(is_long))
 
     # Blocks are counted per gap and hour; only a handful of gaps can touch one hour.
     gap = ["blockchain", "gap_start", "gap_end"]

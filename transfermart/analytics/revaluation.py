@@ -1,9 +1,8 @@
 """Other ways to value transfers, and where the standard way is uncertain or fails."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import clock_hour, seconds_between
@@ -11,10 +10,15 @@ from transfermart.functions.money import usd_value
 from transfermart.models.blocks import with_header
 from transfermart.models.events import lower_addresses, transfer_events
 from transfermart.models.history import History
-from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, with_decimals
-from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_amounts, with_hour
+from transfermart.models.prices import TOKEN_HOUR, hourly_prices, token_decimals, with_decimals
+from transfermart.models.valuation import (
+    VALUATION_INPUTS,
+    value_at_hour,
+    with_amounts,
+    with_best_quote,
+    with_hour,
+)
 from transfermart.operators.joins import lookup
-from transfermart.operators.timeline import as_of
 from transfermart.schemas import ENRICHED_COLUMNS, TOKEN_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
 from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
@@ -32,14 +36,13 @@ def enrich_ignoring_case(history: History) -> DataFrame:
 
 def value_at_last_quote(history: History, max_age: timedelta = MAX_QUOTE_AGE) -> DataFrame:
     """Each event at the last price quoted at or before it, unless that is older than `max_age`."""
-    quoted = as_of(
+    quoted = with_best_quote(
         transfer_events(history.transfers, *VALUATION_INPUTS),
-        with_decimals(history.prices.where(F.isnotnull("usd_price")), history.metadata),
+        history.prices.where(F.isnotnull("usd_price")),
+        history.metadata,
         TOKEN_KEY,
-        at=F.col("block_timestamp"),
-        known_from=F.col("timestamp"),
-        value=quote("decimals"),
-        name="quote",
+        time="timestamp",
+        deadline=F.col("block_timestamp"),
         scratch=Scratch(history.transfers.sparkSession),
     )
     is_fresh = F.col("block_timestamp") - F.col("quote.quoted_at") <= F.lit(max_age)
@@ -94,14 +97,15 @@ def causes_of_no_value(history: History) -> DataFrame:
     events = with_hour(transfer_events(history.transfers, *VALUATION_INPUTS))
     cells = events.groupBy(*TOKEN_HOUR, F.isnull("raw_amount").alias("no_amount")).count()
 
-    hourly = hourly_prices(history.prices)
-    any_case = ["blockchain", "lower_address", "hour"]
-    lowered = F.lower("token_address").alias("lower_address")
-    quoted_in_any_case = hourly.select("blockchain", lowered, "hour").distinct()
-    cells = lookup(cells, hourly, TOKEN_HOUR).select("*", lowered)
-    cells = _mark(cells, quoted_in_any_case, any_case, "quoted_in_any_case")
-    cells = _mark(cells, history.prices, TOKEN_KEY, "ever_quoted")
-    cells = _mark(cells, history.metadata, TOKEN_KEY, "listed")
+    hours = cells.join(hourly_prices(history.prices), list(TOKEN_HOUR), "full")
+    quoted = F.bool_or(F.isnotnull("quoted_at"))
+    spellings = Window.partitionBy("blockchain", F.lower("token_address"), "hour")
+    described = (
+        hours.withColumn("quoted_in_any_case", quoted.over(spellings))
+        .withColumn("ever_quoted", quoted.over(Window.partitionBy(*TOKEN_KEY)))
+        .where(F.isnotnull("count"))
+        .join(token_decimals(history.metadata), list(TOKEN_KEY), "left")
+    )
 
     no_quote = F.isnull("quoted_at")
     cause = (
@@ -111,18 +115,12 @@ def causes_of_no_value(history: History) -> DataFrame:
         .when(~F.col("ever_quoted"), "never_quoted")
         .when(no_quote, "no_quote_in_hour")
         .when(F.isnull("usd_price"), "null_price")
-        .when(~F.col("listed"), "no_metadata")
+        .when(F.isnull("decimals"), "no_metadata")
     )
-    unvalued = cells.withColumn("cause", cause).where(F.isnotnull("cause"))
+    unvalued = described.withColumn("cause", cause).where(F.isnotnull("cause"))
     return unvalued.groupBy(*TOKEN_KEY, "cause").agg(F.sum("count").alias("event_count"))
 
 
-def _mark(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add whether each row's key occurs in `others`."""
-    present = others.select(*keys).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, present, keys).fillna({name: False})
-
-
 def case_insensitive_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched transfers with addresses matched in any case, so that fewer amounts are null."""
     return enrich_ignoring_case(History.read(spark, data_dir))

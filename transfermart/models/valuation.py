@@ -4,6 +4,8 @@ Quotes and metadata are reduced to one row per key before they meet the events,
 never multiply rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,36 @@ def value_as_known(
 
     Quotes without a commit time have always been known. Also adds ``quoted_at``.
     """
-    quoted = as_of(
-        with_hour(events),
-        with_decimals(prices, metadata).withColumn("hour", clock_hour("timestamp")),
-        TOKEN_HOUR,
-        at=known_by,
-        known_from=F.col("inserted_at"),
-        value=quote("decimals"),
+    events, prices = with_hour(events), prices.withColumn("hour", clock_hour("timestamp"))
+    quoted = with_best_quote(events, prices, metadata, TOKEN_HOUR, "inserted_at", known_by, scratch)
+    priced = quoted.select("*", "quote.quoted_at", "quote.usd_price", "quote.decimals")
+    return with_amounts(priced).drop("hour", "quote", "decimals")
+
+
+def with_best_quote(
+    events: DataFrame,
+    prices: DataFrame,
+    metadata: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    deadline: Column,
+    scratch: Scratch,
+) -> DataFrame:
+    """Add the greatest ``quote`` of each event's `keys` whose `time` is not after its `deadline`.
+
+    The quote carries the token's ``decimals``.
+    """
+    best = prices.groupBy(*keys, time).agg(F.max(quote()).alias("quote"))
+    return as_of(
+        events,
+        with_decimals(best, metadata),
+        keys,
+        at=deadline,
+        known_from=F.col(time),
+        value=F.col("quote").withField("decimals", F.col("decimals")),
         name="quote",
         scratch=scratch,
     )
-    priced = quoted.select(*events.columns, "quote.quoted_at", "quote.usd_price", "quote.decimals")
-    return with_amounts(priced).drop("decimals")
 
 
 def with_hour(events: DataFrame) -> DataFrame:

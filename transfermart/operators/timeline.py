@@ -132,9 +132,10 @@ def as_of(
     """Give each fact, as `name`, the greatest `value` of its key's history known by its time `at`.
 
     A history row counts from `known_from` on, or always if that is null. Facts and history are
-    merged into one sorted sequence, so no pair of them is ever formed.
+    merged into one sorted sequence, so no pair of them is ever formed. History rows of one key and
+    instant stay in one task, so reduce them beforehand.
     """
-    known = history.groupBy(*keys, known_from.alias("as_of_time")).agg(F.max(value).alias(name))
+    known = history.select(*keys, known_from.alias("as_of_time"), value.alias(name))
     # Numbering lets facts of one instant be sliced. History has no number, so it sorts before them.
     asking = facts.withColumns({"as_of_time": at, "as_of_fact": F.monotonically_increasing_id()})
     merged = scratch.pin(asking).unionByName(scratch.pin(known), allowMissingColumns=True)
