@@ -37,9 +37,11 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> Self:
         """Fit to rows of 0/1 `votes`, each with a label or `UNKNOWN`, and how often it occurs."""
         beliefs = 1 - 0.4 ** votes.sum(axis=1)
-        for _ in range(_ITERATIONS):
+        # While the beliefs are rough, all voters look dependent. So at first only those count as
+        # dependent that largely determine each other.
+        for strictness in np.linspace(0.5, 0, _ITERATIONS) ** 2:
             positive = np.where(labels == UNKNOWN, beliefs, labels)
-            model = cls._most_likely(votes, np.stack([1 - positive, positive]) * counts)
+            model = cls._most_likely(votes, np.stack([1 - positive, positive]) * counts, strictness)
             beliefs = model.posterior(votes)
         return model
 
@@ -51,12 +53,14 @@ class LabelModel:
         return 1 / (1 + np.exp(-evidence) * (1 - self.prior) / self.prior)
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> Self:
+    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray, strictness: float) -> Self:
         sides = np.stack([1 - votes, votes], axis=-1)
         # Expected rows by two voters, the label, and the two votes.
         joint = np.einsum("yn,nia,njb->ijyab", weights, sides, sides, optimize=True)
         voters, totals = np.arange(votes.shape[1]), weights.sum(axis=1)
-        parents = _strongest_tree(_dependence(joint), least=np.log(totals.sum() + 2))
+        gains = _dependence(joint)
+        gains[gains < strictness * np.minimum.outer(np.diag(gains), np.diag(gains))] = 0
+        parents = _strongest_tree(gains, least=np.log(totals.sum() + 2))
         rows = joint[parents, voters]
         rows[parents == voters] = rows[parents == voters].sum(axis=2, keepdims=True)
         rows = rows + _ASSUMED_ROWS[:, None]

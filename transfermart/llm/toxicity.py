@@ -7,11 +7,12 @@
    It picks up words that no voter knows, because they keep company with those that one does.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,13 @@ TRAINING_DOCS = 30_000
 # At most this many terms are mined, and at most this many are features.
 MOST_TERMS = 2_000
 
-# A telling term is found mostly in toxic texts, and too often for chance: by this log-likelihood.
-_LEAST_PRECISION, _LEAST_EVIDENCE = 0.75, 6.0
+# A telling term is used mostly in toxic texts, in more than one, and too often for chance by this
+# log-likelihood. A text counts for at most so many uses, so that no single one decides.
+_LEAST_PRECISION, _LEAST_EVIDENCE, _MOST_USES = 0.55, 15.0, 10
 
 # Densities are per hundred words, as if a text had this many more.
 _PLAIN_WORDS = 50
-_PENALTY = 1e-4
+_PENALTY = 3e-4
 _FITTING_TASKS = 8
 
 
@@ -63,16 +65,16 @@ def train(
     texts = docs.select(doc_id(), valid_text())
     with Scratch(docs.sparkSession) as scratch:
         labels = pin(agreed_labels(labels), scratch)
-        labelled = _sample(texts, labels, training_docs, scratch)
-        mined = _telling_terms(labelled)
+        mined = _telling_terms(_each_text_once(_sample(texts, labels, training_docs), scratch))
         stems = [term for term in mined if term.endswith("*")]
         lexicons = {"mined_words": sorted(set(mined) - set(stems)), "mined_stems": stems}
         voters = replace(voters, lexicons={**voters.lexicons, **lexicons})
 
         votes = pin(_votes(texts, voters), scratch)
         label_model = _fit_label_model(votes, labels, len(voters.names))
-        ids = votes.select("doc_id").distinct()
-        sample = _sample(texts, ids, training_docs, scratch, _posteriors(voters, label_model))
+        ids = votes.select("doc_id").distinct().join(labels, "doc_id", "left")
+        drawn = _with_posteriors(_sample(texts, ids, training_docs), voters, label_model)
+        sample = _each_text_once(drawn, scratch)
         terms = _telling_terms(sample)
         return ToxicityModel(voters, label_model, terms, *_regress(sample, voters, terms, scratch))
 
@@ -88,27 +90,27 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_chunks(docs.select(doc_id(), valid_text()), probability, "score double", ["doc_id"])
 
 
-def _sample(
-    texts: DataFrame,
-    ids: DataFrame,
-    size: int,
-    scratch: Scratch,
-    label: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """``text`` and ``label`` of the `size` ids that hash lowest. Copies of a text count once."""
+def _sample(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``text`` and ``label`` of the `size` ids that hash lowest. Only those are broadcast."""
     lot, id_count = F.pmod(F.xxhash64("doc_id"), 1 << 40), max(ids.count(), 1)
     drawn = ids.where(lot < (1 << 40) * min(2 * size / id_count, 1)).orderBy(lot).limit(size)
     drawn = F.broadcast(drawn.withColumnRenamed("doc_id", "drawn_id"))
-    rows = label(texts.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))))
-    return pin(rows.groupBy("text").agg(F.avg("label").alias("label")), scratch)
+    return texts.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select("text", "label")
 
 
-def _posteriors(voters: Voters, model: LabelModel) -> Callable[[DataFrame], DataFrame]:
+def _each_text_once(sample: DataFrame, scratch: Scratch) -> DataFrame:
+    return pin(sample.groupBy("text").agg(F.avg("label").alias("label")), scratch)
+
+
+def _with_posteriors(sample: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
+    """Put the label model's belief in place of each unknown ``label``."""
+
     def posterior(chunk: pa.RecordBatch) -> Columns:
         reading = Reading(chunk["text"])
-        return [model.posterior(voters.votes(reading, voters.hits(reading)))]
+        beliefs = model.posterior(voters.votes(reading, voters.hits(reading)))
+        return [pc.coalesce(chunk["label"], beliefs)]
 
-    return lambda rows: map_chunks(rows.select("text"), posterior, "label double", ["text"])
+    return map_chunks(sample, posterior, "label double", carry=["text"])
 
 
 def _votes(texts: DataFrame, voters: Voters) -> DataFrame:
@@ -134,15 +136,16 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     (base_rate,) = sample.agg(F.avg("label")).first()
     if not base_rate or base_rate == 1:
         return []
-    counted = map_tasks(sample, _count_terms, "term string, texts long, toxic double")
-    totals = counted.groupBy("term").agg(*(F.sum(x).alias(x) for x in ("texts", "toxic")))
-    texts, precision = F.col("texts"), F.col("toxic") / F.col("texts")
+    schema = "term string, uses double, toxic_uses double, toxic_texts double"
+    counted = map_tasks(sample, _count_terms, schema)
+    totals = counted.groupBy("term").agg(*(F.sum(x).alias(x) for x in counted.columns[1:]))
+    uses, precision = F.col("uses"), F.col("toxic_uses") / F.col("uses")
 
     def divergence(share: Column, expected: float) -> Column:
         return F.zeroifnull(share * F.log(share / expected))
 
-    evidence = texts * (divergence(precision, base_rate) + divergence(1 - precision, 1 - base_rate))
-    precise = precision >= max(_LEAST_PRECISION, base_rate)
+    evidence = uses * (divergence(precision, base_rate) + divergence(1 - precision, 1 - base_rate))
+    precise = (precision >= max(_LEAST_PRECISION, base_rate)) & (F.round("toxic_texts") > 1)
     telling = totals.where(precise & (evidence >= _LEAST_EVIDENCE))
     best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(MOST_TERMS)
     return sorted(row.term for row in best.collect())
@@ -152,9 +155,9 @@ def _count_terms(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def count(chunk: pa.RecordBatch) -> Columns:
         reading = Reading(chunk["text"])
         terms = reading.terms()
-        rows, places, _ = reading.term_counts(terms)
-        toxic = np.bincount(places, chunk["label"].to_numpy()[rows]).astype(float)
-        return [terms, np.bincount(places), toxic]
+        rows, places, counts = reading.term_counts(terms)
+        uses, toxic = np.minimum(counts, _MOST_USES), chunk["label"].to_numpy()[rows]
+        return [terms, *(np.bincount(places, x).astype(float) for x in (uses, uses * toxic, toxic))]
 
     return summed(map(count, chunks))
 
