@@ -48,10 +48,11 @@ class Stream:
         data, offsets = ragged.from_binary(pc.binary_join_element_wise(spaced, "", chr(_END)))
         self.offsets, self._slot_bits = offsets, slot_bits
         self._padded = np.concatenate([np.full(_HISTORY, _END, np.uint8), data])
+        self.data = self._padded[_HISTORY:]
 
     def count_into(self, counts: np.ndarray) -> None:
         """Add each nibble to its cell in the flat tables of all predictors."""
-        size, one = int(self.offsets[-1]), counts.dtype.type(1)
+        size, one = len(self.data), counts.dtype.type(1)
         for begin in range(0, size, _SLICE_BYTES):
             np.add.at(counts, self.cells(begin, min(begin + _SLICE_BYTES, size))[0].ravel(), one)
 

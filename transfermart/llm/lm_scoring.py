@@ -102,7 +102,7 @@ def _count(slot_bits: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns
     for chunk in chunks:
         stream = Stream(chunk["text"], slot_bits)
         stream.count_into(counts)
-        counted += stream.offsets[-1]
+        counted += len(stream.data)
         if counted > _FLUSH_BYTES:
             yield _filled_cells(counts)
             counts[:] = counted = 0
