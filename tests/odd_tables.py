@@ -71,6 +71,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "asset_csv_lines": [_asset_line(rng, number) for number in rng.sample(range(999), 80)],
         "price_csv_lines": [_price_line(rng, number) for number in rng.sample(range(999), 300)],
         "address_labels": _labels(rng),
+        "opening_balances": _with_copies(rng, [_opening_balance(rng) for _ in range(40)]),
     }
 
 
@@ -258,3 +259,13 @@ def _labels(rng: Random) -> list[dict]:
         for watched in rng.choice([[False], [None], [False, None]])
     ]
     return [*labels, {"address": "0x" + "E" * 39 + "9", "kind": None, "watched": True}]
+
+
+def _opening_balance(rng: Random) -> dict:
+    return {
+        "blockchain": rng.choice(CHAINS),
+        "token_address": rng.choice(TOKENS),
+        "holder": rng.choice(PARTIES[:-1]),
+        "raw_amount": rng.choice([70.0, 500.0, 1e77, 0.0, None]),
+        "usd_price": rng.choice([0.0, 1.5, 4.0, None]),
+    }

@@ -1,13 +1,14 @@
 """Column functions against Python's own arithmetic and parsers."""
 
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame
-from transfermart.functions import clock, hexadecimal, money, text_formats
+from transfermart.functions import clock, hexadecimal, text_formats, wide
 
 _RNG = Random(3)
 WORDS = [0, 1, 2**53 + 1, 2**64 - 1, 2**64, 10**38 - 1, 10**38, 10**72, 2**256 - 1]
@@ -46,9 +47,33 @@ def test_length_limits_count_digits_but_a_decimal_counts_value(spark):
     assert longs == [16**15 - 1, None]
 
 
+def as_integer(limbs) -> int:
+    return sum(int(limb) << 86 * place for place, limb in enumerate(reversed(limbs)))
+
+
 def test_base_units_keep_every_digit_of_a_double(spark):
-    amounts = [0.9, 2.0**62, *(float(word) for word in WORDS if word < 10**37)]
-    assert evaluate(spark, "double", amounts, money.exact_units) == list(map(int, amounts))
+    amounts = [0.9, 2.0**62, 2.0**86, *map(float, WORDS)]
+    numbers = evaluate(spark, "double", amounts, wide.of)
+    assert list(map(as_integer, numbers)) == list(map(int, amounts))
+    with pytest.raises(Exception, match="no amount of base units"):
+        evaluate(spark, "double", [1e99], wide.of)
+
+
+def test_wide_integers_add_and_subtract_exactly(spark):
+    pairs = [(float(_RNG.choice(WORDS)), float(word)) for word in WORDS] + [(2.0**85, 2.0**85)]
+    rows = frame(spark, "a double, b double", pairs).select(*(wide.of(x).alias(x) for x in "ab"))
+    results = rows.select(wide.plus("a", "b"), wide.excess("a", "b")).collect()
+    expected = [(int(a) + int(b), max(int(a) - int(b), 0)) for a, b in pairs]
+    assert [tuple(map(as_integer, row)) for row in results] == expected
+    assert all(0 <= limb < 2**86 for row in results for number in row for limb in number[1:])
+
+
+def test_no_text_can_break_out_of_the_frame_that_it_is_parsed_in(spark):
+    # Made-up tails that try to close whatever the text may be wrapped in.
+    pieces = ["", "]", "}", ",null", ',"":{}', ',"x":{"y":1', ',"x":[1', " junk"]
+    texts = sorted({'{"a": 1}' + "".join(tail) for tail in product(pieces, repeat=4)})
+    accepted = evaluate(spark, "string", texts, lambda x: text_formats.json_members(x).isNotNull())
+    assert [text for text, passes in zip(texts, accepted) if passes] == ['{"a": 1}']
 
 
 def test_times_are_cut_alike_in_any_zone_and_century(spark):

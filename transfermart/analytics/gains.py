@@ -2,39 +2,47 @@
 
 No queue of lots is kept. Lay a holder's lots end to end on a line of base units, and the disposals
 on the same line: first in, first out means that a disposal consumes the lots it overlaps. Both
-layouts are running totals, so they scale to a holder with any number of transfers.
+layouts are running totals, so they scale to a holder with any number of transfers. Places on the
+line are exact wide integers, so a lot of one unit is still found behind one of 10^77.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transfermart.functions import wide
+from transfermart.functions.clock import instant
 from transfermart.functions.logs import ZERO_ADDRESS
-from transfermart.functions.money import exact_units, usd_total
-from transfermart.models.events import PARTIES, party_sides
-from transfermart.models.history import read_valued_events
+from transfermart.functions.money import token_amount
+from transfermart.models.events import PARTIES, lower_addresses, party_sides
+from transfermart.models.history import History, read_valued_events
+from transfermart.models.prices import with_decimals
+from transfermart.operators.parse_once import with_parsed
+from transfermart.operators.pick import keep_last
 from transfermart.operators.timeline import Timeline, greatest, total
+from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
 
-# Larger amounts come from spam tokens; a hundred million below this add up exactly in a decimal.
-QUANTITY_LIMIT = 1e30
-
 _HOLDING = ("blockchain", "token_address", "holder")
-_QUANTITY = "decimal(38,0)"
+_LEG_ORDER = ("block_timestamp", "event_index", "transaction_hash")
 
 
-def fifo_gains(valued: DataFrame) -> DataFrame:
+def fifo_gains(valued: DataFrame, first_lots: DataFrame | None = None) -> DataFrame:
     """One row per token and holder that has disposed of it. Quantities are in base units.
 
     Receiving acquires a lot and sending disposes of it, both at the USD price of the hour.
     ``disposed`` splits into ``matched``, where lot and disposal both have a price; ``unpriced``,
     where one has none; and ``uncovered``, which exceeds all that the holder is known to have had.
     ``proceeds_usd``, ``cost_usd`` and ``gain_usd`` cover the matched part. ``skipped_count`` counts
-    the transfers that cannot take part, for lack of a time or a plausible amount.
+    the transfers without a time or an amount. `first_lots` come from `opening_lots`.
     """
-    scratch = Scratch(valued.sparkSession)
-    stretches = scratch.pin(_lay_out(scratch.pin(_legs(valued)), scratch))
-    is_disposal, length = F.col("is_disposal"), F.col("end") - F.col("start")
-    stretch = F.when(length > 0, F.struct("start", "end", "unit_usd"))
+    scratch, legs = Scratch(valued.sparkSession), _legs(valued)
+    if first_lots is not None:
+        legs = legs.unionByName(first_lots, allowMissingColumns=True)
+    stretches = scratch.pin(_lay_out(scratch.pin(legs), scratch))
+    is_disposal = F.col("is_disposal")
+    stretch = F.when(F.col("end") > F.col("start"), F.struct("end", "unit_usd"))
     line = Timeline.of(stretches, _HOLDING, ["start", "is_disposal", "tiebreak"], scratch)
     met = line.with_preceding(
         last_lot=greatest(F.when(~is_disposal, stretch)),
@@ -43,11 +51,10 @@ def fifo_gains(valued: DataFrame) -> DataFrame:
 
     # A lot and a disposal that overlap meet once: at the row of the one that starts later.
     other = F.when(is_disposal, F.col("last_lot")).otherwise(F.col("last_disposal"))
-    shared_end = F.when(other.isNotNull(), F.least("end", other["end"]))
-    overlap = _at_least_zero(shared_end - F.col("start"))
-    own_usd, other_usd = F.col("unit_usd"), other["unit_usd"]
+    met = with_parsed(met, "shared_end", F.when(other.isNotNull(), F.least("end", other["end"])))
+    met = with_parsed(met, "overlap", wide.excess("shared_end", "start"))
+    overlap, own_usd, other_usd = wide.to_double("overlap"), F.col("unit_usd"), other["unit_usd"]
     priced = own_usd.isNotNull() & other_usd.isNotNull()
-    matched = F.when(priced, overlap).cast("double")
     sold_at = F.when(is_disposal, own_usd).otherwise(other_usd)
     bought_at = F.when(is_disposal, other_usd).otherwise(own_usd)
     gains = met.groupBy(*_HOLDING).agg(
@@ -56,30 +63,43 @@ def fifo_gains(valued: DataFrame) -> DataFrame:
         _sum_where(is_disposal, F.col("quantity")).alias("disposed"),
         _sum_where(priced, overlap).alias("matched"),
         _sum_where(~priced, overlap).alias("unpriced"),
-        _sum_where(is_disposal, F.col("quantity") - length).alias("uncovered"),
-        usd_total(matched * sold_at).alias("proceeds_usd"),
-        usd_total(matched * bought_at).alias("cost_usd"),
-        usd_total(matched * (sold_at - bought_at)).alias("gain_usd"),
+        _sum_where(is_disposal, wide.to_double("lacking")).alias("uncovered"),
+        _sum_where(priced, overlap * sold_at).alias("proceeds_usd"),
+        _sum_where(priced, overlap * bought_at).alias("cost_usd"),
+        _sum_where(priced, overlap * (sold_at - bought_at)).alias("gain_usd"),
     )
     return gains.where(F.col("disposal_count") > 0)
 
 
+def opening_lots(balances: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Each positive opening balance as a lot older than all transfers, at its average price.
+
+    Addresses match in any case. Of a holding listed twice, the greater amount, then price, counts.
+    """
+    listed = lower_addresses(balances).withColumn("holder", F.lower("holder"))
+    held = keep_last(listed.where(F.col("raw_amount") > 0), _HOLDING, ["raw_amount", "usd_price"])
+    return with_decimals(held, lower_addresses(metadata)).select(
+        *_HOLDING,
+        instant(datetime.min).alias("block_timestamp"),
+        F.lit(False).alias("is_disposal"),
+        wide.of("raw_amount").alias("quantity"),
+        token_amount("usd_price").alias("unit_usd"),
+    )
+
+
 def _legs(valued: DataFrame) -> DataFrame:
     """Acquisitions and disposals. Moving nothing, or moving it to oneself, is neither."""
     amount = F.col("raw_amount")
     sides = party_sides(valued.where(amount.isNull() | (amount > 0))).where(
         (F.col("address") != ZERO_ADDRESS) & ~F.col("address").eqNullSafe(F.col("counterparty"))
     )
-    usable = F.isnotnull("block_timestamp") & (amount < QUANTITY_LIMIT)
     return sides.select(
         "blockchain",
         F.lower("token_address").alias("token_address"),
         F.col("address").alias("holder"),
-        "block_timestamp",
-        "event_index",
-        "transaction_hash",
+        *_LEG_ORDER,
         F.col("sends").alias("is_disposal"),
-        F.when(usable, exact_units(amount)).alias("quantity"),
+        F.when(F.isnotnull("block_timestamp"), wide.of(amount)).alias("quantity"),
         F.try_divide("amount_usd", amount).alias("unit_usd"),
     )
 
@@ -87,44 +107,66 @@ def _legs(valued: DataFrame) -> DataFrame:
 def _lay_out(legs: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each leg its stretch from ``start`` to ``end`` on the holding's line.
 
-    A disposal's stretch ends where the lots acquired before it end. What it lacks is the holding's
-    shortfall, which is never made good from later lots.
+    A disposal's stretch ends where the lots acquired before it end. What it is ``lacking`` adds to
+    the holding's shortfall, which is never made good from later lots.
     """
-    is_disposal, quantity = F.col("is_disposal"), _at_least_zero(F.col("quantity"))
-    acquired, disposed = _at_least_zero(F.col("acquired")), _at_least_zero(F.col("disposed"))
-    order = ["block_timestamp", "event_index", "transaction_hash"]
-    running = (
-        Timeline.of(legs, _HOLDING, order, scratch)
-        .with_preceding(
-            acquired=total(F.when(~is_disposal, quantity)),
-            disposed=total(F.when(is_disposal, quantity)),
-        )
-        .with_preceding(shortfall=greatest(F.when(is_disposal, disposed + quantity - acquired)))
-        .to_frame()
+    is_disposal = F.col("is_disposal")
+    sides = {"acquired": ~is_disposal, "disposed": is_disposal}
+    limb_totals = {
+        f"{name}_{limb}": total(F.when(side, F.col("quantity")[limb]))
+        for name, side in sides.items()
+        for limb in wide.LIMBS
+    }
+
+    def with_totals(rows: DataFrame) -> DataFrame:
+        carried = {x: wide.from_limbs(F.col(f"{x}_{limb}") for limb in wide.LIMBS) for x in sides}
+        return _in_steps(
+            rows,
+            **carried,
+            size=F.coalesce("quantity", wide.zero()),
+            demanded=wide.plus("disposed", "size"),
+            deficit=F.when(is_disposal, wide.excess("demanded", "acquired")),
+        ).drop(*limb_totals)
+
+    line = Timeline.of(legs, _HOLDING, _LEG_ORDER, scratch).with_preceding(**limb_totals)
+    running = line.transform(with_totals).with_preceding(shortfall=greatest("deficit")).to_frame()
+    placed = _in_steps(
+        running,
+        shortfall=F.coalesce("shortfall", wide.zero()),
+        consumed=F.when(is_disposal, wide.excess("disposed", "shortfall")),
+        start=F.coalesce("consumed", "acquired"),
+        reach=wide.plus("start", "size"),
     )
-    consumed = disposed - _at_least_zero(F.col("shortfall"))
-    return running.select(
+    return placed.select(
         *_HOLDING,
         "is_disposal",
-        "quantity",
         "unit_usd",
-        F.when(is_disposal, consumed).otherwise(acquired).alias("start"),
-        F.when(is_disposal, F.least(consumed + quantity, acquired))
-        .otherwise(acquired + quantity)
-        .alias("end"),
-        F.xxhash64(*order).alias("tiebreak"),
+        "start",
+        F.when(is_disposal, F.least("reach", "acquired")).otherwise(F.col("reach")).alias("end"),
+        wide.to_double("quantity").alias("quantity"),
+        wide.excess("deficit", "shortfall").alias("lacking"),
+        F.xxhash64(*_LEG_ORDER).alias("tiebreak"),
     )
 
 
-def _at_least_zero(quantity: Column) -> Column:
-    """The quantity, or zero in place of a null or negative one."""
-    return F.greatest(quantity, F.lit(0).cast(_QUANTITY))
+def _in_steps(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that build on each other, each evaluated once."""
+    for name, column in columns.items():
+        rows = with_parsed(rows, name, column)
+    return rows
 
 
 def _sum_where(condition: Column, quantity: Column) -> Column:
-    return _at_least_zero(F.sum(F.when(condition, quantity)))
+    return F.zeroifnull(F.sum(F.when(condition, quantity)))
 
 
 def realized_gains_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised USD gains per holder and token, oldest lots first."""
     return fifo_gains(read_valued_events(spark, data_dir, *PARTIES))
+
+
+def gains_from_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised USD gains with what each holder had before the history began as its oldest lot."""
+    history = History.read(spark, data_dir)
+    lots = opening_lots(read_source(spark, data_dir, "opening_balances"), history.metadata)
+    return fifo_gains(history.valued_events(*PARTIES), lots)

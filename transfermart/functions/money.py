@@ -5,19 +5,6 @@ from pyspark.sql import functions as F
 
 from transfermart.functions import as_column
 
-# Two 64-bit integers of this base hold any amount below 10^37.
-_LIMB = 2**62
-
-
-def exact_units(raw_amount: Column | str) -> Column:
-    """The whole base units of a ``double`` below 10^37, exactly, as ``decimal(38,0)``.
-
-    A plain cast goes through the printed form, whose last digits differ between Java versions.
-    """
-    amount = as_column(raw_amount)
-    high, low = (amount / _LIMB).try_cast("bigint"), (amount % _LIMB).try_cast("bigint")
-    return (high.cast("decimal(19,0)") * _LIMB + low).cast("decimal(38,0)")
-
 
 def token_amount(
     raw_amount: Column | str = "raw_amount", decimals: Column | str = "decimals"

@@ -4,11 +4,16 @@ Spark's parsers forgive a lot: single quotes, text after the value, missing or s
 feed that was cut or garbled must be rejected instead, so these functions return null for it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from transfermart.functions import as_column, once
 
+# The name of the last member of the frame that a text is parsed in, which no text can know.
+_SEAL = secrets.token_hex(16)
+
 _MISFIT = "misfit"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,13 +27,15 @@ _FILLED_CSV_FIELD = r'(?:"(?:[^"]++|"")++"|[^",]++)'
 
 def json_as(text: Column | str, schema: str) -> Column:
     """The text's value if it is one whole JSON value that fits `schema` throughout, else null."""
-    # The parser stops after the first value. Inside a list, anything that trails it is noticed.
-    framed = F.concat(F.lit('{"items":['), as_column(text), F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{schema}>, {_MISFIT} string", _STRICT_JSON)
+    # The parser stops after the first value. So the text becomes the first of a map's two entries:
+    # whatever trails it adds an entry, or closes the map before the seal.
+    before, after = F.lit(f'{{"{_SEAL}":{{"":'), F.lit(f',"{_SEAL}":null}}}}')
+    fields = f"`{_SEAL}` map<string, {schema}>, {_MISFIT} string"
+    parsed = F.from_json(F.concat(before, as_column(text), after), fields, _STRICT_JSON)
 
     def sole_item(frame: Column) -> Column:
-        fits = frame[_MISFIT].isNull() & (F.size(frame["items"]) == 2)
-        return F.when(fits, F.get(frame["items"], 0))
+        fits = frame[_MISFIT].isNull() & (F.map_keys(frame[_SEAL]) == F.lit(["", _SEAL]))
+        return F.when(fits, F.get(F.map_values(frame[_SEAL]), 0))
 
     return once(parsed, sole_item)
 

@@ -18,6 +18,11 @@ def split_hot(
     return _split(rows, keys, _key_sizes(rows, keys), scratch)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key of the rows is hot."""
+    return not _key_sizes(rows, keys).where(F.col("key_size") > HOT_KEY_ROWS).isEmpty()
+
+
 def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
     """The rows whose key occurs more than once, and the rare ones whose key only hashes alike."""
     repeated = scratch.pin(_key_sizes(rows, keys).where(F.col("key_size") > 1))

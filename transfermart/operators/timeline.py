@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfermart.functions import as_column
-from transfermart.operators.hot_keys import split_hot
+from transfermart.operators.hot_keys import has_hot_key, split_hot
 from transfermart.session import shuffle_partitions
 from transfermart.storage.scratch import Scratch
 
@@ -84,6 +84,11 @@ class Timeline:
         )
         return replace(self, whole=whole, sliced=sliced.drop(*carries.columns))
 
+    def transform(self, function: Callable[[DataFrame], DataFrame]) -> Self:
+        """Derive columns row by row, for further folds to use."""
+        sliced = None if self.sliced is None else function(self.sliced)
+        return replace(self, whole=function(self.whole), sliced=sliced)
+
     def to_frame(self) -> DataFrame:
         """The rows with the added columns."""
         if self.sliced is None:
@@ -128,18 +133,26 @@ def as_of(
     value: Column,
     name: str,
     scratch: Scratch,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Give each fact, as `name`, the greatest `value` of its key's history known by its time `at`.
 
     A history row counts from `known_from` on, or always if that is null. Facts and history are
     merged into one sorted sequence, so no pair of them is ever formed. History rows of one key and
     instant stay in one task, so reduce them beforehand.
+
+    Looking for hot keys means pinning both sides. A `census` can spare that: rows that are cheap to
+    count, with at least as many per key as both sides together. If it has no hot key, none has.
     """
     known = history.select(*keys, known_from.alias("as_of_time"), value.alias(name))
     # Numbering lets facts of one instant be sliced. History has no number, so it sorts before them.
     asking = facts.withColumns({"as_of_time": at, "as_of_fact": F.monotonically_increasing_id()})
-    merged = scratch.pin(asking).unionByName(scratch.pin(known), allowMissingColumns=True)
-    timeline = Timeline.of(merged, keys, ["as_of_time", "as_of_fact"], scratch)
+    order = ["as_of_time", "as_of_fact"]
+    if census is None or has_hot_key(census, keys):
+        merged = scratch.pin(asking).unionByName(scratch.pin(known), allowMissingColumns=True)
+        timeline = Timeline.of(merged, keys, order, scratch)
+    else:
+        timeline = Timeline(asking.unionByName(known, allowMissingColumns=True), None, keys, order)
     answered = timeline.with_preceding(as_of_answer=greatest(name)).to_frame()
     answer = F.col("as_of_answer").alias(name)
     return answered.where(F.isnotnull("as_of_fact")).select(*facts.columns, answer)

@@ -9,35 +9,35 @@ TOKEN_KEY = ("blockchain", "token_address")
 PRICE_KEY = (*TOKEN_KEY, "timestamp")
 
 TOKEN_TRANSFERS = """
-    blockchain string NOT NULL,
-    from_address string,
-    to_address string,
-    token_address string NOT NULL,
-    raw_amount double,
-    transaction_hash string NOT NULL,
-    event_index bigint NOT NULL,
-    block_timestamp timestamp_ntz,
-    block_number double,
-    block_hash string,
-    inserted_at timestamp_ntz NOT NULL
+    blockchain string NOT NULL COMMENT 'Chain on which the transfer happened',
+    from_address string COMMENT 'Sender or the zero address for a mint',
+    to_address string COMMENT 'Receiver or the zero address for a burn',
+    token_address string NOT NULL COMMENT 'Contract of the token in the case it was received in',
+    raw_amount double COMMENT 'Base units moved',
+    transaction_hash string NOT NULL COMMENT 'Hash of the transaction that holds the transfer',
+    event_index bigint NOT NULL COMMENT 'Position of its log',
+    block_timestamp timestamp_ntz COMMENT 'UTC time of arrival that stands in for block time',
+    block_number double COMMENT 'Height of its block',
+    block_hash string COMMENT 'Hash of its block',
+    inserted_at timestamp_ntz NOT NULL COMMENT 'When this copy was committed'
 """
 
 TOKEN_PRICES = """
-    blockchain string NOT NULL,
-    token_address string NOT NULL,
-    timestamp timestamp_ntz NOT NULL,
-    usd_price double,
-    inserted_at timestamp_ntz
+    blockchain string NOT NULL COMMENT 'Chain of the token',
+    token_address string NOT NULL COMMENT 'Contract of the token as it was asked for',
+    timestamp timestamp_ntz NOT NULL COMMENT 'UTC time that the provider gives for the quote',
+    usd_price double COMMENT 'Price of one whole token in US dollars',
+    inserted_at timestamp_ntz COMMENT 'When the quote was committed if that is known'
 """
 
 ASSET_METADATA = """
-    id string NOT NULL,
-    symbol string NOT NULL,
-    name string NOT NULL,
-    blockchain string NOT NULL,
-    token_address string NOT NULL,
-    decimals int NOT NULL,
-    provider string NOT NULL
+    id string NOT NULL COMMENT 'Name of the asset at the provider and the same on all chains',
+    symbol string NOT NULL COMMENT 'Ticker symbol that other assets may share',
+    name string NOT NULL COMMENT 'Full name for display',
+    blockchain string NOT NULL COMMENT 'Chain of the token',
+    token_address string NOT NULL COMMENT 'Contract of the token as it was entered',
+    decimals int NOT NULL COMMENT 'One whole token is ten to this power in base units',
+    provider string NOT NULL COMMENT 'Price provider that lists the token'
 """
 
 BLOCK_HEADERS = """
@@ -76,6 +76,21 @@ PRICE_CSV_LINES = "line_id bigint NOT NULL, provider string NOT NULL, line strin
 
 ADDRESS_LABELS = "address string NOT NULL, kind string, watched boolean"
 
+OPENING_BALANCES = """
+    blockchain string NOT NULL,
+    token_address string NOT NULL,
+    holder string NOT NULL,
+    raw_amount double,
+    usd_price double
+"""
+
+TRANSFER_REVIEWS = """
+    blockchain string NOT NULL,
+    transaction_hash string NOT NULL,
+    event_index bigint NOT NULL,
+    suspicious boolean
+"""
+
 SOURCE_SCHEMAS = {
     "token_transfers": TOKEN_TRANSFERS,
     "token_prices": TOKEN_PRICES,
@@ -87,6 +102,8 @@ SOURCE_SCHEMAS = {
     "asset_csv_lines": ASSET_CSV_LINES,
     "price_csv_lines": PRICE_CSV_LINES,
     "address_labels": ADDRESS_LABELS,
+    "opening_balances": OPENING_BALANCES,
+    "transfer_reviews": TRANSFER_REVIEWS,
 }
 
 # As much of an event as it takes to rank its copies and to value it.
@@ -114,6 +131,9 @@ TRANSFER_COLUMNS = (
     "block_hash",
 )
 
+# The published shape of a quote with its token's facts.
+PRICE_VIEW_COLUMNS = (*TOKEN_KEY, "symbol", "timestamp", "usd_price", "decimals", "inserted_at")
+
 # The published shape of an enriched transfer.
 ENRICHED_COLUMNS = (
     "blockchain",
@@ -129,3 +149,9 @@ ENRICHED_COLUMNS = (
     "amount",
     "amount_usd",
 )
+
+
+def declarations(columns: str, *names: str) -> str:
+    """The named columns, in that order, out of DDL that has one column per line."""
+    lines = {line.split()[0]: line.strip(" ,") for line in columns.splitlines() if line.strip()}
+    return ",\n".join(lines[name] for name in names)
