@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple]:
     shared, long = prose(1000, 60), prose(1001, 30_000)
     return [
         *((number, prose(number), f"host{number % 3}") for number in range(10, 40)),
-        *((number, f"{prose(number)} {shared}\n{prose(-number * 7, 9)}") for number in (40, 41, 42)),
+        *((n, f"{prose(n)} {shared}\n{prose(7 * n, 9)}") for n in (40, 41, 42)),
         (1, None, None),
         (2, "", "host0"),
         (3, " \t\r\n\v\f ", ""),
@@ -62,7 +62,7 @@ def odd_rows() -> list[tuple]:
         (54, "x" * 20_000, "host1"),
         (55, "one", "host1"),
         (56, "Two WORDS", "host1"),
-        (57, "ÄÖ İß ǅ a b\x1cc\x00d \U0001f600 日本語 ١٢٣ it's we'll <|endoftext|>", "é"),
+        (57, "ÄÖ İß ǅ\xa0a b\x1cc\x00d \U0001f600 日本語 ١٢٣ it's we'll <|endoftext|>", "é"),
         (58, "same line\nsame line\n \n \nsame line\r\n#*$%&|<> a b c a b c", "host2"),
         (59, f"{prose(59)}\nMIT License; CC-BY and the GNU General\nPublic License é", "host2"),
         (2**62, f"{prose(60)} you stupid idiot", "host2"),

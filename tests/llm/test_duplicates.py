@@ -6,7 +6,6 @@ from operator import xor
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -30,7 +29,7 @@ def test_a_reopened_store_remembers_and_a_smaller_id_takes_over(spark, tmp_path)
 
 
 def test_texts_whose_digests_collide_are_told_apart(spark, tmp_path):
-    store = DuplicateStore(spark, str(tmp_path), digest=lambda x: F.left(x, F.lit(1)).cast("binary"))
+    store = DuplicateStore(spark, str(tmp_path), digest=lambda x: x.substr(1, 1).cast("binary"))
     store.add(documents(spark, [(1, "ab"), (2, "ac"), (3, "ab"), (4, "ac"), (5, "ad")]))
     expected = [(1, 1, 2, True), (2, 2, 2, True), (3, 1, 2, False), (4, 2, 2, False)]
     assert_same_rows(verdicts(store), [*expected, (5, 5, 1, True)])

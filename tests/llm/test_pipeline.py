@@ -24,8 +24,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(case, results, spark,
     docs = original = read_documents(spark, corpora["odd"])
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, corpora["odd"]).write.parquet(f"{tmp_path}/{name}/documents.parquet")
-        docs, kept[name] = read_documents(spark, f"{tmp_path}/{name}"), texts_in(f"{tmp_path}/{name}")
+        folder = f"{tmp_path}/{name}"
+        stage(spark, docs, corpora["odd"]).write.parquet(f"{folder}/documents.parquet")
+        docs, kept[name] = read_documents(spark, folder), texts_in(folder)
         assert docs.dtypes == original.dtypes
 
     def ids(name: str) -> list:
@@ -36,8 +37,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(case, results, spark,
     assert ids("exact_dedup") == sorted([*unique, 12, 51], key=str)
     assert ids("simhash_near_dedup") == ids("substring_dedup") == sorted(unique, key=str)
 
-    before = kept["simhash_near_dedup"]
-    sizes = [(n, len(words_of(x)) - len(gone)) for (n, x), gone in zip(before, removed_places(before))]
+    before = zip(kept["simhash_near_dedup"], removed_places(kept["simhash_near_dedup"]))
+    sizes = [(n, len(words_of(text)) - len(gone)) for (n, text), gone in before]
     assert_same_rows([(n, len(words_of(text))) for n, text in kept["substring_dedup"]], sizes)
     for row in docs.collect():
         assert row.n_chars == len(row.text) and [row[name] for name in CLASHING] == CLASHING
@@ -54,7 +55,8 @@ def test_no_step_of_a_built_in_operator_runs_python(spark, corpora, name, monkey
     pin = Scratch.pin
 
     def explained(scratch, rows, *others):
-        rows.explain()
+        if rows.sparkSession is spark:
+            rows.explain()
         return pin(scratch, rows, *others)
 
     monkeypatch.setattr(Scratch, "pin", explained)

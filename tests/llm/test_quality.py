@@ -29,7 +29,7 @@ def test_a_bad_host_loses_its_good_pages_and_an_unlucky_small_one_does_not(spark
     kinds = [(host, n < good) for host, (good, bad) in pages.items() for n in range(good + bad)]
     rows = [(n, prose(n, 60 if good else 5), host) for n, (host, good) in enumerate(kinds)]
     kept = quality_rules.passing(documents(spark, rows)).groupBy("source").count().collect()
-    assert dict(kept) == {host: good for host, (good, _) in pages.items() if "spam" not in str(host)}
+    assert dict(kept) == {x: good for x, (good, _) in pages.items() if "spam" not in str(x)}
 
 
 def test_the_prior_is_recovered_from_hosts_that_were_drawn_from_it(spark):

@@ -36,12 +36,13 @@ def test_matching_statistics_count_only_earlier_documents(letters, at_least):
     expected = []
     for pattern, limit in zip(patterns, limits):
         earlier = [passage for passage, owner in zip(passages, owners) if owner < limit]
-        known = {run for passage in earlier for size in range(1, 25) for run in windows(passage, size)}
+        known = {run for x in earlier for size in range(1, 25) for run in windows(x, size)}
         for at in range(len(pattern)):
             length = sum(tuple(pattern[at : end + 1]) in known for end in range(at, len(pattern)))
             expected.append(length if length >= at_least else 0)
     index = FMIndex(*flat(passages), np.array(owners))
-    assert index.matching_statistics(*flat(patterns), np.array(limits), at_least).tolist() == expected
+    lengths = index.matching_statistics(*flat(patterns), np.array(limits), at_least)
+    assert lengths.tolist() == expected
 
 
 @pytest.mark.parametrize(("window", "vocabulary", "hot"), [(13, 2, 40), (5, 6, 0), (1, 3000, 2)])

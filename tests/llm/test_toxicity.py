@@ -39,7 +39,8 @@ def test_without_labels_accuracies_are_found_and_a_copied_voter_counts_once():
 def test_without_labels_a_word_is_learnt_from_its_company(spark):
     abuse = "you stupid idiot , worthless scum , zorblax"
     rows = [(n, f"{prose(n, 60, 300)} {abuse if n % 5 == 0 else ''}") for n in range(200)]
-    model = toxicity.train(documents(spark, rows), spark.createDataFrame([], "doc_id int, label int"))
+    no_labels = spark.createDataFrame([], "doc_id int, label int")
+    model = toxicity.train(documents(spark, rows), no_labels)
     unseen = [(1, f"{prose(901, 30, 300)} {'zorblaxes ' * 5}"), (2, prose(902, 30, 300)), (3, None)]
     scores = dict(toxicity.score(documents(spark, unseen), model).collect())
     assert scores[1] > 0.5 and max(scores[2], scores[3]) < 0.1

@@ -1,8 +1,8 @@
 """An exact set-containment join of many token sets with a fixed list, in built-in expressions.
 
-It follows the filters of PPJoin (Xiao, Wang, Lin and Yu, 2008). With all tokens in one order, rarest
-first, two sets that share enough must share a token among the first few of each. So only those are
-joined, and candidates are pruned by length and position before their overlap is counted.
+It follows the filters of PPJoin (Xiao, Wang, Lin and Yu, 2008). With all tokens in one order,
+rarest first, two sets that share enough must share a token among the first few of each. So only
+those are joined, and candidates are pruned by length and position before their overlap is counted.
 """
 
 import json
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from transfermart.operators.parse_once import with_parsed
 
-_POSTINGS = "array<struct<rank: int, template: int, ranks: array<int>, needed: int, remaining: int>>"
+_POSTINGS = "array<struct<rank int, template int, ranks array<int>, needed int, remaining int>>"
 
 
 def containment_join(
@@ -54,7 +54,8 @@ def containment_join(
     )
     # A pair meets at each shared token of the prefixes, and counts at the first.
     matches = candidates.where((F.array_min(shared) == F.col("rank")) & (F.size(shared) >= needed))
-    return matches.select("block", "template", (F.size(shared) / F.size("ranks")).alias("containment"))
+    containment = F.size(shared) / F.size("ranks")
+    return matches.select("block", "template", containment.alias("containment"))
 
 
 def _ranks(blocks: DataFrame, tokens: set[str]) -> dict[str, int]:

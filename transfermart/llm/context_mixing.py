@@ -1,9 +1,9 @@
 """A byte-level language model of the kind that the strongest compressors use (Mahoney, 2005).
 
-Each of several predictors hashes one context of the coming byte and, from what followed that context
-in training, gives the log-odds of every bit. A logistic mixer weighs them, with one set of weights
-for each place in a word and in the byte, and an adaptive probability map refines its output. Mixer
-and map learn online: they first predict a block of a text, then take a gradient step on it.
+Each of several predictors hashes one context of the coming byte and, from what followed that
+context in training, gives the log-odds of every bit. A logistic mixer weighs them, with one set of
+weights for each place in a word and in the byte, and an adaptive probability map refines its
+output. Mixer and map learn online: they predict a block of a text, then take a gradient step on it.
 
 Bytes are handled as two nibbles. A table has a row per hashed context and a cell per nibble. Once
 the counts are turned into `stretches`, a cell holds the log-odds in favour of each of its nibble's
@@ -40,7 +40,7 @@ _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1)) / _STEPS_PER_LOG
 
 
 class Stream:
-    """Texts as the model reads them: A-Z in lower case, one blank between words, then an end byte."""
+    """Texts as the model reads them: A-Z in lower case, single blanks, then an end byte."""
 
     def __init__(self, texts: pa.Array, slot_bits: int):
         words = Words.of(pc.ascii_lower(texts))

@@ -82,7 +82,7 @@ class FMIndex:
         return np.where(self._shared[low] > self._shared[high], low, high)
 
     def _slot(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """A number for each interval. No two wide ones have the same suffix at their parent edge."""
+        """A number for each interval. No two wide ones share the suffix at their parent edge."""
         inner = np.minimum(self._parent_edge(low, high), high - 1)
         return np.where(high - low == 1, low, self._size + inner)
 

@@ -66,7 +66,8 @@ class LabelModel:
         rows = rows + _ASSUMED_ROWS[:, None]
 
         fired = weights @ votes
-        scatter = joint[..., 1, 1].sum(axis=2) - fired.T @ (fired / np.maximum(totals, 1e-9)[:, None])
+        rates = fired / np.maximum(totals, 1e-9)[:, None]
+        scatter = joint[..., 1, 1].sum(axis=2) - fired.T @ rates
         spread = np.sqrt(np.maximum(np.diag(scatter), 1e-9))
         return cls(
             prior=(totals[1] + 1) / (totals.sum() + 2),

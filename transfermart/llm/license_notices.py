@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A notice's `text`. Related licences are worded much alike, so `keywords` must all be there."""
+    """A notice's `text`. Related licences read much alike, so all `keywords` must be there."""
 
     label: str
     keywords: str

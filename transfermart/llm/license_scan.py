@@ -40,7 +40,7 @@ def scan_licenses(
     ``labels`` are those of both, sorted. All three are empty for a text without findings.
     """
     templates = [_tokens(notice.text) for notice in notices]
-    vocabulary = sorted({x for notice in notices for x in _tokens(f"{notice.keywords} {notice.text}")})
+    vocabulary = sorted(set().union(*templates, *(_tokens(x.keywords) for x in notices)))
     rows = with_parsed(docs.select(doc_id(), text()), "words", words(ascii_lower(text()), WORD))
     digested = rows.select(
         F.monotonically_increasing_id().alias("row"),
@@ -66,16 +66,20 @@ def _tokens(phrase: str) -> list[str]:
 
 
 def _mentions(all_words: Column, names: Mapping[str, str]) -> Column:
-    def places(phrase: list[str], label: str) -> Column:
-        def mention(word: Column, at: Column) -> Column:
-            stands = (word == phrase[0]) & (F.slice(all_words, at + 1, len(phrase)) == F.lit(phrase))
-            return F.when(stands, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+    none = F.array().cast("array<struct<word: long, label: string>>")
+    found = (_mentions_of(_tokens(name), label, all_words) for name, label in names.items())
+    return F.sort_array(F.concat(none, *(F.coalesce(own, none) for own in found)))
 
-        possible = F.array_contains(all_words, phrase[0]) & F.array_contains(all_words, phrase[-1])
-        return F.when(possible, F.array_compact(F.transform(all_words, mention))).otherwise(F.array())
 
-    none = F.array().cast("array<struct<word: long, label: string>>")
-    return F.sort_array(F.concat(none, *(places(_tokens(x), label) for x, label in names.items())))
+def _mentions_of(phrase: list[str], label: str, all_words: Column) -> Column:
+    """The places of one phrase. A text without its first and last word is not searched."""
+
+    def mention(word: Column, at: Column) -> Column:
+        stands = (word == phrase[0]) & (F.slice(all_words, at + 1, len(phrase)) == F.lit(phrase))
+        return F.when(stands, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+
+    possible = F.array_contains(all_words, phrase[0]) & F.array_contains(all_words, phrase[-1])
+    return F.when(possible, F.array_compact(F.transform(all_words, mention)))
 
 
 def _blocks(all_words: Column, vocabulary: list[str], block_words: int) -> Column:

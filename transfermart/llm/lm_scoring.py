@@ -1,7 +1,7 @@
 """Training the context-mixing model on a corpus, and scoring documents with it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from transfermart.llm.tasks import Columns, map_chunks, map_tasks
 from transfermart.storage.scratch import Scratch
 
 # The tables grow with the corpus up to this many address bits, which makes a broadcast of 64 MB.
-# Every further bit doubles it. All text is counted at any size; contexts only share rows more often.
+# Every further bit doubles it. All text is counted at any size; only more contexts share a row.
 MOST_SLOT_BITS = 18
 
 # Scoring learns the mixer on every text. Its starting point is learnt on at most this many training
@@ -27,6 +27,12 @@ WARM_UP_TEXTS, WARM_UP_TEXT_BYTES = 256, 8192
 _FEWEST_SLOT_BITS = 12
 _SEGMENT_CELLS = 1 << 16
 
+# The counts of this many tasks are added up first, so that no task receives from all.
+_TASKS_PER_BUNDLE = 1_000
+
+# The filled cells of one segment of the tables: 16-bit places, and 32-bit floating-point counts.
+_SEGMENT = "segment int, cells binary, counts binary"
+
 # A task hands on its 32-bit counts after this many bytes, long before they could overflow.
 _FLUSH_BYTES = 1 << 29
 
@@ -57,12 +63,14 @@ def train(
     # up on tables without the sample's own counts.
     table, unseen = (np.zeros(table_cells(slot_bits), np.uint32) for _ in range(2))
     sample.count_into(unseen)
-    parts = map_tasks(texts, partial(_count, slot_bits), "segment int, cells binary, counts binary")
-    totals = parts.groupBy("segment").applyInArrow(_add_up, "segment int, counts binary")
+    parts = map_tasks(texts, partial(_count, slot_bits), _SEGMENT)
+    parts = parts.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
+    bundles = parts.groupBy("segment", "bundle").applyInArrow(_add_up, _SEGMENT)
+    totals = bundles.groupBy("segment").applyInArrow(_add_up, _SEGMENT)
     with Scratch(docs.sparkSession) as scratch:
-        for segment, packed in pin(totals, scratch).toLocalIterator():
+        for segment, *filled in pin(totals, scratch).toLocalIterator():
             cells = slice(segment * _SEGMENT_CELLS, (segment + 1) * _SEGMENT_CELLS)
-            counts = np.frombuffer(packed, "<f4")
+            counts = _spread_out(*filled)
             table[cells], unseen[cells] = stretches(counts), stretches(counts - unseen[cells])
     _, mixer = code_lengths(sample, unseen, Mixer(), keep_learning=True)
     return LanguageModel(table, slot_bits, mixer)
@@ -89,7 +97,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _warm_up_texts(texts: DataFrame, rows: int, count: int) -> pa.Array:
-    """A repeatable sample, of about a tenth of the texts at most so that the rest can predict it."""
+    """A repeatable sample of about a tenth of the texts at most, for the rest to predict."""
     one_in = max(rows // max(2 * count, 1), 10)
     drawn = F.pmod(F.xxhash64("text"), one_in) == 0
     fitting = texts.where(drawn & (F.octet_length("text") <= WARM_UP_TEXT_BYTES)).distinct()
@@ -104,17 +112,25 @@ def _count(slot_bits: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns
         stream.count_into(counts)
         counted += len(stream.data)
         if counted > _FLUSH_BYTES:
-            yield _filled_cells(counts)
+            yield from _segments(counts)
             counts[:] = counted = 0
     if counted:
-        yield _filled_cells(counts)
+        yield from _segments(counts)
+
 
+def _segments(counts: np.ndarray) -> Iterator[Columns]:
+    for number, own in enumerate(counts.reshape(-1, _SEGMENT_CELLS)):
+        yield _filled_cells(number, own).columns
 
-def _filled_cells(counts: np.ndarray) -> Columns:
+
+def _filled_cells(segment: int, counts: np.ndarray) -> pa.RecordBatch:
     cells = np.flatnonzero(counts != 0)
-    bounds = np.searchsorted(cells, np.arange(0, len(counts) + 1, _SEGMENT_CELLS))
-    columns = ((cells % _SEGMENT_CELLS).astype("<u2"), counts[cells])
-    return [np.arange(len(bounds) - 1), *(ragged.as_binary(x, bounds) for x in columns)]
+    packed = ([part.tobytes()] for part in (cells.astype("<u2"), counts[cells].astype("<f4")))
+    return pa.record_batch([np.int32([segment]), *packed], ["segment", "cells", "counts"])
+
+
+def _spread_out(cells: Buffer, counts: Buffer) -> np.ndarray:
+    return np.bincount(np.frombuffer(cells, "<u2"), np.frombuffer(counts, "<f4"), _SEGMENT_CELLS)
 
 
 def _add_up(
@@ -122,6 +138,5 @@ def _add_up(
 ) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(_SEGMENT_CELLS)
     for batch in batches:
-        cells, counts = (ragged.from_binary(batch[name])[0] for name in ("cells", "counts"))
-        totals += np.bincount(cells.view("<u2"), counts.view("<u4"), _SEGMENT_CELLS)
-    yield pa.record_batch({"segment": list(key), "counts": [totals.astype("<f4").tobytes()]})
+        totals += _spread_out(*(ragged.from_binary(batch[x])[0] for x in ("cells", "counts")))
+    yield _filled_cells(key[0].as_py(), totals)

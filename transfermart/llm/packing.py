@@ -51,11 +51,11 @@ def cut_pieces(
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
-    """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length`` of 1 to `capacity`.
+    """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     Offsets are gapless from 0. A full piece is its own sequence and is never shuffled. Pieces of
     equal length are placed in the order in which they were read. Other columns are kept, unless
-    they have one of the two new names. A null or unfit length fails the job.
+    they have one of the two new names. Any length but 1 to `capacity` fails the job.
     """
     length = F.col("length").cast("long")
     unfit = F.raise_error(F.lit(f"every length must be from 1 to {capacity}"))
@@ -84,7 +84,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the ``tokens`` of its pieces in order, their ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its ``tokens``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     gathered = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return gathered.select(
@@ -103,7 +103,7 @@ def sum_of_squares(sizes: np.ndarray, capacity: int, slack: int = 0) -> tuple[np
     at hand. Ties go to the tightest fit. A bin with a gap of at most `slack` counts as closed.
     """
     bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]
-    # How the sum changes when a bin arrives at a gap, or leaves it. The gap `capacity` is a new bin.
+    # How the sum changes when a bin arrives at a gap or leaves it. A new bin leaves `capacity`.
     arriving = (np.arange(capacity) > slack).astype(float)
     leaving = np.append(np.full(capacity, np.inf), 0)
     openers, offsets = np.zeros((2, len(sizes)), np.int64)

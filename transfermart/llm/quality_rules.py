@@ -38,7 +38,7 @@ class Limits:
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each document's `statistics`, its ``failed_rules``, its host's figures, and if it is ``kept``.
+    """Each document's `statistics`, its ``failed_rules``, its host's figures, and ``kept``.
 
     It is kept if it breaks no rule and its host is not rejected. The host comes from ``source``,
     a URL or a name. Documents without a source have no host and answer only for themselves.
@@ -47,7 +47,7 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         checked = pin(statistics(docs), scratch).withColumn("failed_rules", _failed_rules(limits))
         hosts = host_verdicts(checked, limits, scratch).select("host", "host_rate", "host_rejected")
-        judged = lookup(checked, hosts, ["host"]).fillna({"host_rejected": False})
+        judged = lookup(checked, hosts, ["host"], scatter_by=["key"]).fillna(False)
         kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
         return pin_result(judged.select("key.doc_id", "*", kept.alias("kept")))
 
@@ -63,7 +63,7 @@ def statistics(docs: DataFrame) -> DataFrame:
     """What the rules look at, computed within each row. An empty text has all zeros.
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an
-    earlier line, and ``n_repeat_words`` the words under three-word windows that occur twice or more.
+    earlier line, and ``n_repeat_words`` the words under three-word windows that recur.
     """
     content, rows = F.col("text"), docs.select(row_key(), _host(), text())
     rows = with_parsed(rows, "words", words(content))
@@ -84,10 +84,8 @@ def statistics(docs: DataFrame) -> DataFrame:
 
 def host_verdicts(checked: DataFrame, limits: Limits, scratch: Scratch) -> DataFrame:
     """Per ``host``: ``documents``, ``failures``, the shrunk ``host_rate`` and ``host_rejected``."""
-    totals = (
-        checked.where("host IS NOT NULL")
-        .groupBy("host")
-        .agg(F.count("*").alias("documents"), F.count_if(F.size("failed_rules") > 0).alias("failures"))
+    totals = checked.where("host IS NOT NULL").groupBy("host").agg(
+        F.count("*").alias("documents"), F.count_if(F.size("failed_rules") > 0).alias("failures")
     )
     hosts = pin(totals, scratch)
     mean, weight = beta_prior(hosts)
@@ -141,7 +139,7 @@ def _sorted_windows(all_words: Column) -> Column:
 
 
 def _repeated_places(windows: Column) -> Column:
-    """The places of the words under sorted `windows` that equal a neighbour, some more than once."""
+    """The places of the words under sorted `windows` that equal a neighbour, with repeats."""
 
     def is_repeated(window: Column, at: Column) -> Column:
         earlier, later = (F.get(windows, at + step)["words"] for step in (-1, 1))

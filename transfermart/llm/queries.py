@@ -116,15 +116,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(read_documents(spark, data_dir))
+    """Where each piece of each text lies in the training sequences, with a checksum of its ids."""
+    return packing.pack(training_pieces(read_documents(spark, data_dir)).drop("tokens"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each text lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """`packing.cut_pieces` under the training vocabulary, with ``ids_crc32`` of the tokens."""
     vocabulary = Vocabulary.from_json(tokenizer_file(TRAINING_TOKENIZER))
-    pieces = packing.cut_pieces(docs, vocabulary, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packing.cut_pieces(docs, vocabulary, END_ID).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def links(
     def compare(block: pa.RecordBatch) -> Columns:
         present, resident = _unsigned(block["fingerprint"]), np.asarray(block["resident"])
         code, nodes = covering(max_distance, cell_bits), np.unique(present)
-        roots = np.arange(len(nodes))
-        for pair in code.close_pairs(block["cell"][0].as_py(), present[~resident], present[resident]):
+        cell, roots = block["cell"][0].as_py(), np.arange(len(nodes))
+        for pair in code.close_pairs(cell, present[~resident], present[resident]):
             _unite(roots, *np.searchsorted(nodes, pair))
         joined = np.flatnonzero(roots != np.arange(len(nodes)))
         return [nodes[ends].view(np.int64) for ends in (roots[joined], joined)]

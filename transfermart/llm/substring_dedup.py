@@ -11,7 +11,7 @@ content, such that equal windows of words always meet in one:
 4. Each shard indexes its passages and streams them through the index, which tells for each word how
    far the text from there on matches an earlier document. Matches of a window or more are reported.
 
-Hashes only choose the shard. The index compares the words themselves.
+Hashes only take a passage to its shard and its result back. The index compares the words.
 """
 
 import math
@@ -42,6 +42,10 @@ HOT_PASSAGES = 4_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST_ID = (1 << 63) - 1
+
+_ANCHORS = "row_hash long, anchor long, uses int"
+_PASSAGES = f"key {KEY}, first_word int, route long, passage string"
+_FOUND = "route long, name long, first_holder long, for_first_holder boolean, start int, end int"
 _CUT = "n_words long, n_removed long, spans array<struct<start: int, end: int>>, text string"
 
 
@@ -79,14 +83,12 @@ def _matches(docs: DataFrame, window: int, shard_passages: int, hot_passages: in
     """Per ``key`` that has any, the array of its ``matches``, which may overlap."""
     rows = docs.select(row_key(), text()).withColumn("row_hash", F.xxhash64("key"))
     with Scratch(docs.sparkSession) as scratch:
-        anchors = map_chunks(rows, partial(_anchors, window), "row_hash long, anchor long, uses int")
-        anchors = pin(anchors, scratch)
+        anchors = pin(map_chunks(rows, partial(_anchors, window), _ANCHORS), scratch)
         shared = pin(_shared_anchors(anchors, hot_passages), scratch, replacing=anchors)
 
-        schema = f"key {KEY}, first_word int, route long, passage string"
         senders = lookup(rows, shared, ["row_hash"], "inner")
-        passages = map_chunks(senders, partial(_travelling_passages, window), schema)
-        passages = pin(passages.withColumn("name", F.xxhash64("passage")), scratch, replacing=shared)
+        sent = map_chunks(senders, partial(_travelling_passages, window), _PASSAGES)
+        passages = pin(sent.withColumn("name", F.xxhash64("passage")), scratch, replacing=shared)
 
         found = pin(_search(passages, window, shard_passages), scratch)
         holders = lookup(passages.drop("passage"), found, ["route", "name"], "inner")
@@ -118,12 +120,12 @@ def _search(passages: DataFrame, window: int, shard_passages: int) -> DataFrame:
     distinct = passages.groupBy("route", "name", "passage").agg(
         F.min(_age()).alias("first_holder"), F.max(_age()).alias("last_holder")
     )
-    schema = "route long, name long, first_holder long, for_first_holder boolean, start int, end int"
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("route"), shards))
-    return map_groups(dealt, ["shard"], partial(_search_shard, window), schema)
+    return map_groups(dealt, ["shard"], partial(_search_shard, window), _FOUND)
 
 
 def _search_shard(window: int, shard: pa.RecordBatch) -> Columns:
+    """A passage is streamed for its first holder, and once more for all others, who fare alike."""
     words = Words.of(shard["passage"])
     numbers, _ = words.numbered()
     first, last = shard["first_holder"].to_numpy(), shard["last_holder"].to_numpy()
@@ -132,7 +134,8 @@ def _search_shard(window: int, shard: pa.RecordBatch) -> Columns:
     held_again = np.flatnonzero(last > first)
     streamed = np.concatenate([np.arange(len(shard)), held_again])
     holders, sizes = np.concatenate([first, last[held_again]]), words.counts[streamed]
-    stream, offsets = numbers[ragged.ranges(words.offsets[streamed], sizes)], ragged.offsets_of(sizes)
+    stream = numbers[ragged.ranges(words.offsets[streamed], sizes)]
+    offsets = ragged.offsets_of(sizes)
     lengths = index.matching_statistics(stream, offsets, holders, at_least=window)
 
     # A match that is shorter than the one a word earlier is only the rest of that one.
@@ -208,24 +211,31 @@ def _cut_out(chunk: pa.RecordBatch) -> Columns:
     data, bounds = ragged.from_binary(chunk["text"])
     starts = ragged.word_starts(data, bounds)
     offsets = np.searchsorted(starts, bounds)
-    counts = np.diff(offsets)
+    rows, begins, ends = _merged_spans(chunk["matches"], offsets)
+    first_spans = np.searchsorted(rows, np.arange(len(offsets)))
+
+    cut_from = starts[offsets[rows] + begins]
+    cut_to = np.minimum(np.append(starts, len(data))[offsets[rows] + ends], bounds[rows + 1])
+    kept = np.delete(data, ragged.ranges(cut_from, cut_to - cut_from))
+    texts = ragged.as_binary(kept, bounds - ragged.offsets_of(cut_to - cut_from)[first_spans])
+    return [
+        np.diff(offsets),
+        ragged.sums(ends - begins, first_spans),
+        ragged.as_lists(pa.StructArray.from_arrays([begins, ends], ["start", "end"]), first_spans),
+        texts.view(pa.string()),
+    ]
 
+
+def _merged_spans(matches: pa.ListArray, word_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, first word and end of each longest stretch that the texts' matches cover, in order."""
     # With a spare place after each text, the spans of neighbouring texts never touch.
-    origins, matches = offsets + np.arange(len(offsets)), chunk["matches"].flatten()
-    shifts = np.repeat(origins[:-1], chunk["matches"].value_lengths().fill_null(0))
+    origins = word_offsets + np.arange(len(word_offsets))
+    shifts = np.repeat(origins[:-1], matches.value_lengths().fill_null(0))
     opened, closed = (
-        np.bincount(matches.field(x).to_numpy() + shifts, minlength=origins[-1])
+        np.bincount(matches.flatten().field(x).to_numpy() + shifts, minlength=origins[-1])
         for x in ("start", "end")
     )
     covered = np.cumsum(opened - closed) > 0
     begins, ends = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
-    rows, first_spans = np.searchsorted(origins, ends, "right") - 1, np.searchsorted(begins, origins)
-    begins, ends = begins - origins[rows], ends - origins[rows]
-    spans = pa.StructArray.from_arrays([begins, ends], ["start", "end"])
-
-    cut_from = starts[offsets[rows] + begins]
-    cut_to = np.minimum(np.append(starts, len(data))[offsets[rows] + ends], bounds[rows + 1])
-    kept = np.delete(data, ragged.ranges(cut_from, cut_to - cut_from))
-    texts = ragged.as_binary(kept, bounds - ragged.offsets_of(cut_to - cut_from)[first_spans])
-    removed = ragged.sums(ends - begins, first_spans)
-    return [counts, removed, ragged.as_lists(spans, first_spans), texts.view(pa.string())]
+    rows = np.searchsorted(origins, ends, "right") - 1
+    return rows, begins - origins[rows], ends - origins[rows]

@@ -1,4 +1,4 @@
-"""The lexicons and patterns that vote on whether a text is toxic, and how a text is read for them."""
+"""The lexicons and patterns that vote on toxicity, and how a text is read for them."""
 
 import string
 from collections.abc import Mapping, Sequence

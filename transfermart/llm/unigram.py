@@ -45,8 +45,8 @@ def unigram_scores(
         classes = sum(words for _, words in spectrum) + (ends > 0) + 1
 
         frequent = _frequent(vocabulary, spectrum, frequent_words)
-        numbered = _score_frequent(docs, frequent).withColumn("row", F.monotonically_increasing_id())
-        heads = pin(numbered, scratch)
+        heads = _score_frequent(docs, frequent)
+        heads = pin(heads.withColumn("row", F.monotonically_increasing_id()), scratch)
         rare = lookup(heads.select("row", F.explode("rare").alias("word")), vocabulary, ["word"])
         tails = rare.groupBy("row").agg(
             F.count("count").alias("known"),
