@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
 return documents with the columns that they were given. Nulls, repeated rows and empty tables have
@@ -8,9 +8,9 @@ the results that `transfermart.llm` defines.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfermart.llm import exact_dedup, quality_rules, simhash, substring_dedup
+from transfermart.llm import exact_dedup, packing, quality_rules, simhash, substring_dedup
 from transfermart.llm.corpus import pin, pin_result, read_documents
-from transfermart.llm.queries import packing_plan
+from transfermart.llm.queries import training_pieces
 from transfermart.storage.scratch import Scratch
 
 
@@ -38,8 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences."""
-    return packing_plan(docs)
+    """Each piece's tokens and its place in a sequence. `packing.sequences` joins them up."""
+    return packing.pack(training_pieces(docs))
 
 
 STAGES = [
