@@ -71,7 +71,8 @@ class DuplicateStore:
         logged = self._spark.read.parquet(self._entries).where("copies > 1")
         entries = logged.groupBy("digest").agg(F.max_by("keeper", "copies").alias("keeper"))
         with Scratch(self._spark) as scratch:
-            hits = pin(lookup(stored, pin(entries, scratch), ["digest"], "inner"), scratch)
+            # The texts stream past a hash table of the entries, so that they are never sorted.
+            hits = pin(lookup(stored, entries.hint("shuffle_hash"), ["digest"], "inner"), scratch)
             groups = _confirmed_groups(hits, scratch)
             rows = stored.drop("text").join(groups, "holder", "left")
             keeper = F.coalesce("keeper", "holder")
