@@ -14,10 +14,12 @@ from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
 # State can grow large, so unless the session says otherwise it is kept on disk, not on the heap.
+# No store reserves disk space ahead, which would cost megabytes for each of many small partitions.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
