@@ -24,6 +24,10 @@ CHUNK_BYTES = 1 << 21
 
 Columns = Sequence[np.ndarray | pa.Array]
 
+# Unless the session says otherwise, Spark hands over batches no larger than a chunk. Its default
+# is 64 MB, held several times over on both sides.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _CHUNKS_PER_SUM = 16
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -60,6 +64,8 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(_chunks(batches)):
             yield _record_batch(columns, arrow_schema)
+        # The worker lives on for other tasks.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -108,7 +114,10 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.Schema]:
-    _supply_package(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    _supply_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return parsed, to_arrow_schema(parsed)
 
