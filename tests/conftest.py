@@ -37,6 +37,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of source tables: generated, small and dirty, of a single row, and empty."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     generated = {sf: f"{os.environ['TEST_DATA_DIR']}/{sf}" for sf in ("sf0.001", "sf0.01", "sf0.1")}
     odd = odd_tables()
     built = {"odd": odd, "single": {name: rows[:1] for name, rows in odd.items()}, "empty": {}}

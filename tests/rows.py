@@ -1,10 +1,12 @@
 """Building a few made-up rows for a test, stating only what matters to it."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transfermart.functions.logs import TRANSFER_SIGNATURE
 from transfermart.models.history import History
 from transfermart.schemas import SOURCE_SCHEMAS
 
@@ -73,3 +75,16 @@ def history(spark: SparkSession, transfers: list[dict], prices: list[dict] = ())
         frame(spark, "token_prices", list(prices)),
         frame(spark, "asset_metadata", [asset()]),
     )
+
+
+def log_text(**fields) -> str:
+    """A made-up notification of a transfer."""
+    log = {
+        "address": TOKEN,
+        "topics": [TRANSFER_SIGNATURE, "0x1", "0x2"],
+        "data": "0x64",
+        "blockNumber": "0x1",
+        "transactionHash": "a",
+        "logIndex": "0x0",
+    }
+    return json.dumps({"params": {"result": {**log, **fields}}})

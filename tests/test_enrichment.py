@@ -11,10 +11,12 @@ from tests.comparing import assert_same_rows
 from tests.rows import TOKEN, asset, at, frame, history, price, transfer
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
+from transfermart.models.valuation import STRICT, Leniency
 from transfermart.operators.checks import DataTestFailure
 from transfermart.operators.days import DayRange
 from transfermart.plans.dashboard import dashboard_figures, refresh_rollup
 from transfermart.plans.enrichment import build_enriched, enrich, export_days
+from transfermart.plans.setup import load_prices, load_transfers, set_up_warehouse
 from transfermart.storage.files import Folder
 from transfermart.storage.table import SchemaMismatch
 
@@ -89,6 +91,29 @@ def test_changed_columns_fail_a_run_until_a_full_refresh(spark, warehouse):
     assert "note" not in build_enriched(warehouse, rows, full_refresh=True).read().columns
 
 
+def test_a_table_keeps_its_leniency_until_a_full_refresh(spark, warehouse):
+    upper = {"token_address": TOKEN.upper()}
+    transfers = [transfer("a", "01 10:00", **upper), transfer("b", "01 10:01", **upper)]
+    first, both = (history(spark, transfers[:n], [price("01 10:00", 2.0)]) for n in (1, 2))
+    build_enriched(warehouse, first, leniency=Leniency(any_case=True))
+    assert values(build_enriched(warehouse, both).read()) == {"a": 2.0, "b": 2.0}
+    with pytest.raises(SchemaMismatch, match="refresh it in full"):
+        build_enriched(warehouse, both, leniency=STRICT)
+    rebuilt = build_enriched(warehouse, both, full_refresh=True, leniency=STRICT)
+    assert values(rebuilt.read()) == {"a": None, "b": None}
+
+
+def test_one_replaced_row_rewrites_less_than_its_day(spark, warehouse):
+    stored = [transfer("morning", "01 03:00"), transfer("a", "01 20:00"), transfer("b", "01 21:00")]
+    table = build_enriched(warehouse, history(spark, stored))
+    morning, evening = sorted(table.read().inputFiles())
+    build_enriched(warehouse, history(spark, [transfer("a", "02 10:00")]))
+    assert morning in table.read().inputFiles()
+    assert [f"file://{path}" for path in table.unused_folders()] == [evening]
+    days = {name: time.day for name, time in values(table.read(), "block_timestamp").items()}
+    assert days == {"morning": 1, "a": 2, "b": 1}
+
+
 def test_a_null_key_fails_the_run_and_leaves_the_table_whole(spark, warehouse):
     table = build_enriched(warehouse, history(spark, [transfer("a", "01 10:00")]))
     with pytest.raises(DataTestFailure):
@@ -129,21 +154,24 @@ def test_the_dashboard_ends_at_midnight_unless_the_whole_day_is_asked_for(spark,
 
 def test_the_rollup_follows_an_event_to_an_earlier_hour_and_a_late_price(spark, warehouse):
     transfers = [transfer("a", "01 12:00"), transfer("b", "01 08:00")]
-    transfers.append(transfer("a", "01 10:00", inserted_at=at("03 00:00")))
-    rows = history(spark, transfers, [price("01 08:30", 5.0, inserted_at=at("03 00:00"))])
-    rollup = refresh_rollup(warehouse, rows, until=at("02 00:00"))
+    set_up_warehouse(warehouse, history(spark, transfers))
+    rollup = refresh_rollup(warehouse)
     assert sorted(row.hour.hour for row in rollup.read().collect()) == [8, 12]
 
-    refresh_rollup(warehouse, rows)
+    late = history(spark, [transfer("a", "01 10:00")], [price("01 08:30", 5.0, inserted_at=None)])
+    load_transfers(warehouse, late.transfers, part=2)
+    load_prices(warehouse, late.prices, part=2)
+    refresh_rollup(warehouse)
     expected = [("ethereum", at("01 08:00"), 1, 1, 5.0), ("ethereum", at("01 10:00"), 1, 1, 0.0)]
     assert_same_rows(rollup.read().collect(), expected)
     version = rollup.version
-    assert refresh_rollup(warehouse, rows).version == version
+    assert refresh_rollup(warehouse).version == version
 
 
 def test_a_refresh_that_stopped_halfway_is_made_good_by_a_later_one(spark, warehouse, monkeypatch):
     earlier_copy = transfer("a", "01 10:00", inserted_at=at("03 00:00"))
-    rows, publish = history(spark, [transfer("a", "01 12:00"), earlier_copy]), Folder.publish_text
+    set_up_warehouse(warehouse, history(spark, [transfer("a", "01 12:00")]))
+    publish = Folder.publish_text
 
     def stop_before_events(folder, name, text):
         if "hourly_rollup_events" in folder.path:
@@ -152,5 +180,6 @@ def test_a_refresh_that_stopped_halfway_is_made_good_by_a_later_one(spark, wareh
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
         patch.setattr(Folder, "publish_text", stop_before_events)
-        refresh_rollup(warehouse, rows, until=at("02 00:00"))
-    assert refresh_rollup(warehouse, rows).read().select("hour").collect() == [(at("01 10:00"),)]
+        refresh_rollup(warehouse)
+    load_transfers(warehouse, frame(spark, "token_transfers", [earlier_copy]), part=2)
+    assert refresh_rollup(warehouse).read().select("hour").collect() == [(at("01 10:00"),)]

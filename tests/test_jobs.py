@@ -2,23 +2,26 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import TOKEN, asset, frame, history, transfer
+from tests.rows import TOKEN, asset, frame, history, price, transfer
 from transfermart.functions.logs import TRANSFER_SIGNATURE
 from transfermart.models.events import transfer_events
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED, EVENTS, METADATA, RAW_TRANSFERS
+from transfermart.models.valuation import with_hour
 from transfermart.operators.checks import DataTestFailure
-from transfermart.plans import backfill, data_tests, deliveries, ingest, repair, setup
+from transfermart.plans import backfill, dashboard, data_tests, deliveries, ingest, repair, setup
 from transfermart.plans.enrichment import enrich, published
 from transfermart.schemas import TRANSFER_COLUMNS
 from transfermart.sources.tables import read_source
 from transfermart.sql_specs import sql_spec
+from transfermart.storage.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -51,11 +54,58 @@ def test_a_null_in_a_required_column_is_refused(spark, warehouse):
 
 def test_price_runs_may_overlap_and_repeat(warehouse, odd, matches):
     for until in (datetime(2025, 3, 18, 1), datetime(2025, 3, 18), None, None):
-        prices = ingest.ingest_prices(warehouse, odd("price_responses"), until)
-    matches(prices.read(), "hourly_price_ingest")
+        ingest.ingest_prices(warehouse, odd("price_responses"), until)
+    matches(warehouse.read("token_prices").drop("response_id"), "hourly_price_ingest")
     matches(warehouse.read("skipped_responses"), "price_response_skips")
 
 
+def test_feeds_may_land_in_any_order_and_a_rerun_adds_nothing(warehouse, odd, matches):
+    for landed in ("{} % 3 = 0", "{} >= 0", "{} >= 0"):
+        ingest.ingest_prices(warehouse, odd("price_responses").where(landed.format("response_id")))
+        ingest.ingest_messages(warehouse, odd("log_messages").where(landed.format("message_id")))
+    matches(warehouse.read("token_prices").drop("response_id"), "hourly_price_ingest")
+    matches(warehouse.read("skipped_responses"), "price_response_skips")
+    matches(warehouse.read("token_transfers").select(*TRANSFER_COLUMNS), "live_transfer_ingest")
+    matches(warehouse.read("rejected_messages"), "message_quarantine")
+
+
+@pytest.fixture(scope="module")
+def rollups(spark, data_dirs, run_ahead):
+    def refreshed_between(*steps: str) -> list[list]:
+        session, data_dir = spark.newSession(), data_dirs["odd"]
+        warehouse, odd = Warehouse.fresh(session), partial(read_source, session, data_dir)
+        undated = frame(session, "token_prices", [price("14 22:59", 77.0, inserted_at=None)])
+        loads = {
+            "messages": (ingest.ingest_messages, odd("log_messages")),
+            "prices": (ingest.ingest_prices, odd("price_responses")),
+            "lost": (backfill.recover_lost_transfers, odd("staged_logs"), odd("block_headers")),
+            "history": (deliveries.load_price_history, odd("price_csv_lines")),
+            "tokens": (deliveries.upsert_metadata, odd("asset_csv_lines")),
+            "undated": (setup.load_prices, undated, 2),
+        }
+        setup.set_up_warehouse(warehouse, History.read(session, data_dir))
+        for load, *inputs in map(loads.get, steps):
+            load(warehouse, *inputs)
+            rollup = dashboard.refresh_rollup(warehouse)
+        events = with_hour(History.stored(warehouse).valued_events()).dropna(subset="hour")
+        return [rollup.read().collect(), dashboard.chain_hour_figures(events).collect()]
+
+    return run_ahead(refreshed_between)
+
+
+@pytest.mark.parametrize(
+    "case",
+    [
+        ("messages", "prices", "undated"),
+        ("lost", "messages", "tokens"),
+        ("history", "prices", "messages", "lost"),
+    ],
+    ids="-".join,
+)
+def test_the_rollup_equals_a_full_recount_whatever_is_loaded_when(case, rollups):
+    assert_same_rows(*rollups[case].result())
+
+
 def test_the_newest_of_plain_staged_files_is_loaded_once(spark, warehouse, tmp_path):
     def stage(day: str, amounts: dict[str | None, str]):
         folder = tmp_path / "stage" / "logs" / f"date=2025-03-{day}"

@@ -1,7 +1,7 @@
 """The general operators against brute force, on rows spread over many partitions."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from itertools import groupby
 from random import Random
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.rows import at, frame
 from transfermart.operators.checks import DataTestFailure, require_primary_key
-from transfermart.operators.days import DayRange, hour_spine
+from transfermart.operators.days import DayRange, with_empty_hours
 from transfermart.operators.joins import lookup, matching, not_matching
-from transfermart.operators.median import lower_medians
+from transfermart.operators.median import lower_medians, medians
 from transfermart.operators.pick import keep_first, keep_last
 from transfermart.operators.timeline import Timeline, as_of, greatest, least, total
 
@@ -89,16 +89,19 @@ def test_medians_are_exact_for_groups_far_beyond_the_sketch(sliced_finely, scrat
     rows = sliced_finely.range(0, size, numPartitions=13).select(F.explode(shapes))
     middle = size // 2 - 1
     expected = [("dense", 1e15 + middle), ("tied", 1.0), ("wide", 1.0004**middle)]
-    medians = lower_medians(rows, ["key"], "value", scratch, min_count=4).collect()
-    assert_same_rows(medians, expected)
-    assert dict(medians)["dense"] == 1e15 + middle
-
-
-def test_the_hour_spine_runs_from_the_first_hour_to_the_last(spark):
-    times = frame(spark, "time timestamp_ntz", [(at("08 23:59"),), (None,), (at("09 03:00"),)])
-    spine = sorted(row.hour for row in hour_spine(times, "time").collect())
-    assert spine == [at("08 23:00"), *(datetime(2025, 3, 9, hour) for hour in range(4))]
-    assert hour_spine(times.where("time IS NULL"), "time").count() == 0
+    lower = lower_medians(rows, ["key"], "value", scratch, min_count=4).collect()
+    assert_same_rows(lower, expected)
+    assert dict(lower)["dense"] == 1e15 + middle
+    between = dict(medians(rows, ["key"], "value", scratch).collect())
+    assert (between["dense"], between["tied"], between["few"]) == (1e15 + middle + 0.5, 1.5, 1.0)
+
+
+def test_empty_hours_are_filled_from_the_first_hour_to_the_last(spark):
+    rows = [(at("08 23:00"), 4), (None, 5), (at("09 03:00"), 6)]
+    figures = frame(spark, "hour timestamp_ntz, count int", rows)
+    empty = [(at(f"09 0{hour}:00"), 0) for hour in range(3)]
+    assert sorted(with_empty_hours(figures).collect()) == [rows[0], *empty, rows[2]]
+    assert with_empty_hours(figures.where("hour IS NULL")).count() == 0
 
 
 def test_a_day_range_spans_whole_days_or_none(spark):

@@ -11,7 +11,7 @@ from transfermart.analytics import volume
 from transfermart.catalog import all_queries
 from transfermart.models.history import History
 from transfermart.operators.joins import lookup
-from transfermart.plans.enrichment import enrich
+from transfermart.plans.enrichment import build_enriched, enrich
 from transfermart.plans.setup import set_up_warehouse
 from transfermart.sources.log_messages import accepted_transfers, judge_messages
 from transfermart.sources.tables import read_source
@@ -56,6 +56,14 @@ def test_a_hot_key_is_joined_by_several_tasks(sliced_finely):
     assert len(tasks) == size and tasks.value_counts().max() < size / 20
 
 
+def test_null_keys_are_scattered_without_adaptive_execution(sliced_finely):
+    sliced_finely.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = sliced_finely.range(1300).withColumn("key", F.when(F.col("id") == 1, 1))
+    joined = lookup(facts, facts.groupBy("key").count(), ["key"], scatter_by=["id"])
+    rows = joined.select(F.spark_partition_id().alias("task"), "count").toPandas()
+    assert rows["count"].count() == 1 and rows["task"].value_counts().max() < 200
+
+
 def test_copies_and_losers_are_dropped_before_the_shuffle(spark, data_dirs, plan_of):
     plan = plan_of(volume.largest_daily_transfers(spark, data_dirs["odd"]), "simple")
     assert "partial_min(struct(" in plan and "partial_max(struct(" in plan
@@ -74,6 +82,22 @@ def test_the_mark_prunes_the_days_of_transfers_and_prices(spark, warehouse, data
     assert "GreaterThan(block_timestamp,2025-03-11T01:00)" in plan
 
 
+def test_a_merge_probes_only_the_key_hash(spark, warehouse, data_dirs, plan_of, monkeypatch):
+    history, plans = History.read(spark, data_dirs["odd"]), []
+    table = build_enriched(warehouse, history)
+    monkeypatch.setattr(type(history.prices), "collect", lambda rows: plans.append(rows) or [])
+    table.read_around(history.transfers)
+    stored_scan, _ = re.findall("ReadSchema: (.*)", plan_of(*plans))
+    assert stored_scan == "struct<key_hash:bigint>"
+
+
+def test_a_recount_pushes_its_hours_into_the_scan(spark, warehouse, data_dirs, plan_of):
+    table = build_enriched(warehouse, History.read(spark, data_dirs["odd"]))
+    rows = table.read_hours({datetime(2025, 3, 4, hour) for hour in (0, 1, 3)})
+    assert re.search(r"PushedFilters: .*LessThan\(block_timestamp,2025-03-04T02:00", plan_of(rows))
+    assert {row.block_timestamp.hour for row in rows.collect()} == {0, 1, 3}
+
+
 def test_filters_do_not_repeat_the_parse_of_a_message(spark, data_dirs, plan_of):
     messages = read_source(spark, data_dirs["odd"], "log_messages")
     plan = plan_of(accepted_transfers(judge_messages(messages)))

@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import assert_same_rows, duckdb_over
 from transfermart.catalog import all_queries
 from transfermart.functions.logs import TRANSFER_SIGNATURE, ZERO_ADDRESS
-from transfermart.sql_specs import specified_queries, with_shared_definitions
+from transfermart.sql_specs import specified_queries, sql_spec, with_shared_definitions
 
 CHECKS = {}
 
@@ -105,8 +105,20 @@ def watched_fund_tracing(rows, tables):
 
 
 @check
-def realized_gains_fifo(rows, tables):
-    lots, totals = defaultdict(deque), defaultdict(Counter)
+def gains_from_opening_balances(rows, tables):
+    balances = tables.rows(
+        """SELECT blockchain, token_address, holder, raw_amount, usd_price / unit
+           FROM (SELECT * REPLACE (lower(token_address) AS token_address, lower(holder) AS holder)
+                 FROM opening_balances WHERE raw_amount > 0)
+           LEFT JOIN any_case_units USING (blockchain, token_address)
+           ORDER BY raw_amount, usd_price NULLS FIRST"""
+    )
+    realized_gains_fifo(rows, tables, {row[:3]: deque([[int(row[3]), row[4]]]) for row in balances})
+
+
+@check
+def realized_gains_fifo(rows, tables, first_lots=()):
+    lots, totals = defaultdict(deque, first_lots), defaultdict(Counter)
     for chain, token, sender, receiver, time, raw, usd in tables.rows(
         """SELECT blockchain, lower(token_address), lower(from_address), lower(to_address),
                   block_timestamp, raw_amount, amount_usd
@@ -116,7 +128,7 @@ def realized_gains_fifo(rows, tables):
         for holder in {sender, receiver} - {None, ZERO_ADDRESS} if sender != receiver else ():
             queue, total = lots[chain, token, holder], totals[chain, token, holder]
             total["disposals"] += holder == sender
-            if time is None or raw is None or raw >= 1e30:
+            if time is None or raw is None:
                 total["skipped"] += 1
                 continue
             left, unit = int(raw), None if usd is None else usd / raw
@@ -137,7 +149,7 @@ def realized_gains_fifo(rows, tables):
             total["uncovered"] += left
     expected = [
         (*key, total["disposals"], total["skipped"])
-        + tuple(Decimal(total[name]) for name in ("disposed", "matched", "unpriced", "uncovered"))
+        + tuple(float(total[name]) for name in ("disposed", "matched", "unpriced", "uncovered"))
         + (float(total["proceeds"]), float(total["cost"]))
         for key, total in totals.items()
         if total["disposals"]
@@ -286,6 +298,27 @@ def suspicious_transfer_scores(rows, tables):
     events = tables.rows("SELECT blockchain, transaction_hash, event_index FROM earliest_copies")
     assert_same_rows([row[:3] for row in rows], events)
     assert all(0 <= row.score < math.inf for row in rows)
+    verdicts = {row[:3]: row[3] for row in tables.rows("SELECT * FROM transfer_reviews")}
+    marked, cleared = ([x.score for x in rows if verdicts.get(x[:3]) is v] for v in (True, False))
+    if len(marked) > 100:
+        assert np.searchsorted(sorted(cleared), marked).mean() / len(cleared) > 0.7
+
+
+@check
+def warehouse_catalog(rows, tables):
+    derived = {
+        "transfer_view": ("transfer_source_view", "token_transfers"),
+        "price_view": ("price_metadata_view", "asset_metadata,token_prices"),
+        "enriched_transfers": ("enriched_transfers_full", "price_view,transfer_view"),
+    }
+    assert len({row[:2] for row in rows}) == len(rows) == 52
+    for relation, column, description, depends_on, *counts, estimate in rows:
+        query, sources = derived.get(relation, (None, None))
+        source = f"({sql_spec(query)})" if query else relation
+        statement = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column})"
+        *expected, distinct = tables.connection.execute(f"{statement} FROM {source}").fetchone()
+        assert description and depends_on == sources and counts == expected
+        assert abs(estimate - distinct) <= max(5, 0.15 * distinct)
 
 
 CASES = [(name, data) for data in ("odd", "sf0.001", "sf0.1", "single", "empty") for name in CHECKS]

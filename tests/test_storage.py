@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.rows import at, frame
 from transfermart.operators.days import DayRange
+from transfermart.storage import table as stored_tables
 from transfermart.storage.files import Folder
 from transfermart.storage.scratch import Scratch, cleaning_up, shared_folder
 from transfermart.storage.table import SchemaMismatch
@@ -110,6 +111,18 @@ def test_compaction_keeps_the_rows_in_fewer_files(table, rows):
     assert_same_rows(table.read().collect(), STORED + added)
 
 
+def test_small_writes_are_merged_in_generations_and_a_full_write_is_left(table, rows, monkeypatch):
+    monkeypatch.setattr(stored_tables, "WRITES_PER_MERGE", 2)
+    settled, extra_files = set(table.read().inputFiles()), []
+    added = [(10 + number, at("01 12:00"), "x") for number in range(4)]
+    for row in added:
+        table.append(rows(row))
+        extra_files.append(len(settled ^ set(table.read().inputFiles())))
+    assert extra_files == [1, 1, 2, 1]
+    assert_same_rows(table.read().collect(), STORED + added)
+    assert_same_rows(table.read_since(1).collect(), added)
+
+
 def test_a_set_of_days_may_name_the_rows_without_a_time(table):
     assert_same_rows(table.read({date(2025, 3, 2), None}).collect(), STORED[1:])
 

@@ -1,17 +1,19 @@
 """What the streaming jobs do between one batch and the next."""
 
-import json
-from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.rows import TOKEN, asset, at, frame, price, transfer
-from transfermart.functions.logs import TRANSFER_SIGNATURE
+from tests.rows import TOKEN, asset, at, frame, history, log_text, price, transfer
 from transfermart.models.tables import PRICES
+from transfermart.models.valuation import LENIENT
+from transfermart.plans.enrichment import build_enriched
+from transfermart.plans.setup import load_prices
 from transfermart.sources.log_messages import stream_message_lines
 from transfermart.sources.tables import stream_source
+from transfermart.storage import table as stored_tables
 from transfermart.streaming.dedup import start_transfer_dedup
 from transfermart.streaming.enrichment import start_enriched_upsert, start_price_wait
 from transfermart.streaming.ingest import start_transfer_ingest
@@ -32,19 +34,6 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
-def log_text(**fields) -> str:
-    """A made-up notification of a transfer."""
-    log = {
-        "address": TOKEN,
-        "topics": [TRANSFER_SIGNATURE, "0x1", "0x2"],
-        "data": "0x64",
-        "blockNumber": "0x1",
-        "transactionHash": "a",
-        "logIndex": "0x0",
-    }
-    return json.dumps({"params": {"result": {**log, **fields}}})
-
-
 def test_a_later_copy_is_dropped_and_a_late_row_suppresses_nothing(deliver, warehouse):
     first, late = transfer("a", "01 10:00"), transfer("b", "01 10:00", inserted_at=at("02 10:01"))
     deliver(start_transfer_dedup, {"token_transfers": [first, late, late]})
@@ -54,29 +43,65 @@ def test_a_later_copy_is_dropped_and_a_late_row_suppresses_nothing(deliver, ware
     assert warehouse.read("late_transfers").count() == 2
 
 
-def test_with_bounded_state_only_a_much_later_copy_passes_again(deliver, warehouse):
+def test_a_copy_is_recognised_however_late_it_comes(deliver, warehouse):
     for arrivals in (["a 01", "a 02"], ["a 03", "b 20"], ["c 21"], ["a 22", "b 22"]):
         rows = [transfer(name, f"{day} 10:00") for name, day in map(str.split, arrivals)]
-        deliver(start_transfer_dedup, {"token_transfers": rows}, forget_after=timedelta(days=5))
+        deliver(start_transfer_dedup, {"token_transfers": rows})
     passed = warehouse.read("unique_transfers").collect()
     assert_same_rows(
         [(row.transaction_hash, row.inserted_at.day) for row in passed],
-        [("a", 1), ("b", 20), ("c", 21), ("a", 22)],
+        [("a", 1), ("b", 20), ("c", 21)],
     )
 
 
-@pytest.mark.parametrize("forget_after", [None, timedelta(days=1)])
-def test_only_an_earlier_copy_replaces_an_enriched_row(spark, deliver, warehouse, forget_after):
+@pytest.fixture
+def enrich_live(spark, deliver, warehouse):
+    """Stream more transfers into the enriched table."""
     inputs = {
-        "forget_after": forget_after,
         "prices": lambda: frame(spark, "token_prices", [price("01 10:00", 2.0)]),
         "metadata": lambda: frame(spark, "asset_metadata", [asset()]),
     }
+    return lambda *rows: deliver(start_enriched_upsert, {"token_transfers": list(rows)}, **inputs)
+
+
+def test_only_an_earlier_copy_replaces_an_enriched_row(enrich_live, warehouse):
     for time, expected in [(None, None), ("01 10:30", 2.0), ("02 10:30", 2.0)]:
-        deliver(start_enriched_upsert, {"token_transfers": [transfer("a", time)]}, **inputs)
+        enrich_live(transfer("a", time))
         assert warehouse.read("enriched_transfers").select("amount_usd").collect() == [(expected,)]
 
 
+def test_a_batch_of_new_keys_and_later_copies_opens_no_stored_file(enrich_live, warehouse):
+    enrich_live(transfer("a", "01 10:30"))
+    # The stored file is made unreadable on purpose.
+    (file,) = warehouse.read("enriched_transfers").inputFiles()
+    Path(file.removeprefix("file://")).write_bytes(b"not parquet")
+    enrich_live(transfer("b", "01 10:40"), transfer("a", "03 10:30"))
+    added = warehouse.open("enriched_transfers").read_since(1)
+    assert added.select("transaction_hash").collect() == [("b",)]
+
+
+def test_the_stream_carries_on_a_table_that_a_batch_built_leniently(spark, enrich_live, warehouse):
+    built = [transfer("stays", "01 09:00"), transfer("yields", "05 09:00")]
+    table = build_enriched(warehouse, history(spark, built), leniency=LENIENT)
+    upper = {"token_address": TOKEN.upper()}
+    enrich_live(transfer("stays", "01 10:30", **upper), transfer("yields", "01 10:30", **upper))
+    stored = table.read().select("transaction_hash", "amount", "amount_usd")
+    assert_same_rows(stored.collect(), [("stays", 1.0, None), ("yields", 1.0, 2.0)])
+
+
+def test_many_small_batches_leave_few_folders(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "WRITES_PER_MERGE", 3)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(7):
+        (inbox / f"{number}.jsonl").write_text(f"{log_text()}\n" * 2)
+    messages = stream_message_lines(spark, str(inbox), max_files=1)
+    start_transfer_ingest(messages, warehouse, str(tmp_path / "progress")).awaitTermination()
+    raw = warehouse.read("token_transfers")
+    assert len(raw.inputFiles()) <= 5
+    assert raw.count() == raw.select("message_id").distinct().count() == 14
+
+
 def test_a_running_stream_uses_prices_stored_after_its_start(spark, warehouse, tmp_path):
     prices, inbox = warehouse.table(PRICES), tmp_path / "inbox"
     inbox.mkdir()
@@ -89,7 +114,7 @@ def test_a_running_stream_uses_prices_stored_after_its_start(spark, warehouse, t
         interval="1 second",
     )
     try:
-        prices.append(frame(spark, "token_prices", [price("01 10:00", 2.0)]))
+        load_prices(warehouse, frame(spark, "token_prices", [price("01 10:00", 2.0)]))
         landing = frame(spark, "token_transfers", [transfer("a", "01 10:30")]).coalesce(1)
         landing.write.parquet(str(inbox / "first"))
         query.processAllAvailable()
@@ -123,6 +148,7 @@ def test_a_transfer_is_released_once_the_prices_have_passed_its_wait(spark, deli
     in_time = price("01 10:20", 2.0, inserted_at=deadline)
     too_late = price("01 10:30", 3.0, inserted_at=at("01 12:00:01"))
     assert released_after([], [in_time, too_late]) == [2.0]
+    assert released_after([transfer("b", "01 10:00")], []) == [2.0] * 2, "the clock is remembered"
     assert warehouse.read("transfers_awaiting_price").count() == 0
 
 

@@ -38,17 +38,19 @@ def flows_between_kinds(valued: DataFrame, labels: DataFrame) -> DataFrame:
     An address is a wallet (``eoa``) or a contract (``dapp``) if its labels agree on that. The zero
     address is ``supply``, and any other or missing one is ``unknown``.
     """
-    flows = lower_addresses(valued.where(F.isnotnull("block_timestamp"))).select(
-        "blockchain", day_of("block_timestamp").alias("day"), *PARTIES, "amount_usd"
+    timed = lower_addresses(valued.where(F.isnotnull("block_timestamp")))
+    flows = timed.groupBy("blockchain", day_of("block_timestamp").alias("day"), *PARTIES).agg(
+        F.count("*").alias("events"), usd_total().alias("usd")
     )
     kinds = agreed_kinds(labels)
     for party, name in zip(PARTIES, ("sender_kind", "receiver_kind")):
-        labelled = lookup(flows, kinds.withColumnRenamed("address", party), [party])
+        asking = flows.withColumn("address", F.nullif(party, F.lit(ZERO_ADDRESS)))
+        labelled = lookup(asking, kinds, ["address"], scatter_by=["day", *PARTIES])
         supply = F.when(F.col(party) == ZERO_ADDRESS, "supply")
         kind = F.coalesce(supply, "kind", F.lit("unknown"))
-        flows = labelled.withColumn(name, kind).drop(party, "kind")
+        flows = labelled.withColumn(name, kind).drop("address", "kind")
     return flows.groupBy("blockchain", "day", "sender_kind", "receiver_kind").agg(
-        F.count("*").alias("event_count"), usd_total().alias("total_usd")
+        F.sum("events").alias("event_count"), F.sum("usd").alias("total_usd")
     )
 
 

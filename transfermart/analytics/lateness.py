@@ -48,11 +48,12 @@ def misses_by_lookback(transfers: DataFrame, hours: Sequence[int] = LOOKBACK_HOU
 
 
 def commit_delays(rows: DataFrame, time: str) -> DataFrame:
-    """Per chain and day of commit, how long after their own `time` the rows were committed."""
+    """Per chain and day of commit, how long after their own `time` the rows were committed.
+
+    Rows without a time of commit have a null ``load_day``, so the counts add up to the table.
+    """
     delay = F.col("inserted_at") - F.col(time)
-    days = rows.where(F.isnotnull("inserted_at")).groupBy(
-        "blockchain", day_of("inserted_at").alias("load_day")
-    )
+    days = rows.groupBy("blockchain", day_of("inserted_at").alias("load_day"))
     return days.agg(
         F.count("*").alias("row_count"),
         F.count_if(delay > F.lit(timedelta(hours=1))).alias("over_an_hour"),

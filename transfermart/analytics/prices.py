@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import clock_hour, day_of, hour_number, hours
+from transfermart.functions.clock import clock_hour, day_of, hour_number
 from transfermart.models.prices import TOKEN_HOUR, hourly_prices
+from transfermart.operators.days import HOUR, with_each_hour
 from transfermart.operators.joins import lookup
 from transfermart.operators.pick import keep_last
 from transfermart.schemas import PRICE_KEY, TOKEN_KEY
@@ -41,16 +42,12 @@ def candles(prices: DataFrame) -> DataFrame:
 
 def gapless_prices(prices: DataFrame) -> DataFrame:
     """A price for every hour from a token's first to its last: its own, or the one before it."""
-    now = hour_number("hour")
-    stands_for = F.coalesce(F.lead(now).over(_by_hour()) - now, F.lit(1))
-    spans = hourly_prices(_priced(prices)).withColumn("hours", stands_for)
-    aged = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)))
-    return aged.select(
-        *TOKEN_KEY,
-        (F.col("hour") + hours(F.col("age"))).alias("hour"),
-        "usd_price",
-        F.col("age").cast("bigint").alias("age_hours"),
+    until = F.coalesce(F.lead("hour").over(_by_hour()) - HOUR, "hour").alias("until")
+    spans = hourly_prices(_priced(prices)).select(
+        *TOKEN_KEY, "usd_price", F.col("hour").alias("since"), until
     )
+    age = (hour_number("hour") - hour_number("since")).cast("bigint").alias("age_hours")
+    return with_each_hour(spans, "since", "until").select(*TOKEN_HOUR, "usd_price", age)
 
 
 def spikes(prices: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import clock_hour, seconds_between
+from transfermart.functions.clock import clock_hour, day_of, seconds_between
 from transfermart.functions.money import usd_value
 from transfermart.models.blocks import with_header
-from transfermart.models.events import lower_addresses, transfer_events
+from transfermart.models.events import transfer_events
 from transfermart.models.history import History
 from transfermart.models.prices import TOKEN_HOUR, hourly_prices, token_decimals, with_decimals
 from transfermart.models.valuation import (
+    LENIENT,
     VALUATION_INPUTS,
     value_at_hour,
     with_amounts,
@@ -19,6 +20,7 @@ from transfermart.models.valuation import (
     with_hour,
 )
 from transfermart.operators.joins import lookup
+from transfermart.plans.deliveries import asset_metadata_history
 from transfermart.schemas import ENRICHED_COLUMNS, TOKEN_KEY, TRANSFER_COLUMNS, TRANSFER_KEY
 from transfermart.sources.tables import read_source
 from transfermart.storage.scratch import Scratch
@@ -28,10 +30,24 @@ MAX_QUOTE_AGE = timedelta(hours=24)
 
 def enrich_ignoring_case(history: History) -> DataFrame:
     """Enriched transfers with lower-cased addresses, and an ``amount`` even without a price."""
-    events = lower_addresses(transfer_events(history.transfers, *TRANSFER_COLUMNS))
-    priced = lookup(with_hour(events), hourly_prices(lower_addresses(history.prices)), TOKEN_HOUR)
-    scaled = with_decimals(priced, lower_addresses(history.metadata))
-    return with_amounts(scaled).select(*ENRICHED_COLUMNS)
+    return history.valued_events(*TRANSFER_COLUMNS, leniency=LENIENT).select(*ENRICHED_COLUMNS)
+
+
+def value_by_metadata_of_the_day(history: History, versions: DataFrame) -> DataFrame:
+    """Each event with the decimals of its token's last version that was valid on its day.
+
+    A token has at most one version per delivery, so its versions fit in a row and meet the events
+    in an equi-join. Without such a version, or a quote in the hour, both amounts are null.
+    """
+    known = versions.groupBy(*TOKEN_KEY).agg(
+        F.collect_list(F.struct("valid_from", "decimals")).alias("versions")
+    )
+    events = with_hour(transfer_events(history.transfers, *VALUATION_INPUTS))
+    priced = lookup(lookup(events, hourly_prices(history.prices), TOKEN_HOUR), known, TOKEN_KEY)
+    begun = F.filter("versions", lambda version: version["valid_from"] <= day_of("block_timestamp"))
+    valued = with_amounts(priced.withColumn("version", F.array_max(begun)).select("*", "version.*"))
+    quoted = (F.when(F.isnotnull("quoted_at"), F.col(x)).alias(x) for x in ("amount", "amount_usd"))
+    return valued.select(*TRANSFER_KEY, "block_timestamp", *VALUATION_INPUTS, "version.*", *quoted)
 
 
 def value_at_last_quote(history: History, max_age: timedelta = MAX_QUOTE_AGE) -> DataFrame:
@@ -44,6 +60,7 @@ def value_at_last_quote(history: History, max_age: timedelta = MAX_QUOTE_AGE) ->
         time="timestamp",
         deadline=F.col("block_timestamp"),
         scratch=Scratch(history.transfers.sparkSession),
+        census=history.transfers.select(*TOKEN_KEY).union(history.prices.select(*TOKEN_KEY)),
     )
     is_fresh = F.col("block_timestamp") - F.col("quote.quoted_at") <= F.lit(max_age)
     fresh = quoted.withColumn("quote", F.when(is_fresh, F.col("quote")))
@@ -145,3 +162,9 @@ def ambiguous_price_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpriced_transfer_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why transfers have no USD value, per token."""
     return causes_of_no_value(History.read(spark, data_dir))
+
+
+def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers valued with the decimals that had been delivered by their day."""
+    versions = asset_metadata_history(spark, data_dir)
+    return value_by_metadata_of_the_day(History.read(spark, data_dir), versions)

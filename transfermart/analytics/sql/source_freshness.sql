@@ -11,5 +11,4 @@ SELECT table_name, blockchain, inserted_at::DATE AS load_day, count(*) AS row_co
            AS max_delay_seconds,
        max(own_time) AS newest
 FROM committed
-WHERE inserted_at IS NOT NULL
 GROUP BY ALL

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from transfermart.models.events import transfer_events
 from transfermart.models.history import History
-from transfermart.models.prices import TOKEN_HOUR, hourly_prices, token_decimals
-from transfermart.models.valuation import with_hour
+from transfermart.models.prices import TOKEN_HOUR, hourly_prices, token_decimals, with_decimals
+from transfermart.models.valuation import VALUATION_INPUTS, with_hour
 from transfermart.operators.joins import lookup
 from transfermart.operators.median import lower_medians
 from transfermart.schemas import TOKEN_KEY
@@ -21,19 +21,23 @@ def price_requests(history: History) -> DataFrame:
     """Per token, each stretch between priced hours in which it has events.
 
     A row is one request to a provider of historical prices, from the ``first_hour`` with such an
-    event to the ``last_hour``; ``event_count`` says how many events the answer would value.
+    event to the ``last_hour``. ``event_count`` says how many events the answer would value, and
+    ``unvaluable_count`` how many it would not, for lack of an amount or of decimals.
     """
-    events = transfer_events(history.transfers, "token_address")
-    used = with_hour(events.where(F.isnotnull("block_timestamp"))).groupBy(*TOKEN_HOUR).count()
+    events = transfer_events(history.transfers, *VALUATION_INPUTS)
+    used = with_hour(events.where(F.isnotnull("block_timestamp"))).groupBy(*TOKEN_HOUR)
+    used = used.agg(F.count("*").alias("count"), F.count("raw_amount").alias("with_amount"))
     hours = used.join(hourly_prices(history.prices), list(TOKEN_HOUR), "full")
     priced_so_far = F.count("usd_price").over(Window.partitionBy(*TOKEN_KEY).orderBy("hour"))
     lacks_price = F.isnull("usd_price") & F.isnotnull("count")
     unpriced = hours.withColumn("stretch", priced_so_far).where(lacks_price)
-    stretches = unpriced.groupBy(*TOKEN_KEY, "stretch").agg(
+    valuable = F.when(F.isnotnull("decimals"), F.col("with_amount")).otherwise(0)
+    stretches = with_decimals(unpriced, history.metadata).groupBy(*TOKEN_KEY, "stretch").agg(
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),
         F.count("*").alias("hour_count"),
-        F.sum("count").alias("event_count"),
+        F.sum(valuable).alias("event_count"),
+        F.sum(F.col("count") - valuable).alias("unvaluable_count"),
     )
     return stretches.drop("stretch")
 

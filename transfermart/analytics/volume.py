@@ -28,16 +28,34 @@ def volume_by_token_and_day(valued: DataFrame) -> DataFrame:
 
 
 def volume_with_subtotals(valued: DataFrame) -> DataFrame:
-    """Volume by chain and day, by either, and overall. Distinct counts are exact at each level."""
-    levels = F.array(*map(F.lit, ("chain_day", "chain", "day", "total")))
-    cube = _with_day(valued).cube("blockchain", "day").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("level"),
-        F.count("*").alias("event_count"),
-        F.count_distinct("transaction_hash").alias("transaction_count"),
-        F.count_distinct(F.lower("from_address")).alias("sender_count"),
-        usd_total().alias("total_usd"),
+    """Volume by chain and day, by either, and overall. Distinct counts are exact at each level.
+
+    Events are first reduced to the distinct transactions and senders of each chain and day. Only
+    those are repeated for the four levels.
+    """
+    sides = F.posexplode(F.array("transaction_hash", F.lower("from_address"))).alias("side", "name")
+    finest = _with_day(valued).select("blockchain", "day", "amount_usd", sides)
+    finest = finest.groupBy("blockchain", "day", "side", "name").agg(
+        F.count("*").alias("events"), F.sum("amount_usd").alias("usd")
+    )
+    chain, day, none = F.col("blockchain"), F.col("day"), F.lit(None)
+    levels = {"chain_day": (chain, day), "chain": (chain, none), "day": (none, day)}
+    cells = [
+        F.struct(F.lit(name).alias("level"), by[0].alias("blockchain"), by[1].alias("day"))
+        for name, by in {**levels, "total": (none, none)}.items()
+    ]
+    repeated = finest.select(F.inline(F.array(*cells)), "side", "name", "events", "usd")
+    counted = repeated.groupBy("level", "blockchain", "day", "side").agg(
+        F.count_distinct("name").alias("names"),
+        F.sum("events").alias("events"),
+        F.sum("usd").alias("usd"),
+    )
+    return counted.groupBy("level", "blockchain", "day").agg(
+        F.max("events").alias("event_count"),
+        F.min_by("names", "side").alias("transaction_count"),
+        F.max_by("names", "side").alias("sender_count"),
+        usd_total(F.when(F.col("side") == 0, F.col("usd"))).alias("total_usd"),
     )
-    return cube.select("level", *(name for name in cube.columns if name != "level"))
 
 
 def trailing_volume(valued: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:

@@ -51,8 +51,8 @@ def score_transfers(valued: DataFrame) -> DataFrame:
     )
     token_use = events.groupBy(*_SENDER, "token_address").agg(F.count("*").alias("token_uses"))
     compared = lookup(events, _token_profiles(events), TOKEN_KEY)
-    compared = lookup(compared, token_use, [*_SENDER, "token_address"])
-    compared = lookup(compared, _sender_profiles(events), _SENDER)
+    compared = lookup(compared, token_use, [*_SENDER, "token_address"], scatter_by=TRANSFER_KEY)
+    compared = lookup(compared, _sender_profiles(events), _SENDER, scatter_by=TRANSFER_KEY)
 
     sent, in_part = F.col("sent"), F.get("by_day_part", F.col("day_part"))
     parts = {

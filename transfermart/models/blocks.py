@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.operators.joins import lookup
+from transfermart.schemas import TRANSFER_KEY
 
 
 def distinct_headers(headers: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     # The listener stores heights as doubles. One with a fraction is the height of no block.
     whole = F.col("block_number").try_cast("bigint")
     located = rows.withColumn("height", F.when(whole == F.col("block_number"), whole))
-    return lookup(located, blocks, ["blockchain", "height"]).drop("height")
+    return lookup(located, blocks, ["blockchain", "height"], scatter_by=TRANSFER_KEY).drop("height")
 
 
 def is_orphaned() -> Column:

@@ -32,6 +32,18 @@ def earliest_copies(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_first(ranked, keys, order).drop("is_live")
 
 
+def copy_rank(transfers: DataFrame) -> Column:
+    """The order of `earliest_copies` as one comparable value."""
+    message = F.col("message_id") if "message_id" in transfers.columns else F.lit(None)
+    return F.struct(
+        F.isnull("block_timestamp").alias("timeless"),
+        "block_timestamp",
+        message.isNotNull().alias("is_live"),
+        "inserted_at",
+        message.cast("bigint").alias("message_id"),
+    )
+
+
 def transfer_events(transfers: DataFrame, *columns: str) -> DataFrame:
     """The earliest copy of each event, with its key, its time and the given `columns`."""
     wanted = list(dict.fromkeys([*TRANSFER_KEY, "block_timestamp", *columns]))
@@ -52,7 +64,7 @@ def settle_against_stored(
 
     Of the latter only key and time are given. Only those columns of `stored` are read, once.
     """
-    rank = F.struct(F.isnull("block_timestamp").alias("timeless"), *EVENT_ORDER)
+    rank = copy_rank(arrived)
     challengers = arrived.select(*TRANSFER_KEY, rank.alias("challenger"))
     contested = scratch.pin(
         stored.join(challengers, list(TRANSFER_KEY)).select(

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import instant
 from transfermart.models.events import transfer_events
 from transfermart.models.prices import prices_with_metadata
-from transfermart.models.tables import METADATA, PRICES, RAW_TRANSFERS
-from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour
+from transfermart.models.tables import METADATA, PRICE_VIEW, PRICES, RAW_TRANSFERS, TRANSFER_VIEW
+from transfermart.models.valuation import STRICT, VALUATION_INPUTS, Leniency, value_at_hour
 from transfermart.operators.days import DayRange
 from transfermart.schemas import TRANSFER_COLUMNS
 from transfermart.sources.tables import read_source
 from transfermart.storage.warehouse import Warehouse
 
-TRANSFER_VIEW = "transfer_view"
-PRICE_VIEW = "price_view"
+SOURCE_TABLES = (RAW_TRANSFERS, PRICES, METADATA)
 
 
 @dataclass(frozen=True)
@@ -32,13 +31,12 @@ class History:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Self:
         """The history held by a folder of source tables."""
-        specs = (RAW_TRANSFERS, PRICES, METADATA)
-        return cls(*(read_source(spark, data_dir, spec.name, file_format) for spec in specs))
+        return cls(*(read_source(spark, data_dir, x.name, file_format) for x in SOURCE_TABLES))
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Self:
         """The history that the ingest jobs have loaded into a warehouse."""
-        return cls(*(warehouse.table(spec).scan() for spec in (RAW_TRANSFERS, PRICES, METADATA)))
+        return cls(*(warehouse.table(spec).scan() for spec in SOURCE_TABLES))
 
     def known_before(self, cutoff: datetime | None) -> Self:
         """The history as it stood at `cutoff`. Rows without a commit time were always there."""
@@ -62,15 +60,22 @@ class History:
             prices=days.filter(self.prices, "timestamp"),
         )
 
-    def valued_events(self, *columns: str) -> DataFrame:
+    def valued_events(self, *columns: str, leniency: Leniency = STRICT) -> DataFrame:
         """One row per event with the given `columns`, its token, amounts and USD value."""
         events = transfer_events(self.transfers, *VALUATION_INPUTS, *columns)
-        return value_at_hour(events, self.prices, self.metadata)
+        return value_at_hour(events, self.prices, self.metadata, leniency)
+
+    def views(self) -> dict[str, DataFrame]:
+        """The transfers as ``transfer_view`` and the quotes as ``price_view``."""
+        return {
+            TRANSFER_VIEW.name: self.transfers.select(*TRANSFER_COLUMNS),
+            PRICE_VIEW.name: prices_with_metadata(self.prices, self.metadata),
+        }
 
     def register_views(self) -> None:
-        """Offer SQL the transfers as ``transfer_view`` and the quotes as ``price_view``."""
-        self.transfers.select(*TRANSFER_COLUMNS).createOrReplaceTempView(TRANSFER_VIEW)
-        prices_with_metadata(self.prices, self.metadata).createOrReplaceTempView(PRICE_VIEW)
+        """Offer the `views` to SQL."""
+        for name, rows in self.views().items():
+            rows.createOrReplaceTempView(name)
 
 
 def read_valued_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transfermart.functions.clock import clock_hour
 from transfermart.operators.joins import lookup
-from transfermart.schemas import TOKEN_KEY
+from transfermart.schemas import PRICE_VIEW_COLUMNS, TOKEN_KEY
 
 TOKEN_HOUR = (*TOKEN_KEY, "hour")
 
@@ -38,6 +38,4 @@ def with_decimals(rows: DataFrame, metadata: DataFrame) -> DataFrame:
 def prices_with_metadata(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every quote with its token's symbol and decimals, once per entry of the token."""
     described = lookup(prices, metadata.select(*TOKEN_KEY, "symbol", "decimals"), TOKEN_KEY)
-    return described.select(
-        *TOKEN_KEY, "symbol", "timestamp", "usd_price", "decimals", "inserted_at"
-    )
+    return described.select(*PRICE_VIEW_COLUMNS)

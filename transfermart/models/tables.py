@@ -3,19 +3,45 @@
 from transfermart import schemas
 from transfermart.storage.versions import TableSpec
 
-# Rows from the live feed record their message; rows loaded from history have none.
+# Rows from the feeds record their message or response; rows loaded in other ways have none.
 RAW_TRANSFERS = TableSpec(
     "token_transfers",
-    f"{schemas.TOKEN_TRANSFERS}, message_id bigint",
+    f"{schemas.TOKEN_TRANSFERS}, message_id bigint COMMENT 'Log message that it came in'",
     key=schemas.TRANSFER_KEY,
     time_column="block_timestamp",
+    description="Transfers as they were received, repeats included",
 )
 
 PRICES = TableSpec(
-    "token_prices", schemas.TOKEN_PRICES, key=schemas.PRICE_KEY, time_column="timestamp"
+    "token_prices",
+    f"{schemas.TOKEN_PRICES}, response_id bigint COMMENT 'Response that it came in'",
+    key=schemas.PRICE_KEY,
+    time_column="timestamp",
+    description="USD quotes as they were polled or delivered, repeats included",
 )
 
-METADATA = TableSpec("asset_metadata", schemas.ASSET_METADATA, key=schemas.TOKEN_KEY)
+METADATA = TableSpec(
+    "asset_metadata",
+    schemas.ASSET_METADATA,
+    key=schemas.TOKEN_KEY,
+    description="Facts about each token, and the list of tokens that are tracked",
+)
+
+TRANSFER_VIEW = TableSpec(
+    "transfer_view",
+    schemas.declarations(schemas.TOKEN_TRANSFERS, *schemas.TRANSFER_COLUMNS),
+    description="Every raw transfer without the bookkeeping of its commit",
+    depends_on=(RAW_TRANSFERS.name,),
+)
+
+PRICE_VIEW = TableSpec(
+    "price_view",
+    schemas.declarations(
+        schemas.ASSET_METADATA + schemas.TOKEN_PRICES, *schemas.PRICE_VIEW_COLUMNS
+    ),
+    description="Every quote with the symbol and decimals of its token",
+    depends_on=(METADATA.name, PRICES.name),
+)
 
 # One row per event: the copy that counts.
 EVENTS = TableSpec(
@@ -23,6 +49,7 @@ EVENTS = TableSpec(
     schemas.TOKEN_TRANSFERS,
     key=schemas.TRANSFER_KEY,
     time_column="block_timestamp",
+    hashed=True,
 )
 
 # Beside the published columns, a row keeps when its copy was committed and which price it got, so
@@ -47,7 +74,10 @@ ENRICHED = TableSpec(
     """,
     key=schemas.TRANSFER_KEY,
     time_column="block_timestamp",
-    clustered=True,
+    slots_per_day=2,
+    hashed=True,
+    description="One row per transfer, with its amount and its value in US dollars",
+    depends_on=(PRICE_VIEW.name, TRANSFER_VIEW.name),
 )
 
 REJECTED_MESSAGES = TableSpec(
@@ -82,6 +112,7 @@ ARCHIVE_TRANSFERS = TableSpec(
     """,
     key=("transaction_hash", "event_index"),
     time_column="block_timestamp",
+    hashed=True,
 )
 
 SET_ASIDE_LOGS = TableSpec("set_aside_logs", f"{schemas.STAGED_LOGS}, reason string")

@@ -5,28 +5,59 @@ never multiply rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import clock_hour
 from transfermart.functions.money import token_amount, usd_value
+from transfermart.models.events import lower_addresses
 from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, with_decimals
 from transfermart.operators.joins import lookup
 from transfermart.operators.timeline import as_of
 from transfermart.storage.scratch import Scratch
+from transfermart.storage.table import Table
 
 # What an event must bring to be valued, besides its key and time.
 VALUATION_INPUTS = ("token_address", "raw_amount")
 
 
-def value_at_hour(events: DataFrame, prices: DataFrame, metadata: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Leniency:
+    """Two ways to leave fewer amounts null.
+
+    With `any_case`, all addresses are lower-cased before they are matched. With
+    `decimals_from_metadata`, an event gets its ``amount`` even in an hour without a quote.
+    """
+
+    any_case: bool = False
+    decimals_from_metadata: bool = False
+
+    @classmethod
+    def of(cls, enriched: Table) -> Self:
+        """The leniency that a stored table was built with; none for a new table."""
+        return cls(**enriched.stored_spec.options)
+
+
+STRICT, LENIENT = Leniency(), Leniency(any_case=True, decimals_from_metadata=True)
+
+
+def value_at_hour(
+    events: DataFrame, prices: DataFrame, metadata: DataFrame, leniency: Leniency = STRICT
+) -> DataFrame:
     """Add ``usd_price``, ``amount`` and ``amount_usd`` from the last quote of the event's hour.
 
-    Decimals come with the quote, so both amounts are null in an hour without one.
+    Strictly, decimals come with the quote, so both amounts are null in an hour without one.
     """
-    quotes = with_decimals(hourly_prices(prices), metadata)
-    priced = lookup(with_hour(events), quotes, TOKEN_HOUR)
+    if leniency.any_case:
+        events, prices, metadata = map(lower_addresses, (events, prices, metadata))
+    hourly, quotes = with_hour(events), hourly_prices(prices)
+    if leniency.decimals_from_metadata:
+        priced = with_decimals(lookup(hourly, quotes, TOKEN_HOUR), metadata)
+    else:
+        priced = lookup(hourly, with_decimals(quotes, metadata), TOKEN_HOUR)
     return with_amounts(priced).select(*events.columns, "usd_price", "amount", "amount_usd")
 
 
@@ -51,10 +82,11 @@ def with_best_quote(
     time: str,
     deadline: Column,
     scratch: Scratch,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the greatest ``quote`` of each event's `keys` whose `time` is not after its `deadline`.
 
-    The quote carries the token's ``decimals``.
+    The quote carries the token's ``decimals``. For `census`, see `as_of`.
     """
     best = prices.groupBy(*keys, time).agg(F.max(quote()).alias("quote"))
     return as_of(
@@ -66,6 +98,7 @@ def with_best_quote(
         value=F.col("quote").withField("decimals", F.col("decimals")),
         name="quote",
         scratch=scratch,
+        census=census,
     )
 
 

@@ -1,17 +1,20 @@
 """Stretches of calendar time: reading only the days that matter, and filling empty hours."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfermart.functions.clock import clock_hour, day_of, hours, instant, midnight
+from transfermart.session import shuffle_partitions
 
 # The column by which stored tables with a time are partitioned.
 PARTITION_DAY = "partition_day"
 
+HOUR = timedelta(hours=1)
+
 
 def days_of(rows: DataFrame, *times: Column | str) -> set[date | None]:
     """The days on which the rows' `times` fall, with None if one of them is null."""
@@ -19,6 +22,26 @@ def days_of(rows: DataFrame, *times: Column | str) -> set[date | None]:
     return {day for (day,) in days.collect()}
 
 
+def hours_of(rows: DataFrame, *times: Column | str) -> set[datetime]:
+    """The clock hours in which the rows' non-null `times` fall."""
+    found = rows.select(F.explode(F.array(*map(clock_hour, times)))).dropna().distinct()
+    return {hour for (hour,) in found.collect()}
+
+
+def within_hours(time: str, chosen: set[datetime]) -> Column:
+    """Whether `time` falls in one of the clock hours, as ranges that reach the Parquet scan."""
+    runs: list[list[datetime]] = []
+    for hour in sorted(chosen):
+        if not runs or hour - runs[-1][1] > HOUR:
+            runs.append([hour, hour])
+        runs[-1][1] = hour
+    ranges = (
+        f"{time} >= TIMESTAMP_NTZ '{first}' AND {time} < TIMESTAMP_NTZ '{last}' + INTERVAL 1 HOUR"
+        for first, last in runs
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Whole days from `first` to `last`, either end open. With any end, no time means outside."""
@@ -61,15 +84,27 @@ ALL_DAYS = DayRange()
 
 
 def with_each_hour(spans: DataFrame, start: str, end: str, name: str = "hour") -> DataFrame:
-    """Repeat each row for every clock hour from that of `start` to that of `end`."""
-    # Going through days keeps the arrays short even when a stray time lies centuries away.
+    """Repeat each row for every clock hour from that of `start` to that of `end`, no earlier."""
+    # A stray time may lie centuries away. Going through days keeps the arrays short, and dealing
+    # the days out keeps the hours of one row from all being made by one task.
     days = spans.withColumn(name, F.explode(F.sequence(day_of(start), day_of(end))))
-    of_day = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda at: midnight(name) + hours(at))
-    each_hour = days.withColumn(name, F.explode(of_day))
-    return each_hour.where(F.col(name).between(clock_hour(start), F.col(end)))
-
-
-def hour_spine(rows: DataFrame, time: str, name: str = "hour") -> DataFrame:
-    """Every clock hour from the rows' first `time` to their last; nothing if they have none."""
-    bounds = rows.agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    return with_each_hour(bounds, "first", "last", name).select(name)
+    days = days.repartition(shuffle_partitions(spans.sparkSession), *days.columns)
+    first = F.when(F.col(name) == day_of(start), F.hour(start)).otherwise(0)
+    last = F.when(F.col(name) == day_of(end), F.hour(end)).otherwise(23)
+    of_day = F.transform(F.sequence(first, last), lambda at: midnight(name) + hours(at))
+    return days.withColumn(name, F.explode(of_day))
+
+
+def with_empty_hours(figures: DataFrame) -> DataFrame:
+    """One row of numbers per ``hour``, with zeros for each hour missing between first and last.
+
+    `figures` is evaluated once. A row without an hour is left out.
+    """
+    names = [name for name in figures.columns if name != "hour"]
+    # There is one row per clock hour, which bounds the single window.
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    spans = figures.where(F.isnotnull("hour")).select(
+        F.col("hour").alias("first"), F.coalesce(following - HOUR, "hour").alias("last"), *names
+    )
+    own = (F.when(F.col("hour") == F.col("first"), F.col(x)).otherwise(0).alias(x) for x in names)
+    return with_each_hour(spans, "first", "last").select("hour", *own)

@@ -9,7 +9,11 @@ _KEY_HASH = "join_key_hash"
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row, or few, per key. Nulls match nothing.
 
@@ -17,9 +21,14 @@ def lookup(
     execution splits a hot key of `facts` over many tasks, but only if both sides come straight from
     the join's own shuffles, which is not so for a side just aggregated by the same keys. Joining on
     a hash of the keys as well guarantees those shuffles, and gives the sort a cheap first column.
+    Facts with a null key are dealt out evenly by the columns `scatter_by`, if any are given.
     """
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, dimension))
+    if scatter_by:
+        lacks_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+        scattered = F.when(lacks_key, F.xxhash64(*scatter_by)).otherwise(key_hash)
+        left = facts.withColumn(_KEY_HASH, scattered)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transfermart.operators.joins import lookup
@@ -16,7 +16,23 @@ _MARGIN = 3 / _ACCURACY
 def lower_medians(
     rows: DataFrame, keys: Sequence[str], value: str, scratch: Scratch, min_count: int = 1
 ) -> DataFrame:
-    """Per key with at least `min_count` non-null values, the ``median``: the one at ceil(n/2).
+    """Per key with at least `min_count` non-null values, the ``median``: the one at ceil(n/2)."""
+    ranked = _around_middle(rows, keys, value, scratch, min_count)
+    return ranked.where(_holds(F.ceil(F.col("size") / 2))).select(*keys, "median")
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, scratch: Scratch) -> DataFrame:
+    """Per key, the ``median`` of its non-null values: of an even number, the middle two's mean."""
+    ranks = F.ceil(F.col("size") / 2), F.floor(F.col("size") / 2) + 1
+    lower, upper = (F.max(F.when(_holds(rank), F.col("median"))) for rank in ranks)
+    ranked = _around_middle(rows, keys, value, scratch, min_count=1)
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+
+
+def _around_middle(
+    rows: DataFrame, keys: Sequence[str], value: str, scratch: Scratch, min_count: int
+) -> DataFrame:
+    """Each group's candidates for the ``median``, with their ``ties`` and their ``last_rank``.
 
     A sketch brackets the middle of each group. Values below the bracket are merely counted, so
     only the distinct values inside it, under 0.1% of a large group, are ever sorted. `rows` is
@@ -36,7 +52,8 @@ def lower_medians(
         .agg(F.count("*").alias("ties"))
     )
     ascending = Window.partitionBy(*keys).orderBy(F.col("median").asc_nulls_first())
-    ranked = candidates.withColumn("last_rank", F.sum("ties").over(ascending))
-    middle = F.ceil(F.col("size") / 2)
-    holds_middle = middle.between(F.col("last_rank") - F.col("ties") + 1, F.col("last_rank"))
-    return ranked.where(holds_middle).select(*keys, "median")
+    return candidates.withColumn("last_rank", F.sum("ties").over(ascending))
+
+
+def _holds(rank: Column) -> Column:
+    return rank.between(F.col("last_rank") - F.col("ties") + 1, F.col("last_rank"))

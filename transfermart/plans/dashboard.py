@@ -1,18 +1,21 @@
 """The hourly figures behind the dashboard."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import TICK, clock_hour, instant
+from transfermart.functions.clock import clock_hour, instant
 from transfermart.functions.money import usd_total
 from transfermart.models.events import settle_against_stored, transfer_events
-from transfermart.models.history import History
+from transfermart.models.history import SOURCE_TABLES, History
 from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_hour
-from transfermart.operators.days import DayRange, days_of, hour_spine
+from transfermart.operators.days import DayRange, days_of, hours_of, with_empty_hours
+from transfermart.operators.joins import matching
 from transfermart.plans.enrichment import RUN_CUTOFFS, build_enriched
-from transfermart.schemas import EVENTS_TO_VALUE, TRANSFER_KEY
+from transfermart.plans.setup import load_metadata, load_prices, load_transfers
+from transfermart.schemas import EVENTS_TO_VALUE, TOKEN_KEY, TRANSFER_KEY
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.table import Table
 from transfermart.storage.versions import Progress, TableSpec
@@ -35,7 +38,13 @@ HOURLY_ROLLUP = TableSpec(
 )
 
 # The copy of each event that the rollup has counted.
-ROLLUP_EVENTS = TableSpec("hourly_rollup_events", EVENTS_TO_VALUE, TRANSFER_KEY, "block_timestamp")
+ROLLUP_EVENTS = TableSpec(
+    "hourly_rollup_events",
+    f"{EVENTS_TO_VALUE}, message_id bigint",
+    key=TRANSFER_KEY,
+    time_column="block_timestamp",
+    hashed=True,
+)
 
 _REFRESH = "hourly_rollup"
 
@@ -43,11 +52,10 @@ _REFRESH = "hourly_rollup"
 def hourly_volume(enriched: DataFrame) -> DataFrame:
     """USD volume and distinct transactions per hour, from the first to the last, none left out."""
     figures = enriched.groupBy(clock_hour("block_timestamp").alias("hour")).agg(
-        F.sum("amount_usd").alias("total_usd"),
+        usd_total().alias("total_usd"),
         F.count_distinct("transaction_hash").alias("transaction_count"),
     )
-    every_hour = hour_spine(enriched, "block_timestamp").join(figures, "hour", "left")
-    return every_hour.fillna(0).withColumnRenamed("hour", "block_timestamp")
+    return with_empty_hours(figures).withColumnRenamed("hour", "block_timestamp")
 
 
 def dashboard_figures(
@@ -64,40 +72,43 @@ def dashboard_figures(
     return hourly_volume(rows)
 
 
-def refresh_rollup(warehouse: Warehouse, history: History, until: datetime | None = None) -> Table:
-    """Bring the rollup per chain and hour up to the rows committed before `until`.
+def refresh_rollup(warehouse: Warehouse) -> Table:
+    """Bring the rollup per chain and hour up to the stored transfers, prices and metadata.
 
-    Only hours with a new transfer or quote are recomputed, and those that an event leaves because
-    an earlier copy of it has arrived. The table of events, which remembers how far the refreshes
-    have got, is changed last, so a refresh that stops halfway is redone by the next.
+    It follows what was written to each of them since the last refresh, whatever times the rows
+    carry. Only hours with a new transfer, quote or decimals are recomputed, and those that an event
+    leaves because an earlier copy of it has arrived. The table of events, which remembers how far
+    the refreshes have got, is changed last, so a refresh that stops halfway is redone by the next.
     """
     events, rollup = warehouse.table(ROLLUP_EVENTS), warehouse.table(HOURLY_ROLLUP)
-    since, until = events.position(_REFRESH), until or _after_last_commit(history)
-    if since and since >= until.isoformat():
+    sources = [warehouse.table(spec) for spec in SOURCE_TABLES]
+    versions, seen = [table.version for table in sources], events.position(_REFRESH) or [0, 0, 0]
+    if versions == seen:
         return rollup
-    known = history.known_before(until)
-    new = known.committed_since(datetime.fromisoformat(since)) if since else known
+    new, known = History(*map(Table.read_since, sources, seen)), History.stored(warehouse)
 
     with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.pin(transfer_events(new.transfers, *VALUATION_INPUTS, "inserted_at"))
-        winners, displaced = settle_against_stored(arrived, events.read(), scratch)
+        copies = transfer_events(new.transfers, *VALUATION_INPUTS, "inserted_at", "message_id")
+        arrived = scratch.pin(copies)
+        winners, displaced = settle_against_stored(arrived, events.read_around(arrived), scratch)
         affected = scratch.pin(
             _chain_hours(new.transfers, "block_timestamp")
             .union(_chain_hours(displaced, "block_timestamp"))
             .union(_chain_hours(new.prices, "timestamp"))
+            .union(_chain_hours(matching(known.prices, new.metadata, TOKEN_KEY), "timestamp"))
             .distinct()
         )
-        days = days_of(affected, "hour")
-        staying = events.read(days).join(displaced, list(TRANSFER_KEY), "anti")
+        hours = hours_of(affected, "hour")
+        staying = events.read_hours(hours).join(displaced, list(TRANSFER_KEY), "anti")
         recount = with_hour(staying.unionByName(winners)).join(affected, list(CHAIN_HOUR), "semi")
-        quotes = DayRange.covering(days).filter(known.prices, "timestamp")
-        figures = chain_hour_figures(value_at_hour(recount, quotes, known.metadata))
-        rollup.replace_matching(affected, figures)
+        days = DayRange.covering({hour.date() for hour in hours})
+        valued = value_at_hour(recount, days.filter(known.prices, "timestamp"), known.metadata)
+        rollup.replace_matching(affected, chain_hour_figures(valued))
         events.replace_matching(
             displaced.select(*TRANSFER_KEY),
             winners,
             days=days_of(displaced, "block_timestamp"),
-            progress=Progress(_REFRESH, until.isoformat()),
+            progress=Progress(_REFRESH, versions),
         )
     return rollup
 
@@ -115,11 +126,6 @@ def _chain_hours(rows: DataFrame, time: str) -> DataFrame:
     return rows.where(F.isnotnull(time)).select("blockchain", clock_hour(time).alias("hour"))
 
 
-def _after_last_commit(history: History) -> datetime:
-    commits = history.transfers.select("inserted_at").union(history.prices.select("inserted_at"))
-    return (commits.agg(F.max("inserted_at")).first()[0] or datetime.min) + TICK
-
-
 def hourly_dashboard(
     spark: SparkSession, data_dir: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
@@ -133,6 +139,10 @@ def hourly_rollup_refresh(
 ) -> DataFrame:
     """The rollup per chain and hour after successive refreshes; it equals a full recount."""
     warehouse, history = Warehouse.fresh(spark), History.read(spark, data_dir)
-    for cutoff in cutoffs:
-        refresh_rollup(warehouse, history, cutoff)
+    load_metadata(warehouse, history.metadata)
+    for part, (start, end) in enumerate(pairwise((None, *cutoffs)), start=1):
+        new = (history.committed_since(start) if start else history).known_before(end)
+        load_transfers(warehouse, new.transfers, part)
+        load_prices(warehouse, new.prices, part)
+        refresh_rollup(warehouse)
     return warehouse.table(HOURLY_ROLLUP).read()

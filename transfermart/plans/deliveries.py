@@ -1,5 +1,7 @@
 """Loading CSV deliveries of token metadata and of price history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,17 +45,21 @@ METADATA_HISTORY = TableSpec(
 
 
 def upsert_metadata(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Put each delivered token's latest line into the metadata table, and test the table's key.
+    """Keep the invalid of a table of numbered lines, and `apply_assets` of the others."""
+    parsed = parse_asset_lines(lines)
+    _quarantine(warehouse.table(INVALID_ASSET_LINES), parsed, lines.columns)
+    return apply_assets(warehouse, parsed, ["delivered_on", "line_id"])
+
+
+def apply_assets(warehouse: Warehouse, parsed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Put each token's last valid line in `order` into the metadata table, and test its key.
 
     Of a token that was entered twice by hand and is not delivered, the entry with the greatest
     decimals stays. Returns the table with the ``action`` taken for each token.
     """
-    table, parsed = warehouse.table(METADATA), parse_asset_lines(lines)
-    _quarantine(warehouse.table(INVALID_ASSET_LINES), parsed, lines.columns)
-    before = table.read()
-    valid = parsed.where("valid").select("delivered_on", "line_id", *ASSET_FIELDS)
-    latest = keep_last(valid, TOKEN_KEY, ["delivered_on", "line_id"]).select(*ASSET_FIELDS)
-    delivered = Scratch(warehouse.spark).pin(latest)
+    table = warehouse.table(METADATA)
+    before, valid = table.read(), parsed.where("valid").select(*order, *ASSET_FIELDS)
+    delivered = Scratch(warehouse.spark).pin(keep_last(valid, TOKEN_KEY, order).drop(*order))
 
     undelivered = not_matching(repeated_keys(before, TOKEN_KEY), delivered, TOKEN_KEY)
     entered_twice = matching(before, undelivered, TOKEN_KEY)
@@ -99,17 +105,23 @@ def metadata_versions(delivered_facts: DataFrame) -> DataFrame:
 
 
 def load_price_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Insert the delivered quotes that the price table lacks, and return them with their provider.
+    """Keep the invalid of a table of numbered lines, and `apply_prices` of the others."""
+    parsed = parse_price_lines(lines)
+    _quarantine(warehouse.table(INVALID_PRICE_LINES), parsed, lines.columns)
+    return apply_prices(warehouse, parsed, ["line_id", "provider"]).drop("line_id")
+
 
-    Of several lines for one quote, the latest counts. Stored quotes never change.
+def apply_prices(warehouse: Warehouse, parsed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Insert the delivered quotes that the price table lacks; return them with the `order` columns.
+
+    Of several valid lines for one quote, the last in `order` counts. Stored quotes never change.
     """
-    table, parsed = warehouse.table(PRICES), parse_price_lines(lines)
-    _quarantine(warehouse.table(INVALID_PRICE_LINES), parsed, lines.columns)
-    valid = parsed.where("valid").select("line_id", *PRICE_FIELDS, "provider")
+    table, valid = warehouse.table(PRICES), parsed.where("valid").select(*PRICE_FIELDS, *order)
     stored = table.read().select(*PRICE_KEY).distinct()
-    missing = keep_last(valid, PRICE_KEY, ["line_id"]).join(stored, list(PRICE_KEY), "anti")
-    new = Scratch(warehouse.spark).pin(missing.select(*PRICE_FIELDS, "provider"))
-    table.append(new.select(*PRICE_FIELDS, instant(utc_now()).alias("inserted_at")))
+    missing = keep_last(valid, PRICE_KEY, order).join(stored, list(PRICE_KEY), "anti")
+    new, no_response = Scratch(warehouse.spark).pin(missing), F.lit(None).cast("bigint")
+    stamped = new.withColumns({"inserted_at": instant(utc_now()), "response_id": no_response})
+    table.append(stamped.drop(*order))
     return new
 
 

@@ -1,18 +1,20 @@
 """Building and updating the enriched table: one row per event, with its amount and USD value."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfermart.models.history import PRICE_VIEW, TRANSFER_VIEW, History
-from transfermart.models.tables import ENRICHED
+from transfermart.models.history import History
+from transfermart.models.tables import ENRICHED, PRICE_VIEW, TRANSFER_VIEW
+from transfermart.models.valuation import STRICT, Leniency
 from transfermart.operators.checks import require_primary_key
 from transfermart.operators.days import DayRange
 from transfermart.schemas import ENRICHED_COLUMNS, TRANSFER_COLUMNS, TRANSFER_KEY
-from transfermart.storage.table import Table
+from transfermart.storage.table import SchemaMismatch, Table
 from transfermart.storage.warehouse import Warehouse
 
 # The moments at which past incremental runs are replayed; None sees everything.
@@ -24,9 +26,9 @@ EXTRACT_DAYS = DayRange(date(2025, 3, 4), date(2025, 3, 10))
 require_transfer_key = partial(require_primary_key, key=TRANSFER_KEY)
 
 
-def enrich(history: History) -> DataFrame:
+def enrich(history: History, leniency: Leniency = STRICT) -> DataFrame:
     """The rows of the enriched table for this history."""
-    return history.valued_events(*TRANSFER_COLUMNS, "inserted_at")
+    return history.valued_events(*TRANSFER_COLUMNS, "inserted_at", leniency=leniency)
 
 
 def published(enriched: DataFrame) -> DataFrame:
@@ -42,29 +44,52 @@ def high_water_mark(enriched: Table) -> datetime | None:
     return enriched.read(DayRange(first=days[-1])).agg(F.max("block_timestamp")).first()[0]
 
 
+def not_yet_enriched(
+    enriched: Table, history: History, lookback: timedelta = timedelta(0)
+) -> History:
+    """What an incremental run takes: all after the mark minus `lookback`, or without a mark all."""
+    mark = high_water_mark(enriched)
+    return history if mark is None else history.after(mark - lookback)
+
+
+def enriched_table(
+    warehouse: Warehouse, leniency: Leniency | None = None, full_refresh: bool = False
+) -> Table:
+    """The enriched table, declared with the given `leniency` or else with the one it has.
+
+    Rows of two kinds must not mix, so only a new table or a `full_refresh` can take on another.
+    """
+    table = warehouse.table(ENRICHED)
+    stored = Leniency.of(table)
+    if leniency not in (None, stored) and table.version and not full_refresh:
+        raise SchemaMismatch(f"{ENRICHED.name} was built with {stored}; refresh it in full")
+    return warehouse.table(replace(ENRICHED, options=asdict(leniency or stored)))
+
+
 def build_enriched(
     warehouse: Warehouse,
     history: History,
     full_refresh: bool = False,
     lookback: timedelta = timedelta(0),
+    leniency: Leniency | None = None,
 ) -> Table:
     """One run of the enrichment.
 
     It takes the transfers newer than the table's mark minus `lookback`, or all while there is no
     mark, and puts their events in place of stored rows with the same key. Without a lookback, late
     transfers and late prices are never picked up. `full_refresh` rebuilds the table instead, and is
-    the only way to change its columns.
+    the only way to change its columns or its `leniency`.
 
     The new rows' key is tested before they become visible. They displace every stored row that
     shares a key with them, so the key then holds for the whole table.
     """
-    table = warehouse.table(ENRICHED)
+    table = enriched_table(warehouse, leniency, full_refresh)
+    leniency = Leniency(**table.spec.options)
     if full_refresh:
-        table.replace(enrich(history), audit=require_transfer_key)
-        return table
-    mark = high_water_mark(table)
-    taken = history if mark is None else history.after(mark - lookback)
-    table.upsert(enrich(taken), audit=require_transfer_key)
+        table.replace(enrich(history, leniency), audit=require_transfer_key)
+    else:
+        taken = not_yet_enriched(table, history, lookback)
+        table.upsert(enrich(taken, leniency), audit=require_transfer_key)
     return table
 
 
@@ -122,10 +147,10 @@ def clustered_range_extract(
 def transfer_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw transfer without the bookkeeping of its commit, read through the named view."""
     History.read(spark, data_dir).register_views()
-    return spark.table(TRANSFER_VIEW)
+    return spark.table(TRANSFER_VIEW.name)
 
 
 def price_metadata_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with its token's symbol and decimals, read through the named view."""
     History.read(spark, data_dir).register_views()
-    return spark.table(PRICE_VIEW)
+    return spark.table(PRICE_VIEW.name)

@@ -1,23 +1,24 @@
 """Scheduled loads of the two raw feeds: price responses and log messages.
 
-A run takes what arrived since the previous one. Each table stores, in the same change as the rows,
-how far it has been loaded, so a run that stopped anywhere can simply be repeated. Where rows land
-out of order, give `until` a time up to which the feed is complete.
+A run takes what is not stored yet. Every stored row, accepted or not, carries the id it came under,
+so rows may land in any order, and a run that stopped anywhere can simply be repeated.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import TICK, instant
+from transfermart.functions.clock import instant
 from transfermart.models.tables import (
     PRICES,
     RAW_TRANSFERS,
     REJECTED_MESSAGES,
     SKIPPED_RESPONSES,
 )
+from transfermart.operators.days import ALL_DAYS, DayRange
 from transfermart.sources.log_messages import (
     accepted_transfers,
     judge_messages,
@@ -29,61 +30,102 @@ from transfermart.sources.price_responses import (
     usable_quotes,
 )
 from transfermart.sources.tables import read_source
-from transfermart.storage.table import Table
-from transfermart.storage.versions import Progress
+from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 
-# A table, and how its rows are derived from a judged feed.
-Target = tuple[Table, Callable[[DataFrame], DataFrame]]
-
 # When the runs of `hourly_price_ingest` end; None takes all that is left.
 PRICE_RUN_ENDS = (datetime(2025, 3, 18), None)
 
 
+class Loaded(NamedTuple):
+    """The rows that one run has stored."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+class _Target(NamedTuple):
+    """A table, its column with the time of arrival, and how its rows come from a feed."""
+
+    spec: TableSpec
+    arrival: str
+    derive: Callable[[DataFrame], DataFrame]
+
+
+class _Feed(NamedTuple):
+    """A feed's id and time of arrival, how it is judged, and where good and bad rows go."""
+
+    id: str
+    arrival: str
+    judge: Callable[[DataFrame], DataFrame]
+    targets: tuple[_Target, _Target]
+
+
+_RESPONSES = _Feed(
+    "response_id",
+    "requested_at",
+    judge_responses,
+    (
+        _Target(PRICES, "inserted_at", usable_quotes),
+        _Target(SKIPPED_RESPONSES, "requested_at", skipped_responses),
+    ),
+)
+
+_MESSAGES = _Feed(
+    "message_id",
+    "received_at",
+    judge_messages,
+    (
+        _Target(RAW_TRANSFERS, "block_timestamp", accepted_transfers),
+        _Target(REJECTED_MESSAGES, "received_at", rejected_messages),
+    ),
+)
+
+
 def ingest_prices(
     warehouse: Warehouse, responses: DataFrame, until: datetime | None = None
-) -> Table:
+) -> Loaded:
     """One run: append a quote per usable response requested before `until`; record the others."""
-    prices = warehouse.table(PRICES)
-    targets = [(warehouse.table(SKIPPED_RESPONSES), skipped_responses), (prices, usable_quotes)]
-    _load_arrivals(responses, "requested_at", until, judge_responses, targets)
-    return prices
+    return _load(warehouse, _RESPONSES, responses, until)
 
 
 def ingest_messages(
     warehouse: Warehouse, messages: DataFrame, until: datetime | None = None
-) -> Table:
+) -> Loaded:
     """One run: append a transfer per accepted message received before `until`; keep the others."""
-    raw = warehouse.table(RAW_TRANSFERS)
-    targets = [(warehouse.table(REJECTED_MESSAGES), rejected_messages), (raw, accepted_transfers)]
-    _load_arrivals(messages, "received_at", until, judge_messages, targets)
-    return raw
-
-
-def _load_arrivals(
-    feed: DataFrame,
-    arrival: str,
-    until: datetime | None,
-    judge: Callable[[DataFrame], DataFrame],
-    targets: list[Target],
-) -> None:
-    """Parse the feed's unloaded stretch once, and bring each target up to `until`."""
-    if until is None:
-        latest = feed.agg(F.max(arrival)).first()[0]
-        until = latest + TICK if latest else datetime.min
-    starts = [
-        datetime.fromisoformat(table.position(arrival) or datetime.min.isoformat())
-        for table, _ in targets
-    ]
-    arrived = F.col(arrival)
-    judged = judge(feed.where((arrived >= instant(min(starts))) & (arrived < instant(until))))
-    judged.persist()
+    return _load(warehouse, _MESSAGES, messages, until)
+
+
+def _load(warehouse: Warehouse, feed: _Feed, rows: DataFrame, until: datetime | None) -> Loaded:
+    """Parse the unread rows once, for both targets."""
+    if until:
+        rows = rows.where(F.col(feed.arrival) < instant(until))
+    judged = feed.judge(_unread(warehouse, feed, rows)).persist()
     try:
-        for (table, derive), start in zip(targets, starts):
-            rows = derive(judged.where(arrived >= instant(start)))
-            table.append(rows, Progress(arrival, until.isoformat()))
+        # The rejects go first, so that a feed without that table is known to be wholly unread.
+        stored = [warehouse.table(x.spec).append(x.derive(judged)) for x in reversed(feed.targets)]
     finally:
         judged.unpersist()
+    return Loaded(*reversed(stored))
+
+
+def _unread(warehouse: Warehouse, feed: _Feed, rows: DataFrame) -> DataFrame:
+    """The rows whose id neither target holds.
+
+    Ids and times alone show on which day the first of them arrived. No earlier text is read.
+    """
+    if not warehouse.table(feed.targets[-1].spec).version:
+        return rows
+
+    def unread_within(days: DayRange) -> DataFrame:
+        accepted, rejected = (
+            days.filter(warehouse.table(target.spec).read(), target.arrival).select(feed.id)
+            for target in feed.targets
+        )
+        return days.filter(rows, feed.arrival).join(accepted.union(rejected), feed.id, "anti")
+
+    arrivals = DayRange.spanning(unread_within(ALL_DAYS), feed.arrival)
+    return unread_within(DayRange(first=arrivals.first))
 
 
 def hourly_price_ingest(
@@ -94,7 +136,7 @@ def hourly_price_ingest(
     responses = read_source(spark, data_dir, "price_responses")
     for until in run_ends:
         ingest_prices(warehouse, responses, until)
-    return warehouse.table(PRICES).read()
+    return warehouse.table(PRICES).read().drop("response_id")
 
 
 def price_response_skips(spark: SparkSession, data_dir: str) -> DataFrame:

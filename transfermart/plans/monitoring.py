@@ -1,11 +1,14 @@
 """Hourly health figures of the live ingest."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import clock_hour
+from transfermart.functions.clock import clock_hour, instant
 from transfermart.functions.hexadecimal import hex_to_long
-from transfermart.operators.days import hour_spine
+from transfermart.models.tables import RAW_TRANSFERS, REJECTED_MESSAGES
+from transfermart.operators.days import with_empty_hours
 from transfermart.sources.log_messages import judge_messages
 from transfermart.sources.tables import read_source
 from transfermart.storage.table import Table
@@ -28,17 +31,33 @@ INGEST_HEALTH = TableSpec(
 )
 
 
-def hourly_health(messages: DataFrame) -> DataFrame:
-    """Messages, accepted ones and redeliveries per hour, with an alert for silence or rejects."""
+class Alert(Exception):
+    """Something that an operator must look at. What raises it has been recorded beforehand."""
+
+
+def judged_outcomes(messages: DataFrame) -> DataFrame:
+    """When each message was received, and its transaction and log index if it is accepted."""
     accepted = F.col("reason").isNull()
-    per_log = (
-        judge_messages(messages)
-        .groupBy(
-            F.when(accepted, F.col("log.transactionHash")).alias("transaction_hash"),
-            F.when(accepted, hex_to_long("log.logIndex")).alias("event_index"),
-            clock_hour("received_at").alias("hour"),
-        )
-        .agg(F.count("*").alias("messages"), F.count_if(accepted).alias("accepted"))
+    return judge_messages(messages).select(
+        "received_at",
+        F.when(accepted, F.col("log.transactionHash")).alias("transaction_hash"),
+        F.when(accepted, hex_to_long("log.logIndex")).alias("event_index"),
+    )
+
+
+def stored_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The `judged_outcomes` of all that the ingest has stored, without parsing anything again."""
+    live = warehouse.table(RAW_TRANSFERS).read().where(F.isnotnull("message_id"))
+    accepted = live.selectExpr("inserted_at AS received_at", "transaction_hash", "event_index")
+    rejected = warehouse.table(REJECTED_MESSAGES).read().select("received_at")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def hourly_health(outcomes: DataFrame) -> DataFrame:
+    """Messages, accepted ones and redeliveries per hour, with an alert for silence or rejects."""
+    hour = clock_hour("received_at").alias("hour")
+    per_log = outcomes.groupBy("transaction_hash", "event_index", hour).agg(
+        F.count("*").alias("messages"), F.count("event_index").alias("accepted")
     )
     # Copies are already counted, so a log has at most one row per hour in this window.
     first_hour = F.min("hour").over(Window.partitionBy("transaction_hash", "event_index"))
@@ -58,18 +77,28 @@ def hourly_health(messages: DataFrame) -> DataFrame:
         .when(rejects * MESSAGES_PER_TOLERATED_REJECT > F.col("message_count"), "rejects")
         .otherwise("ok")
     )
-    every_hour = hour_spine(messages, "received_at").join(figures, "hour", "left")
-    return every_hour.fillna(0).withColumn("alert", alert)
+    return with_empty_hours(figures).withColumn("alert", alert)
+
 
+def record_ingest_health(warehouse: Warehouse, outcomes: DataFrame) -> Table:
+    """Write the hours that the outcomes cover into the monitoring table.
 
-def record_ingest_health(warehouse: Warehouse, messages: DataFrame) -> Table:
-    """Write the hours that the messages cover into the monitoring table."""
+    A redelivery is only recognised if its first delivery is among them.
+    """
     table = warehouse.table(INGEST_HEALTH)
-    table.upsert(hourly_health(messages))
+    table.upsert(hourly_health(outcomes))
     return table
 
 
+def require_health(health: Table, since: datetime) -> None:
+    """Raise an `Alert` if a recorded hour from `since` on was silent or had too many rejects."""
+    alerts = health.read().where((F.col("hour") >= instant(since)) & (F.col("alert") != "ok"))
+    count, latest = alerts.agg(F.count("*"), F.max(F.struct("hour", "alert"))).first()
+    if count:
+        raise Alert(f"{count} hours have an alert; the last is {latest.hour}: {latest.alert}")
+
+
 def ingest_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of the live ingest."""
     messages = read_source(spark, data_dir, "log_messages")
-    return record_ingest_health(Warehouse.fresh(spark), messages).read()
+    return record_ingest_health(Warehouse.fresh(spark), judged_outcomes(messages)).read()

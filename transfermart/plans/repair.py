@@ -11,7 +11,7 @@ from transfermart.models.blocks import is_orphaned, with_header
 from transfermart.models.events import earliest_copies, transfer_events
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED, EVENTS
-from transfermart.models.valuation import value_as_known, value_at_hour
+from transfermart.models.valuation import Leniency, value_as_known, value_at_hour
 from transfermart.operators.days import ALL_DAYS, DayRange, days_of
 from transfermart.operators.joins import lookup, matching
 from transfermart.schemas import TRANSFER_COLUMNS, TRANSFER_KEY
@@ -46,7 +46,8 @@ def repair_prices(
     Returns the transfers whose price has changed, with ``old_usd`` and ``new_usd``.
     """
     stored = enriched.read(days).select(*_EVENT_COLUMNS, F.struct(*_VALUE_COLUMNS).alias("old"))
-    revalued = value_at_hour(stored, days.filter(prices, "timestamp"), metadata)
+    quotes = days.filter(prices, "timestamp")
+    revalued = value_at_hour(stored, quotes, metadata, Leniency.of(enriched))
     changed = Scratch(enriched.spark).pin(revalued.where(F.col("old") != F.struct(*_VALUE_COLUMNS)))
     if stale := days_of(changed, "block_timestamp"):
         enriched.replace_matching(changed.select(*TRANSFER_KEY), changed.drop("old"), days=stale)

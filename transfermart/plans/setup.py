@@ -8,33 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transfermart.models.history import History
-from transfermart.models.tables import METADATA, PRICES, RAW_TRANSFERS
+from transfermart.models.tables import METADATA, PRICE_VIEW, PRICES, RAW_TRANSFERS, TRANSFER_VIEW
 from transfermart.schemas import SOURCE_SCHEMAS
 from transfermart.storage.table import Table
 from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
 
-_HISTORY_LOADED = Progress("history", 1)
+_HISTORY = "history"
 
 
-def load_transfers(warehouse: Warehouse, transfers: DataFrame) -> Table:
-    """Load past transfers into the raw transfer table, unless that has been done."""
+def load_transfers(warehouse: Warehouse, transfers: DataFrame, part: int = 1) -> Table:
+    """Load past transfers into the raw transfer table, unless that `part` has been loaded."""
     table = warehouse.table(RAW_TRANSFERS)
-    table.append(transfers.withColumn("message_id", F.lit(None).cast("bigint")), _HISTORY_LOADED)
+    rows = transfers.withColumn("message_id", F.lit(None).cast("bigint"))
+    table.append(rows, Progress(_HISTORY, part))
     return table
 
 
-def load_prices(warehouse: Warehouse, prices: DataFrame) -> Table:
-    """Load past quotes into the price table, unless that has been done."""
+def load_prices(warehouse: Warehouse, prices: DataFrame, part: int = 1) -> Table:
+    """Load past quotes into the price table, unless that `part` has been loaded."""
     table = warehouse.table(PRICES)
-    table.append(prices, _HISTORY_LOADED)
+    rows = prices.withColumn("response_id", F.lit(None).cast("bigint"))
+    table.append(rows, Progress(_HISTORY, part))
     return table
 
 
 def load_metadata(warehouse: Warehouse, metadata: DataFrame) -> Table:
     """Load the hand-entered token facts into the metadata table, unless that has been done."""
     table = warehouse.table(METADATA)
-    table.append(metadata, _HISTORY_LOADED)
+    table.append(metadata, Progress(_HISTORY, 1))
     return table
 
 
@@ -51,11 +53,13 @@ def enter_tokens(warehouse: Warehouse, entries: Sequence[Sequence[str]]) -> Tabl
 
 
 def set_up_warehouse(warehouse: Warehouse, history: History) -> list[Table]:
-    """Create and load the three source tables. Running it again changes nothing.
+    """Create and load the source tables and declare their views. A rerun changes nothing.
 
     Keys are declared, not enforced, so repeated rows stay. A null in a required column fails that
     table's load and leaves it unwritten.
     """
+    for view in (TRANSFER_VIEW, PRICE_VIEW):
+        warehouse.declare_view(view)
     return [
         load_metadata(warehouse, history.metadata),
         load_prices(warehouse, history.prices),

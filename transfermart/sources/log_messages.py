@@ -31,19 +31,32 @@ LOG_SCHEMA = """struct<
 
 MESSAGE_SCHEMA = f"struct<params: struct<result: {LOG_SCHEMA}>>"
 
+_SHARED_ID = "may_share_id"
+
 
 def stream_message_lines(
     spark: SparkSession, folder: str, max_files: int | None = None
 ) -> DataFrame:
-    """Messages from plain text files, one per line, stamped with the time they are picked up."""
+    """Messages from plain text files, one per line, stamped with the time they are picked up.
+
+    A stream cannot number lines, so equal lines of a file share an id until `with_distinct_ids`.
+    """
     since_epoch = F.current_timestamp() - F.timestamp_seconds(F.lit(0))
     return stream_files(spark, folder, "value string", "text", max_files).select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        F.lit(True).alias(_SHARED_ID),
         (instant(EPOCH) + since_epoch).alias("received_at"),
         F.col("value").alias("message"),
     )
 
 
+def with_distinct_ids(batch: DataFrame) -> DataFrame:
+    """Give each of a batch of text lines an id of its own. Other messages have one already."""
+    if _SHARED_ID not in batch.columns:
+        return batch
+    return batch.withColumn("message_id", F.xxhash64("message_id", F.monotonically_increasing_id()))
+
+
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add to each message its parsed ``log`` and the ``reason`` to reject it, null if none.
 

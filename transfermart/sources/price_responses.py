@@ -73,6 +73,7 @@ def usable_quotes(judged: DataFrame) -> DataFrame:
         F.col("quoted_at").alias("timestamp"),
         "usd_price",
         whole_second("requested_at").alias("inserted_at"),
+        "response_id",
     )
 
 

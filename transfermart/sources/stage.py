@@ -4,6 +4,8 @@ A staged file is named by its path below the stage, such as ``logs/date=2025-03-
 and a greater name is newer. It may also be a folder of part files, as Spark writes them.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from transfermart.storage.files import Folder
 # What Spark writes in a partition folder's name for an empty text.
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_PART_FILE = r"/part-[^/]*\z"
+
 
 def land_logs(staged_logs: DataFrame, stage: str) -> None:
     """Write rows that carry a ``file_name`` into the stage, as one staged file per name."""
@@ -21,12 +25,19 @@ def land_logs(staged_logs: DataFrame, stage: str) -> None:
 
 
 def read_newest_file(spark: SparkSession, stage: str) -> DataFrame:
-    """The logs of the greatest-named staged file, with its ``file_name``. No other is opened."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    name = _file_name(spark, stage)
-    newest = reader.format("binaryFile").load(stage).agg(F.max(name)).first()[0]
-    logs = reader.schema(ARCHIVE_FILE).parquet(stage).withColumn("file_name", name)
-    return logs.where(F.col("file_name") == F.lit(newest))
+    """The logs of the greatest-named staged file, with its ``file_name``.
+
+    The stage is listed once, and no other file is opened.
+    """
+    files = spark.read.format("binaryFile").load(stage, recursiveFileLookup=True)
+    own_name, own_path = _file_name(spark, stage), F.col("path")
+    folder_of_parts = F.regexp_replace(own_path, _PART_FILE, "")
+    whole_file = F.when(own_path.endswith(F.concat(F.lit("/"), own_name)), own_path)
+    (newest,) = files.agg(F.max(F.struct(own_name, whole_file.otherwise(folder_of_parts)))).first()
+    name, path = newest or (None, stage)
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    logs = spark.read.schema(ARCHIVE_FILE).parquet(literal_path, recursiveFileLookup=True)
+    return logs.withColumn("file_name", F.lit(name).cast("string"))
 
 
 def stream_stage(spark: SparkSession, stage: str, max_files: int | None = None) -> DataFrame:
@@ -40,7 +51,7 @@ def _file_name(spark: SparkSession, stage: str) -> Column:
     path = _unescape(F.col("_metadata.file_path"))
     root = F.lit(f"{Folder(spark, stage).absolute_path}/")
     below_stage = F.substr(path, F.position(root, path) + F.length(root))
-    whole_file = F.regexp_replace(below_stage, r"/part-[^/]*\z", "")
+    whole_file = F.regexp_replace(below_stage, _PART_FILE, "")
     # `land_logs` leaves names escaped, as partition folders.
     landed = F.regexp_extract(whole_file, r"\Afile_name=(.*)", 1)
     return (

@@ -58,3 +58,9 @@ def stream_source(
 ) -> DataFrame:
     """The rows of a source table that land in `inbox`, as a stream."""
     return stream_files(spark, inbox, SOURCE_SCHEMAS[name], file_format, max_files)
+
+
+def stream_in_place(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet source table as a stream, read from where it lies."""
+    # A stream cannot be given a single file, but it can be given a pattern that matches only that.
+    return stream_source(spark, f"{data_dir}/{{{name}}}.parquet", name)

@@ -1,10 +1,10 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from transfermart.session import session_settings
@@ -20,9 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return spark.conf.get(_SCOPE, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="transfermart-"))
+    # Spark removes this folder of its own when the session ends.
+    context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 

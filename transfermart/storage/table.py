@@ -2,14 +2,16 @@
 
 Spark has no ``MERGE`` for plain Parquet, and overwriting partitions in place leaves a table broken
 when a job stops halfway. So every write goes to a new folder, a merge is an anti-join and a union
-over the day folders that it affects, and a new version then names the folders that count. A table
-has one writer at a time.
+over the files that it affects, and a new version then names the paths that count. A table has one
+writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Container, Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Container, Hashable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transfermart.functions.clock import day_of
-from transfermart.operators.days import ALL_DAYS, PARTITION_DAY
+from transfermart.operators.days import ALL_DAYS, PARTITION_DAY, within_hours
 from transfermart.operators.joins import lookup, not_matching
 from transfermart.storage.files import Folder
 from transfermart.storage.versions import (
+    Position,
     Progress,
     TableSpec,
     Version,
     latest_version,
     publish_version,
+    read_version,
 )
 
 Audit = Callable[[DataFrame], None]
@@ -33,7 +37,14 @@ Audit = Callable[[DataFrame], None]
 # A `DayRange` or a set of days, in which None stands for the rows without a time.
 Days = Container[date | None]
 
-_WRITE = "write_id"
+# Once a day has this many writes of one generation, the next change merges them into one of the
+# next. So a day has few folders however often it is written to, and a row is seldom rewritten.
+WRITES_PER_MERGE = 12
+
+_WRITE, _SLOT, _KEY_HASH = "write_id", "partition_slot", "key_hash"
+
+# The generation of a write that holds whole days, which no run of small writes ever reaches.
+_SETTLED = 99
 
 
 class SchemaMismatch(Exception):
@@ -60,13 +71,25 @@ class Table:
         """The number of changes so far; 0 for a table that was never written."""
         return self._current().number
 
-    def position(self, writer: str) -> int | str | None:
+    @property
+    def stored_spec(self) -> TableSpec:
+        """The declaration that the table was written with, which only `replace` changes."""
+        return self._current().spec
+
+    def position(self, writer: str) -> Position | None:
         """The position that came with the writer's last change."""
         return self._current().positions.get(writer)
 
     def days(self) -> list[date]:
         """The days that hold rows, ascending, known without reading any of them."""
-        return sorted({_day(folder) for folder in self._current().folders} - {None})
+        return sorted({_day(path) for path in self._current().paths} - {None})
+
+    def days_of_others(self, writer: str) -> set[date | None]:
+        """The days that may hold rows from another writer than this one."""
+        current = self._current()
+        others = [date.fromisoformat(day) for by, day in current.last_days.items() if by != writer]
+        days = map(_day, current.paths if others else ())
+        return {day for day in days if day is None or day <= max(others)}
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The table's rows. Folders outside `days` are not even listed."""
@@ -75,15 +98,33 @@ class Table:
     def scan(self, days: Days = ALL_DAYS) -> DataFrame:
         """Like `read`, but with the partition column, so that later filters can prune as well."""
         current = self._current()
-        return self._scan(current.spec, _folders_in(current, days)).drop(_WRITE)
+        return self._scan(current.spec, _paths_in(current, days)).drop(_WRITE, _SLOT, _KEY_HASH)
+
+    def read_hours(self, hours: set[datetime]) -> DataFrame:
+        """The rows of these clock hours. Files are sorted by time, so the scan skips the rest."""
+        rows = self.read({hour.date() for hour in hours})
+        return rows.where(within_hours(self.spec.time_column, hours))
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows added after `version`, and with them the older ones that were rewritten."""
+        current = self._current()
+        earlier = read_version(self._log, version).paths if version else ()
+        known = {_folder(path) for path in earlier}
+        return self._read(current.spec, [x for x in current.paths if _folder(x) not in known])
+
+    def read_around(self, rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of just those files within `days` that hold the key of one of `rows`."""
+        current = self._current()
+        keys = rows.select(*current.spec.key)
+        return self._read(current.spec, self._files_holding(current, keys, days))
 
     def replace(
         self, rows: DataFrame, progress: Progress | None = None, audit: Audit | None = None
     ) -> None:
         """Make `rows` the whole table, under the declared columns even if they have changed."""
-        current = replace(self._current(), spec=self.spec)
+        current = replace(self._current(), spec=self.spec, paths=())
         if not current.covers(progress):
-            self._commit(current, current.folders, self._write(self.spec, rows, audit), progress)
+            self._commit(current, [], self._write(self.spec, rows, audit, _SETTLED), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Add `rows` and return them as stored."""
@@ -100,10 +141,7 @@ class Table:
         A key with a null never matches, and repeats within `rows` are all inserted. `rows` is
         evaluated twice.
         """
-        key = list(self.spec.key)
-        # When `rows` is small enough to broadcast, this spares the stored keys their shuffle.
-        stored, offered = (side.select(key).distinct() for side in (self.read(), rows))
-        return self.append(not_matching(rows, stored.join(offered, key, "semi"), key), progress)
+        return self.append(not_matching(rows, self.read_around(rows), self.spec.key), progress)
 
     def upsert(
         self,
@@ -112,23 +150,23 @@ class Table:
         days: Days = ALL_DAYS,
         progress: Progress | None = None,
         audit: Audit | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Add `rows` in place of the stored rows with the same key, looked for within `days`.
 
-        `audit` sees the new rows as written, and can keep them from counting by raising.
+        Returns them as stored. `audit` sees them first, and can refuse them by raising.
         """
         current = self._current()
-        if current.covers(progress):
-            return
         spec = current.spec
+        if current.covers(progress):
+            return self._read(spec, [])
         added = self._write(spec, rows, audit)
-        outdated = []
-        if added and _folders_in(current, days):
-            keys = self._read(spec, added).select(*spec.key)
-            outdated = self._folders_holding(current, keys, days)
-            if outdated:
-                added += self._write(spec, self._spared(spec, outdated, keys))
-        self._commit(current, outdated, added, progress)
+        stored, outdated, spared = self._read(spec, added), [], []
+        if added:
+            outdated = self._files_holding(current, stored.select(*spec.key), days)
+        if outdated:
+            spared = self._write(spec, self._spared(spec, outdated, stored.select(*spec.key)))
+        self._commit(current, outdated, added + spared, progress)
+        return stored
 
     def replace_matching(
         self,
@@ -146,7 +184,7 @@ class Table:
         if current.covers(progress):
             return
         _require_columns(rows, current.spec)
-        outdated = self._folders_holding(current, matches, days)
+        outdated = self._files_holding(current, matches, days)
         if outdated:
             rows = rows.unionByName(self._spared(current.spec, outdated, matches))
         self._commit(current, outdated, self._write(current.spec, rows), progress)
@@ -154,13 +192,10 @@ class Table:
     def compact(self, days: Days = ALL_DAYS) -> None:
         """Rewrite as one folder each of the `days` that frequent changes have left in several."""
         current = self._current()
-        by_day: dict[date | None, list[str]] = {}
-        for folder in _folders_in(current, days):
-            by_day.setdefault(_day(folder), []).append(folder)
-        scattered = [folder for own in by_day.values() if len(own) > 1 for folder in own]
-        if scattered:
-            merged = self._write(current.spec, self._read(current.spec, scattered))
-            self._commit(current, scattered, merged, None)
+        if scattered := _crowded(_paths_in(current, days), _day, 2):
+            rows = self._read(current.spec, scattered)
+            merged = self._write(current.spec, rows, generation=_SETTLED)
+            self._commit(replace(current, paths=[*current.paths, *merged]), scattered, [], None)
 
     def unused_folders(self) -> list[str]:
         """The paths that were replaced, or written by a job that failed or is still running.
@@ -169,8 +204,8 @@ class Table:
         """
         current = self._current()
         written = [name for name in Folder(self.spark, self.path).names() if _WRITE in name]
-        found = {folder for write in written for folder in self._folders_of(current.spec, write)}
-        return [f"{self.path}/{folder}" for folder in sorted(found - {*current.folders})]
+        found = [folder for write in written for folder in self._folders_of(current.spec, write)]
+        return [f"{self.path}/{path}" for path in self._without(found, current.paths)]
 
     def _current(self) -> Version:
         return latest_version(self._log) or Version(self.spec)
@@ -178,60 +213,94 @@ class Table:
     def _commit(
         self, base: Version, removed: Sequence[str], added: list[str], progress: Progress | None
     ) -> None:
-        folders = sorted({*base.folders, *added} - {*removed})
+        paths = self._merged(base.spec, self._without(base.paths, removed) + added)
         positions = {**base.positions, **dict([progress] if progress else [])}
-        publish_version(self._log, Version(base.spec, base.number + 1, folders, positions))
-
-    def _write(self, spec: TableSpec, rows: DataFrame, audit: Audit | None = None) -> list[str]:
+        writer, last_days = progress.writer if progress else "", {**base.last_days}
+        for path in added:
+            last_days[writer] = max(last_days.get(writer, ""), str(_day(path) or date.min))
+        version = Version(base.spec, base.number + 1, sorted(paths), positions, last_days)
+        publish_version(self._log, version)
+
+    def _merged(self, spec: TableSpec, paths: list[str]) -> list[str]:
+        """The paths after merging the writes of each day that has too many of one generation."""
+        while crowded := _crowded(paths, lambda x: (_day(x), _generation(x)), WRITES_PER_MERGE):
+            youngest = min(map(_generation, crowded))
+            merging = [path for path in crowded if _generation(path) == youngest]
+            merged = self._write(spec, self._read(spec, merging), generation=youngest + 1)
+            paths = self._without(paths, merging) + merged
+        return paths
+
+    def _without(self, paths: Sequence[str], others: Sequence[str]) -> list[str]:
+        """What `paths` hold and `others` do not. A divided folder is named by its files."""
+        gone, divided = {*others}, {_folder(path) for path in others}
+        kept = (path for path in paths if path not in gone)
+        parts = (self._files_of(path) if path in divided else [path] for path in kept)
+        return [part for own in parts for part in own if part not in gone]
+
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, audit: Audit | None = None, generation: int = 0
+    ) -> list[str]:
         """Write rows to new folders that no version names yet, and return those."""
-        write = f"{_WRITE}={uuid.uuid4().hex}"
-        rows = _conform(rows, spec)
-        if spec.time_column is None:
-            writer = rows.hint("rebalance").write
-        else:
-            writer = _arrange_by_time(rows, spec).write.partitionBy(PARTITION_DAY)
-        writer.parquet(f"{self.path}/{write}")
+        write = f"{_WRITE}={generation}-{uuid.uuid4().hex}"
+        rows = _arrange(_conform(rows, spec), spec)
+        if spec.hashed:
+            rows = rows.withColumn(_KEY_HASH, F.xxhash64(*spec.key))
+        rows.write.partitionBy(_levels(spec)).parquet(f"{self.path}/{write}")
         folders = self._folders_of(spec, write)
         if audit:
             audit(self._read(spec, folders))
         return folders
 
     def _folders_of(self, spec: TableSpec, write: str) -> list[str]:
-        if spec.time_column is None:
-            return [write]
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(PARTITION_DAY)]
+        return self._children(write) if spec.time_column else [write]
+
+    def _files_of(self, path: str) -> list[str]:
+        if path.endswith(".parquet"):
+            return [path]
+        return [file for child in self._children(path) for file in self._files_of(child)]
 
-    def _folders_holding(self, current: Version, matches: DataFrame, days: Days) -> list[str]:
-        """The folders within `days` that hold a row equal to one of `matches` in its columns.
+    def _children(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def _files_holding(self, current: Version, matches: DataFrame, days: Days) -> list[str]:
+        """The files within `days` that hold a row equal to one of `matches` in its columns.
 
         Only hashes are joined. A collision costs a needless rewrite, and changes no row.
         """
-        candidates = _folders_in(current, days)
+        spec, candidates = current.spec, _paths_in(current, days)
         if not candidates:
             return []
-        hashed = F.xxhash64(*matches.columns).alias("hash")
-        levels = [_WRITE, PARTITION_DAY] if current.spec.time_column else [_WRITE]
-        stored = self._scan(current.spec, candidates).select(hashed, *levels)
-        hits = stored.join(matches.select(hashed), "hash", "semi").select(levels).distinct()
-        found = {(hit[_WRITE], hit.asDict().get(PARTITION_DAY)) for hit in hits.collect()}
-        return [folder for folder in candidates if (_value(folder, _WRITE), _day(folder)) in found]
-
-    def _spared(self, spec: TableSpec, folders: list[str], matches: DataFrame) -> DataFrame:
-        """The rows of `folders` that equal none of `matches` in its columns."""
-        return lookup(self._read(spec, folders), matches, matches.columns, "anti")
-
-    def _read(self, spec: TableSpec, folders: list[str]) -> DataFrame:
-        return self._scan(spec, folders).drop(_WRITE, PARTITION_DAY)
-
-    def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
-        columns = f"{spec.columns}, {_WRITE} string"
-        columns += f", {PARTITION_DAY} date" if spec.time_column else ""
-        if not folders:
-            blank = F.lit(None).cast(StructType.fromDDL(columns).toNullable())
-            return self.spark.range(1).select(F.inline(F.array(blank))).limit(0)
+        hashed = F.xxhash64(*matches.columns).alias(_KEY_HASH)
+        file = F.substring_index("_metadata.file_path", "/", -len(_levels(spec)) - 2)
+        folder = F.substring_index(file, "/", 2 if spec.time_column else 1)
+        stored = self._scan(spec, candidates).select(
+            _KEY_HASH if spec.hashed and matches.columns == list(spec.key) else hashed,
+            F.crc32(folder).alias("folder"),
+            F.crc32(file).alias("file"),
+        )
+        hits = stored.join(matches.select(hashed), _KEY_HASH, "semi").drop(_KEY_HASH).distinct()
+        found = {checksum for hit in hits.collect() for checksum in hit}
+        touched = (path for path in candidates if zlib.crc32(_folder(path).encode()) in found)
+        files = (file for path in touched for file in self._files_of(path))
+        return [file for file in files if zlib.crc32(file.encode()) in found]
+
+    def _spared(self, spec: TableSpec, files: list[str], matches: DataFrame) -> DataFrame:
+        """The rows of `files` that equal none of `matches` in its columns."""
+        return lookup(self._read(spec, files), matches, matches.columns, "anti")
+
+    def _read(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        return self._scan(spec, paths).drop(_WRITE, PARTITION_DAY, _SLOT, _KEY_HASH)
+
+    def _scan(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        levels = map("{} {}".format, _levels(spec), ("date", "int"))
+        columns = ", ".join([spec.columns, f"{_KEY_HASH} bigint", f"{_WRITE} string", *levels])
+        if not paths:
+            schema = StructType.fromDDL(columns).toNullable()
+            blank = self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema))))
+            return blank.limit(0)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
 
 
 def _version_log(spark: SparkSession, path: str) -> Folder:
@@ -257,25 +326,49 @@ def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _arrange_by_time(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Spread rows evenly over tasks, each holding few days, however busy one day or instant is."""
-    rows = rows.withColumn(PARTITION_DAY, day_of(spec.time_column))
-    if spec.clustered:
-        rows = rows.repartitionByRange(spec.time_column, *spec.key)
-    else:
-        rows = rows.hint("rebalance", PARTITION_DAY)
-    return rows.sortWithinPartitions(PARTITION_DAY, spec.time_column)
+def _levels(spec: TableSpec) -> list[str]:
+    """The partition columns below a write's folder."""
+    if spec.time_column is None:
+        return []
+    return [PARTITION_DAY, _SLOT] if spec.slots_per_day > 1 else [PARTITION_DAY]
+
 
+def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Spread rows evenly over tasks, each holding few slots, however busy one day or instant is."""
+    levels, time = _levels(spec), spec.time_column
+    if not levels:
+        return rows.hint("rebalance")
+    slot = (F.hour(time) * spec.slots_per_day / 24).cast("int")
+    rows = rows.withColumns(dict(zip(levels, (day_of(time), slot))))
+    return rows.hint("rebalance", *levels).sortWithinPartitions(*levels, time)
 
-def _value(folder: str, column: str) -> str:
-    return folder.partition(f"{column}=")[2].partition("/")[0]
 
+def _value(path: str, column: str) -> str:
+    return path.partition(f"{column}=")[2].partition("/")[0]
 
-def _day(folder: str) -> date | None:
-    """The day of a folder's rows; None for rows without a time."""
-    value = _value(folder, PARTITION_DAY)
+
+def _day(path: str) -> date | None:
+    """The day of a path's rows; None for rows without a time."""
+    value = _value(path, PARTITION_DAY)
     return date.fromisoformat(value) if value[:1].isdigit() else None
 
 
-def _folders_in(version: Version, days: Days) -> list[str]:
-    return [folder for folder in version.folders if _day(folder) in days]
+def _generation(path: str) -> int:
+    return int(_value(path, _WRITE).partition("-")[0])
+
+
+def _folder(path: str) -> str:
+    """The folder of one write and day that the path is, or lies in."""
+    return "/".join(part for part in path.split("/") if part.startswith((_WRITE, PARTITION_DAY)))
+
+
+def _paths_in(version: Version, days: Days) -> list[str]:
+    return [path for path in version.paths if _day(path) in days]
+
+
+def _crowded(paths: list[str], group: Callable[[str], Hashable], writes: int) -> list[str]:
+    """The paths of the groups that are spread over at least so many `writes`."""
+    groups = defaultdict(list)
+    for path in paths:
+        groups[group(path)].append(path)
+    return [path for own in groups.values() if len({*map(_folder, own)}) >= writes for path in own]

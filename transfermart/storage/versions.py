@@ -1,23 +1,26 @@
-"""Which Parquet folders make up a table right now.
+"""Which Parquet folders and files make up a table right now.
 
-Each change of a table adds one small numbered file that names its folders. The file appears whole
+Each change of a table adds one small numbered file that names them. The file appears whole
 or not at all, and that is what makes the change take effect.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from transfermart.storage.files import Folder
 
+# Anything that JSON can hold and that only grows.
+Position = int | str | list
+
 
 class Progress(NamedTuple):
     """How far a writer has got. A change that is not beyond the stored position is skipped."""
 
     writer: str
-    position: int | str
+    position: Position
 
 
 @dataclass(frozen=True)
@@ -25,25 +28,36 @@ class TableSpec:
     """The declaration of a table.
 
     `columns` is DDL, and a write fails on a null in a ``NOT NULL`` column. A table with a
-    `time_column` is partitioned by its day and sorted by it within each file. If it is also
-    `clustered`, the files of one write cover disjoint stretches of time.
+    `time_column` is partitioned by its day and sorted by it within each file. With several
+    `slots_per_day`, no file reaches over two such stretches of time. A `hashed` table stores a hash
+    of its key, which is all that a merge reads of the rows it does not touch. `options` are the
+    choices with which its job filled it, for later runs to follow.
     """
 
     name: str
     columns: str
     key: Sequence[str] = ()
     time_column: str | None = None
-    clustered: bool = False
+    slots_per_day: int = 1
+    hashed: bool = False
+    description: str = ""
+    depends_on: Sequence[str] = ()
+    options: Mapping[str, bool] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table after `number` changes. It has a folder per write and day, however many files."""
+    """A table after `number` changes.
+
+    `paths` has a folder per write and day, or its remaining files if some were replaced.
+    `last_days` has the latest day that each writer has written to.
+    """
 
     spec: TableSpec
     number: int = 0
-    folders: Sequence[str] = ()
-    positions: dict[str, int | str] = field(default_factory=dict)
+    paths: Sequence[str] = ()
+    positions: dict[str, Position] = field(default_factory=dict)
+    last_days: dict[str, str] = field(default_factory=dict)
 
     def covers(self, progress: Progress | None) -> bool:
         """Whether the change at `progress` has already been made."""
@@ -58,8 +72,11 @@ def latest_version(log: Folder) -> Version | None:
     while log.has(_file_name(beyond)):
         beyond *= 2
     number = bisect_left(range(1, beyond), True, key=lambda n: not log.has(_file_name(n)))
-    if not number:
-        return None
+    return read_version(log, number) if number else None
+
+
+def read_version(log: Folder, number: int) -> Version:
+    """The version after `number` changes, at least one."""
     stored = json.loads(log.read_text(_file_name(number)))
     return Version(**{**stored, "spec": TableSpec(**stored["spec"])})
 

@@ -1,5 +1,7 @@
 """A folder of named tables."""
 
+import json
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,18 @@ class Warehouse:
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
+    def declare_view(self, spec: TableSpec) -> None:
+        """Store a view's columns and descriptions, unless they are stored already."""
+        views = Folder(self.spark, self.location("views"))
+        if not views.has(f"{spec.name}.json"):
+            views.publish_text(f"{spec.name}.json", json.dumps(asdict(spec)))
+
+    def declared_views(self) -> list[TableSpec]:
+        """The stored declarations of the views."""
+        views = Folder(self.spark, self.location("views"))
+        files = (name for name in views.names() if name.endswith(".json"))
+        return [TableSpec(**json.loads(views.read_text(name))) for name in files]
+
     def location(self, *parts: str) -> str:
         """A path inside the warehouse."""
         return "/".join((self.root, *parts))

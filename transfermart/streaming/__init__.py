@@ -2,7 +2,7 @@
 
 Each ``start_*`` function takes streaming DataFrames, a warehouse and a folder for its progress, and
 returns the running query. A stopped job resumes from that folder without losing or doubling a row.
-No job drops a row for being late or forgets an event, unless it is given a ``forget_after``.
+No job drops a row for being late or forgets an event.
 
 The queries of ``(spark, data_dir)`` replay a folder of source tables through those jobs.
 """

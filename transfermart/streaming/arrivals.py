@@ -6,45 +6,28 @@ holds no payload. A key is new in a batch when the batch contains all the copies
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transfermart.functions.clock import EPOCH, instant, seconds_between
+from transfermart.functions.clock import day_of
+from transfermart.models.events import copy_rank
 from transfermart.schemas import TRANSFER_KEY
 
 _COPIES = "copies_so_far"
 
 
-def with_copy_counts(
-    transfers: DataFrame, columns: Sequence[str], forget_after: timedelta | None = None
-) -> DataFrame:
+def with_copy_counts(transfers: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
     """The stream's rows with their times and `columns`, and a running count for each key.
 
-    By default a key is remembered for good. With `forget_after` the state stays bounded, at a
-    price: a copy committed longer than that after the first may count as a new event, and a row
-    that lands longer than that behind the latest commit is dropped.
+    A key is remembered for good, with any `more` aggregates.
     """
     wanted = dict.fromkeys([*TRANSFER_KEY, "block_timestamp", "inserted_at", *columns])
     rows = transfers.select(*wanted)
-    if forget_after is None:
-        counts = rows.groupBy(*TRANSFER_KEY).agg(F.count("*").alias(_COPIES))
-    else:
-        counts = _unremembered_keys(rows, forget_after).withColumn(_COPIES, F.lit(1))
+    counts = rows.groupBy(*TRANSFER_KEY).agg(F.count("*").alias(_COPIES), *more)
     return rows.unionByName(counts, allowMissingColumns=True)
 
 
-def _unremembered_keys(rows: DataFrame, forget_after: timedelta) -> DataFrame:
-    committed = F.timestamp_seconds(seconds_between(instant(EPOCH), "inserted_at"))
-    return (
-        rows.select(*TRANSFER_KEY, committed.alias("committed"))
-        .withWatermark("committed", f"{forget_after.total_seconds():.0f} seconds")
-        .dropDuplicatesWithinWatermark(list(TRANSFER_KEY))
-        .drop("committed")
-    )
-
-
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """From a batch of `with_copy_counts`, the first committed row of each key not seen before."""
     payload = [name for name in batch.columns if name not in (*TRANSFER_KEY, _COPIES)]
@@ -53,3 +36,26 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
         (F.count("inserted_at") >= F.max(_COPIES)).alias("is_new"),
     )
     return per_key.where("is_new").select(*TRANSFER_KEY, "first.*")
+
+
+def with_standings(transfers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`with_copy_counts` that also remembers each key's earliest copy, and the days of all."""
+    best = F.min(copy_rank(transfers.drop("message_id"))).alias("best_rank")
+    days = F.collect_set(F.struct(day_of("block_timestamp").alias("day"))).alias("copy_days")
+    return with_copy_counts(transfers, columns, best, days)
+
+
+def earliest_arrivals(batch: DataFrame) -> DataFrame:
+    """From a batch of `with_standings`, each key's row if no copy so far comes before it.
+
+    ``copy_days`` has the days on which a copy from an earlier batch can lie; null for a new key.
+    """
+    standings = (_COPIES, "best_rank", "copy_days")
+    payload = [name for name in batch.columns if name not in (*TRANSFER_KEY, *standings)]
+    rank = F.when(F.isnull(_COPIES), copy_rank(batch))
+    per_key = batch.groupBy(F.xxhash64(*TRANSFER_KEY), *TRANSFER_KEY).agg(
+        F.min_by(F.struct(*payload), rank).alias("earliest"),
+        (F.min(rank) == F.min("best_rank")).alias("leads"),
+        F.when(F.count(rank) < F.max(_COPIES), F.max("copy_days")["day"]).alias("copy_days"),
+    )
+    return per_key.where("leads").select(*TRANSFER_KEY, "earliest.*", "copy_days")

@@ -24,7 +24,6 @@ def start_transfer_dedup(
     warehouse: Warehouse,
     progress_dir: str,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
     max_delay: timedelta = MAX_DELAY,
 ) -> StreamingQuery:
     """Pass on the first arrival of each event, however far apart its copies come.
@@ -35,7 +34,7 @@ def start_transfer_dedup(
     unique, late = warehouse.table(UNIQUE_TRANSFERS), warehouse.table(LATE_TRANSFERS)
     delay = F.col("inserted_at") - F.col("block_timestamp")
     on_time = (delay <= F.lit(max_delay)).eqNullSafe(True)
-    counted = with_copy_counts(transfers.where(on_time), transfers.columns, forget_after)
+    counted = with_copy_counts(transfers.where(on_time), transfers.columns)
     too_late = transfers.where(~on_time).select(F.struct("*").alias("late"))
     stream = counted.unionByName(too_late, allowMissingColumns=True)
 

@@ -1,6 +1,6 @@
 """Valuing transfers as they stream in."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transfermart.functions.clock import instant
-from transfermart.models.events import settle_against_stored, transfer_events
+from transfermart.models.events import settle_against_stored
 from transfermart.models.tables import ENRICHED
-from transfermart.models.valuation import VALUATION_INPUTS, value_as_known, value_at_hour
+from transfermart.models.valuation import VALUATION_INPUTS, Leniency, value_as_known, value_at_hour
 from transfermart.operators.days import DayRange, days_of
-from transfermart.plans.enrichment import published
+from transfermart.plans.enrichment import enriched_table, published
 from transfermart.schemas import EVENTS_TO_VALUE, TOKEN_PRICES, TRANSFER_COLUMNS, TRANSFER_KEY
 from transfermart.sources.replay import DEFAULT_WAVES
 from transfermart.sources.tables import Reader, source_reader
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.table import Table
-from transfermart.storage.versions import TableSpec
+from transfermart.storage.versions import Progress, TableSpec
 from transfermart.storage.warehouse import Warehouse
-from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
+from transfermart.streaming.arrivals import (
+    earliest_arrivals,
+    first_arrivals,
+    with_copy_counts,
+    with_standings,
+)
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
 
 PRICE_WAIT = timedelta(hours=2)
 
-_DAY = timedelta(days=1)
-
 STREAMED_QUOTES = TableSpec("streamed_quotes", TOKEN_PRICES, time_column="timestamp")
 
 WAITING_TRANSFERS = TableSpec("transfers_awaiting_price", EVENTS_TO_VALUE, key=TRANSFER_KEY)
@@ -54,35 +57,37 @@ def start_enriched_upsert(
     prices: Reader,
     metadata: Reader,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
+    leniency: Leniency | None = None,
 ) -> StreamingQuery:
     """Keep the enriched table at one row per event, valued with the prices known on arrival.
 
     A copy that arrives later but has an earlier time replaces the stored row, so the table ends up
-    as a full build would leave it, in whatever order the rows come. Each batch reads the keys of
-    the whole table, or with `forget_after` only those from that long before its own first day.
+    as a full build would leave it, in whatever order the rows come. The stream's state tells on
+    which days a key has copies, so a batch of new keys opens no day that the stream wrote.
+    Of days that other jobs wrote, it reads the key hashes. See `enriched_table` for `leniency`.
     """
-    table = warehouse.table(ENRICHED)
+    table = enriched_table(warehouse, leniency)
 
     def apply_batch(batch: MicroBatch) -> None:
-        events = batch.scratch.pin(transfer_events(batch.rows, *TRANSFER_COLUMNS, "inserted_at"))
-        stored = _recent_rows(table, events, forget_after) if forget_after else table.read()
-        winners, displaced = settle_against_stored(events, stored, batch.scratch)
+        arrived = batch.scratch.pin(earliest_arrivals(batch.rows))
+        events, seen_on = arrived.drop("copy_days"), arrived.select(F.explode("copy_days"))
         quotes = DayRange.spanning(events, "block_timestamp").filter(prices(), "timestamp")
+        inputs = quotes, metadata(), Leniency.of(table)
+        days = days_of(seen_on, "col") | table.days_of_others(batch.progress.writer)
+        if not days:
+            table.append(value_at_hour(events, *inputs), batch.progress)
+            return
+        stored = table.read_around(events, days)
+        winners, displaced = settle_against_stored(events, stored, batch.scratch)
         table.replace_matching(
             displaced.select(*TRANSFER_KEY),
-            value_at_hour(winners, quotes, metadata()),
+            value_at_hour(winners, *inputs),
             days=days_of(displaced, "block_timestamp"),
             progress=batch.progress,
         )
 
-    return start_stream(transfers, apply_batch, progress_dir, interval)
-
-
-def _recent_rows(table: Table, events: DataFrame, reach: timedelta) -> DataFrame:
-    """The stored rows without a time, and those from `reach` before the events' first day on."""
-    first = DayRange.spanning(events, "block_timestamp", "inserted_at").first
-    return table.read({None, *(day for day in table.days() if first - day < reach + _DAY)})
+    stream = with_standings(transfers, TRANSFER_COLUMNS)
+    return start_stream(stream, apply_batch, progress_dir, interval)
 
 
 def start_price_wait(
@@ -92,7 +97,6 @@ def start_price_wait(
     progress_dir: str,
     metadata: Reader,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
     wait: timedelta = PRICE_WAIT,
 ) -> StreamingQuery:
     """Match the transfer stream with the price stream, letting each event `wait` for its price.
@@ -103,18 +107,16 @@ def start_price_wait(
     """
     quotes, released = warehouse.table(STREAMED_QUOTES), warehouse.table(RELEASED_TRANSFERS)
     waiting = warehouse.table(WAITING_TRANSFERS)
-    stream = with_copy_counts(transfers, VALUATION_INPUTS, forget_after).unionByName(
+    stream = with_copy_counts(transfers, VALUATION_INPUTS).unionByName(
         prices.select(F.struct("*").alias("quote")), allowMissingColumns=True
     )
 
     def apply_batch(batch: MicroBatch) -> None:
         rows = batch.scratch.pin(batch.rows)
-        new_quotes = rows.where(F.isnotnull("quote")).select("quote.*")
-        quotes.append(new_quotes, batch.progress)
+        clock = _store_quotes(quotes, rows.where(F.isnotnull("quote")).select("quote.*"), batch)
         arrived = first_arrivals(rows.where(F.isnull("quote")).drop("quote"))
         pending = batch.scratch.pin(waiting.read().unionByName(arrived))
-        clock = new_quotes.agg(F.max("inserted_at")).first()[0]
-        is_due = F.col("inserted_at") + F.lit(wait) < instant(clock) if clock else F.lit(False)
+        is_due = F.col("inserted_at") + F.lit(wait) < instant(clock)
         due = _value_after_wait(pending.where(is_due), warehouse, metadata(), wait, batch.scratch)
         released.append(due, batch.progress)
         waiting.replace(pending.where(~is_due), batch.progress)
@@ -122,6 +124,19 @@ def start_price_wait(
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 
+def _store_quotes(table: Table, quotes: DataFrame, batch: MicroBatch) -> datetime:
+    """Append a batch's quotes, and return the latest commit time of all quotes so far.
+
+    That time is stored in the same change, beside the batch number, so it survives a restart.
+    """
+    writer, number = batch.progress
+    _, earlier = table.position(writer) or (None, datetime.min.isoformat())
+    (latest,) = quotes.agg(F.max("inserted_at")).first()
+    clock = max(datetime.fromisoformat(earlier), latest or datetime.min)
+    table.append(quotes, Progress(writer, [number, clock.isoformat()]))
+    return clock
+
+
 def transfers_with_awaited_price(
     warehouse: Warehouse, metadata: DataFrame, wait: timedelta = PRICE_WAIT
 ) -> DataFrame:
@@ -140,7 +155,7 @@ def _value_after_wait(
 
 
 def stream_enriched_upsert(
-    spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
+    spark: SparkSession, data_dir: str, waves: int | None = None
 ) -> DataFrame:
     """The enriched table after all transfers have streamed into it."""
     start = partial(

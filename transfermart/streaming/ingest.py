@@ -19,6 +19,7 @@ from transfermart.sources.log_messages import (
     accepted_transfers,
     judge_messages,
     rejected_messages,
+    with_distinct_ids,
 )
 from transfermart.sources.price_responses import judge_responses
 from transfermart.sources.replay import DEFAULT_WAVES, stage_in_waves
@@ -57,7 +58,7 @@ def start_transfer_ingest(
     wanted = F.lower("token_address").isin([address.lower() for address in contracts])
 
     def apply_batch(batch: MicroBatch) -> None:
-        judged = judge_messages(batch.rows).persist()
+        judged = judge_messages(with_distinct_ids(batch.rows)).persist()
         try:
             transfers = accepted_transfers(judged)
             raw.append(transfers.where(wanted) if contracts else transfers, batch.progress)
@@ -111,7 +112,7 @@ def start_staged_backfill(
 
 
 def live_transfer_ingest(
-    spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
+    spark: SparkSession, data_dir: str, waves: int | None = None
 ) -> DataFrame:
     """The raw transfer table after the log messages have streamed into it."""
     warehouse = replay(spark, data_dir, ["log_messages"], start_transfer_ingest, waves)
@@ -119,7 +120,7 @@ def live_transfer_ingest(
 
 
 def stream_latest_price(
-    spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
+    spark: SparkSession, data_dir: str, waves: int | None = None
 ) -> DataFrame:
     """The current-price table after the price responses have streamed into it."""
     warehouse = replay(spark, data_dir, ["price_responses"], start_latest_price, waves)

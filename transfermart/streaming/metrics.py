@@ -1,7 +1,7 @@
 """Live figures over windows of time, with exact distinct counts.
 
 Distinct counts cannot be added up from batch to batch. So each job appends a batch's new events in
-reduced form to a table partitioned by day, and recounts from it the windows that the batch touches.
+reduced form to a table sorted by time, and reads back just the hours that the batch touches.
 """
 
 from datetime import timedelta
@@ -16,7 +16,7 @@ from transfermart.functions.logs import ZERO_ADDRESS
 from transfermart.functions.money import usd_total
 from transfermart.models.events import PARTIES
 from transfermart.models.valuation import VALUATION_INPUTS, value_at_hour, with_hour
-from transfermart.operators.days import DayRange, days_of
+from transfermart.operators.days import DayRange, hours_of
 from transfermart.operators.joins import matching
 from transfermart.plans.dashboard import CHAIN_HOUR, HOURLY_ROLLUP
 from transfermart.sources.replay import DEFAULT_WAVES
@@ -74,21 +74,20 @@ def start_hourly_metrics(
     prices: Reader,
     metadata: Reader,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep events, distinct transactions and USD volume per chain and hour current."""
     transactions, metrics = warehouse.table(HOURLY_TRANSACTIONS), warehouse.table(HOURLY_METRICS)
 
     def apply_batch(batch: MicroBatch) -> None:
         events = batch.scratch.pin(first_arrivals(batch.rows).where(F.isnotnull("block_timestamp")))
-        days = days_of(events, "block_timestamp")
-        quotes = DayRange.covering(days).filter(prices(), "timestamp")
+        hours = hours_of(events, "block_timestamp")
+        quotes = DayRange.covering({hour.date() for hour in hours}).filter(prices(), "timestamp")
         valued = value_at_hour(with_hour(events), quotes, metadata())
         reduced = valued.groupBy(*CHAIN_HOUR, "transaction_hash").agg(
             F.count("*").alias("events"), F.sum("amount_usd").alias("usd")
         )
         transactions.append(reduced, batch.progress)
-        touched = matching(transactions.read(days), with_hour(events), CHAIN_HOUR)
+        touched = matching(transactions.read_hours(hours), with_hour(events), CHAIN_HOUR)
         recounted = touched.groupBy(*CHAIN_HOUR).agg(
             F.sum("events").alias("event_count"),
             F.count_distinct("transaction_hash").alias("transaction_count"),
@@ -96,7 +95,7 @@ def start_hourly_metrics(
         )
         metrics.upsert(recounted, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, VALUATION_INPUTS, forget_after)
+    stream = with_copy_counts(transfers, VALUATION_INPUTS)
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 
@@ -105,7 +104,6 @@ def start_fan_out_alerts(
     warehouse: Warehouse,
     progress_dir: str,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
     min_receivers: int = FAN_OUT_RECEIVERS,
 ) -> StreamingQuery:
     """Keep an alert for each sender and sliding hour with `min_receivers` distinct receivers."""
@@ -116,8 +114,8 @@ def start_fan_out_alerts(
         new = batch.scratch.pin(_payments_by_slot(first_arrivals(batch.rows)))
         number = F.lit(batch.progress.position).cast("bigint")
         payments.append(new.withColumn("batch", number), batch.progress)
-        days = days_of(new, F.col("slot") - reach, F.col("slot") + reach)
-        windowed = _in_windows(payments.read(days))
+        hours = hours_of(new, F.col("slot") - reach, "slot", F.col("slot") + reach)
+        windowed = _in_windows(matching(payments.read_hours(hours), new, ["blockchain", "sender"]))
         # Few windows have even enough events, and only those have their receivers counted.
         is_candidate = F.bool_or(F.col("batch") == number) & (F.sum("events") >= min_receivers)
         sized = windowed.groupBy(*_SENDER_WINDOW).agg(is_candidate.alias("is_candidate"))
@@ -127,9 +125,9 @@ def start_fan_out_alerts(
             F.sum("events").alias("event_count"),
         )
         raised = recounted.where(F.col("receiver_count") >= min_receivers)
-        alerts.upsert(raised, days=days, progress=batch.progress)
+        alerts.upsert(raised, days={hour.date() for hour in hours}, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, PARTIES, forget_after)
+    stream = with_copy_counts(transfers, PARTIES)
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 

@@ -8,7 +8,6 @@ from transfermart.operators.days import DayRange
 from transfermart.operators.joins import matching
 from transfermart.operators.pick import keep_first
 from transfermart.sources.log_messages import accepted_transfers, is_withdrawal, judge_messages
-from transfermart.sources.replay import DEFAULT_WAVES
 from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.runner import MicroBatch, replay, start_stream
@@ -74,7 +73,7 @@ def _summary() -> list[Column]:
 
 
 def stream_log_retraction(
-    spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES
+    spark: SparkSession, data_dir: str, waves: int | None = None
 ) -> DataFrame:
     """The live transfer table after all log messages, without the withdrawn logs."""
     warehouse = replay(spark, data_dir, ["log_messages"], start_log_retraction, waves)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from transfermart.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
+from transfermart.session import session_settings
 from transfermart.sources.replay import Feed, land_in_waves
-from transfermart.sources.tables import read_source, stream_source
+from transfermart.sources.tables import read_source, stream_in_place, stream_source
 from transfermart.storage.scratch import Scratch
 from transfermart.storage.versions import Progress
 from transfermart.storage.warehouse import Warehouse
@@ -74,33 +74,26 @@ def replay(
     data_dir: str,
     sources: list[str],
     start: Callable[..., StreamingQuery],
-    waves: int,
+    waves: int | None,
 ) -> Warehouse:
     """Feed source tables to a job in waves, restarting it after each, and return its warehouse.
 
     `start` is called with one stream per source, then the warehouse and the progress folder.
+    Without `waves`, nothing is copied: the job streams the tables from where they lie.
     """
     warehouse = Warehouse.fresh(spark)
+    progress_dir = warehouse.location("progress")
+    if waves is None:
+        streams = [stream_in_place(spark, data_dir, name) for name in sources]
+        start(*streams, warehouse, progress_dir).awaitTermination()
+        return warehouse
     with Scratch(spark) as scratch:
         inboxes = {name: scratch.location(name) for name in sources}
         feeds = [
             Feed(read_source(spark, data_dir, name), _ARRIVAL[name], inbox)
             for name, inbox in inboxes.items()
         ]
-        sizing = {SHUFFLE_PARTITIONS: str(_state_partitions(feeds[0].rows))}
         for _ in land_in_waves(*feeds, waves=waves):
             streams = [stream_source(spark, inbox, name) for name, inbox in inboxes.items()]
-            with session_settings(spark, sizing):
-                query = start(*streams, warehouse, warehouse.location("progress"))
-            query.awaitTermination()
+            start(*streams, warehouse, progress_dir).awaitTermination()
     return warehouse
-
-
-def _state_partitions(rows: DataFrame) -> int:
-    """As many as the session says, unless both the cores and the input's files are fewer.
-
-    Spark never merges small partitions of a stream's state, and each costs a store of its own.
-    """
-    spark = rows.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    return min(shuffle_partitions(spark), useful)

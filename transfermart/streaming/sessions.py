@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transfermart.functions.clock import clock_slot
 from transfermart.functions.logs import ZERO_ADDRESS
-from transfermart.operators.days import DayRange
+from transfermart.operators.days import DayRange, hours_of
 from transfermart.operators.joins import lookup, matching
 from transfermart.sources.replay import DEFAULT_WAVES
+from transfermart.storage.table import Table
 from transfermart.storage.versions import TableSpec
 from transfermart.storage.warehouse import Warehouse
 from transfermart.streaming.arrivals import first_arrivals, with_copy_counts
@@ -50,7 +51,6 @@ def start_sender_sessions(
     warehouse: Warehouse,
     progress_dir: str,
     interval: str | None = None,
-    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep a table of sessions: a sender's events that follow each other within 30 minutes.
 
@@ -66,11 +66,11 @@ def start_sender_sessions(
         since = DayRange(first=reach.first)
         nearby = matching(sessions.read(since), events, _SENDER)
         spans = batch.scratch.pin(_touched_spans(nearby, events))
-        recounted = _count_sessions(sent.read(DayRange.spanning(spans, "start", "end")), spans)
+        recounted = _count_sessions(sent, spans)
         absorbed = spans.where("is_stored").select(*_SENDER, F.col("start").alias("session_start"))
         sessions.replace_matching(absorbed, recounted, days=since, progress=batch.progress)
 
-    stream = with_copy_counts(transfers, ["from_address"], forget_after)
+    stream = with_copy_counts(transfers, ["from_address"])
     return start_stream(stream, apply_batch, progress_dir, interval)
 
 
@@ -102,11 +102,12 @@ def _touched_spans(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _count_sessions(sent: DataFrame, spans: DataFrame) -> DataFrame:
-    """The figures of the spans' sessions. A slot has one session, so this is an equi-join."""
+def _count_sessions(sent: Table, spans: DataFrame) -> DataFrame:
+    """The figures of the spans' sessions, from just their hours. A slot has only one session."""
     first, last = (clock_slot(time, GAP_MINUTES) for time in ("start", "end"))
     slots = spans.select(*_SESSION, F.explode(F.sequence(first, last, F.lit(_GAP))).alias("slot"))
-    slotted = sent.withColumn("slot", clock_slot("block_timestamp", GAP_MINUTES))
+    nearby = sent.read_hours(hours_of(slots, "slot"))
+    slotted = nearby.withColumn("slot", clock_slot("block_timestamp", GAP_MINUTES))
     members = lookup(slotted, slots.distinct(), [*_SENDER, "slot"], "inner")
     return members.groupBy(*_SESSION).agg(
         F.max("block_timestamp").alias("session_end"),
