@@ -51,6 +51,7 @@ def test_maintenance_commands_work_on_one_warehouse(run, warehouse):
         "remove-orphans --source {source}",
         "check-sources",
         "check-drift",
+        "write-catalogue",
         "unused-folders enriched_transfers",
         "record-health --source {source}",
         "export --start 2025-03-04 --end 2025-03-06 --output {tmp}/extract",
@@ -80,10 +81,18 @@ def test_responses_may_land_as_json_lines(run, spark, warehouse, data_dirs, tmp_
     landed = responses.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     landed.json(str(tmp_path / "price_responses.json"))
     assert run("--format json ingest-prices --source {tmp} --warehouse {warehouse}") == 0
-    prices = warehouse.read("token_prices")
+    prices = warehouse.read("token_prices").drop("response_id")
     assert_matches_sql(prices, data_dirs["odd"], sql_spec("hourly_price_ingest"))
 
 
+def test_a_silent_stage_or_hour_is_a_failed_command(run, warehouse, data_dirs):
+    assert run("scheduled-run --source {source} --warehouse {warehouse} --until 2025-03-17") == 1
+    assert run("record-health --warehouse {warehouse} --alert-since 2025-03-14") == 1
+    assert run("record-health --warehouse {warehouse} --alert-since 2025-04-01") == 0
+    health = warehouse.read("ingest_health")
+    assert_matches_sql(health, data_dirs["odd"], sql_spec("ingest_health_hourly"))
+
+
 def test_a_missing_table_is_a_failed_command(run):
     assert run("check-drift --warehouse {warehouse}") == 1
 

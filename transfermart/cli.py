@@ -14,7 +14,7 @@ from transfermart.catalog import all_queries
 from transfermart.learning import address_kinds
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
-from transfermart.models.valuation import value_at_hour
+from transfermart.models.valuation import STRICT, Leniency, value_at_hour
 from transfermart.operators.checks import DataTestFailure
 from transfermart.operators.days import DayRange
 from transfermart.plans import (
@@ -22,12 +22,15 @@ from transfermart.plans import (
     dashboard,
     data_tests,
     deliveries,
+    documentation,
     drift,
     end_to_end,
     enrichment,
     ingest,
     monitoring,
     repair,
+    schedule,
+    seeds,
     setup,
 )
 from transfermart.session import build_session
@@ -44,7 +47,7 @@ from transfermart.streaming import ingest as live_ingest
 
 logger = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 50
+_SHOWN_ROWS = 60
 
 _OPTIONS = {
     "name": {"help": "which one"},
@@ -59,7 +62,6 @@ _OPTIONS = {
     "--interval": {"help": "such as '1 minute'; without it the stream stops once it has caught up"},
     "--lines": {"action": "store_true", "help": "messages land as plain text, one per line"},
     "--max-files": {"type": int, "help": "take at most this many files per batch"},
-    "--forget-days": {"type": int, "help": "stop recognising a transfer's copies after this long"},
     "--contracts": {"nargs": "+", "default": (), "help": "ingest only these token addresses"},
     "--entry": {"nargs": len(ASSET_FIELDS), "metavar": ASSET_FIELDS, "action": "append"},
     "--until": {"type": datetime.fromisoformat, "help": "take only what arrived before this time"},
@@ -68,8 +70,17 @@ _OPTIONS = {
     "--whole-end-day": {"action": "store_true", "help": "include all of the last day"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the table from scratch"},
     "--lookback-hours": {"type": float, "default": 0, "help": "redo this much before the mark"},
+    "--any-case": {"action": "store_true", "help": "match addresses whatever their case"},
+    "--decimals-from-metadata": {"action": "store_true", "help": "scale unpriced amounts too"},
+    "--strict": {"action": "store_true", "help": "go back to neither of these two"},
+    "--token-files": {"help": "CSV file of token metadata, or a pattern or folder of such"},
+    "--price-files": {"help": "CSV file of price history, or a pattern or folder of such"},
+    "--alert-since": {"type": datetime.fromisoformat, "help": "fail on an alert from this hour on"},
 }
 
+# The enriched table keeps the choice that it was built with until another is made.
+_LENIENCY = "--any-case --decimals-from-metadata --strict"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -95,6 +106,12 @@ class Run:
         """The days from ``--start`` to ``--end``."""
         return DayRange(self.args.start, self.args.end)
 
+    @property
+    def leniency(self) -> Leniency | None:
+        """How leniently to value, or None to carry on as the enriched table was built."""
+        chosen = Leniency(self.args.any_case, self.args.decimals_from_metadata)
+        return chosen if chosen != STRICT or self.args.strict else None
+
     def source(self, name: str) -> DataFrame:
         """A table from ``--source``."""
         return read_source(self.spark, self.args.source, name, self.args.format)
@@ -136,21 +153,21 @@ def list_tokens(run: Run) -> DataFrame:
 
 @command("--source --warehouse", "--until")
 def ingest_prices(run: Run) -> None:
-    """Append the price responses that have arrived since the last run."""
+    """Append the price responses that are not stored yet."""
     ingest.ingest_prices(run.warehouse, run.source("price_responses"), run.args.until)
 
 
 @command("--source --warehouse", "--until")
 def ingest_messages(run: Run) -> None:
-    """Append the log messages that have arrived since the last run."""
+    """Append the log messages that are not stored yet."""
     ingest.ingest_messages(run.warehouse, run.source("log_messages"), run.args.until)
 
 
-@command("--warehouse", "--source --full-refresh --lookback-hours")
+@command("--warehouse", f"--source --full-refresh --lookback-hours {_LENIENCY}")
 def enrich(run: Run) -> None:
     """Build or update the enriched transfer table."""
-    lookback = timedelta(hours=run.args.lookback_hours)
-    enrichment.build_enriched(run.warehouse, run.history, run.args.full_refresh, lookback)
+    full_refresh, lookback = run.args.full_refresh, timedelta(hours=run.args.lookback_hours)
+    enrichment.build_enriched(run.warehouse, run.history, full_refresh, lookback, run.leniency)
 
 
 @command("--warehouse", "--start --end --whole-end-day --output")
@@ -168,16 +185,23 @@ def run_all(run: Run) -> DataFrame:
     return end_to_end.run_all_stages(run.warehouse, run.history, *feeds).orderBy("block_timestamp")
 
 
+@command("--source --warehouse", "--until")
+def scheduled_run(run: Run) -> None:
+    """Run both ingests and the enrichment with a log; exits with 1 if one fails or is silent."""
+    feeds = run.source("price_responses"), run.source("log_messages")
+    schedule.scheduled_run(run.warehouse, *feeds, run.args.until)
+
+
 @command("--warehouse --start --end --output")
 def export(run: Run) -> None:
     """Export the enriched transfers of whole days, in chain order."""
     enrichment.export_days(run.warehouse.open(ENRICHED.name), run.days, run.args.output)
 
 
-@command("--warehouse", "--source --until")
+@command("--warehouse")
 def refresh_rollup(run: Run) -> None:
-    """Recompute the hours of the rollup that new transfers or prices affect."""
-    dashboard.refresh_rollup(run.warehouse, run.history, run.args.until)
+    """Recompute the hours of the rollup that newly stored transfers, prices or tokens affect."""
+    dashboard.refresh_rollup(run.warehouse)
 
 
 @command("--stage --warehouse", "--source")
@@ -204,7 +228,8 @@ def repair_prices(run: Run) -> DataFrame:
 def remove_orphans(run: Run) -> DataFrame:
     """Remove or replace the enriched transfers that came from dead blocks."""
     enriched, history = run.warehouse.open(ENRICHED.name), run.history
-    valued = partial(value_at_hour, prices=history.prices, metadata=history.metadata)
+    inputs = {"prices": history.prices, "metadata": history.metadata}
+    valued = partial(value_at_hour, **inputs, leniency=Leniency.of(enriched))
     return repair.remove_orphans(enriched, history.transfers, run.source("block_headers"), valued)
 
 
@@ -221,6 +246,23 @@ def load_price_history(run: Run) -> DataFrame:
     return deliveries.load_price_history(run.warehouse, run.source("price_csv_lines"))
 
 
+@command("--warehouse", f"--token-files --price-files --full-refresh --output {_LENIENCY}")
+def load_csv(run: Run) -> DataFrame | None:
+    """Load plain CSV files of tokens and prices; with a refresh, show what each token gained."""
+    files = run.args.token_files, run.args.price_files
+    if run.args.full_refresh:
+        return seeds.refresh_from_csv_files(run.warehouse, *files, run.leniency)
+    if run.leniency:
+        raise SystemExit("the way of matching can only change with --full-refresh")
+    return seeds.load_csv_files(run.warehouse, *files)
+
+
+@command("--warehouse", "--output")
+def write_catalogue(run: Run) -> DataFrame:
+    """Store and show what each published column means and holds."""
+    return documentation.write_catalogue(run.warehouse).read().orderBy("relation", "column_name")
+
+
 @command("--warehouse", "--source --output")
 def check_sources(run: Run) -> DataFrame:
     """Test transfers, prices and metadata, and keep the failing rows."""
@@ -236,13 +278,19 @@ def check_enriched(run: Run) -> DataFrame:
 @command("--warehouse", "--source --output")
 def check_drift(run: Run) -> DataFrame:
     """Count the enriched transfers that a full refresh would add, remove or change."""
-    return drift.drift_from_rebuild(run.warehouse.read(ENRICHED.name), run.history)
+    return drift.drift_from_rebuild(run.warehouse.open(ENRICHED.name), run.history)
 
 
-@command("--source --warehouse")
+@command("--warehouse", "--source --alert-since")
 def record_health(run: Run) -> None:
-    """Write the live ingest's hourly figures and alerts to the monitoring table."""
-    monitoring.record_ingest_health(run.warehouse, run.source("log_messages"))
+    """Record the hourly figures and alerts of the stored messages, or of those in --source."""
+    if run.args.source:
+        outcomes = monitoring.judged_outcomes(run.source("log_messages"))
+    else:
+        outcomes = monitoring.stored_outcomes(run.warehouse)
+    health = monitoring.record_ingest_health(run.warehouse, outcomes)
+    if run.args.alert_since:
+        monitoring.require_health(health, run.args.alert_since)
 
 
 @command("--source --warehouse")
@@ -275,7 +323,7 @@ def unused_folders(run: Run) -> None:
 
 @command(
     "name --input --warehouse --progress",
-    "--source --price-input --interval --max-files --forget-days --lines --contracts",
+    "--source --price-input --interval --max-files --lines --contracts " + _LENIENCY,
 )
 def stream(run: Run) -> None:
     """Run a streaming job: ingest, retraction, latest-price, backfill, dedup, enrich, price-wait,
@@ -291,22 +339,20 @@ def stream(run: Run) -> None:
 
     metadata = {"metadata": lambda: run.history.metadata}
     valuation = {"prices": lambda: run.history.prices, **metadata}
-    contracts = {"contracts": args.contracts}
+    enriching, contracts = {**valuation, "leniency": run.leniency}, {"contracts": args.contracts}
     jobs = {
         "ingest": (live_ingest.start_transfer_ingest, "log_messages", contracts),
         "retraction": (retraction.start_log_retraction, "log_messages", {}),
         "latest-price": (live_ingest.start_latest_price, "price_responses", {}),
         "backfill": (live_ingest.start_staged_backfill, "staged_logs", metadata),
         "dedup": (dedup.start_transfer_dedup, "token_transfers", {}),
-        "enrich": (live_enrichment.start_enriched_upsert, "token_transfers", valuation),
+        "enrich": (live_enrichment.start_enriched_upsert, "token_transfers", enriching),
         "price-wait": (live_enrichment.start_price_wait, "token_transfers", metadata),
         "hourly-metrics": (metrics.start_hourly_metrics, "token_transfers", valuation),
         "sessions": (sessions.start_sender_sessions, "token_transfers", {}),
         "fan-out": (metrics.start_fan_out_alerts, "token_transfers", {}),
     }
     start, table, options = _choose(jobs, args.name)
-    if table == "token_transfers" and args.forget_days:
-        options = {**options, "forget_after": timedelta(days=args.forget_days)}
     streams = [landed(table)]
     if args.name == "price-wait":
         if not args.price_input:
@@ -373,7 +419,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 result.write.parquet(args.output)
             elif result is not None:
                 result.show(_SHOWN_ROWS, truncate=False)
-    except (DataTestFailure, SchemaMismatch, NoSuchTable) as error:
+    except (DataTestFailure, SchemaMismatch, NoSuchTable, monitoring.Alert) as error:
         logger.error("%s", error)
         return 1
     return 0
