@@ -1,5 +1,6 @@
 """The hourly figures behind the dashboard."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import pairwise
 
@@ -113,6 +114,19 @@ def refresh_rollup(warehouse: Warehouse) -> Table:
     return rollup
 
 
+def replay_refreshes(
+    warehouse: Warehouse, history: History, cutoffs: Sequence[datetime | None]
+) -> Table:
+    """For each cutoff, store what was committed since the one before, and refresh the rollup."""
+    load_metadata(warehouse, history.metadata)
+    for part, (start, end) in enumerate(pairwise((None, *cutoffs)), start=1):
+        new = (history.committed_since(start) if start else history).known_before(end)
+        load_transfers(warehouse, new.transfers, part)
+        load_prices(warehouse, new.prices, part)
+        refresh_rollup(warehouse)
+    return warehouse.table(HOURLY_ROLLUP)
+
+
 def chain_hour_figures(valued: DataFrame) -> DataFrame:
     """Events, distinct transactions and USD volume per chain and ``hour``."""
     return valued.groupBy(*CHAIN_HOUR).agg(
@@ -138,11 +152,4 @@ def hourly_rollup_refresh(
     spark: SparkSession, data_dir: str, cutoffs: tuple[datetime | None, ...] = RUN_CUTOFFS
 ) -> DataFrame:
     """The rollup per chain and hour after successive refreshes; it equals a full recount."""
-    warehouse, history = Warehouse.fresh(spark), History.read(spark, data_dir)
-    load_metadata(warehouse, history.metadata)
-    for part, (start, end) in enumerate(pairwise((None, *cutoffs)), start=1):
-        new = (history.committed_since(start) if start else history).known_before(end)
-        load_transfers(warehouse, new.transfers, part)
-        load_prices(warehouse, new.prices, part)
-        refresh_rollup(warehouse)
-    return warehouse.table(HOURLY_ROLLUP).read()
+    return replay_refreshes(Warehouse.fresh(spark), History.read(spark, data_dir), cutoffs).read()
