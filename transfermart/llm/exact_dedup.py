@@ -54,14 +54,14 @@ class DuplicateStore:
         stored = texts.withColumn("digest", self._digest(F.col("text")))
         stored.write.parquet(self._texts, mode="append", compression="zstd")
 
-        arrivals = _located(stream_files(self._spark, self._texts, _TEXTS, max_files=files_per_batch))
-        entries = arrivals.groupBy("digest").agg(
+        arrivals = stream_files(self._spark, self._texts, _TEXTS, max_files=files_per_batch)
+        entries = _located(arrivals).groupBy("digest").agg(
             F.count("*").alias("copies"), F.min("holder").alias("keeper")
         )
         start_stream(entries, self._log_entries, self._progress).awaitTermination()
 
     def verdicts(self) -> DataFrame:
-        """Per delivered row: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
+        """Per stored row: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
         Of equal texts, exactly one row with the smallest id is kept, whichever came first. Null and
         empty texts are one group. Call `add` at least once before.

@@ -50,7 +50,7 @@ class FMIndex:
         self._transform = WaveletTree(text[suffixes - 1])
         self._documents, ranks = np.unique(documents, return_inverse=True)
         self._shared = _common_prefixes(text, suffixes)
-        owners = np.repeat(ranks.astype(np.int32), np.diff(offsets) + 1)
+        owners = np.repeat(ranks.astype(np.min_scalar_type(ranks.max())), np.diff(offsets) + 1)
         self._parents, self._earliest = self._intervals(owners[suffixes])
 
     def matching_statistics(

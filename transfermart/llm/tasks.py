@@ -1,6 +1,6 @@
 """Running array code inside Spark tasks, on chunks of bounded size."""
 
-import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
@@ -123,13 +123,18 @@ def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.
 
 
 def _supply_package(context: SparkContext) -> None:
-    """Hand this package to present and future executors, unless it came as an archive itself."""
+    """Hand this package to present and future executors, as ``--py-files`` would.
+
+    The archive lies among the files that Spark itself serves to them and removes at the end.
+    """
     with _supplying:
         if context in _supplied or not _PACKAGE.is_dir():
             return
-        folder = Path(tempfile.mkdtemp(prefix=_PACKAGE.name, dir=SparkFiles.getRootDirectory()))
-        with zipfile.ZipFile(folder / f"{folder.name}.zip", "w", strict_timestamps=False) as archive:
+        name = f"{_PACKAGE.name}-{uuid.uuid4().hex}"
+        path = Path(SparkFiles.getRootDirectory(), name, f"{name}.zip")
+        path.parent.mkdir()
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        context.addPyFile(archive.filename)
+        context.addPyFile(str(path))
         _supplied.add(context)
