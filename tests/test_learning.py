@@ -68,6 +68,7 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
         ordinary("size_for_sender", "0xsmall", 1e6),
         ordinary("token_for_sender", "0xfan", 1e2),
         ordinary("time_for_sender", "0xmedium", 1e5, block_timestamp=at("01 03:00")),
+        *(transfer("burst_for_sender", "01 09:00", event_index=n) for n in range(30)),
     ]
     hours = (f"01 {hour:02d}:00" for hour in range(24))
     quotes = [price(hour, 1.0, token_address=token) for hour in hours for token in (TOKEN, other)]
@@ -77,7 +78,7 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
         frame(spark, "asset_metadata", [asset(), asset(token_address=other)]),
     )
     strangest = score_transfers(history.valued_events("from_address")).orderBy(F.desc("score"))
-    assert all(row.transaction_hash == row.main_reason for row in strangest.take(4))
+    assert all(row.transaction_hash == row.main_reason for row in strangest.take(34))
 
 
 def test_stored_sketches_answer_any_range_of_days(spark, warehouse):

@@ -301,7 +301,7 @@ def suspicious_transfer_scores(rows, tables):
     verdicts = {row[:3]: row[3] for row in tables.rows("SELECT * FROM transfer_reviews")}
     marked, cleared = ([x.score for x in rows if verdicts.get(x[:3]) is v] for v in (True, False))
     if len(marked) > 100:
-        assert np.searchsorted(sorted(cleared), marked).mean() / len(cleared) > 0.7
+        assert np.searchsorted(sorted(cleared), marked).mean() / len(cleared) > 0.8
 
 
 @check

@@ -18,13 +18,16 @@ LIMBS = ("high", "middle", "low")
 _BASE = 2**86
 _LIMB_TYPE = "decimal(38,0)"
 
+# What the highest limb can still hold: a million million times the greatest 256-bit word.
+_CAPACITY = 2.0**296
+
 
 def of(amount: Column | str) -> Column:
     """The whole part of a non-negative ``double``. One far beyond 256 bits fails the job."""
     amount, base = as_column(amount), float(_BASE)
     parts = amount / base**2, amount / base % base, amount % base
     refusal = F.raise_error(F.format_string("%s is no amount of base units", amount))
-    return F.when(amount < base**3, _joined(map(_exact, parts))).when(amount.isNotNull(), refusal)
+    return F.when(amount < _CAPACITY, _joined(map(_exact, parts))).when(amount.isNotNull(), refusal)
 
 
 def zero() -> Column:

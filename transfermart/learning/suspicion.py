@@ -4,9 +4,10 @@ Each part of the score is a surprise in nats: 0 for the ordinary, and one more f
 by which the transfer is less likely. So the parts can be added up and compared.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transfermart.functions.clock import clock_slot
 from transfermart.models.events import lower_addresses
 from transfermart.models.history import read_valued_events
 from transfermart.operators.joins import lookup
@@ -20,6 +21,7 @@ MIN_SPREAD = 1.0
 TAIL_FREEDOM = 4
 
 DAY_PARTS = 6
+BURST_MINUTES = 10
 
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
@@ -28,12 +30,13 @@ _SENDER = ("blockchain", "from_address")
 
 
 def score_transfers(valued: DataFrame) -> DataFrame:
-    """Each event with its ``score``, the four parts of it, and the largest as ``main_reason``.
+    """Each event with its ``score``, the five parts of it, and the largest as ``main_reason``.
 
     * ``size_for_token``: how far the amount lies above what the token usually moves.
     * ``size_for_sender``: how far the USD value lies above the sender's other transfers.
     * ``token_for_sender``: how seldom the sender uses this token, compared with its others.
     * ``time_for_sender``: how seldom the sender is active in this part of the day.
+    * ``burst_for_sender``: how much more it sends in these ten minutes than in its other busy ones.
 
     A part that cannot be judged, for lack of a price, a sender or a time, is 0.
     """
@@ -47,12 +50,14 @@ def score_transfers(valued: DataFrame) -> DataFrame:
             F.log1p("raw_amount").alias("size"),
             F.log1p("amount_usd").alias("usd_size"),
             F.floor(F.hour("block_timestamp") * DAY_PARTS / 24).cast("int").alias("day_part"),
+            clock_slot("block_timestamp", BURST_MINUTES).alias("slot"),
         )
     )
     token_use = events.groupBy(*_SENDER, "token_address").agg(F.count("*").alias("token_uses"))
     compared = lookup(events, _token_profiles(events), TOKEN_KEY)
     compared = lookup(compared, token_use, [*_SENDER, "token_address"], scatter_by=TRANSFER_KEY)
     compared = lookup(compared, _sender_profiles(events), _SENDER, scatter_by=TRANSFER_KEY)
+    compared = lookup(compared, _bursts(events), [*_SENDER, "slot"], scatter_by=TRANSFER_KEY)
 
     sent, in_part = F.col("sent"), F.get("by_day_part", F.col("day_part"))
     parts = {
@@ -60,6 +65,7 @@ def score_transfers(valued: DataFrame) -> DataFrame:
         "size_for_sender": _excess_over_other_transfers(),
         "token_for_sender": F.ln(sent / F.col("tokens") / F.col("token_uses")),
         "time_for_sender": F.ln((sent / DAY_PARTS + 1) / (in_part + 1)),
+        "burst_for_sender": F.ln("burst"),
     }
     scored = compared.withColumns(
         {name: F.greatest(part, F.lit(0.0)) for name, part in parts.items()}
@@ -99,6 +105,16 @@ def _sender_profiles(events: DataFrame) -> DataFrame:
     )
 
 
+def _bursts(events: DataFrame) -> DataFrame:
+    """A sender's events per slot, over the mean of its other active slots and of one single event.
+
+    The window runs over counts, of which even the busiest sender has one per slot.
+    """
+    slots, own = events.groupBy(*_SENDER, "slot").count(), Window.partitionBy(*_SENDER)
+    usual = (F.sum("count").over(own) - F.col("count") + 1) / F.count("*").over(own)
+    return slots.select(*_SENDER, "slot", (F.col("count") / usual).alias("burst"))
+
+
 def _excess_over_other_transfers() -> Column:
     """The surprise of the USD size, given the sender's other priced transfers if there are two."""
     size = F.col("usd_size")
