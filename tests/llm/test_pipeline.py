@@ -1,5 +1,6 @@
 """The stages hand on what they should, use no Python where they promise so, and survive losses."""
 
+from collections import Counter
 from threading import Event, Thread
 
 import pytest
@@ -13,10 +14,26 @@ from transfermart.llm import queries
 from transfermart.llm.corpus import read_documents
 from transfermart.storage.scratch import Scratch
 
+STAGES = dict(corpus_pipeline.STAGES)
+
+# The ids of the rows that each stage takes out of the odd corpus when it is the only one.
+DROPPED_ALONE = {
+    "quality_rules": [1, 2, 3, None, *range(52, 59)],
+    "exact_dedup": [2, None, None, 4, 4, 5, 11],
+    "simhash_near_dedup": [2, 3, None, None, 4, 4, 5, 11, 12, 51, 53],
+    "substring_dedup": [None, 11, 53],
+}
+
 
 @pytest.fixture(scope="module")
 def results(spark, corpora, run_ahead):
-    return run_ahead(lambda data: corpus_pipeline.run(spark.newSession(), corpora[data]).collect())
+    def run(data: str, stage: str | None = None) -> list:
+        session, data_dir = spark.newSession(), corpora[data]
+        if stage is None:
+            return corpus_pipeline.run(session, data_dir).collect()
+        return STAGES[stage](session, read_documents(session, data_dir), data_dir).collect()
+
+    return run_ahead(run)
 
 
 @pytest.mark.parametrize("case", [("odd",)])
@@ -50,6 +67,13 @@ def test_without_a_usable_text_nothing_is_packed(case, results):
     assert results[case].result() == []
 
 
+@pytest.mark.parametrize("case", [("odd", name) for name in DROPPED_ALONE], ids="-".join)
+def test_a_stage_copes_with_odd_rows_by_itself(case, results, corpora):
+    kept = [row.doc_id for row in results[case].result()]
+    given = [doc_id for doc_id, _ in texts_in(corpora["odd"])]
+    assert Counter(kept + DROPPED_ALONE[case[1]]) == Counter(given)
+
+
 @pytest.mark.parametrize("name", ["quality_verdicts", "exact_duplicate_groups", "license_findings"])
 def test_no_step_of_a_built_in_operator_runs_python(spark, corpora, name, monkeypatch, capsys):
     pin = Scratch.pin

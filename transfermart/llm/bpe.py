@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back. No step shuffles.
 
-A null or empty text has no tokens and decodes to no bytes. Bytes that are not UTF-8 are encoded
-as U+FFFD. Where several pairs of a piece have the lowest rank, the leftmost merges first.
+A null or empty text has no tokens and decodes to no bytes; any other is encoded whole, with U+FFFD
+for bytes that are not UTF-8. Of pairs with the same rank, the leftmost merges first. Null ids and
+repeated rows are encoded like any. An empty table gives no rows, and further columns are ignored.
 """
 
 import heapq

@@ -5,6 +5,9 @@ to a store of such texts. A stream over the store keeps one entry per digest in
 watermark or expiry: how many copies it has seen, the smallest id, and the file and row where that
 document's text lies. A digest that is met again is only a hit. The texts are then compared byte for
 byte, so a collision never drops a document.
+
+A null text is empty, a long one is compared whole, and a null id comes after all others. Of
+repeated rows, one is kept. An empty table gives no rows, and no further column gets in the way.
 """
 
 from collections.abc import Callable

@@ -3,6 +3,10 @@
 Names must stand word for word. Notices are found although reworded, rewrapped or set in comment
 marks: a text is cut into blocks that overlap by half, and each block is joined with every notice of
 whose distinct words it holds enough.
+
+A null or empty text has no findings, and a long one is scanned whole. Containment exactly at the
+threshold counts. Null ids and repeated rows get a row each. An empty table gives no rows, and
+further columns are ignored.
 """
 
 import re

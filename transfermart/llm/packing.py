@@ -1,4 +1,9 @@
-"""Packing tokenised documents into training sequences of a fixed length, with little padding."""
+"""Packing tokenised documents into training sequences of a fixed length, with little padding.
+
+A null or empty text still has its end token, and a long one is cut but never shortened. Null ids
+and repeated rows are packed like any. An empty table gives no rows. Further columns of the
+documents are ignored.
+"""
 
 import math
 

@@ -3,6 +3,10 @@
 A document becomes a dozen statistics, transformed to be roughly normal. Each class is a Gaussian
 with its own covariance, which suits the task: good texts are alike, and junk differs from them in
 many directions. Fitting is one aggregation over all labelled rows, and scoring is one expression.
+
+Null, empty and very long texts get a score like any other, and repeated rows the same one. A row
+with a null id is scored but never learnt from, nor is one whose labels disagree. An empty table
+gives no rows, and further columns are ignored.
 """
 
 import math

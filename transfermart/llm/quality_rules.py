@@ -3,6 +3,10 @@
 Each document is held against a few rules. A host whose documents mostly break them loses the rest
 as well. Since a small host's failure rate is mostly chance, rates are first shrunk towards that of
 all hosts, as far as a beta prior fitted to the hosts themselves says.
+
+A null or empty text has too few words, and a long one is judged whole. A value exactly at a limit
+passes. Ids, null or not, play no part. An empty table gives no rows, and no further column gets in
+the way.
 """
 
 from dataclasses import dataclass

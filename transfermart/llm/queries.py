@@ -123,7 +123,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pieces(docs: DataFrame) -> DataFrame:
     """`packing.cut_pieces` under the training vocabulary, with ``ids_crc32`` of the tokens."""
     vocabulary = Vocabulary.from_json(tokenizer_file(TRAINING_TOKENIZER))
-    return packing.cut_pieces(docs, vocabulary, END_ID).withColumn("ids_crc32", F.crc32("tokens"))
+    return packing.cut_pieces(docs, vocabulary, END_ID).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "tokens"
+    )
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

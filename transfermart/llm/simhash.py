@@ -3,6 +3,10 @@
 Copies of a fingerprint are merged first. The distinct ones meet at the anchors of a covering code,
 each task passes on only a spanning forest of the links that it finds, and the forests are joined
 into components. No link within the distance is missed.
+
+A null text has no words, and a long one is hashed whole. A bit that exactly half the shingles have
+is 0. Repeated rows share their component, and a null id comes after all others. An empty table
+gives no rows, and no further column gets in the way.
 """
 
 import math

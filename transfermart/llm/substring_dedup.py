@@ -12,6 +12,10 @@ content, such that equal windows of words always meet in one:
    far the text from there on matches an earlier document. Matches of a window or more are reported.
 
 Hashes only take a passage to its shard and its result back. The index compares the words.
+
+A null text has no words, a null id comes after all others, and repeated rows get the same result.
+Texts of any length are cut whole. An empty table gives no rows, and no further column gets in the
+way.
 """
 
 import math

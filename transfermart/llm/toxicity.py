@@ -5,6 +5,10 @@
 2. A `LabelModel` learns from all votes how accurate and how correlated the voters are.
 3. A logistic regression over the densities of terms is trained on the model's posterior labels.
    It picks up words that no voter knows, because they keep company with those that one does.
+
+A null or empty text gets the score of one without any known term, and a long one is read whole.
+Repeated rows get equal scores. Null ids are scored but have no label, nor have ids whose labels
+disagree. An empty table gives no rows, and further columns are ignored.
 """
 
 from collections.abc import Iterator
