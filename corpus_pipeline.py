@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
-return documents with the columns that they were given. Nulls, repeated rows and empty tables have
-the results that `transfermart.llm` defines.
+return documents with the columns that they were given, whatever their names. In every stage a null
+text is empty, a long one is processed whole, a null id comes after all others, and an empty table
+stays empty. Repeated rows fare alike, except that both stages that drop copies keep only one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
