@@ -401,7 +401,7 @@ example(
     staged_logs=LEDGER[:4],
 )
 
-# Ann twice pays one token of $3, for one and then for two of another. The zero address is no trader.
+# Ann twice pays one token of $3, for one and then for two of another. Mints are no swaps.
 SWAPS = [
     leg
     for name, trader, got in [("a", ANN, 10.0), ("b", ANN, 20.0), ("c", ZERO_ADDRESS, 5.0)]

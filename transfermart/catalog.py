@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +19,17 @@ def all_queries() -> dict[str, Query]:
     for name in _PACKAGES:
         package = importlib.import_module(f"transfermart.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).items()
-            queries |= {key: value for key, value in members if _is_query(value, found.name)}
+            queries |= queries_in(importlib.import_module(found.name))
     return queries
 
 
-def _is_query(member: object, module: str) -> bool:
-    if not inspect.isfunction(member) or member.__module__ != module:
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines."""
+    return {name: value for name, value in vars(module).items() if _is_query(value, module)}
+
+
+def _is_query(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__:
         return False
     parameters = inspect.signature(member).parameters.values()
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]

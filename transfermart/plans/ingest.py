@@ -112,7 +112,7 @@ def _load(warehouse: Warehouse, feed: _Feed, rows: DataFrame, until: datetime |
 def _unread(warehouse: Warehouse, feed: _Feed, rows: DataFrame) -> DataFrame:
     """The rows whose id neither target holds.
 
-    Ids and times alone show on which day the first of them arrived. No earlier text is read.
+    Ids and times alone show on which day the first of them arrived. No earlier text is shuffled.
     """
     if not warehouse.table(feed.targets[-1].spec).version:
         return rows
