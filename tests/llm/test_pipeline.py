@@ -11,6 +11,7 @@ from tests.llm.brute_force import removed_places
 from tests.llm.corpora import CLASHING, texts_in, words_of
 from tests.llm.test_queries import CHECKS
 from transfermart.llm import queries
+from transfermart.llm.__main__ import main
 from transfermart.llm.corpus import read_documents
 from transfermart.storage.scratch import Scratch
 
@@ -90,6 +91,12 @@ def test_no_step_of_a_built_in_operator_runs_python(spark, corpora, name, monkey
     assert not any(x in plans for x in ("Python", "InArrow", "InPandas", "RDD", "NestedLoop"))
 
 
+def test_the_command_writes_the_result_of_a_query(spark, corpora, tmp_path):
+    places = ["--source", corpora["odd"], "--output", f"{tmp_path}/result"]
+    main(["quality_verdicts", *places], spark.newSession())
+    CHECKS["quality_verdicts"](spark.read.parquet(places[-1]).collect(), corpora["odd"])
+
+
 def test_results_survive_lost_shuffle_files(spark, corpora):
     environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
 

@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import windows
 from tests.llm.corpora import lowered, texts_in, words_of
+from transfermart.catalog import queries_in
 from transfermart.llm import queries, sql_specs
 from transfermart.llm.license_notices import NAMES
 
@@ -174,6 +175,10 @@ def test_query_passes_its_check(case, results, corpora):
     CHECKS[name](results[case].result(), corpora[data])
 
 
+def test_every_query_has_a_check():
+    assert set(CHECKS) == set(queries_in(queries))
+
+
 @pytest.mark.parametrize(
     ("case", "label", "least_f1"),
     [(("quality_scores", "sf0.1"), "quality", 0.99), (("toxicity_scores", "sf0.1"), "toxic", 0.95)],
