@@ -1,4 +1,9 @@
-"""Training the context-mixing model on a corpus, and scoring documents with it."""
+"""Training the context-mixing model on a corpus, and scoring documents with it.
+
+A null text is empty, and a long one is read whole in slices. Repeated rows are counted as often as
+they occur and get equal scores. Ids, null or not, are only passed on. An empty table gives no rows,
+and further columns are ignored.
+"""
 
 import math
 from collections.abc import Buffer, Iterator
@@ -14,6 +19,7 @@ from transfermart.llm import ragged
 from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
 from transfermart.llm.corpus import doc_id, pin, row_key, text
 from transfermart.llm.tasks import Columns, map_chunks, map_tasks
+from transfermart.session import shuffle_partitions
 from transfermart.storage.scratch import Scratch
 
 # The tables grow with the corpus up to this many address bits, which makes a broadcast of 64 MB.
@@ -66,6 +72,7 @@ def train(
     parts = map_tasks(texts, partial(_count, slot_bits), _SEGMENT)
     parts = parts.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
     bundles = parts.groupBy("segment", "bundle").applyInArrow(_add_up, _SEGMENT)
+    bundles = bundles.repartitionById(shuffle_partitions(docs.sparkSession), "segment")
     totals = bundles.groupBy("segment").applyInArrow(_add_up, _SEGMENT)
     with Scratch(docs.sparkSession) as scratch:
         for segment, *filled in pin(totals, scratch).toLocalIterator():
