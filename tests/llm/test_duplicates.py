@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from transfermart.llm import simhash
+from transfermart.llm.corpus import one_row_per_key, read_documents, row_key
 from transfermart.llm.covering_code import homes, syndromes
 from transfermart.llm.exact_dedup import DuplicateStore
 
@@ -60,3 +61,10 @@ def test_one_of_many_near_copies_stays(spark):
     rows = [(10 - number, f"{original} w{number}") for number in range(5)] + [(20, prose(2))] * 2
     kept = simhash.without_near_duplicates(documents(spark, rows))
     assert sorted(row.doc_id for row in kept.collect()) == [6, 20]
+
+
+def test_picking_the_survivors_shuffles_the_texts_once(sliced_finely, corpora, scratch, capsys):
+    sliced_finely.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = read_documents(sliced_finely, corpora["odd"])
+    one_row_per_key(docs, scratch.pin(docs.select(row_key()))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2, "one of the texts and one of the keys"

@@ -8,7 +8,7 @@ from transfermart.storage.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The type of `row_key`.
+# The type of `row_key`, as Parquet gives it back. Joining on two types would cost a shuffle.
 KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 # A run of white space that is anything but one blank.
@@ -63,7 +63,7 @@ def valid_text() -> Column:
 
 def row_key() -> Column:
     """What results are joined back to documents on, since ids may repeat or be null."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("key")
+    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).cast(KEY).alias("key")
 
 
 def words(texts: Column, pattern: str = WORD) -> Column:
