@@ -278,7 +278,8 @@ def check_enriched(run: Run) -> DataFrame:
 @command("--warehouse", "--source --output")
 def check_drift(run: Run) -> DataFrame:
     """Count the enriched transfers that a full refresh would add, remove or change."""
-    return drift.drift_from_rebuild(run.warehouse.open(ENRICHED.name), run.history)
+    enriched = run.warehouse.open(ENRICHED.name)
+    return drift.drift_from_rebuild(enriched.read(), run.history, Leniency.of(enriched))
 
 
 @command("--warehouse", "--source --alert-since")

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import day_of
 from transfermart.functions.money import usd_total
 from transfermart.models.history import History
-from transfermart.models.valuation import Leniency
+from transfermart.models.valuation import STRICT, Leniency
 from transfermart.plans.enrichment import RUN_CUTOFFS, replay_incremental_runs
 from transfermart.schemas import TRANSFER_KEY
-from transfermart.storage.table import Table
 from transfermart.storage.warehouse import Warehouse
 
 
-def drift_from_rebuild(enriched: Table, history: History) -> DataFrame:
+def drift_from_rebuild(
+    enriched: DataFrame, history: History, leniency: Leniency = STRICT
+) -> DataFrame:
     """Per chain, day and kind of ``drift``, the events that a full refresh would change.
 
     An event is ``missing`` from the table, ``surplus`` in it, stored as an ``other_copy`` than the
     earliest, or ``revalued`` by prices or decimals that came later.
     """
     row = F.struct("block_timestamp", "inserted_at", "amount_usd")
-    stored = enriched.read().select(*TRANSFER_KEY, row.alias("stored"))
-    valued = history.valued_events("inserted_at", leniency=Leniency.of(enriched))
+    stored = enriched.select(*TRANSFER_KEY, row.alias("stored"))
+    valued = history.valued_events("inserted_at", leniency=leniency)
     rebuilt = valued.select(*TRANSFER_KEY, row.alias("rebuilt"))
     drift = (
         F.when(F.isnull("stored"), "missing")
@@ -48,4 +49,4 @@ def incremental_drift(
     """What incremental runs have left wrong, in events and USD, to tell when to refresh in full."""
     history = History.read(spark, data_dir)
     enriched = replay_incremental_runs(Warehouse.fresh(spark), history, cutoffs)
-    return drift_from_rebuild(enriched, history)
+    return drift_from_rebuild(enriched.read(), history)
