@@ -35,8 +35,9 @@ _MAP_STEPS_PER_LOGIT, _MAP_REACH = 2, 24
 _WEIGHT_RATE, _MAP_RATE, _LARGEST_STEP = 0.001, 0.002, 0.1
 _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# Adds up, for each of a byte's bits, the columns that the predictors have for it.
+# Adds up, for each of a byte's bits, the columns that the predictors have for it; and the way back.
 _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1)) / _STEPS_PER_LOGIT
+_BY_COLUMN = _BY_BIT.T.copy()
 
 
 class Stream:
@@ -118,7 +119,9 @@ class Mixer:
 
     def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool) -> tuple[float, "Mixer"]:
         """The bits that a block costs, and the mixer that has learnt from it."""
-        mixed = (inputs * self.weights.take(gates, axis=0)) @ _BY_BIT
+        products = self.weights.take(gates, axis=0)
+        products *= inputs
+        mixed = products @ _BY_BIT
         mixed.clip(-_MAP_REACH / _MAP_STEPS_PER_LOGIT, _MAP_REACH / _MAP_STEPS_PER_LOGIT, out=mixed)
         ranges = (np.rint(mixed * _MAP_STEPS_PER_LOGIT) + _MAP_REACH).astype(np.intp)
         surprise = 1 + np.exp(-(mixed + self.corrections.take(ranges)))
@@ -127,7 +130,9 @@ class Mixer:
             return bits, self
         errors = 1 - 1 / surprise
         is_gate = (gates == np.arange(_HISTORY, dtype=gates.dtype)[:, None]).astype(np.float32)
-        by_weight = is_gate @ (inputs * (errors @ _BY_BIT.T))
+        np.matmul(errors, _BY_COLUMN, out=products)
+        products *= inputs
+        by_weight = is_gate @ products
         by_range = np.bincount(ranges.ravel(), errors.ravel(), len(self.corrections))
         return bits, Mixer(
             self.weights + _step(_WEIGHT_RATE * by_weight),
@@ -152,7 +157,8 @@ def code_lengths(
     for part in slices(sizes, _SLICE_BYTES):
         first, bounds = int(begins[part.start]), ragged.offsets_of(sizes[part]).tolist()
         cells, gates = stream.cells(first, first + bounds[-1])
-        inputs = np.ascontiguousarray(table.take(cells).T).view(np.int8)
+        # Every cell is in range. Of the modes, this one spends least on making sure.
+        inputs = np.ascontiguousarray(table.take(cells, mode="wrap").T).view(np.int8)
         for block, owner, learn in zip(map(slice, bounds, bounds[1:]), owners[part], goes_on[part]):
             bits, learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
             totals[owner] += bits
