@@ -74,3 +74,12 @@ def test_unigram_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
     docs = documents(spark, odd_rows())
     few, many = (unigram_scores(docs, docs.where("doc_id > 20"), n).collect() for n in (0, 500))
     assert_same_rows(few, many)
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+def test_bytes_that_are_not_utf8_are_learnt_like_any(spark):
+    # These texts are made up and broken on purpose.
+    docs = documents(spark, [(n, prose(n)) for n in range(60)])
+    docs = docs.selectExpr("doc_id", "concat(text, string(X'20FFC32041E282')) AS text")
+    scores = lm_scoring.score(docs, lm_scoring.train(docs)).collect()
+    assert len(scores) == 60 and all(0 < row.bits_per_byte < 8 for row in scores)

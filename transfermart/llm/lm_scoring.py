@@ -108,8 +108,9 @@ def _warm_up_texts(texts: DataFrame, rows: int, count: int) -> pa.Array:
     one_in = max(rows // max(2 * count, 1), 10)
     drawn = F.pmod(F.xxhash64("text"), one_in) == 0
     fitting = texts.where(drawn & (F.octet_length("text") <= WARM_UP_TEXT_BYTES)).distinct()
-    chosen = fitting.orderBy(F.xxhash64("text")).limit(count)
-    return pa.array([row.text for row in chosen.collect()], pa.string())
+    # As Python strings, texts that are not UTF-8 would differ from those that were counted.
+    chosen = fitting.orderBy(F.xxhash64("text")).limit(count).select(F.col("text").cast("binary"))
+    return pa.array([row.text for row in chosen.collect()], pa.binary()).view(pa.string())
 
 
 def _count(slot_bits: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
