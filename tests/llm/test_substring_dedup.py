@@ -83,3 +83,14 @@ def test_documents_keep_their_layout_and_nulls_and_go_when_nothing_is_left(spark
     assert kept.dtypes == docs.dtypes
     expected = [(1, passage), (2, " Title\n\nend "), (4, None), (5, "")]
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
+
+
+def test_other_columns_of_any_type_come_through_unchanged(spark):
+    shared = prose(1, 20)
+    rows = [(1, shared), (2, f"own {shared}"), (3, shared), (4, None), (5, " \n")]
+    others = ["INTERVAL 2 YEARS AS cut", "map(doc_id, array(1)) AS matches", "7 AS document"]
+    docs = documents(spark, rows).selectExpr("*", *others)
+    kept = without_repeats(docs)
+    assert kept.dtypes == docs.dtypes
+    found = kept.selectExpr("doc_id", "text", "int(cut)", "matches[doc_id]", "document").collect()
+    assert sorted(found) == [(*row, 2, [1], 7) for row in (rows[0], (2, "own "), *rows[3:])]

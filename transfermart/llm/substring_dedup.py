@@ -32,7 +32,7 @@ from transfermart.llm import ragged
 from transfermart.llm.corpus import KEY, doc_id, pin, pin_result, row_key, text
 from transfermart.llm.fm_index import FMIndex
 from transfermart.llm.ragged import Words
-from transfermart.llm.tasks import Columns, map_chunks, map_groups
+from transfermart.llm.tasks import Columns, map_chunks, map_groups, with_mapped
 from transfermart.operators.joins import lookup
 from transfermart.storage.scratch import Scratch
 
@@ -72,15 +72,18 @@ def remove_repeats(
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with the texts of `remove_repeats`, less those that lost all their words."""
-    others = F.struct("*").withField("text", F.isnull("text")).alias("others")
+    """The documents with the texts of `remove_repeats`, less those that lost all their words.
+
+    A text that loses nothing stays as it is, even a null one, and so do all other columns.
+    """
     matches = _matches(docs, window, SHARD_PASSAGES, HOT_PASSAGES)
-    rows = lookup(docs.select(row_key(), others, text()), matches, ["key"]).drop("key")
-    cut = map_chunks(rows, _cut_out, _CUT, carry=["others"])
-    # Among the other columns, the text's place holds whether it was null.
-    restored = F.col("others").withField("text", F.when(~F.col("others.text"), F.col("text")))
-    kept = cut.where("n_removed = 0 OR n_removed < n_words")
-    return kept.select(restored.alias("document")).select("document.*")
+    rows = lookup(docs.select(row_key(), F.struct("*").alias("document")), matches, ["key"])
+    untouched, original = F.isnull("matches"), F.col("document.text")
+    to_cut = F.when(untouched, "").otherwise(original).alias("text")
+    rows = with_mapped(rows, "cut", [to_cut, "matches"], _cut_out, _CUT)
+    kept = rows.where(untouched | (F.col("cut.n_removed") < F.col("cut.n_words")))
+    left = F.when(untouched, original).otherwise(F.col("cut.text"))
+    return kept.select(F.col("document").withField("text", left).alias("kept")).select("kept.*")
 
 
 def _matches(docs: DataFrame, window: int, shard_passages: int, hot_passages: int) -> DataFrame:

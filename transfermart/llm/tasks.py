@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,29 @@ def map_chunks(
     return map_tasks(rows, each_chunk, StructType(fields).toNullable())
 
 
+def with_mapped(
+    rows: DataFrame,
+    name: str,
+    inputs: Sequence[Column | str],
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """Add as a struct of `schema` the row that `function` gives for each row of `inputs`.
+
+    All other columns stay in the JVM, so they may be of any size and type.
+    """
+    spark_schema, arrow_schema = _prepare(rows, schema)
+
+    def run(fields: pa.Array) -> pa.Array:
+        chunks = _chunks([pa.RecordBatch.from_struct_array(fields)])
+        results = [_record_batch(function(chunk), arrow_schema) for chunk in chunks]
+        return pa.concat_batches(results).to_struct_array()
+
+    # Unless so marked, the call is copied into each filter on its result and runs again there.
+    mapped = F.arrow_udf(run, spark_schema).asNondeterministic()
+    return rows.withColumn(name, mapped(F.struct(*inputs)))
+
+
 def map_tasks(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -98,7 +122,7 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if "text" in batch.schema.names:
             sizes = pc.binary_length(batch["text"]).to_numpy()
