@@ -54,3 +54,17 @@ def test_a_bounded_sample_of_labels_teaches_a_language_that_no_lexicon_has(spark
     labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS label")
     scores = toxicity.score(docs, toxicity.train(docs, labels, training_docs=80)).collect()
     assert {row.doc_id for row in scores if row.score >= 0.3} == set(range(0, 300, 4))
+
+
+def test_the_samples_stay_bounded_when_ids_are_null_or_shared(spark, monkeypatch):
+    sizes, telling_terms = [], toxicity._telling_terms
+
+    def counting(sample):
+        sizes.append(sample.count())
+        return telling_terms(sample)
+
+    monkeypatch.setattr(toxicity, "_telling_terms", counting)
+    docs = documents(spark, [((None, 1, n)[n % 3], prose(n % 250, 20)) for n in range(300)])
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id int, label int")
+    toxicity.train(docs, labels, training_docs=25)
+    assert sizes == [25, 25]

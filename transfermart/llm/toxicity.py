@@ -31,8 +31,8 @@ from transfermart.llm.toxicity_voters import Reading, Voters
 from transfermart.operators.joins import lookup
 from transfermart.storage.scratch import Scratch
 
-# Lexicons are mined from at most this many labelled ids, and the regression is fitted to at most
-# as many. The label model and the scores cover all documents.
+# Lexicons are mined from at most this many distinct labelled texts, and the regression is fitted to
+# at most as many distinct texts. The label model and the scores cover all documents.
 TRAINING_DOCS = 30_000
 
 # At most this many terms are mined, and at most this many are features.
@@ -65,20 +65,23 @@ def train(
     voters: Voters = Voters(),
     training_docs: int = TRAINING_DOCS,
 ) -> ToxicityModel:
-    """Learn from `docs` and the `agreed_labels`, of which there may be none."""
+    """Learn from `docs` and the `agreed_labels`, of which there may be none.
+
+    For mining and fitting, the copies of a text count as one, with the mean of their labels.
+    """
     texts = docs.select(doc_id(), valid_text())
     with Scratch(docs.sparkSession) as scratch:
         labels = pin(agreed_labels(labels), scratch)
-        mined = _telling_terms(_each_text_once(_sample(texts, labels, training_docs), scratch))
+        distinct = pin(_distinct_texts(texts, labels), scratch)
+        mined = _telling_terms(pin(_sample(texts, distinct.dropna(), training_docs), scratch))
         stems = [term for term in mined if term.endswith("*")]
         lexicons = {"mined_words": sorted(set(mined) - set(stems)), "mined_stems": stems}
         voters = replace(voters, lexicons={**voters.lexicons, **lexicons})
 
         votes = pin(_votes(texts, voters), scratch)
         label_model = _fit_label_model(votes, labels, len(voters.names))
-        ids = votes.select("doc_id").distinct().join(labels, "doc_id", "left")
-        drawn = _with_posteriors(_sample(texts, ids, training_docs), voters, label_model)
-        sample = _each_text_once(drawn, scratch)
+        drawn = _sample(texts, distinct, training_docs)
+        sample = pin(_with_posteriors(drawn, voters, label_model), scratch)
         terms = _telling_terms(sample)
         return ToxicityModel(voters, label_model, terms, *_regress(sample, voters, terms, scratch))
 
@@ -94,16 +97,23 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_chunks(docs.select(doc_id(), valid_text()), probability, "score double", ["doc_id"])
 
 
-def _sample(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``text`` and ``label`` of the `size` ids that hash lowest. Only those are broadcast."""
-    lot, id_count = F.pmod(F.xxhash64("doc_id"), 1 << 40), max(ids.count(), 1)
-    drawn = ids.where(lot < (1 << 40) * min(2 * size / id_count, 1)).orderBy(lot).limit(size)
-    drawn = F.broadcast(drawn.withColumnRenamed("doc_id", "drawn_id"))
-    return texts.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select("text", "label")
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``text_hash`` with the mean ``label`` of its copies, null if none has one."""
+    hashes = texts.select("doc_id", _text_hash())
+    labelled = lookup(hashes, labels, ["doc_id"], scatter_by=["text_hash"])
+    return labelled.groupBy("text_hash").agg(F.avg("label").alias("label"))
 
 
-def _each_text_once(sample: DataFrame, scratch: Scratch) -> DataFrame:
-    return pin(sample.groupBy("text").agg(F.avg("label").alias("label")), scratch)
+def _sample(texts: DataFrame, distinct: DataFrame, size: int) -> DataFrame:
+    """``text`` and ``label`` of `size` of the `distinct` texts. Only their hashes are broadcast."""
+    lot, count = F.pmod("text_hash", 1 << 40), max(distinct.count(), 1)
+    drawn = distinct.where(lot < (1 << 40) * min(2 * size / count, 1)).orderBy(lot).limit(size)
+    copies = texts.select("text", _text_hash()).join(F.broadcast(drawn), "text_hash")
+    return copies.select("text", "label").distinct()
 
 
 def _with_posteriors(sample: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
