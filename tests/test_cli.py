@@ -88,7 +88,8 @@ def test_responses_may_land_as_json_lines(run, spark, warehouse, data_dirs, tmp_
 def test_a_silent_stage_or_hour_is_a_failed_command(run, warehouse, data_dirs):
     assert run("scheduled-run --source {source} --warehouse {warehouse} --until 2025-03-17") == 1
     assert run("record-health --warehouse {warehouse} --alert-since 2025-03-14") == 1
-    assert run("record-health --warehouse {warehouse} --alert-since 2025-04-01") == 0
+    # The feed ends in March, so it has been silent ever since.
+    assert run("record-health --warehouse {warehouse} --alert-since 2025-04-01") == 1
     health = warehouse.read("ingest_health")
     assert_matches_sql(health, data_dirs["odd"], sql_spec("ingest_health_hourly"))
 

@@ -10,6 +10,7 @@ from tests.rows import TOKEN, at, frame, history, log_text, price, transfer
 from transfermart.cli import main
 from transfermart.plans.documentation import write_catalogue
 from transfermart.plans.enrichment import build_enriched
+from transfermart.plans.ingest import ingest_messages
 from transfermart.plans.monitoring import Alert
 from transfermart.plans.schedule import scheduled_run
 from transfermart.plans.setup import set_up_warehouse
@@ -83,3 +84,11 @@ def test_the_catalogue_describes_every_relation_after_a_rebuild(spark, warehouse
     entries = write_catalogue(warehouse).read().collect()
     assert len({entry.relation_description for entry in entries}) == 6
     assert all(entry.description for entry in entries)
+
+
+def test_health_passes_while_messages_arrive_and_fails_once_they_stop(spark, warehouse, tmp_path):
+    rows = [(n, at(time), log_text()) for n, time in enumerate(["01 08:10", "01 10:45"])]
+    ingest_messages(warehouse, frame(spark, "log_messages", rows))
+    command = ["record-health", "--warehouse", str(tmp_path / "warehouse"), "--alert-since"]
+    times = ("01 09:00", "01 10:00", "01 10:30", "01 11:00")
+    assert [main([*command, at(time).isoformat()], spark) for time in times] == [1, 0, 0, 1]

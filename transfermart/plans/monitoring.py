@@ -91,9 +91,15 @@ def record_ingest_health(warehouse: Warehouse, outcomes: DataFrame) -> Table:
 
 
 def require_health(health: Table, since: datetime) -> None:
-    """Raise an `Alert` if a recorded hour from `since` on was silent or had too many rejects."""
-    alerts = health.read().where((F.col("hour") >= instant(since)) & (F.col("alert") != "ok"))
-    count, latest = alerts.agg(F.count("*"), F.max(F.struct("hour", "alert"))).first()
+    """Raise an `Alert` if an hour from that of `since` on was silent or had too many rejects.
+
+    A feed that has stopped leaves no more hours to record, so finding none is an alert as well.
+    """
+    watched = health.read().where(F.col("hour") >= clock_hour(instant(since)))
+    alert = F.when(F.col("alert") != "ok", F.struct("hour", "alert"))
+    recorded, count, latest = watched.agg(F.count("*"), F.count(alert), F.max(alert)).first()
+    if not recorded:
+        raise Alert(f"no message has been recorded since {since}")
     if count:
         raise Alert(f"{count} hours have an alert; the last is {latest.hour}: {latest.alert}")
 
