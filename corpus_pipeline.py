@@ -6,12 +6,17 @@ text is empty, a long one is processed whole, a null id comes after all others,
 stays empty. Repeated rows fare alike, except that both stages that drop copies keep only one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.llm import exact_dedup, packing, quality_rules, simhash, substring_dedup
 from transfermart.llm.corpus import pin, pin_result, read_documents
 from transfermart.llm.queries import training_pieces
+from transfermart.llm.resuming import run_stages
+from transfermart.session import build_session
 from transfermart.storage.scratch import Scratch
 
 
@@ -60,3 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = pin(stage(spark, docs, sf_dir), scratch, replacing=docs)
         return pin_result(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Keep every stage's result, carry on after the last finished one, and list their rows."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="shared folder for the stages' results")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    args = parser.parse_args(argv)
+    spark = spark or build_session(args.master)
+    for name, folder in run_stages(spark, STAGES, args.source, args.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
