@@ -97,6 +97,16 @@ def test_the_command_writes_the_result_of_a_query(spark, corpora, tmp_path):
     CHECKS["quality_verdicts"](spark.read.parquet(places[-1]).collect(), corpora["odd"])
 
 
+@pytest.mark.parametrize("case", [("odd",)])
+def test_the_command_packs_the_same_pieces(case, results, spark, corpora, tmp_path, capsys):
+    places = ["--source", corpora["odd"], "--output", str(tmp_path)]
+    corpus_pipeline.main(places, spark.newSession())
+    names, counts, folders = zip(*map(str.split, capsys.readouterr().out.splitlines()))
+    pieces, expected = spark.read.parquet(folders[-1]).collect(), results[case].result()
+    assert names == tuple(STAGES) and int(counts[-1]) == len(expected)
+    assert_same_rows([row[:5] for row in pieces], [row[:5] for row in expected])
+
+
 def test_results_survive_lost_shuffle_files(spark, corpora):
     environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
 
