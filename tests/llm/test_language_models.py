@@ -1,15 +1,17 @@
 """The context-mixing model is a probability distribution, and it learns."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, odd_rows, prose, texts_in
-from transfermart.llm import context_mixing, lm_scoring
+from tests.llm.corpora import documents, lowered, odd_rows, prose, texts_in, words_of
+from transfermart.llm import context_mixing, lm_scoring, ragged
 from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
 from transfermart.llm.corpus import read_documents
-from transfermart.llm.unigram import unigram_scores
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,8 @@ def unseen(corpora) -> list[str]:
 
 def bits_of(texts: list[str] | pa.Array, model, mixer: Mixer | None = None) -> np.ndarray:
     stream = Stream(pa.array(texts) if isinstance(texts, list) else texts, model.slot_bits)
-    return code_lengths(stream, model.table, mixer or model.mixer)[0]
+    bits, _ = code_lengths(stream, model.table, mixer or model.mixer)
+    return ragged.sums(bits, stream.offsets, np.float64)
 
 
 def test_the_tables_hold_the_counts_of_all_training_texts(model, corpora):
@@ -41,7 +44,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
         stream.data[5] = byte
         cells, gates = stream.cells(5, 6)
         inputs = np.ascontiguousarray(model.table.take(cells).T).view(np.int8).astype(np.float32)
-        total += 2 ** -model.mixer.read(inputs, gates, learn=False)[0]
+        total += 2 ** -model.mixer.read(inputs, gates, learn=False)[0].item()
     assert total == pytest.approx(1, abs=1e-4)
 
 
@@ -70,10 +73,40 @@ def test_without_training_a_byte_costs_eight_bits(spark):
     assert_same_rows(scores.select("n_bytes", "bits_per_byte").collect(), [(4, 8.0), (1, 8.0)])
 
 
-def test_unigram_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
     docs = documents(spark, odd_rows())
-    few, many = (unigram_scores(docs, docs.where("doc_id > 20"), n).collect() for n in (0, 500))
-    assert_same_rows(few, many)
+    models = (lm_scoring.train(docs.where("doc_id > 20"), 12, frequent_words=n) for n in (0, 500))
+    assert_same_rows(*(lm_scoring.score(docs, model).collect() for model in models))
+
+
+def test_each_word_is_priced_by_the_mixer_and_by_its_repeated_uses(spark, model, unseen, corpora):
+    training = [words_of(lowered(x)) for doc_id, x in texts_in(corpora["sf0.01"]) if doc_id >= 50]
+    counts = Counter(word for words in training for word in words)
+    total, ending = counts.total(), (len(training) + 0.5) / (counts.total() + len(training) + 1)
+
+    def word_by_word(text: str) -> float:
+        stream, words = Stream(pa.array([text]), model.slot_bits), words_of(lowered(text))
+        left, bits = code_lengths(stream, model.table, model.mixer)[0].astype(float), 0.0
+        for place, word in enumerate(words, 1):
+            own, left = np.split(left, [len(word.encode()) + 1])
+            mixed, after = 2 ** -own.sum(), ending if place == len(words) else 1 - ending
+            listed = (max(counts[word] - 1, 0) * after + len(counts) * mixed) / total
+            bits -= math.log2(mixed + model.unigrams.summary.weight * (listed - mixed))
+        return bits + left.sum()
+
+    rows = list(enumerate(["", "The", " ", "never-seen-before", *unseen[:10]]))
+    scores = lm_scoring.score(documents(spark, rows), model).select("doc_id", "bits").collect()
+    assert dict(scores) == pytest.approx({n: word_by_word(text) for n, text in rows}, rel=1e-6)
+
+
+def test_the_word_counts_take_over_where_the_tables_are_crowded(spark, model):
+    docs = documents(spark, [(n, prose(n, 500, 20_000)) for n in range(400)])
+    scrambled = "array_join(transform(split(text, ' '), word -> left(md5(word), 12)), ' ') AS text"
+    docs = docs.selectExpr("doc_id", scrambled)
+    crowded = lm_scoring.train(docs.where("doc_id >= 10"), most_slot_bits=12)
+    assert model.unigrams.summary.weight < 0.5 < crowded.unigrams.summary.weight
+    scores = lm_scoring.score(docs.where("doc_id < 10"), crowded).collect()
+    assert len(scores) == 10 and all(row.bits < row.mixer_bits / 2 for row in scores)
 
 
 @pytest.mark.filterwarnings("error::RuntimeWarning")

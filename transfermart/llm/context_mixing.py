@@ -11,6 +11,7 @@ four bits, so that two lookups serve a byte.
 """
 
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # Adds up, for each of a byte's bits, the columns that the predictors have for it; and the way back.
 _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1)) / _STEPS_PER_LOGIT
 _BY_COLUMN = _BY_BIT.T.copy()
+_BY_BYTE = np.ones(8, np.float32)
 
 
 class Stream:
@@ -47,10 +49,16 @@ class Stream:
         words = Words.of(pc.ascii_lower(texts))
         spaced = pc.binary_join(ragged.as_lists(words.values, words.offsets), " ")
         data, offsets = ragged.from_binary(pc.binary_join_element_wise(spaced, "", chr(_END)))
-        self.offsets, self._slot_bits = offsets, slot_bits
+        self.words, self.offsets, self._slot_bits = words, offsets, slot_bits
         self._padded = np.concatenate([np.full(_HISTORY, _END, np.uint8), data])
         self.data = self._padded[_HISTORY:]
 
+    def by_word(self, values: np.ndarray) -> np.ndarray:
+        """Add up the bytes' `values` for each word, with the blank or end that follows it."""
+        wordless = self.offsets[:-1][self.words.counts == 0]
+        sizes = pc.binary_length(self.words.values).to_numpy() + 1
+        return ragged.sums(np.delete(values, wordless), ragged.offsets_of(sizes), np.float64)
+
     def count_into(self, counts: np.ndarray) -> None:
         """Add each nibble to its cell in the flat tables of all predictors."""
         size, one = len(self.data), counts.dtype.type(1)
@@ -117,15 +125,15 @@ class Mixer:
         default_factory=lambda: np.zeros(2 * _MAP_REACH + 1, np.float32)
     )
 
-    def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool) -> tuple[float, "Mixer"]:
-        """The bits that a block costs, and the mixer that has learnt from it."""
+    def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool) -> tuple[np.ndarray, Self]:
+        """The bits that each byte of a block costs, and the mixer that has learnt from it."""
         products = self.weights.take(gates, axis=0)
         products *= inputs
         mixed = products @ _BY_BIT
         mixed.clip(-_MAP_REACH / _MAP_STEPS_PER_LOGIT, _MAP_REACH / _MAP_STEPS_PER_LOGIT, out=mixed)
         ranges = (np.rint(mixed * _MAP_STEPS_PER_LOGIT) + _MAP_REACH).astype(np.intp)
         surprise = 1 + np.exp(-(mixed + self.corrections.take(ranges)))
-        bits = float(np.log2(surprise).sum())
+        bits = np.log2(surprise) @ _BY_BYTE
         if not learn:
             return bits, self
         errors = 1 - 1 / surprise
@@ -143,7 +151,7 @@ class Mixer:
 def code_lengths(
     stream: Stream, table: np.ndarray, start: Mixer, keep_learning: bool = False
 ) -> tuple[np.ndarray, Mixer]:
-    """The bits of each text under a `table` of `stretches`, and the mixer at the end.
+    """The bits of each byte under a `table` of `stretches`, and the mixer at the end.
 
     Every text begins with the mixer `start`, so that its bits do not depend on its neighbours,
     unless the mixer is to `keep_learning` from one text to the next.
@@ -153,17 +161,17 @@ def code_lengths(
     begins = stream.offsets[owners] + BLOCK_BYTES * ragged.ranges(np.zeros_like(counts), counts)
     sizes = np.diff(begins, append=stream.offsets[-1])
     goes_on = (begins + sizes < stream.offsets[owners + 1]) | keep_learning
-    totals, mixer = np.zeros(len(counts)), start
+    bits, mixer = np.empty(len(stream.data), np.float32), start
     for part in slices(sizes, _SLICE_BYTES):
         first, bounds = int(begins[part.start]), ragged.offsets_of(sizes[part]).tolist()
         cells, gates = stream.cells(first, first + bounds[-1])
         # Every cell is in range. Of the modes, this one spends least on making sure.
         inputs = np.ascontiguousarray(table.take(cells, mode="wrap").T).view(np.int8)
-        for block, owner, learn in zip(map(slice, bounds, bounds[1:]), owners[part], goes_on[part]):
-            bits, learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
-            totals[owner] += bits
+        own = bits[first:]
+        for block, learn in zip(map(slice, bounds, bounds[1:]), goes_on[part]):
+            own[block], learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
             mixer = learnt if learn else start
-    return totals, mixer
+    return bits, mixer
 
 
 def _step(gradient: np.ndarray) -> np.ndarray:

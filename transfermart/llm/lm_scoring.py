@@ -1,8 +1,12 @@
 """Training the context-mixing model on a corpus, and scoring documents with it.
 
+Every byte goes through the mixer. Its hashed tables are broadcast, so their size has a bound. What
+they cannot hold of a large corpus is kept by the `Unigrams`, a distributed table without any bound,
+which then corrects the mixer's probability of each word.
+
 A null text is empty, and a long one is read whole in slices. Repeated rows are counted as often as
-they occur and get equal scores. Ids, null or not, are only passed on. An empty table gives no rows,
-and further columns are ignored.
+they occur and get equal scores, but for rounding. Ids, null or not, are only passed on. An empty
+table gives no rows, and further columns are ignored.
 """
 
 import math
@@ -17,8 +21,9 @@ from pyspark.sql import functions as F
 
 from transfermart.llm import ragged
 from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
-from transfermart.llm.corpus import doc_id, pin, row_key, text
+from transfermart.llm.corpus import doc_id, pin, text
 from transfermart.llm.tasks import Columns, map_chunks, map_tasks
+from transfermart.llm.unigram import FREQUENT_WORDS, PARTIAL_FIGURES, Unigrams
 from transfermart.session import shuffle_partitions
 from transfermart.storage.scratch import Scratch
 
@@ -26,8 +31,8 @@ from transfermart.storage.scratch import Scratch
 # Every further bit doubles it. All text is counted at any size; only more contexts share a row.
 MOST_SLOT_BITS = 18
 
-# Scoring learns the mixer on every text. Its starting point is learnt on at most this many training
-# texts of at most this many bytes.
+# Scoring learns the mixer on every text. Its starting point, and how much the word counts weigh
+# beside it, are learnt on at most this many training texts of at most this many bytes.
 WARM_UP_TEXTS, WARM_UP_TEXT_BYTES = 256, 8192
 
 _FEWEST_SLOT_BITS = 12
@@ -45,17 +50,21 @@ _FLUSH_BYTES = 1 << 29
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' tables, with ``2 ** slot_bits`` rows each, and the mixer to start from."""
+    """The predictors' tables of ``2 ** slot_bits`` rows each, the first mixer, and word counts."""
 
     table: np.ndarray
     slot_bits: int
     mixer: Mixer
+    unigrams: Unigrams
 
 
 def train(
-    docs: DataFrame, most_slot_bits: int = MOST_SLOT_BITS, warm_up_texts: int = WARM_UP_TEXTS
+    docs: DataFrame,
+    most_slot_bits: int = MOST_SLOT_BITS,
+    warm_up_texts: int = WARM_UP_TEXTS,
+    frequent_words: int = FREQUENT_WORDS,
 ) -> LanguageModel:
-    """Count every context of every text. Without any text, each byte costs eight bits.
+    """Count every context and word of every text. Without any text, each byte costs eight bits.
 
     Each task counts into tables of its own and sends the filled cells, segment by segment, to be
     added up. A frequent context therefore costs one number per task.
@@ -79,27 +88,35 @@ def train(
             cells = slice(segment * _SEGMENT_CELLS, (segment + 1) * _SEGMENT_CELLS)
             counts = _spread_out(*filled)
             table[cells], unseen[cells] = stretches(counts), stretches(counts - unseen[cells])
-    _, mixer = code_lengths(sample, unseen, Mixer(), keep_learning=True)
-    return LanguageModel(table, slot_bits, mixer)
+    bits, mixer = code_lengths(sample, unseen, Mixer(), keep_learning=True)
+    unigrams = Unigrams.of(texts, frequent_words).fitted_to(sample.words, sample.by_word(bits))
+    return LanguageModel(table, slot_bits, mixer, unigrams)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``key``, ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``.
+    """``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
-    Bytes are those of the `Stream`, so an empty text has one, its end. Nothing is shuffled.
+    Bytes are those of the `Stream`, so an empty text has one, its end. ``mixer_bits`` are those of
+    the mixer alone; for the other columns see `Unigrams.complete`. Only rare words are shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    bounded = model.table, model.slot_bits, model.mixer, model.unigrams.summary
+    shared = docs.sparkSession.sparkContext.broadcast(bounded)
 
     def cost(chunk: pa.RecordBatch) -> Columns:
-        stream = Stream(chunk["text"], shared.value.slot_bits)
-        bits, _ = code_lengths(stream, shared.value.table, shared.value.mixer)
-        return [np.diff(stream.offsets), bits]
-
-    rows = docs.select(row_key(), doc_id(), text())
-    return map_chunks(rows, cost, "n_bytes long, bits double", ["key", "doc_id"]).select(
+        table, slot_bits, mixer, summary = shared.value
+        stream = Stream(chunk["text"], slot_bits)
+        bits, _ = code_lengths(stream, table, mixer)
+        of_words = summary.partial_figures(stream.words, stream.by_word(bits))
+        return [np.diff(stream.offsets), ragged.sums(bits, stream.offsets, np.float64), *of_words]
+
+    schema = f"n_bytes long, mixer_bits double, {PARTIAL_FIGURES}"
+    rows = map_chunks(docs.select(doc_id(), text()), cost, schema, ["doc_id"])
+    total = F.col("mixer_bits") - F.col("saved_bits")
+    return model.unigrams.complete(rows).select(
         "*",
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
-        (F.col("bits") * -math.log10(2)).alias("log10_probability"),
+        total.alias("bits"),
+        (total / F.col("n_bytes")).alias("bits_per_byte"),
+        (total * -math.log10(2)).alias("log10_probability"),
     )
 
 

@@ -20,9 +20,7 @@ from transfermart.llm import (
     toxicity,
 )
 from transfermart.llm.corpus import in_fold, pin_result, read_documents, read_labels, single_spaced
-from transfermart.llm.unigram import unigram_scores
 from transfermart.llm.vocabulary import Vocabulary, tokenizer_file
-from transfermart.operators.joins import lookup
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
@@ -53,18 +51,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under context mixing, beside that under word unigrams."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 5)
-    base = unigram_scores(docs, docs.where(~held_out))
-    base = base.withColumnRenamed("log10_probability", "base_score")
-    mixed = lm_scoring.score(docs, lm_scoring.train(docs.where(~held_out)))
-    return lookup(mixed, base, ["key"]).select(
+    return lm_scoring.score(docs, lm_scoring.train(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         "train_tokens",
-        "base_score",
+        F.col("unigram_log10").alias("base_score"),
         F.col("log10_probability").alias("score"),
         "bits_per_byte",
+        "n_bytes",
+        "mixer_bits",
     )
 
 

@@ -1,101 +1,162 @@
-"""An exact word-unigram model, the yardstick for better language models.
+"""Exact word counts: the part of the language model that grows with the corpus without bound.
 
-A text's tokens are its words, with A-Z in lower case, and then one end token. The vocabulary grows
-with the corpus, so it stays a table: only its most frequent words are broadcast, and all others
-are joined.
+They serve twice. As a unigram model over a text's words, with A-Z in lower case, and one end token,
+they are the yardstick for better models. As a dictionary, they correct the probability that a
+byte-level model gives each word, where its short or crowded contexts cannot tell words apart.
+
+The counts stay a table: only the most frequent words are broadcast, and all others are joined.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.llm import ragged
-from transfermart.llm.corpus import pin, pin_result, row_key, text
+from transfermart.llm.corpus import pin, pin_result, text
 from transfermart.llm.ragged import Words
-from transfermart.llm.tasks import Columns, map_chunks, map_tasks, summed
+from transfermart.llm.tasks import Columns, map_tasks, summed
 from transfermart.operators.joins import lookup
 from transfermart.storage.scratch import Scratch
 
 SMOOTHING = 0.5
 
+# The weights that the dictionary may get beside the byte-level model, from 1/1025 to 32/33.
+_WEIGHTS = [1 / (1 + 2**power) for power in range(10, -6, -1)]
+
 # At most this many words, of at most this many bytes each, are broadcast.
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 250_000, 32
 
+# What the frequent words add to a text's figures, and the words that are left to be joined.
+PARTIAL_FIGURES = (
+    "n_tokens long, known long, logs double, gain double,"
+    " rare array<struct<word: binary, odds: float>>"
+)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What each task is told: totals, the `frequent` words' counts, the dictionary's `weight`."""
+
+    texts: int
+    words: int
+    distinct_words: int
+    frequent: pa.Table
+    weight: float = 0.5
+
+    @property
+    def byte_share(self) -> float:
+        """The probability left to the byte-level model: its own, and that of all first uses.
+
+        A word's first use is withheld from the dictionary, or junk would predict itself.
+        """
+        return 1 - self.weight * (self.words - self.distinct_words) / max(self.words, 1)
+
+    def partial_figures(self, words: Words, bits: np.ndarray) -> Columns:
+        """The `PARTIAL_FIGURES`, given the `bits` of each word with the blank or end after it."""
+        values, odds = words.values.cast(pa.binary()), self._odds(words, bits)
+        counts = self.frequent["count"].take(pc.index_in(values, self.frequent["word"]))
+        is_frequent, counts = np.asarray(counts.is_valid()), counts.drop_null().to_numpy()
+        offsets = ragged.offsets_of(is_frequent)[words.offsets]
+        with np.errstate(divide="ignore"):
+            gains = np.logaddexp(0, odds[is_frequent] + np.log(counts - 1))
+        rare = [values.filter(~is_frequent), odds[~is_frequent]]
+        return [
+            words.counts + 1,
+            np.diff(offsets),
+            *(ragged.sums(x, offsets, np.float64) for x in (np.log10(counts + SMOOTHING), gains)),
+            ragged.as_lists(
+                pa.StructArray.from_arrays(rare, ["word", "odds"]), words.offsets - offsets
+            ),
+        ]
 
-def unigram_scores(
-    docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS
-) -> DataFrame:
-    """Score `docs` by the token counts of `training`, in one row per distinct ``key``.
+    def _odds(self, words: Words, bits: np.ndarray) -> np.ndarray:
+        """The natural log-odds of one use in the dictionary against the byte-level model."""
+        ending = (self.texts + SMOOTHING) / (self.words + self.texts + 2 * SMOOTHING)
+        one_use = self.weight / max(self.words, 1) / self.byte_share
+        odds = bits * math.log(2) + math.log(one_use * (1 - ending))
+        odds[words.offsets[1:][words.counts > 0] - 1] += math.log(ending / (1 - ending))
+        return odds.astype(np.float32)
 
-    Gives ``n_tokens``, ``n_known`` of them seen in training, all ``train_tokens``, and the
-    ``log10_probability`` under additive smoothing with one class for all unseen tokens.
-    """
-    with Scratch(docs.sparkSession) as scratch:
-        counted = map_tasks(training.select(text()), _count_words, "word binary, count long")
-        vocabulary = pin(counted.groupBy("word").agg(F.sum("count").alias("count")), scratch)
+
+@dataclass(frozen=True)
+class Unigrams:
+    """The table of every ``word`` and its ``count``, kept in the shared folder, and a summary."""
+
+    counts: DataFrame
+    summary: Summary
+
+    @classmethod
+    def of(cls, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Self:
+        """Count all words of all texts."""
+        counted = map_tasks(docs.select(text()), _count_words, "word binary, count long")
+        counts = pin_result(counted.groupBy("word").agg(F.sum("count").alias("count")))
         # There are no more distinct counts than the square root of twice the tokens.
-        spectrum = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        ends = training.count()
-        train_tokens = sum(count * words for count, words in spectrum) + ends
-        classes = sum(words for _, words in spectrum) + (ends > 0) + 1
-
-        frequent = _frequent(vocabulary, spectrum, frequent_words)
-        heads = _score_frequent(docs, frequent)
-        heads = pin(heads.withColumn("row", F.monotonically_increasing_id()), scratch)
-        rare = lookup(heads.select("row", F.explode("rare").alias("word")), vocabulary, ["word"])
-        tails = rare.groupBy("row").agg(
-            F.count("count").alias("known"),
-            F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("logs"),
-        )
-        rows = heads.alias("head").join(tails.alias("tail"), "row", "left")
-        known, logs = (F.col(f"head.{x}") + F.zeroifnull(f"tail.{x}") for x in ("known", "logs"))
-        all_logs = logs + math.log10(ends + SMOOTHING)
-        divisors = F.col("n_tokens") * math.log10(train_tokens + SMOOTHING * classes)
-        scores = rows.select(
-            "key",
-            "n_tokens",
-            (known + int(ends > 0)).alias("n_known"),
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (all_logs - divisors).alias("log10_probability"),
+        spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        uses, words = np.array(spectrum, np.int64).reshape(-1, 2).T
+        too_few = int(uses[np.cumsum(words) > frequent_words].max(initial=0))
+        chosen = (F.col("count") > too_few) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
+        frequent = counts.where(chosen).toArrow().combine_chunks()
+        return cls(counts, Summary(docs.count(), int(uses @ words), int(words.sum()), frequent))
+
+    def fitted_to(self, words: Words, bits: np.ndarray) -> Self:
+        """Choose the weight that would shorten a bounded sample most, had it not been counted."""
+        own = pa.table(pc.value_counts(words.values.cast(pa.binary())).flatten(), ["word", "own"])
+        used = self.counts.join(F.broadcast(self.counts.sparkSession.createDataFrame(own)), "word")
+        elsewhere = used.where("count > own").selectExpr("word", "count - own AS count").toArrow()
+
+        def gain(weight: float) -> float:
+            candidate = replace(self.summary, frequent=elsewhere, weight=weight)
+            *_, gains, _ = candidate.partial_figures(words, bits)
+            return gains.sum() + len(bits) * math.log(candidate.byte_share)
+
+        return replace(self, summary=replace(self.summary, weight=max(_WEIGHTS, key=gain)))
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Join the rare words, and put whole figures in place of the rows' `PARTIAL_FIGURES`.
+
+        These are ``n_tokens``, ``n_known`` of them seen in training, all ``train_tokens``, the
+        ``unigram_log10`` probability under additive smoothing with one class for all unseen tokens,
+        and the ``saved_bits`` by which the dictionary shortens the text, which may be negative.
+        """
+        summary = self.summary
+        has_ends, tokens = int(summary.texts > 0), summary.words + summary.texts
+        divisor = math.log10(tokens + SMOOTHING * (summary.distinct_words + has_ends + 1))
+
+        def whole(name: str) -> Column:
+            return F.col(name) + F.zeroifnull(f"rare_{name}")
+
+        logs = whole("logs") + math.log10(summary.texts + SMOOTHING)
+        gain = whole("gain") + (F.col("n_tokens") - 1) * math.log(summary.byte_share)
+        with Scratch(rows.sparkSession) as scratch:
+            heads = pin(rows.withColumn("row", F.monotonically_increasing_id()), scratch)
+            return pin_result(
+                heads.join(self._rare_figures(heads), "row", "left").select(
+                    *rows.drop("known", "logs", "gain", "rare").columns,
+                    (whole("known") + has_ends).alias("n_known"),
+                    F.lit(tokens).cast("long").alias("train_tokens"),
+                    (logs - F.col("n_tokens") * divisor).alias("unigram_log10"),
+                    (gain / math.log(2)).alias("saved_bits"),
+                )
+            )
+
+    def _rare_figures(self, heads: DataFrame) -> DataFrame:
+        rare = lookup(heads.select("row", F.inline("rare")), self.counts, ["word"])
+        # The logarithm is null, and the word gains nothing, unless it was used twice or more.
+        odds = F.col("odds") + F.log(F.col("count") - 1)
+        return rare.groupBy("row").agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_logs"),
+            F.sum(F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds)))).alias("rare_gain"),
         )
-        return pin_result(scores.dropDuplicates(["key"]))
 
 
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     words = (Words.of(pc.ascii_lower(chunk["text"])).values for chunk in chunks)
     return summed(pc.value_counts(values).flatten() for values in words)
-
-
-def _frequent(vocabulary: DataFrame, spectrum: list[tuple[int, int]], most: int) -> pa.Table:
-    """The words above the lowest count that leaves no more than `most` of them."""
-    counts, words = np.array(spectrum, np.int64).reshape(-1, 2).T
-    too_low = int(counts[np.cumsum(words) > most].max(initial=0))
-    chosen = (F.col("count") > too_low) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    return vocabulary.where(chosen).toArrow()
-
-
-def _score_frequent(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """What the `frequent` words add to each text's figures, and its ``rare`` words."""
-    logs = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), logs))
-
-    def figures(chunk: pa.RecordBatch) -> Columns:
-        known_words, known_logs = shared.value
-        words = Words.of(pc.ascii_lower(chunk["text"]))
-        values = words.values.cast(pa.binary())
-        places = pc.index_in(values, known_words).fill_null(-1).to_numpy()
-        first_rare = ragged.offsets_of(places < 0)[words.offsets]
-        return [
-            words.counts + 1,
-            words.counts - np.diff(first_rare),
-            ragged.sums(known_logs[places], words.offsets, np.float64),
-            ragged.as_lists(values.filter(places < 0), first_rare),
-        ]
-
-    schema = "n_tokens long, known long, logs double, rare array<binary>"
-    return map_chunks(docs.select(row_key(), text()), figures, schema, carry=["key"])
