@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import at, frame
 from transfermart.operators.days import DayRange
 from transfermart.storage import table as stored_tables
-from transfermart.storage.files import Folder
+from transfermart.storage.files import Folder, OwnFolder
 from transfermart.storage.scratch import Scratch, cleaning_up, shared_folder
 from transfermart.storage.table import SchemaMismatch
 from transfermart.storage.versions import Progress, TableSpec
@@ -178,3 +178,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_published_folder_is_neither_replaced_nor_removed(spark, tmp_path):
+    first, second = (OwnFolder(spark, str(tmp_path), "draft") for _ in range(2))
+    first.publish_text("note", "first")
+    second.publish_text("note", "second")
+    shelf = Folder(spark, str(tmp_path / "shelf"))
+    first.publish(shelf, "book")
+    with pytest.raises(FileExistsError):
+        second.publish(shelf, "book")
+    first.remove()
+    assert Folder(spark, f"{shelf.path}/book").names() == ["note"]
+    assert (tmp_path / "shelf/book/note").read_text() == "first"

@@ -58,6 +58,13 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
+    def publish(self, parent: Folder, name: str) -> None:
+        """Make the folder appear whole as `name` in `parent`, where `remove` cannot reach it."""
+        target = parent._child(name)
+        self._fs.mkdirs(target.getParent())
+        if parent.has(name) or not self._fs.rename(self._path_class(self.path), target):
+            raise FileExistsError(f"{parent.path}/{name}")
+
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._path_class(self.path), True)
