@@ -10,10 +10,11 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
-from transfermart.llm import simhash
+from transfermart.llm import exact_dedup, simhash
 from transfermart.llm.corpus import one_row_per_key, read_documents, row_key
 from transfermart.llm.covering_code import homes, syndromes
 from transfermart.llm.exact_dedup import DuplicateStore
+from transfermart.storage.files import OwnFolder
 
 
 def verdicts(store: DuplicateStore) -> list:
@@ -29,6 +30,22 @@ def test_a_reopened_store_remembers_and_a_smaller_id_takes_over(spark, tmp_path)
     assert list(tmp_path.glob("progress/state/0/*/*.changelog")), "the state is kept in RocksDB"
 
 
+@pytest.mark.parametrize("step", [(OwnFolder, "publish"), (exact_dedup, "start_stream")])
+def test_a_named_delivery_counts_once_wherever_it_was_stopped(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    store, docs = DuplicateStore(spark, str(tmp_path)), documents(spark, [(1, "a"), (2, "a")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(*step, stop)
+        store.add(docs, name="_crawl/10:00")
+    for _ in range(2):
+        store.add(docs, name="_crawl/10:00")
+    store.add(documents(spark, [(3, "a")]), name="_crawl/11:00")
+    assert_same_rows(verdicts(store), [(n, 1, 3, n == 1) for n in (1, 2, 3)])
+    assert not list(tmp_path.glob("incoming*"))
+
+
 def test_texts_whose_digests_collide_are_told_apart(spark, tmp_path):
     store = DuplicateStore(spark, str(tmp_path), digest=lambda x: x.substr(1, 1).cast("binary"))
     store.add(documents(spark, [(1, "ab"), (2, "ac"), (3, "ab"), (4, "ac"), (5, "ad")]))

@@ -10,6 +10,7 @@ A null text is empty, a long one is compared whole, and a null id comes after al
 repeated rows, one is kept. An empty table gives no rows, and no further column gets in the way.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from transfermart.llm.corpus import (
 )
 from transfermart.operators.joins import lookup
 from transfermart.sources.tables import stream_files
+from transfermart.storage.files import Folder, OwnFolder
 from transfermart.storage.scratch import Scratch
 from transfermart.streaming.runner import MicroBatch, start_stream
 
@@ -40,23 +42,28 @@ def sha256(texts: Column) -> Column:
 class DuplicateStore:
     """All that was delivered so far, and the stream's state, in a `folder` that executors share.
 
-    Opening the folder again, with the same `digest` function, carries on where it was left.
+    Opening the folder again, with the same `digest` function, carries on where it was left. A store
+    has one writer at a time, and needs a file system that renames a folder all at once.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, digest: Callable[[Column], Column] = sha256
     ):
-        self._spark, self._digest = spark, digest
+        self._spark, self._folder, self._digest = spark, folder, digest
         self._texts, self._entries, self._progress = (
             f"{folder}/{part}" for part in ("texts", "entries", "progress")
         )
 
-    def add(self, docs: DataFrame, files_per_batch: int | None = None) -> None:
-        """Store a delivery, and run the stream until it has seen all that is stored."""
-        texts = docs.select(row_key(), single_spaced(text()).alias("text"))
-        stored = texts.withColumn("digest", self._digest(F.col("text")))
-        stored.write.parquet(self._texts, mode="append", compression="zstd")
+    def add(
+        self, docs: DataFrame, files_per_batch: int | None = None, name: str | None = None
+    ) -> None:
+        """Store a delivery whole or not at all, and run the stream over all that it has not seen.
 
+        A delivery is stored only once under its `name`, so a call that failed can be repeated.
+        Without a name, every call is a new delivery.
+        """
+        delivery = uuid.uuid4() if name is None else uuid.uuid5(uuid.NAMESPACE_URL, name)
+        self._store_once(docs, delivery.hex)
         arrivals = stream_files(self._spark, self._texts, _TEXTS, max_files=files_per_batch)
         entries = _located(arrivals).groupBy("digest").agg(
             F.count("*").alias("copies"), F.min("holder").alias("keeper")
@@ -69,7 +76,8 @@ class DuplicateStore:
         Of equal texts, exactly one row with the smallest id is kept, whichever came first. Null and
         empty texts are one group. Call `add` at least once before.
         """
-        stored = _located(self._spark.read.schema(_TEXTS).parquet(self._texts))
+        reader = self._spark.read.schema(_TEXTS)
+        stored = _located(reader.parquet(self._texts, recursiveFileLookup=True))
         # Copies only grow, so an entry's latest state is the one that has the most.
         logged = self._spark.read.parquet(self._entries).where("copies > 1")
         entries = logged.groupBy("digest").agg(F.max_by("keeper", "copies").alias("keeper"))
@@ -90,6 +98,19 @@ class DuplicateStore:
                 )
             )
 
+    def _store_once(self, docs: DataFrame, delivery: str) -> None:
+        deliveries = Folder(self._spark, self._texts)
+        if deliveries.has(delivery):
+            return
+        texts = docs.select(row_key(), single_spaced(text()).alias("text"))
+        stored = texts.withColumn("digest", self._digest(F.col("text")))
+        incoming = OwnFolder(self._spark, self._folder, "incoming")
+        try:
+            stored.write.parquet(incoming.path, compression="zstd")
+            incoming.publish(deliveries, delivery)
+        finally:
+            incoming.remove()
+
     def _log_entries(self, batch: MicroBatch) -> None:
         """A batch that is run again logs its entries again, which does no harm."""
         batch.rows.write.parquet(self._entries, mode="append")
