@@ -25,7 +25,7 @@ SYMBOLS = "#*$%&|<>"
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1_000.0
 
 # The host of a URL, or a bare name, without scheme, user, "www." and port.
-_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/@]*@)?(?:www\.)?([^/:?#]*)"
+_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/:?#]*)"
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,8 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Each document's `statistics`, its ``failed_rules``, its host's figures, and ``kept``.
 
     It is kept if it breaks no rule and its host is not rejected. The host comes from ``source``,
-    a URL or a name. Documents without a source have no host and answer only for themselves.
-    Repeated rows count as often as they occur.
+    a URL or a name. Where that is null or empty, or the column is missing, a document has no host
+    and answers only for itself. Repeated rows count as often as they occur.
     """
     with Scratch(docs.sparkSession) as scratch:
         checked = pin(statistics(docs), scratch).withColumn("failed_rules", _failed_rules(limits))
@@ -59,7 +59,8 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def passing(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
     rejected = judge(docs, limits).where("NOT kept").select(F.struct("key", "host").alias("row"))
-    rows = docs.select(F.struct(row_key(), _host()).alias("row"), F.struct("*").alias("document"))
+    row = F.struct(row_key(), _host(docs)).alias("row")
+    rows = docs.select(row, F.struct("*").alias("document"))
     return not_matching(rows, rejected, ["row"]).select("document.*")
 
 
@@ -69,7 +70,7 @@ def statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words under three-word windows that recur.
     """
-    content, rows = F.col("text"), docs.select(row_key(), _host(), text())
+    content, rows = F.col("text"), docs.select(row_key(), _host(docs), text())
     rows = with_parsed(rows, "words", words(content))
     rows = with_parsed(rows, "lines", F.filter(F.split(content, "\n"), lambda x: x.rlike(WORD)))
     rows = with_parsed(rows, "windows", _sorted_windows(F.col("words")))
@@ -112,8 +113,9 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(weight, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
 
 
-def _host() -> Column:
-    name = F.regexp_extract(F.lower(F.trim(F.col("source").cast("string"))), _HOST, 1)
+def _host(docs: DataFrame) -> Column:
+    source = F.col("source") if "source" in map(str.lower, docs.columns) else F.lit(None)
+    name = F.regexp_extract(F.lower(F.trim(source.cast("string"))), _HOST, 1)
     return F.nullif(name, F.lit("")).alias("host")
 
 
