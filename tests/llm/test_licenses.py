@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose
 from transfermart.llm.containment_join import containment_join
-from transfermart.llm.license_notices import NOTICES
+from transfermart.llm.license_notices import NOTICES, Notice
 from transfermart.llm.license_scan import BLOCK_WORDS, scan_licenses
 
 
@@ -34,6 +34,22 @@ def test_every_notice_is_found_whole_wherever_the_blocks_are_cut(spark):
         assert (notice.label, 1.0) in [found[:2] for found in row.notices]
 
 
+def test_a_notice_longer_than_a_block_is_found_and_widens_no_other(spark):
+    terms = prose(3, 250)
+    notices = [Notice("long", "", terms), Notice("short", "", "all rights reserved")]
+    texts = {f"{prose(1, at)} {terms} {prose(2, at)}": ["long"] for at in range(0, 900, 97)}
+    texts[f"all {prose(4, 100)} rights {prose(5, 100)} reserved"] = []
+    texts[f"{terms}. All rights reserved."] = ["long", "short"]
+    texts[terms[: len(terms) // 2]] = []
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))), notices=notices)
+    assert [row.labels for row in scanned.orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_names_are_found_without_any_notices(spark):
+    (row,) = scan_licenses(documents(spark, [(1, "The MIT License")]), notices=()).collect()
+    assert (row.labels, row.notices) == (["mit"], [])
+
+
 def test_a_reworded_notice_counts_and_a_mere_neighbour_does_not(spark):
     texts = {
         "// REDISTRIBUTION and use in source or binary form, with or without\n"

@@ -2,7 +2,7 @@
 
 Names must stand word for word. Notices are found although reworded, rewrapped or set in comment
 marks: a text is cut into blocks that overlap by half, and each block is joined with every notice of
-whose distinct words it holds enough.
+whose distinct words it holds enough. Long notices, such as whole licences, get longer blocks.
 
 A null or empty text has no findings, and a long one is scanned whole. Containment exactly at the
 threshold counts. Null ids and repeated rows get a row each. An empty table gives no rows, and
@@ -11,6 +11,7 @@ further columns are ignored.
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,22 +43,24 @@ def scan_licenses(
     ``mentions`` has the ``word`` and ``label`` of each place where a name stands. ``notices`` has,
     per label, the best ``containment`` and the first ``word`` of the first block that reaches it.
     ``labels`` are those of both, sorted. All three are empty for a text without findings.
+    For each notice, `block_words` is doubled until the notice fits into half a block.
     """
-    templates = [_tokens(notice.text) for notice in notices]
-    vocabulary = sorted(set().union(*templates, *(_tokens(x.keywords) for x in notices)))
+    by_size = _by_block_size(notices, block_words)
     rows = with_parsed(docs.select(doc_id(), text()), "words", words(ascii_lower(text()), WORD))
     digested = rows.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         _mentions(F.col("words"), names).alias("mentions"),
-        _blocks(F.col("words"), vocabulary, block_words).alias("blocks"),
+        *(_blocks(F.col("words"), by_size[size], size).alias(f"blocks_{size}") for size in by_size),
     )
     with Scratch(docs.sparkSession) as scratch:
         digested = pin(digested, scratch)
-        blocks = digested.select("row", F.inline("blocks"))
-        blocks = blocks.select(F.struct("row", "word", "tokens").alias("block"), "tokens")
-        found = _best_notices(containment_join(blocks, templates, containment), notices)
+        matches = (
+            _matches(digested.select("row", F.inline(f"blocks_{size}")), own, containment)
+            for size, own in by_size.items()
+        )
+        found = _best_notices(reduce(lambda some, more: some.union(more), matches))
         scanned = digested.join(found, "row", "left").select(
             "doc_id", "n_words", "mentions", F.coalesce("notices", F.array()).alias("notices")
         )
@@ -86,8 +89,22 @@ def _mentions_of(phrase: list[str], label: str, all_words: Column) -> Column:
     return F.when(possible, F.array_compact(F.transform(all_words, mention)))
 
 
-def _blocks(all_words: Column, vocabulary: list[str], block_words: int) -> Column:
+def _by_block_size(notices: Sequence[Notice], block_words: int) -> dict[int, list[Notice]]:
+    """A long block would let a short notice match words that stand far apart, so sizes differ."""
+    if block_words < 2:
+        raise ValueError("a block needs at least two words")
+    by_size = {block_words: []}
+    for notice in notices:
+        size, length = block_words, len(_tokens(notice.text))
+        while size // 2 < length:
+            size *= 2
+        by_size.setdefault(size, []).append(notice)
+    return by_size
+
+
+def _blocks(all_words: Column, notices: Sequence[Notice], block_words: int) -> Column:
     """Each block's first ``word``, and as ``tokens`` those of its words that some notice has."""
+    vocabulary = sorted({word for x in notices for word in _tokens(f"{x.keywords} {x.text}")})
     stride = block_words // 2
 
     def block(start: Column) -> Column:
@@ -98,12 +115,19 @@ def _blocks(all_words: Column, vocabulary: list[str], block_words: int) -> Colum
     return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
 
 
-def _best_notices(matches: DataFrame, notices: Sequence[Notice]) -> DataFrame:
+def _matches(blocks: DataFrame, notices: Sequence[Notice], containment: float) -> DataFrame:
+    """``row``, ``word``, ``label`` and ``containment`` of each notice in each block."""
+    blocks = blocks.select(F.struct("row", "word", "tokens").alias("block"), "tokens")
+    joined = containment_join(blocks, [_tokens(notice.text) for notice in notices], containment)
     template = F.col("template")
     keywords = F.lit([_tokens(x.keywords) for x in notices]).cast("array<array<string>>")[template]
     label = F.lit([notice.label for notice in notices]).cast("array<string>")[template]
-    best = F.max(F.struct("containment", -F.col("block.word"), "block.word")).alias("best")
-    confirmed = matches.where(F.size(F.array_except(keywords, "block.tokens")) == 0)
-    by_label = confirmed.groupBy("block.row", label.alias("label")).agg(best)
+    confirmed = joined.where(F.size(F.array_except(keywords, "block.tokens")) == 0)
+    return confirmed.select("block.row", "block.word", label.alias("label"), "containment")
+
+
+def _best_notices(matches: DataFrame) -> DataFrame:
+    best = F.max(F.struct("containment", -F.col("word"), "word")).alias("best")
+    by_label = matches.groupBy("row", "label").agg(best)
     finding = F.struct("label", "best.containment", "best.word")
     return by_label.groupBy("row").agg(F.sort_array(F.collect_list(finding)).alias("notices"))
