@@ -5,16 +5,19 @@ from functools import partial
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import TOKEN, at, frame, history, log_text, price, transfer
 from transfermart.cli import main
 from transfermart.plans.documentation import write_catalogue
 from transfermart.plans.enrichment import build_enriched
 from transfermart.plans.ingest import ingest_messages
-from transfermart.plans.monitoring import Alert
+from transfermart.plans.monitoring import FIRST_DELIVERIES, Alert, refresh_ingest_health
 from transfermart.plans.schedule import scheduled_run
 from transfermart.plans.setup import set_up_warehouse
+from transfermart.sources.tables import read_source
 from transfermart.sources.text_files import read_numbered_lines
+from transfermart.sql_specs import sql_spec
+from transfermart.storage.table import Table
 
 
 def test_a_failed_stage_is_logged_and_the_next_run_catches_up(spark, warehouse):
@@ -92,3 +95,48 @@ def test_health_passes_while_messages_arrive_and_fails_once_they_stop(spark, war
     command = ["record-health", "--warehouse", str(tmp_path / "warehouse"), "--alert-since"]
     times = ("01 09:00", "01 10:00", "01 10:30", "01 11:00")
     assert [main([*command, at(time).isoformat()], spark) for time in times] == [1, 0, 0, 1]
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_refreshed_health_equals_a_full_count_in_any_order(spark, warehouse, data_dirs, data):
+    messages = read_source(spark, data_dirs[data], "log_messages")
+    assert refresh_ingest_health(warehouse).read().isEmpty()
+    for part in range(2):
+        ingest_messages(warehouse, messages.where(f"pmod(xxhash64(message_id), 2) = {part}"))
+        health = refresh_ingest_health(warehouse)
+    assert_matches_sql(health.read(), data_dirs[data], sql_spec("ingest_health_hourly"))
+    assert health.version == refresh_ingest_health(warehouse).version
+
+
+def test_a_late_first_delivery_recounts_two_hours_even_after_a_stop(spark, warehouse, monkeypatch):
+    def land(*rows: tuple[int, str, str]) -> None:
+        messages = [(n, at(time), log_text(transactionHash=log)) for n, time, log in rows]
+        ingest_messages(warehouse, frame(spark, "log_messages", messages))
+
+    def stop(*_, **__):
+        raise OSError("made-up failure")
+
+    def noting(table: Table, hours: set):
+        opened.update(hours)
+        return read_hours(table, hours)
+
+    land((1, "01 10:10", "a"), (2, "01 11:10", "b"), (3, "01 11:20", "a"))
+    refresh_ingest_health(warehouse)
+    land((4, "01 08:59", "a"))
+    opened, read_hours = set(), Table.read_hours
+    monkeypatch.setattr(Table, "read_hours", noting)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Table, "replace_matching", stop)
+        refresh_ingest_health(warehouse)
+    assert_same_rows(
+        refresh_ingest_health(warehouse).read().collect(),
+        [
+            (at("01 08:00"), 1, 1, 0, "ok"),
+            (at("01 09:00"), 0, 0, 0, "silent"),
+            (at("01 10:00"), 1, 1, 1, "ok"),
+            (at("01 11:00"), 2, 2, 1, "ok"),
+        ],
+    )
+    assert opened == {at("01 08:00"), at("01 10:00")}
+    firsts = warehouse.table(FIRST_DELIVERIES).read().collect()
+    assert_same_rows(firsts, [("a", 0, at("01 08:00")), ("b", 0, at("01 11:00"))])

@@ -287,9 +287,9 @@ def record_health(run: Run) -> None:
     """Record the hourly figures and alerts of the stored messages, or of those in --source."""
     if run.args.source:
         outcomes = monitoring.judged_outcomes(run.source("log_messages"))
+        health = monitoring.record_ingest_health(run.warehouse, outcomes)
     else:
-        outcomes = monitoring.stored_outcomes(run.warehouse)
-    health = monitoring.record_ingest_health(run.warehouse, outcomes)
+        health = monitoring.refresh_ingest_health(run.warehouse)
     if run.args.alert_since:
         monitoring.require_health(health, run.args.alert_since)
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from transfermart.functions.clock import clock_hour, instant
 from transfermart.functions.hexadecimal import hex_to_long
 from transfermart.models.tables import RAW_TRANSFERS, REJECTED_MESSAGES
-from transfermart.operators.days import with_empty_hours
+from transfermart.operators.days import days_of, hours_of, with_empty_hours
+from transfermart.operators.joins import lookup, not_matching
 from transfermart.sources.log_messages import judge_messages
 from transfermart.sources.tables import read_source
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.table import Table
-from transfermart.storage.versions import TableSpec
+from transfermart.storage.versions import Progress, TableSpec
 from transfermart.storage.warehouse import Warehouse
 
 # An hour is noisy when more than one message in this many is rejected.
@@ -30,6 +32,19 @@ INGEST_HEALTH = TableSpec(
     key=("hour",),
 )
 
+LOG_KEY = ("transaction_hash", "event_index")
+
+# The hour in which each log was first accepted. Any other message with that log is a redelivery.
+FIRST_DELIVERIES = TableSpec(
+    "ingest_health_first_deliveries",
+    "transaction_hash string, event_index bigint, hour timestamp_ntz",
+    key=LOG_KEY,
+    time_column="hour",
+    hashed=True,
+)
+
+_REFRESH = "ingest_health"
+
 
 class Alert(Exception):
     """Something that an operator must look at. What raises it has been recorded beforehand."""
@@ -45,22 +60,14 @@ def judged_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def stored_outcomes(warehouse: Warehouse) -> DataFrame:
-    """The `judged_outcomes` of all that the ingest has stored, without parsing anything again."""
-    live = warehouse.table(RAW_TRANSFERS).read().where(F.isnotnull("message_id"))
-    accepted = live.selectExpr("inserted_at AS received_at", "transaction_hash", "event_index")
-    rejected = warehouse.table(REJECTED_MESSAGES).read().select("received_at")
-    return accepted.unionByName(rejected, allowMissingColumns=True)
-
-
 def hourly_health(outcomes: DataFrame) -> DataFrame:
     """Messages, accepted ones and redeliveries per hour, with an alert for silence or rejects."""
     hour = clock_hour("received_at").alias("hour")
-    per_log = outcomes.groupBy("transaction_hash", "event_index", hour).agg(
+    per_log = outcomes.groupBy(*LOG_KEY, hour).agg(
         F.count("*").alias("messages"), F.count("event_index").alias("accepted")
     )
     # Copies are already counted, so a log has at most one row per hour in this window.
-    first_hour = F.min("hour").over(Window.partitionBy("transaction_hash", "event_index"))
+    first_hour = F.min("hour").over(Window.partitionBy(*LOG_KEY))
     is_first = (F.col("accepted") > 0) & (F.col("hour") == first_hour)
     figures = (
         per_log.withColumn("repeats", F.col("accepted") - is_first.cast("int"))
@@ -71,13 +78,7 @@ def hourly_health(outcomes: DataFrame) -> DataFrame:
             F.sum("repeats").alias("repeat_count"),
         )
     )
-    rejects = F.col("message_count") - F.col("accepted_count")
-    alert = (
-        F.when(F.col("accepted_count") == 0, "silent")
-        .when(rejects * MESSAGES_PER_TOLERATED_REJECT > F.col("message_count"), "rejects")
-        .otherwise("ok")
-    )
-    return with_empty_hours(figures).withColumn("alert", alert)
+    return _with_alerts(figures)
 
 
 def record_ingest_health(warehouse: Warehouse, outcomes: DataFrame) -> Table:
@@ -90,6 +91,38 @@ def record_ingest_health(warehouse: Warehouse, outcomes: DataFrame) -> Table:
     return table
 
 
+def refresh_ingest_health(warehouse: Warehouse) -> Table:
+    """Bring the monitoring table up to what the ingest has stored, without parsing it again.
+
+    Only hours with a message stored since the last refresh are recounted, and those whose log turns
+    out to have been delivered before. The first deliveries, which remember how far the refreshes
+    have got, are changed last, so a refresh that stops halfway is redone by the next.
+    """
+    health, firsts = warehouse.table(INGEST_HEALTH), warehouse.table(FIRST_DELIVERIES)
+    sources = [warehouse.table(spec) for spec in (RAW_TRANSFERS, REJECTED_MESSAGES)]
+    versions, seen = [table.version for table in sources], firsts.position(_REFRESH) or [0, 0]
+    if versions == seen:
+        return health
+    new = _stored_outcomes(*map(Table.read_since, sources, seen))
+
+    with Scratch(warehouse.spark) as scratch:
+        moved = _earlier_than_known(new, firsts, scratch)
+        affected = hours_of(new, "hour") | hours_of(moved, "known_hour")
+        winners, displaced = moved.drop("known_hour"), moved.where(F.isnotnull("known_hour"))
+        staying = not_matching(firsts.read_hours(affected), displaced, LOG_KEY)
+        outcomes = _stored_outcomes(*(table.read_hours(affected) for table in sources))
+        recounted = scratch.pin(_figures(outcomes, staying.unionByName(winners)))
+        others = health.read().drop("alert").join(recounted, "hour", "anti")
+        health.replace(_with_alerts(others.unionByName(recounted)))
+        firsts.replace_matching(
+            displaced.select(*LOG_KEY),
+            winners,
+            days=days_of(displaced, "known_hour"),
+            progress=Progress(_REFRESH, versions),
+        )
+    return health
+
+
 def require_health(health: Table, since: datetime) -> None:
     """Raise an `Alert` if an hour from that of `since` on was silent or had too many rejects.
 
@@ -104,6 +137,41 @@ def require_health(health: Table, since: datetime) -> None:
         raise Alert(f"{count} hours have an alert; the last is {latest.hour}: {latest.alert}")
 
 
+def _stored_outcomes(transfers: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``hour`` in which each stored message was received, and its log if it was accepted."""
+    live = transfers.where(F.isnotnull("message_id"))
+    accepted = live.select(*LOG_KEY, clock_hour("inserted_at").alias("hour"))
+    rejected = rejects.select(clock_hour("received_at").alias("hour"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def _earlier_than_known(outcomes: DataFrame, firsts: Table, scratch: Scratch) -> DataFrame:
+    """Each log's first ``hour`` among `outcomes`, if its ``known_hour`` is later or null."""
+    arrived = scratch.pin(outcomes.dropna().groupBy(*LOG_KEY).agg(F.min("hour").alias("hour")))
+    known = firsts.read_around(arrived).withColumnRenamed("hour", "known_hour")
+    compared = lookup(arrived, known, LOG_KEY)
+    return scratch.pin(compared.where("known_hour IS NULL OR hour < known_hour"))
+
+
+def _figures(outcomes: DataFrame, first_deliveries: DataFrame) -> DataFrame:
+    counts = outcomes.groupBy("hour").agg(
+        F.count("*").alias("message_count"), F.count("event_index").alias("accepted_count")
+    )
+    joined = counts.join(first_deliveries.groupBy("hour").count(), "hour", "left")
+    repeats = F.col("accepted_count") - F.zeroifnull("count")
+    return joined.select(*counts.columns, repeats.alias("repeat_count"))
+
+
+def _with_alerts(figures: DataFrame) -> DataFrame:
+    rejects = F.col("message_count") - F.col("accepted_count")
+    alert = (
+        F.when(F.col("accepted_count") == 0, "silent")
+        .when(rejects * MESSAGES_PER_TOLERATED_REJECT > F.col("message_count"), "rejects")
+        .otherwise("ok")
+    )
+    return with_empty_hours(figures).withColumn("alert", alert)
+
+
 def ingest_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of the live ingest."""
     messages = read_source(spark, data_dir, "log_messages")
