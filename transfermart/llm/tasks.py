@@ -107,9 +107,9 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, spark_schema)
 
 
-def summed(parts: Iterable[Columns]) -> Iterator[Columns]:
-    """Add up the other columns by the first, a few chunks at a time, so that less is shuffled."""
-    for some in batched(parts, _CHUNKS_PER_SUM):
+def summed(parts: Iterable[Columns], chunks: int = _CHUNKS_PER_SUM) -> Iterator[Columns]:
+    """Add up the other columns by the first, some `chunks` at a time, so that less is shuffled."""
+    for some in batched(parts, chunks):
         key, *others = names = [str(place) for place in range(len(some[0]))]
         table = pa.concat_tables(pa.table(list(part), names) for part in some)
         totals = table.group_by(key, use_threads=False).aggregate([(x, "sum") for x in others])

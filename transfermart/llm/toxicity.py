@@ -47,6 +47,9 @@ _PLAIN_WORDS = 50
 _PENALTY = 3e-4
 _FITTING_TASKS = 8
 
+# Each word brings several terms with three sums each, so a task holds those of few chunks only.
+_CHUNKS_PER_COUNT = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -173,7 +176,7 @@ def _count_terms(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         uses, toxic = np.minimum(counts, _MOST_USES), chunk["label"].to_numpy()[rows]
         return [terms, *(np.bincount(places, x).astype(float) for x in (uses, uses * toxic, toxic))]
 
-    return summed(map(count, chunks))
+    return summed(map(count, chunks), _CHUNKS_PER_COUNT)
 
 
 def _features(reading: Reading, voters: Voters, terms: list[str]) -> tuple[np.ndarray, ...]:
