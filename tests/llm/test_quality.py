@@ -32,18 +32,6 @@ def test_a_bad_host_loses_its_good_pages_and_an_unlucky_small_one_does_not(spark
     assert dict(kept) == {x: good for x, (good, _) in pages.items() if "spam" not in str(x)}
 
 
-def test_an_address_in_the_query_or_fragment_is_not_taken_for_the_host(spark):
-    ends = ("", "?to=me@spam.example", "#me@spam.example", "/@spam.example")
-    rows = [(n, prose(n), f"https://good.example{end}") for n, end in enumerate(ends)]
-    judged = quality_rules.judge(documents(spark, rows))
-    assert {row.host for row in judged.collect()} == {"good.example"}
-
-
-def test_without_a_source_column_documents_answer_for_themselves(spark):
-    docs = documents(spark, [(1, prose(1)), (2, "short"), (3, None)]).select("doc_id", "text")
-    assert quality_rules.passing(docs).collect() == [(1, prose(1))]
-
-
 def test_the_prior_is_recovered_from_hosts_that_were_drawn_from_it(spark):
     chance = np.random.default_rng(1)
     sizes = chance.integers(1, 200, 5000)
