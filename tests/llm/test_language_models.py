@@ -12,6 +12,7 @@ from tests.llm.corpora import documents, lowered, odd_rows, prose, texts_in, wor
 from transfermart.llm import context_mixing, lm_scoring, ragged
 from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
 from transfermart.llm.corpus import read_documents
+from transfermart.llm.unigram import Unigrams
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,42 @@ def test_both_the_warm_up_and_learning_within_a_text_save_bits(model, unseen, mo
     assert learning < bits_of(unseen, model, Mixer()).sum()
 
 
+def test_mixer_and_word_weight_are_learnt_from_long_texts_too(spark):
+    rows = [(n, prose(n, 4000)) for n in range(12)]
+    assert min(len(text) for _, text in rows) > 8192
+    learnt, short = lm_scoring.train(documents(spark, rows), 12), [prose(99, 60)]
+    assert bits_of(short, learnt) < bits_of(short, learnt, Mixer())
+    assert learnt.unigrams.summary.weight > 1 / 1025
+
+
+def test_every_text_is_learnt_from_by_the_counts_outside_its_fold(spark, monkeypatch):
+    found, gains_of = [], Unigrams.gains
+    monkeypatch.setattr(Unigrams, "gains", lambda *args: found.append(gains_of(*args)) or found[0])
+    docs = documents(spark, [(n, prose(n % 550, 30 if n else 4000)) for n in range(600)])
+    learnt = lm_scoring.train(docs.repartition(7), 12, frequent_words=50)
+
+    ordered = docs.selectExpr("xxhash64(bigint(doc_id), text, 0)", "xxhash64(text) & 1", "text")
+    rows, weights = sorted(ordered.collect()), 1 / (1 + 2.0 ** np.arange(10, -6, -1))
+    folds = [[text for _, fold, text in rows if fold == number] for number in (0, 1)]
+    sums, size, gains = 0, 0, 0
+    for own, others in (folds, folds[::-1]):
+        cells, stream = np.zeros(table_cells(12), np.uint32), Stream(pa.array(own), 12)
+        Stream(pa.array(others), 12).count_into(cells)
+        bits, _, total = context_mixing.learn_from(stream, stretches(cells), Mixer())
+        sums, size = sums + total, size + len(bits)
+        counts = Counter(word for text in others for word in words_of(lowered(text)))
+        uses, costs = counts.total(), iter(stream.by_word(bits))
+        ending = (len(others) + 0.5) / (uses + len(others) + 1)
+        for words in (words_of(lowered(text)) for text in own):
+            for place, word in enumerate(words, 1):
+                after = ending if place == len(words) else 1 - ending
+                ratio = (max(counts[word] - 1, 0) * after * 2 ** next(costs) + len(counts)) / uses
+                gains += np.log1p(weights * (ratio - 1))
+    assert learnt.mixer.numbers == pytest.approx(sums / size, abs=1e-5)
+    assert found[0] == pytest.approx(gains, rel=1e-4, abs=0.01)
+    assert learnt.unigrams.summary.weight == weights[gains.argmax()]
+
+
 def test_a_text_costs_the_same_beside_any_other_in_any_case_and_spacing(model, unseen):
     texts = ["", "a", prose(1, 9000), *unseen[:5]]
     alone = [bits_of([text], model)[0] for text in texts]

@@ -10,6 +10,7 @@ the counts are turned into `stretches`, a cell holds the log-odds in favour of e
 four bits, so that two lookups serve a byte.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -125,6 +126,17 @@ class Mixer:
         default_factory=lambda: np.zeros(2 * _MAP_REACH + 1, np.float32)
     )
 
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> Self:
+        """The mixer that has these `numbers`."""
+        weights, corrections = np.split(numbers.astype(np.float32), [_HISTORY * 8 * PREDICTORS])
+        return cls(weights.reshape(_HISTORY, -1), corrections)
+
+    @property
+    def numbers(self) -> np.ndarray:
+        """Weights and corrections in one row, in which form mixers are averaged."""
+        return np.concatenate([self.weights.ravel(), self.corrections])
+
     def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool) -> tuple[np.ndarray, Self]:
         """The bits that each byte of a block costs, and the mixer that has learnt from it."""
         products = self.weights.take(gates, axis=0)
@@ -148,30 +160,52 @@ class Mixer:
         )
 
 
-def code_lengths(
-    stream: Stream, table: np.ndarray, start: Mixer, keep_learning: bool = False
-) -> tuple[np.ndarray, Mixer]:
+def code_lengths(stream: Stream, table: np.ndarray, start: Mixer) -> tuple[np.ndarray, Mixer]:
     """The bits of each byte under a `table` of `stretches`, and the mixer at the end.
 
-    Every text begins with the mixer `start`, so that its bits do not depend on its neighbours,
-    unless the mixer is to `keep_learning` from one text to the next.
+    Every text begins with the mixer `start`, so that its bits do not depend on its neighbours.
     """
+    bits, mixer = np.empty(len(stream.data), np.float32), start
+    for begin, own, mixer in _blocks(stream, table, start, keep_learning=False):
+        bits[begin : begin + len(own)] = own
+    return bits, mixer
+
+
+def learn_from(
+    stream: Stream, table: np.ndarray, start: Mixer
+) -> tuple[np.ndarray, Mixer, np.ndarray]:
+    """Like `code_lengths`, but the mixer learns from every block, and from one text to the next.
+
+    The mixer at the end mostly reflects the last blocks. So this also gives the sum of its
+    `numbers` after each block, times the block's bytes, for a mean in which all texts count.
+    """
+    bits, mixer = np.empty(len(stream.data), np.float32), start
+    total = np.zeros(len(start.numbers))
+    for begin, own, mixer in _blocks(stream, table, start, keep_learning=True):
+        bits[begin : begin + len(own)] = own
+        total += len(own) * mixer.numbers
+    return bits, mixer, total
+
+
+def _blocks(
+    stream: Stream, table: np.ndarray, start: Mixer, keep_learning: bool
+) -> Iterator[tuple[int, np.ndarray, Mixer]]:
+    """Where each block begins, the bits of its bytes, and the mixer for the next block."""
     counts = -(-np.diff(stream.offsets) // BLOCK_BYTES)
     owners = ragged.owners_of(counts)
     begins = stream.offsets[owners] + BLOCK_BYTES * ragged.ranges(np.zeros_like(counts), counts)
     sizes = np.diff(begins, append=stream.offsets[-1])
     goes_on = (begins + sizes < stream.offsets[owners + 1]) | keep_learning
-    bits, mixer = np.empty(len(stream.data), np.float32), start
+    mixer = start
     for part in slices(sizes, _SLICE_BYTES):
         first, bounds = int(begins[part.start]), ragged.offsets_of(sizes[part]).tolist()
         cells, gates = stream.cells(first, first + bounds[-1])
         # Every cell is in range. Of the modes, this one spends least on making sure.
         inputs = np.ascontiguousarray(table.take(cells, mode="wrap").T).view(np.int8)
-        own = bits[first:]
         for block, learn in zip(map(slice, bounds, bounds[1:]), goes_on[part]):
-            own[block], learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
+            bits, learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
             mixer = learnt if learn else start
-    return bits, mixer
+            yield first + block.start, bits, mixer
 
 
 def _step(gradient: np.ndarray) -> np.ndarray:

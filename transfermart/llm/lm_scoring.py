@@ -4,9 +4,12 @@ Every byte goes through the mixer. Its hashed tables are broadcast, so their siz
 they cannot hold of a large corpus is kept by the `Unigrams`, a distributed table without any bound,
 which then corrects the mixer's probability of each word.
 
+The mixer's starting point and the weight of the word counts are learnt from all training texts,
+each predicted from the counts outside its own fold.
+
 A null text is empty, and a long one is read whole in slices. Repeated rows are counted as often as
-they occur and get equal scores, but for rounding. Ids, null or not, are only passed on. An empty
-table gives no rows, and further columns are ignored.
+they occur and get equal scores, but for rounding. Ids, null or not, help to fix the order of
+learning and are passed on. An empty table gives no rows, and further columns are ignored.
 """
 
 import math
@@ -16,24 +19,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transfermart.llm import ragged
-from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
+from transfermart.llm.context_mixing import (
+    Mixer,
+    Stream,
+    code_lengths,
+    learn_from,
+    stretches,
+    table_cells,
+)
 from transfermart.llm.corpus import doc_id, pin, text
+from transfermart.llm.folds import FOLDS, by_fold, text_fold
 from transfermart.llm.tasks import Columns, map_chunks, map_tasks
-from transfermart.llm.unigram import FREQUENT_WORDS, PARTIAL_FIGURES, Unigrams
+from transfermart.llm.unigram import FREQUENT_WORDS, PARTIAL_FIGURES, PARTIAL_GAINS, Unigrams
 from transfermart.session import shuffle_partitions
 from transfermart.storage.scratch import Scratch
 
 # The tables grow with the corpus up to this many address bits, which makes a broadcast of 64 MB.
 # Every further bit doubles it. All text is counted at any size; only more contexts share a row.
+# Training holds as much again for each fold.
 MOST_SLOT_BITS = 18
 
-# Scoring learns the mixer on every text. Its starting point, and how much the word counts weigh
-# beside it, are learnt on at most this many training texts of at most this many bytes.
-WARM_UP_TEXTS, WARM_UP_TEXT_BYTES = 256, 8192
+# The mixer is learnt in as many tasks as it takes to give each about this much text.
+_LEARNING_BYTES = 1 << 23
 
 _FEWEST_SLOT_BITS = 12
 _SEGMENT_CELLS = 1 << 16
@@ -58,39 +70,48 @@ class LanguageModel:
     unigrams: Unigrams
 
 
+@dataclass(frozen=True)
+class _Compressed:
+    """A table that is pickled compressed and unpickled as the plain array.
+
+    Every executor keeps a broadcast on its disk just as it was pickled.
+    """
+
+    table: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return _decompress, (pa.compress(self.table, "zstd", asbytes=True), self.table.nbytes)
+
+
 def train(
-    docs: DataFrame,
-    most_slot_bits: int = MOST_SLOT_BITS,
-    warm_up_texts: int = WARM_UP_TEXTS,
-    frequent_words: int = FREQUENT_WORDS,
+    docs: DataFrame, most_slot_bits: int = MOST_SLOT_BITS, frequent_words: int = FREQUENT_WORDS
 ) -> LanguageModel:
-    """Count every context and word of every text. Without any text, each byte costs eight bits.
+    """Count every context and word of every text, then learn from every text how to mix them.
 
-    Each task counts into tables of its own and sends the filled cells, segment by segment, to be
-    added up. A frequent context therefore costs one number per task.
+    Without any text, each byte costs eight bits.
     """
-    texts = docs.select(text())
-    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    slot_bits = max(min((size or 0).bit_length() - 1, most_slot_bits), _FEWEST_SLOT_BITS)
-    sample = Stream(_warm_up_texts(texts, rows, warm_up_texts), slot_bits)
-
-    # The mixer must learn how far to trust predictors on text that they have not seen, so it warms
-    # up on tables without the sample's own counts.
-    table, unseen = (np.zeros(table_cells(slot_bits), np.uint32) for _ in range(2))
-    sample.count_into(unseen)
-    parts = map_tasks(texts, partial(_count, slot_bits), _SEGMENT)
-    parts = parts.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
-    bundles = parts.groupBy("segment", "bundle").applyInArrow(_add_up, _SEGMENT)
-    bundles = bundles.repartitionById(shuffle_partitions(docs.sparkSession), "segment")
-    totals = bundles.groupBy("segment").applyInArrow(_add_up, _SEGMENT)
-    with Scratch(docs.sparkSession) as scratch:
-        for segment, *filled in pin(totals, scratch).toLocalIterator():
-            cells = slice(segment * _SEGMENT_CELLS, (segment + 1) * _SEGMENT_CELLS)
-            counts = _spread_out(*filled)
-            table[cells], unseen[cells] = stretches(counts), stretches(counts - unseen[cells])
-    bits, mixer = code_lengths(sample, unseen, Mixer(), keep_learning=True)
-    unigrams = Unigrams.of(texts, frequent_words).fitted_to(sample.words, sample.by_word(bits))
-    return LanguageModel(table, slot_bits, mixer, unigrams)
+    spark, texts = docs.sparkSession, docs.select(text(), text_fold())
+    (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    slot_bits = max(min(size.bit_length() - 1, most_slot_bits), _FEWEST_SLOT_BITS)
+    unigrams = Unigrams.of(texts, frequent_words)
+    table, outside = _tables(texts, slot_bits)
+
+    # The mixer must learn how far to trust predictors on text that they have not seen, so it reads
+    # each text with the counts outside that text's fold.
+    shared = [
+        spark.sparkContext.broadcast(counts)
+        for counts in zip(map(_Compressed, outside), unigrams.outside)
+    ]
+    del outside
+    schema = f"fold int, n_bytes long, mixer_sums array<double>, {PARTIAL_GAINS}"
+    learnt = map_tasks(_in_learning_order(docs, size), partial(_learn, slot_bits, shared), schema)
+    try:
+        with Scratch(spark) as scratch:
+            learnt = pin(learnt, scratch)
+            return LanguageModel(table, slot_bits, _mean_mixer(learnt), unigrams.fitted_to(learnt))
+    finally:
+        for counts in shared:
+            counts.destroy()
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -99,7 +120,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Bytes are those of the `Stream`, so an empty text has one, its end. ``mixer_bits`` are those of
     the mixer alone; for the other columns see `Unigrams.complete`. Only rare words are shuffled.
     """
-    bounded = model.table, model.slot_bits, model.mixer, model.unigrams.summary
+    bounded = _Compressed(model.table), model.slot_bits, model.mixer, model.unigrams.summary
     shared = docs.sparkSession.sparkContext.broadcast(bounded)
 
     def cost(chunk: pa.RecordBatch) -> Columns:
@@ -120,21 +141,73 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _warm_up_texts(texts: DataFrame, rows: int, count: int) -> pa.Array:
-    """A repeatable sample of about a tenth of the texts at most, for the rest to predict."""
-    one_in = max(rows // max(2 * count, 1), 10)
-    drawn = F.pmod(F.xxhash64("text"), one_in) == 0
-    fitting = texts.where(drawn & (F.octet_length("text") <= WARM_UP_TEXT_BYTES)).distinct()
-    # As Python strings, texts that are not UTF-8 would differ from those that were counted.
-    chosen = fitting.orderBy(F.xxhash64("text")).limit(count).select(F.col("text").cast("binary"))
-    return pa.array([row.text for row in chosen.collect()], pa.binary()).view(pa.string())
+def _decompress(packed: bytes, size: int) -> np.ndarray:
+    table = np.empty(size, np.uint8)
+    pa.input_stream(pa.py_buffer(packed), "zstd").readinto(table)
+    return table.view(np.uint32)
+
+
+def _tables(texts: DataFrame, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `stretches` of all texts, and for each fold those of the texts outside it.
+
+    Each task counts into tables of its own and sends the filled cells, segment by segment, to be
+    added up. A frequent context therefore costs one number per task and fold.
+    """
+    parts = map_tasks(texts, partial(_count, slot_bits), _SEGMENT)
+    parts = parts.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE))
+    bundles = parts.groupBy("segment", "bundle").applyInArrow(_add_up, _SEGMENT)
+    bundles = bundles.repartitionById(shuffle_partitions(texts.sparkSession), "segment")
+    totals = bundles.groupBy("segment").applyInArrow(_add_up, _SEGMENT)
+    counts = np.zeros((FOLDS, table_cells(slot_bits)), np.float32)
+    with Scratch(texts.sparkSession) as scratch:
+        for segment, *filled in pin(totals, scratch).toLocalIterator():
+            counts.reshape(-1, _SEGMENT_CELLS)[segment] = _spread_out(*filled)
+
+    # To spare memory, the folds' stretches take the place of their counts.
+    table, outside = np.empty(table_cells(slot_bits), np.uint32), counts.view(np.uint32)
+    for begin in range(0, len(table), _SEGMENT_CELLS):
+        cells = slice(begin, begin + _SEGMENT_CELLS)
+        whole = counts[:, cells].sum(axis=0, dtype=np.float64)
+        table[cells] = stretches(whole)
+        outside[:, cells] = [stretches(whole - own) for own in counts[:, cells]]
+    return table, outside
+
+
+def _in_learning_order(docs: DataFrame, size: int) -> DataFrame:
+    """All texts, dealt out and sorted by hash, so that the input's layout does not shape the mixer.
+
+    A task gets texts of one fold. The ids spread the copies of a text over that fold's tasks.
+    """
+    shards = size // (FOLDS * _LEARNING_BYTES) + 1
+    texts = docs.select(text(), text_fold(), F.xxhash64(doc_id(), text(), F.lit(0)).alias("lot"))
+    task = (F.col("fold") * shards + F.pmod("lot", shards)).cast("int")
+    return texts.repartitionById(FOLDS * shards, task).sortWithinPartitions("lot")
+
+
+def _learn(
+    slot_bits: int, shared: list[Broadcast], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    mixer = Mixer()
+    for fold, texts in by_fold(chunks):
+        table, summary = shared[fold].value
+        stream = Stream(texts, slot_bits)
+        bits, mixer, sums = learn_from(stream, table, mixer)
+        of_words = summary.partial_gains(stream.words, stream.by_word(bits))
+        yield [np.array([fold]), np.array([len(bits)]), pa.array([sums]), *of_words]
+
+
+def _mean_mixer(learnt: DataFrame) -> Mixer:
+    """The mean by bytes of the mixers that the tasks went through."""
+    numbers = learnt.select("n_bytes", F.posexplode("mixer_sums")).groupBy("pos")
+    means = sorted(numbers.agg(F.sum("col") / F.sum("n_bytes")).collect())
+    return Mixer.of(np.array(means)[:, 1]) if means else Mixer()
 
 
 def _count(slot_bits: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts, counted = np.zeros(table_cells(slot_bits), "<u4"), 0
-    for chunk in chunks:
-        stream = Stream(chunk["text"], slot_bits)
-        stream.count_into(counts)
+    counts, counted = np.zeros((FOLDS, table_cells(slot_bits)), "<u4"), 0
+    for fold, texts in by_fold(chunks):
+        stream = Stream(texts, slot_bits)
+        stream.count_into(counts[fold])
         counted += len(stream.data)
         if counted > _FLUSH_BYTES:
             yield from _segments(counts)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from transfermart.llm import ragged
 from transfermart.llm.corpus import pin, pin_result, text
+from transfermart.llm.folds import FOLDS, by_fold, text_fold
 from transfermart.llm.ragged import Words
 from transfermart.llm.tasks import Columns, map_tasks, summed
 from transfermart.operators.joins import lookup
@@ -33,11 +34,16 @@ _WEIGHTS = [1 / (1 + 2**power) for power in range(10, -6, -1)]
 # At most this many words, of at most this many bytes each, are broadcast.
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 250_000, 32
 
+_RARE = "rare array<struct<word: binary, odds: float>>"
+
 # What the frequent words add to a text's figures, and the words that are left to be joined.
-PARTIAL_FIGURES = (
-    "n_tokens long, known long, logs double, gain double,"
-    " rare array<struct<word: binary, odds: float>>"
-)
+PARTIAL_FIGURES = f"n_tokens long, known long, logs double, gain double, {_RARE}"
+
+# Likewise for what each of the weights would gain on a chunk of training texts.
+PARTIAL_GAINS = f"gains array<double>, {_RARE}"
+
+# The columns that count a word's uses outside each fold.
+_OUTSIDE = [f"outside_{fold}" for fold in range(FOLDS)]
 
 
 @dataclass(frozen=True)
@@ -76,6 +82,26 @@ class Summary:
             ),
         ]
 
+    def partial_gains(self, words: Words, bits: np.ndarray) -> Columns:
+        """One row of `PARTIAL_GAINS`, for `words` and `bits` of texts that were not counted."""
+        values, odds = words.values.cast(pa.binary()), self._odds(words, bits)
+        counts = self.frequent["count"].take(pc.index_in(values, self.frequent["word"]))
+        is_rare, counts = np.asarray(counts.is_null()), counts.fill_null(0).to_numpy()
+        rare = pa.StructArray.from_arrays([values.filter(is_rare), odds[is_rare]], ["word", "odds"])
+        listed = odds[counts > 1] + np.log(counts[counts > 1] - 1, dtype=np.float32)
+        # Both probabilities are divided by the larger one, so that neither overflows.
+        larger = np.maximum(listed, 0)
+        of_bytes, of_counts = np.exp(-larger), np.exp(listed - larger)
+        shares, factors = self.candidates()
+        gains = [np.log(of_bytes + x * of_counts).sum(dtype=float) for x in factors.tolist()]
+        gains = np.array(gains) + larger.sum(dtype=float) + len(bits) * np.log(shares)
+        return [ragged.as_lists(part, np.array([0, len(part)])) for part in (gains, rare)]
+
+    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each possible weight, its `byte_share` and by what it multiplies the present odds."""
+        shares = np.array([replace(self, weight=weight).byte_share for weight in _WEIGHTS])
+        return shares, _WEIGHTS / shares * self.byte_share / self.weight
+
     def _odds(self, words: Words, bits: np.ndarray) -> np.ndarray:
         """The natural log-odds of one use in the dictionary against the byte-level model."""
         ending = (self.texts + SMOOTHING) / (self.words + self.texts + 2 * SMOOTHING)
@@ -87,36 +113,58 @@ class Summary:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The table of every ``word`` and its ``count``, kept in the shared folder, and a summary."""
+    """The table of every ``word`` and its ``count``, kept in the shared folder, and a summary.
+
+    `outside` has, for each fold, the summary of all other folds.
+    """
 
     counts: DataFrame
     summary: Summary
+    outside: list[Summary]
 
     @classmethod
     def of(cls, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Self:
         """Count all words of all texts."""
-        counted = map_tasks(docs.select(text()), _count_words, "word binary, count long")
-        counts = pin_result(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        texts, names = docs.select(text(), text_fold()), ["count", *_OUTSIDE]
+        schema = ", ".join(["word binary", *(f"{name} long" for name in names)])
+        counted = map_tasks(texts, _count_words, schema)
+        counts = pin_result(counted.groupBy("word").agg(*(F.sum(x).alias(x) for x in names)))
         # There are no more distinct counts than the square root of twice the tokens.
         spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
         uses, words = np.array(spectrum, np.int64).reshape(-1, 2).T
         too_few = int(uses[np.cumsum(words) > frequent_words].max(initial=0))
         chosen = (F.col("count") > too_few) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
         frequent = counts.where(chosen).toArrow().combine_chunks()
-        return cls(counts, Summary(docs.count(), int(uses @ words), int(words.sum()), frequent))
-
-    def fitted_to(self, words: Words, bits: np.ndarray) -> Self:
-        """Choose the weight that would shorten a bounded sample most, had it not been counted."""
-        own = pa.table(pc.value_counts(words.values.cast(pa.binary())).flatten(), ["word", "own"])
-        used = self.counts.join(F.broadcast(self.counts.sparkSession.createDataFrame(own)), "word")
-        elsewhere = used.where("count > own").selectExpr("word", "count - own AS count").toArrow()
+        sizes = dict(texts.groupBy("fold").count().collect())
+        whole = sum(sizes.values()), int(uses @ words), int(words.sum())
+        totals = (F.array(F.zeroifnull(F.sum(x)), F.count_if(F.col(x) > 0)) for x in _OUTSIDE)
+        of_folds = enumerate(counts.agg(*totals).first())
+        parts = [(whole[0] - sizes.get(fold, 0), *others) for fold, others in of_folds]
+        summary, *outside = (
+            Summary(*figures, pa.table({"word": frequent["word"], "count": frequent[name]}))
+            for name, figures in zip(names, [whole, *parts])
+        )
+        return cls(counts, summary, outside)
 
-        def gain(weight: float) -> float:
-            candidate = replace(self.summary, frequent=elsewhere, weight=weight)
-            *_, gains, _ = candidate.partial_figures(words, bits)
-            return gains.sum() + len(bits) * math.log(candidate.byte_share)
+    def gains(self, rows: DataFrame) -> np.ndarray:
+        """The nats that each weight would save on pinned `rows` of ``fold`` and `PARTIAL_GAINS`.
 
-        return replace(self, summary=replace(self.summary, weight=max(_WEIGHTS, key=gain)))
+        The rare words are joined, so every word is priced by its uses outside its text's fold.
+        """
+        fold = F.col("fold")
+        rare = lookup(rows.select(fold, F.inline("rare")), self.counts.where("count > 1"), ["word"])
+        # The logarithm is null, and the word gains nothing, unless it was used twice or more.
+        odds = F.col("odds") + F.log(F.array(*_OUTSIDE)[fold] - 1)
+        shifts = np.log([summary.candidates()[1] for summary in self.outside]).T.tolist()
+        listed = rare.select(fold, odds.alias("odds")).where(F.isnotnull("odds"))
+        of_rare = listed.select(*(_gain(F.col("odds") + F.lit(x)[fold]) for x in shifts))
+        of_frequent = rows.selectExpr(*(f"gains[{n}] AS gain_{n}" for n in range(len(shifts))))
+        return np.array([x or 0.0 for x in of_frequent.union(of_rare).groupBy().sum().first()])
+
+    def fitted_to(self, rows: DataFrame) -> Self:
+        """Choose the weight with the greatest of the `gains`."""
+        weight = _WEIGHTS[self.gains(rows).argmax()]
+        return replace(self, summary=replace(self.summary, weight=weight))
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Join the rare words, and put whole figures in place of the rows' `PARTIAL_FIGURES`.
@@ -153,10 +201,21 @@ class Unigrams:
         return rare.groupBy("row").agg(
             F.count("count").alias("rare_known"),
             F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_logs"),
-            F.sum(F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds)))).alias("rare_gain"),
+            F.sum(_gain(odds)).alias("rare_gain"),
         )
 
 
+def _gain(odds: Column) -> Column:
+    return F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds)))
+
+
 def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    words = (Words.of(pc.ascii_lower(chunk["text"])).values for chunk in chunks)
-    return summed(pc.value_counts(values).flatten() for values in words)
+    def count(chunk: pa.RecordBatch) -> Columns:
+        words = Words.of(pc.ascii_lower(chunk["text"]))
+        numbers, distinct = words.numbered()
+        cells = np.repeat(chunk["fold"].to_numpy(), words.counts) * len(distinct) + numbers
+        inside = np.bincount(cells, minlength=FOLDS * len(distinct)).reshape(FOLDS, -1)
+        uses = inside.sum(axis=0)
+        return [distinct, uses, *(uses - inside)]
+
+    return summed(map(count, chunks))
