@@ -56,6 +56,18 @@ def test_a_bounded_sample_of_labels_teaches_a_language_that_no_lexicon_has(spark
     assert {row.doc_id for row in scores if row.score >= 0.3} == set(range(0, 300, 4))
 
 
+def test_the_weakest_terms_of_a_large_abusive_vocabulary_still_count(spark):
+    common, rarer = ([f"{first}{n:03}grümpf" for n in range(400)] for first in "жю")
+    abuse = [" ".join(words) for words in (common, common, rarer)] + [""] * 9
+    docs = documents(spark, [(n, f"{prose(n, 60, 300)} {abuse[n % 12]}") for n in range(240)])
+    labels = spark.range(240).selectExpr("id AS doc_id", "int(id % 12 < 3) AS label")
+    model = toxicity.train(docs, labels)
+    unseen = [(1, f"{prose(901, 60, 300)} {abuse[2]}"), (2, prose(902, 460, 300))]
+    scores = dict(toxicity.score(documents(spark, unseen), model).collect())
+    assert scores[1] > 0.5 and scores[2] < 0.1
+    assert {*common, *rarer} <= set(model.terms) & set(model.voters.lexicons["mined_words"])
+
+
 def test_the_samples_stay_bounded_when_ids_are_null_or_shared(spark, monkeypatch):
     sizes, telling_terms = [], toxicity._telling_terms
 

@@ -35,9 +35,6 @@ from transfermart.storage.scratch import Scratch
 # at most as many distinct texts. The label model and the scores cover all documents.
 TRAINING_DOCS = 30_000
 
-# At most this many terms are mined, and at most this many are features.
-MOST_TERMS = 2_000
-
 # A telling term is used mostly in toxic texts, in more than one, and too often for chance by this
 # log-likelihood. A text counts for at most so many uses, so that no single one decides.
 _LEAST_PRECISION, _LEAST_EVIDENCE, _MOST_USES = 0.55, 15.0, 10
@@ -149,7 +146,7 @@ def _fit_label_model(votes: DataFrame, labels: DataFrame, voter_count: int) -> L
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """The terms that speak most for toxicity, given a ``label`` from 0 to 1 for each text."""
+    """All terms that speak for toxicity, given a ``label`` from 0 to 1 for each text."""
     (base_rate,) = sample.agg(F.avg("label")).first()
     if not base_rate or base_rate == 1:
         return []
@@ -164,8 +161,7 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     evidence = uses * (divergence(precision, base_rate) + divergence(1 - precision, 1 - base_rate))
     precise = (precision >= max(_LEAST_PRECISION, base_rate)) & (F.round("toxic_texts") > 1)
     telling = totals.where(precise & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(MOST_TERMS)
-    return sorted(row.term for row in best.collect())
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _count_terms(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
