@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transfermart.functions.logs import ZERO_ADDRESS
+from transfermart.operators.hot_keys import split_repeated
 from transfermart.operators.pick import keep_first
 from transfermart.schemas import TRANSFER_KEY
 from transfermart.sources.tables import read_source
@@ -44,12 +45,20 @@ def copy_rank(transfers: DataFrame) -> Column:
     )
 
 
-def transfer_events(transfers: DataFrame, *columns: str) -> DataFrame:
-    """The earliest copy of each event, with its key, its time and the given `columns`."""
+def transfer_events(
+    transfers: DataFrame, *columns: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """The earliest copy of each event, with its key, its time and the given `columns`.
+
+    With `scratch`, the repeated events are settled at once, and the others are not shuffled.
+    """
     wanted = list(dict.fromkeys([*TRANSFER_KEY, "block_timestamp", *columns]))
     needed = {*wanted, *EVENT_ORDER, "message_id"}
     copies = transfers.select([name for name in transfers.columns if name in needed])
-    return earliest_copies(copies, TRANSFER_KEY).select(wanted)
+    if scratch is None:
+        return earliest_copies(copies, TRANSFER_KEY).select(wanted)
+    repeated, single = split_repeated(copies, TRANSFER_KEY, scratch)
+    return single.unionByName(scratch.pin(earliest_copies(repeated, TRANSFER_KEY))).select(wanted)
 
 
 def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from transfermart.models.valuation import STRICT, VALUATION_INPUTS, Leniency, va
 from transfermart.operators.days import DayRange
 from transfermart.schemas import TRANSFER_COLUMNS
 from transfermart.sources.tables import read_source
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.warehouse import Warehouse
 
 SOURCE_TABLES = (RAW_TRANSFERS, PRICES, METADATA)
@@ -60,10 +61,15 @@ class History:
             prices=days.filter(self.prices, "timestamp"),
         )
 
-    def valued_events(self, *columns: str, leniency: Leniency = STRICT) -> DataFrame:
-        """One row per event with the given `columns`, its token, amounts and USD value."""
-        events = transfer_events(self.transfers, *VALUATION_INPUTS, *columns)
-        return value_at_hour(events, self.prices, self.metadata, leniency)
+    def valued_events(
+        self, *columns: str, leniency: Leniency = STRICT, scratch: Scratch | None = None
+    ) -> DataFrame:
+        """One row per event with the given `columns`, its token, amounts and USD value.
+
+        With `scratch`, more scans buy fewer shuffles, and the rows come out clustered by time.
+        """
+        events = transfer_events(self.transfers, *VALUATION_INPUTS, *columns, scratch=scratch)
+        return value_at_hour(events, self.prices, self.metadata, leniency, scratch, self.transfers)
 
     def views(self) -> dict[str, DataFrame]:
         """The transfers as ``transfer_view`` and the quotes as ``price_view``."""

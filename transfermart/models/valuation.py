@@ -15,6 +15,7 @@ from transfermart.functions.clock import clock_hour
 from transfermart.functions.money import token_amount, usd_value
 from transfermart.models.events import lower_addresses
 from transfermart.models.prices import TOKEN_HOUR, hourly_prices, quote, with_decimals
+from transfermart.operators.clustering import clustered_lookup
 from transfermart.operators.joins import lookup
 from transfermart.operators.timeline import as_of
 from transfermart.storage.scratch import Scratch
@@ -45,19 +46,34 @@ STRICT, LENIENT = Leniency(), Leniency(any_case=True, decimals_from_metadata=Tru
 
 
 def value_at_hour(
-    events: DataFrame, prices: DataFrame, metadata: DataFrame, leniency: Leniency = STRICT
+    events: DataFrame,
+    prices: DataFrame,
+    metadata: DataFrame,
+    leniency: Leniency = STRICT,
+    scratch: Scratch | None = None,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``usd_price``, ``amount`` and ``amount_usd`` from the last quote of the event's hour.
 
     Strictly, decimals come with the quote, so both amounts are null in an hour without one.
+
+    With `scratch`, the events are shuffled once and come out clustered by time, ready to be stored.
+    That takes a count of them, or of the `copies` that they were chosen from.
     """
+    copies = events if copies is None else copies
     if leniency.any_case:
-        events, prices, metadata = map(lower_addresses, (events, prices, metadata))
-    hourly, quotes = with_hour(events), hourly_prices(prices)
-    if leniency.decimals_from_metadata:
-        priced = with_decimals(lookup(hourly, quotes, TOKEN_HOUR), metadata)
+        events, copies, prices, metadata = map(lower_addresses, (events, copies, prices, metadata))
+    hourly, quotes = with_hour(events), hourly_prices(prices).drop("quoted_at")
+
+    def with_price(rows: DataFrame) -> DataFrame:
+        if leniency.decimals_from_metadata:
+            return with_decimals(lookup(rows, quotes, TOKEN_HOUR), metadata)
+        return lookup(rows, with_decimals(quotes, metadata), TOKEN_HOUR)
+
+    if scratch is None:
+        priced = with_price(hourly)
     else:
-        priced = lookup(hourly, with_decimals(quotes, metadata), TOKEN_HOUR)
+        priced = clustered_lookup(hourly, with_price, TOKEN_HOUR, with_hour(copies), scratch)
     return with_amounts(priced).select(*events.columns, "usd_price", "amount", "amount_usd")
 
 

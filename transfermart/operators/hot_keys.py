@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transfermart.operators.key_filter import KeyFilter
 from transfermart.storage.scratch import Scratch
 
 # A key with more rows than this is hot.
@@ -31,6 +32,14 @@ def rows_of_repeated_keys(rows: DataFrame, keys: Sequence[str], scratch: Scratch
     return found if hot is None else found.unionByName(hot)
 
 
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be repeated, and those whose key is not. Only hashes are shuffled."""
+    repeated = _key_sizes(rows, keys).where(F.col("key_size") > 1).select("key_hash")
+    return KeyFilter.of(repeated, scratch).split(rows, keys)
+
+
 def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys are counted by their hashes, which keeps both the shuffle and the result small."""
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("key_size"))

@@ -14,6 +14,7 @@ from transfermart.models.valuation import STRICT, Leniency
 from transfermart.operators.checks import require_primary_key
 from transfermart.operators.days import DayRange
 from transfermart.schemas import ENRICHED_COLUMNS, TRANSFER_COLUMNS, TRANSFER_KEY
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.table import SchemaMismatch, Table
 from transfermart.storage.warehouse import Warehouse
 
@@ -26,9 +27,13 @@ EXTRACT_DAYS = DayRange(date(2025, 3, 4), date(2025, 3, 10))
 require_transfer_key = partial(require_primary_key, key=TRANSFER_KEY)
 
 
-def enrich(history: History, leniency: Leniency = STRICT) -> DataFrame:
-    """The rows of the enriched table for this history."""
-    return history.valued_events(*TRANSFER_COLUMNS, "inserted_at", leniency=leniency)
+def enrich(
+    history: History, leniency: Leniency = STRICT, scratch: Scratch | None = None
+) -> DataFrame:
+    """The rows of the enriched table for this history, clustered by time."""
+    scratch = scratch or Scratch(history.transfers.sparkSession)
+    columns = (*TRANSFER_COLUMNS, "inserted_at")
+    return history.valued_events(*columns, leniency=leniency, scratch=scratch)
 
 
 def published(enriched: DataFrame) -> DataFrame:
@@ -85,11 +90,10 @@ def build_enriched(
     """
     table = enriched_table(warehouse, leniency, full_refresh)
     leniency = Leniency(**table.spec.options)
-    if full_refresh:
-        table.replace(enrich(history, leniency), audit=require_transfer_key)
-    else:
-        taken = not_yet_enriched(table, history, lookback)
-        table.upsert(enrich(taken, leniency), audit=require_transfer_key)
+    taken = history if full_refresh else not_yet_enriched(table, history, lookback)
+    store = table.replace if full_refresh else table.upsert
+    with Scratch(warehouse.spark) as scratch:
+        store(enrich(taken, leniency, scratch), audit=require_transfer_key, clustered=True)
     return table
 
 

@@ -52,7 +52,11 @@ class SchemaMismatch(Exception):
 
 
 class Table:
-    """A stored table. A DataFrame read from it keeps showing the version it was read at."""
+    """A stored table. A DataFrame read from it keeps showing the version it was read at.
+
+    Rows are shuffled by time on their way in, unless they are passed as `clustered` already. If
+    they are not, that only makes for more files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -119,19 +123,26 @@ class Table:
         return self._read(current.spec, self._files_holding(current, keys, days))
 
     def replace(
-        self, rows: DataFrame, progress: Progress | None = None, audit: Audit | None = None
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        audit: Audit | None = None,
+        clustered: bool = False,
     ) -> None:
         """Make `rows` the whole table, under the declared columns even if they have changed."""
         current = replace(self._current(), spec=self.spec, paths=())
         if not current.covers(progress):
-            self._commit(current, [], self._write(self.spec, rows, audit, _SETTLED), progress)
+            added = self._write(self.spec, rows, audit, _SETTLED, clustered)
+            self._commit(current, [], added, progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, clustered: bool = False
+    ) -> DataFrame:
         """Add `rows` and return them as stored."""
         current = self._current()
         added = []
         if not current.covers(progress):
-            added = self._write(current.spec, rows)
+            added = self._write(current.spec, rows, clustered=clustered)
             self._commit(current, [], added, progress)
         return self._read(current.spec, added)
 
@@ -150,6 +161,7 @@ class Table:
         days: Days = ALL_DAYS,
         progress: Progress | None = None,
         audit: Audit | None = None,
+        clustered: bool = False,
     ) -> DataFrame:
         """Add `rows` in place of the stored rows with the same key, looked for within `days`.
 
@@ -159,7 +171,7 @@ class Table:
         spec = current.spec
         if current.covers(progress):
             return self._read(spec, [])
-        added = self._write(spec, rows, audit)
+        added = self._write(spec, rows, audit, clustered=clustered)
         stored, outdated, spared = self._read(spec, added), [], []
         if added:
             outdated = self._files_holding(current, stored.select(*spec.key), days)
@@ -238,11 +250,17 @@ class Table:
         return [part for own in parts for part in own if part not in gone]
 
     def _write(
-        self, spec: TableSpec, rows: DataFrame, audit: Audit | None = None, generation: int = 0
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        audit: Audit | None = None,
+        generation: int = 0,
+        clustered: bool = False,
     ) -> list[str]:
         """Write rows to new folders that no version names yet, and return those."""
         write = f"{_WRITE}={generation}-{uuid.uuid4().hex}"
-        rows = _arrange(_conform(rows, spec), spec)
+        rows = _conform(rows, spec)
+        rows = _in_file_order(rows if clustered else _cluster(rows, spec), spec)
         if spec.hashed:
             rows = rows.withColumn(_KEY_HASH, F.xxhash64(*spec.key))
         rows.write.partitionBy(_levels(spec)).parquet(f"{self.path}/{write}")
@@ -333,14 +351,22 @@ def _levels(spec: TableSpec) -> list[str]:
     return [PARTITION_DAY, _SLOT] if spec.slots_per_day > 1 else [PARTITION_DAY]
 
 
-def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _cluster(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Spread rows evenly over tasks, each holding few slots, however busy one day or instant is."""
-    levels, time = _levels(spec), spec.time_column
-    if not levels:
-        return rows.hint("rebalance")
-    slot = (F.hour(time) * spec.slots_per_day / 24).cast("int")
-    rows = rows.withColumns(dict(zip(levels, (day_of(time), slot))))
-    return rows.hint("rebalance", *levels).sortWithinPartitions(*levels, time)
+    if levels := _levels(spec):
+        return _with_levels(rows, spec).hint("rebalance", *levels).drop(*levels)
+    return rows.hint("rebalance")
+
+
+def _in_file_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    if levels := _levels(spec):
+        return _with_levels(rows, spec).sortWithinPartitions(*levels, spec.time_column)
+    return rows
+
+
+def _with_levels(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    slot = (F.hour(spec.time_column) * spec.slots_per_day / 24).cast("int")
+    return rows.withColumns(dict(zip(_levels(spec), (day_of(spec.time_column), slot))))
 
 
 def _value(path: str, column: str) -> str:
