@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import history, price, transfer
+from tests.rows import frame, history, price, transfer
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
 from transfermart.models.valuation import LENIENT
 from transfermart.operators import clustering, key_filter
 from transfermart.plans.enrichment import build_enriched, enrich
+from transfermart.plans.repair import build_as_loaded_nightly, repair_prices
 from transfermart.storage.warehouse import Warehouse
 
 EVENTS, BULK_BYTES = 1000, 2048
@@ -83,3 +84,13 @@ def test_a_hot_token_is_spread_and_a_full_filter_loses_no_event(sliced_finely, m
     found = enriched.select(F.spark_partition_id().alias("task"), "amount", "amount_usd").toPandas()
     assert (len(found), found["amount"].sum(), found["amount_usd"].sum()) == (800, 800, 800)
     assert found["task"].value_counts().max() < 150
+
+
+def test_a_nightly_build_and_its_repair_each_shuffle_a_transfer_once(session, warehouse, shuffles):
+    known = bulky_history(session)
+    table = build_as_loaded_nightly(warehouse, known)
+    assert shuffles() < 1.5
+    prices = known.prices.union(frame(session, "token_prices", [price("01 09:30", 5.0)]))
+    assert repair_prices(table, prices, known.metadata).collect() == [("ethereum", "0", 0, 2, 5)]
+    assert shuffles() < 1.5
+    assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS + 3)

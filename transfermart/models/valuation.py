@@ -6,6 +6,7 @@ never multiply rows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -78,14 +79,31 @@ def value_at_hour(
 
 
 def value_as_known(
-    events: DataFrame, prices: DataFrame, metadata: DataFrame, known_by: Column, scratch: Scratch
+    events: DataFrame,
+    prices: DataFrame,
+    metadata: DataFrame,
+    known_by: Column,
+    scratch: Scratch,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Like `value_at_hour`, but each event sees only the quotes committed by its `known_by`.
 
     Quotes without a commit time have always been known. Also adds ``quoted_at``.
+
+    Given the `copies` that the events were chosen from, the quote is sought once for all events
+    that share token, hour and deadline, and the events come out clustered by time.
     """
     events, prices = with_hour(events), prices.withColumn("hour", clock_hour("timestamp"))
-    quoted = with_best_quote(events, prices, metadata, TOKEN_HOUR, "inserted_at", known_by, scratch)
+
+    def with_quote(rows: DataFrame, deadline: Column) -> DataFrame:
+        return with_best_quote(rows, prices, metadata, TOKEN_HOUR, "inserted_at", deadline, scratch)
+
+    if copies is None:
+        quoted = with_quote(events, known_by)
+    else:
+        asking, census = (x.withColumn("known_by", known_by) for x in (events, with_hour(copies)))
+        describe, keys = partial(with_quote, deadline=F.col("known_by")), (*TOKEN_HOUR, "known_by")
+        quoted = clustered_lookup(asking, describe, keys, census, scratch).drop("known_by")
     priced = quoted.select("*", "quote.quoted_at", "quote.usd_price", "quote.decimals")
     return with_amounts(priced).drop("hour", "quote", "decimals")
 

@@ -32,9 +32,11 @@ def build_as_loaded_nightly(warehouse: Warehouse, history: History) -> Table:
     table = warehouse.table(ENRICHED)
     end_of_day = midnight("inserted_at") + F.lit(timedelta(days=1) - TICK)
     with Scratch(warehouse.spark) as scratch:
-        events = transfer_events(history.transfers, *_EVENT_COLUMNS)
-        valued = value_as_known(events, history.prices, history.metadata, end_of_day, scratch)
-        table.replace(valued.drop("quoted_at"))
+        events = transfer_events(history.transfers, *_EVENT_COLUMNS, scratch=scratch)
+        valued = value_as_known(
+            events, history.prices, history.metadata, end_of_day, scratch, history.transfers
+        )
+        table.replace(valued.drop("quoted_at"), clustered=True)
     return table
 
 
@@ -47,8 +49,10 @@ def repair_prices(
     """
     stored = enriched.read(days).select(*_EVENT_COLUMNS, F.struct(*_VALUE_COLUMNS).alias("old"))
     quotes = days.filter(prices, "timestamp")
-    revalued = value_at_hour(stored, quotes, metadata, Leniency.of(enriched))
-    changed = Scratch(enriched.spark).pin(revalued.where(F.col("old") != F.struct(*_VALUE_COLUMNS)))
+    differs = F.col("old") != F.struct(*_VALUE_COLUMNS)
+    with Scratch(enriched.spark) as scratch:
+        revalued = value_at_hour(stored, quotes, metadata, Leniency.of(enriched), scratch)
+        changed = Scratch(enriched.spark).pin(revalued.where(differs))
     if stale := days_of(changed, "block_timestamp"):
         enriched.replace_matching(changed.select(*TRANSFER_KEY), changed.drop("old"), days=stale)
     repriced = F.col("amount").isNotNull() & ~F.col("usd_price").eqNullSafe(F.col("old.usd_price"))

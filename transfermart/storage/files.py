@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))

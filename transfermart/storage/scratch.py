@@ -28,15 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A private corner of the shared folder.
+    """A private corner of the shared folder, or of another `parent` that all executors reach.
 
     Used in a ``with`` block, it is removed at the end of the block. Otherwise it stays, because
     DataFrames handed to the caller still read from it; see `cleaning_up`.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._folder = OwnFolder(spark, parent or shared_folder(spark), "scratch")
         self._pins: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Self:

@@ -14,14 +14,16 @@ from dataclasses import replace
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transfermart.functions.clock import day_of
 from transfermart.operators.days import ALL_DAYS, PARTITION_DAY, within_hours
 from transfermart.operators.joins import lookup, not_matching
+from transfermart.operators.key_filter import KeyFilter
 from transfermart.storage.files import Folder
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.versions import (
     Position,
     Progress,
@@ -41,6 +43,9 @@ Days = Container[date | None]
 # next. So a day has few folders however often it is written to, and a row is seldom rewritten.
 WRITES_PER_MERGE = 12
 
+# Smaller files are merged by a shuffle when they are rewritten. Of others, only changed rows move.
+LARGE_FILE_BYTES = 1 << 19
+
 _WRITE, _SLOT, _KEY_HASH = "write_id", "partition_slot", "key_hash"
 
 # The generation of a write that holds whole days, which no run of small writes ever reaches.
@@ -176,7 +181,7 @@ class Table:
         if added:
             outdated = self._files_holding(current, stored.select(*spec.key), days)
         if outdated:
-            spared = self._write(spec, self._spared(spec, outdated, stored.select(*spec.key)))
+            spared = self._rewrite(spec, outdated, stored.select(*spec.key), self._read(spec, []))
         self._commit(current, outdated, added + spared, progress)
         return stored
 
@@ -190,16 +195,15 @@ class Table:
     ) -> None:
         """Delete the rows within `days` that equal one of `matches` in its columns; add `rows`.
 
-        `matches` is evaluated twice.
+        `matches` is evaluated up to three times.
         """
         current = self._current()
         if current.covers(progress):
             return
         _require_columns(rows, current.spec)
         outdated = self._files_holding(current, matches, days)
-        if outdated:
-            rows = rows.unionByName(self._spared(current.spec, outdated, matches))
-        self._commit(current, outdated, self._write(current.spec, rows), progress)
+        added = self._rewrite(current.spec, outdated, matches, rows)
+        self._commit(current, outdated, added, progress)
 
     def compact(self, days: Days = ALL_DAYS) -> None:
         """Rewrite as one folder each of the `days` that frequent changes have left in several."""
@@ -293,7 +297,7 @@ class Table:
         file = F.substring_index("_metadata.file_path", "/", -len(_levels(spec)) - 2)
         folder = F.substring_index(file, "/", 2 if spec.time_column else 1)
         stored = self._scan(spec, candidates).select(
-            _KEY_HASH if spec.hashed and matches.columns == list(spec.key) else hashed,
+            _stored_hash(spec, matches.columns),
             F.crc32(folder).alias("folder"),
             F.crc32(file).alias("file"),
         )
@@ -303,9 +307,26 @@ class Table:
         files = (file for path in touched for file in self._files_of(path))
         return [file for file in files if zlib.crc32(file.encode()) in found]
 
-    def _spared(self, spec: TableSpec, files: list[str], matches: DataFrame) -> DataFrame:
-        """The rows of `files` that equal none of `matches` in its columns."""
-        return lookup(self._read(spec, files), matches, matches.columns, "anti")
+    def _rewrite(
+        self, spec: TableSpec, files: list[str], matches: DataFrame, rows: DataFrame
+    ) -> list[str]:
+        """`_write` the `rows`, and those of `files` that equal none of `matches` in its columns."""
+        if not files:
+            return self._write(spec, rows)
+        columns, folder = matches.columns, Folder(self.spark, self.path)
+        large = [file for file in files if folder.size(file) >= LARGE_FILE_BYTES]
+        of_small = self._read(spec, sorted({*files} - {*large}))
+        if not large:
+            return self._write(spec, rows.unionByName(lookup(of_small, matches, columns, "anti")))
+        stored = self._scan(spec, files).select(_stored_hash(spec, columns))
+        hits = stored.join(matches.select(F.xxhash64(*columns).alias(_KEY_HASH)), _KEY_HASH, "semi")
+        with Scratch(self.spark, self.path) as scratch:
+            key_filter = KeyFilter.of(hits, scratch)
+            suspects, untouched = key_filter.split(self._read(spec, large), columns)
+            matches, _ = key_filter.split(matches, columns)
+            spared = lookup(suspects.unionByName(of_small), matches, columns, "anti")
+            moved = _cluster(rows.unionByName(spared), spec)
+            return self._write(spec, moved.unionByName(untouched), clustered=True)
 
     def _read(self, spec: TableSpec, paths: list[str]) -> DataFrame:
         return self._scan(spec, paths).drop(_WRITE, PARTITION_DAY, _SLOT, _KEY_HASH)
@@ -325,6 +346,13 @@ def _version_log(spark: SparkSession, path: str) -> Folder:
     return Folder(spark, f"{path}/_versions")
 
 
+def _stored_hash(spec: TableSpec, columns: list[str]) -> Column:
+    """The hash of a stored row's `columns`, read instead of computed if the table has it."""
+    if spec.hashed and columns == list(spec.key):
+        return F.col(_KEY_HASH)
+    return F.xxhash64(*columns).alias(_KEY_HASH)
+
+
 def _require_columns(rows: DataFrame, spec: TableSpec) -> None:
     expected = {(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(spec.columns)}
     if set(rows.dtypes) != expected:
