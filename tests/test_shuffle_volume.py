@@ -12,6 +12,7 @@ from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
 from transfermart.models.valuation import LENIENT
 from transfermart.operators import clustering, key_filter
+from transfermart.plans.drift import drift_from_rebuild
 from transfermart.plans.enrichment import build_enriched, enrich
 from transfermart.plans.repair import build_as_loaded_nightly, repair_prices
 from transfermart.storage.warehouse import Warehouse
@@ -94,3 +95,12 @@ def test_a_nightly_build_and_its_repair_each_shuffle_a_transfer_once(session, wa
     assert repair_prices(table, prices, known.metadata).collect() == [("ethereum", "0", 0, 2, 5)]
     assert shuffles() < 1.5
     assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS + 3)
+
+
+def test_the_drift_report_shuffles_only_repeats_to_choose_a_copy(session, warehouse, shuffles):
+    known = bulky_history(session, "transaction_hash")
+    table = build_enriched(warehouse, known)
+    shuffles()
+    drift = drift_from_rebuild(table.read(), known)
+    assert drift.collect() == []
+    assert shuffles() < 3.6

@@ -11,6 +11,7 @@ from transfermart.models.history import History
 from transfermart.models.valuation import STRICT, Leniency
 from transfermart.plans.enrichment import RUN_CUTOFFS, replay_incremental_runs
 from transfermart.schemas import TRANSFER_KEY
+from transfermart.storage.scratch import Scratch
 from transfermart.storage.warehouse import Warehouse
 
 
@@ -24,7 +25,8 @@ def drift_from_rebuild(
     """
     row = F.struct("block_timestamp", "inserted_at", "amount_usd")
     stored = enriched.select(*TRANSFER_KEY, row.alias("stored"))
-    valued = history.valued_events("inserted_at", leniency=leniency)
+    scratch = Scratch(enriched.sparkSession)
+    valued = history.valued_events("inserted_at", leniency=leniency, scratch=scratch)
     rebuilt = valued.select(*TRANSFER_KEY, row.alias("rebuilt"))
     drift = (
         F.when(F.isnull("stored"), "missing")
