@@ -1,6 +1,7 @@
 """How often the jobs on the enriched table shuffle a transfer, when no join can be broadcast."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -104,3 +105,12 @@ def test_the_drift_report_shuffles_only_repeats_to_choose_a_copy(session, wareho
     drift = drift_from_rebuild(table.read(), known)
     assert drift.collect() == []
     assert shuffles() < 3.6
+
+
+def test_a_lookback_does_not_shuffle_the_rows_beside_a_replaced_one(session, warehouse, shuffles):
+    build_enriched(warehouse, bulky_history(session))
+    shuffles()
+    replayed = history(session, [transfer("7", "01 09:30")], [price("01 09:00", 5.0)])
+    build_enriched(warehouse, replayed, lookback=timedelta(hours=1))
+    assert shuffles() < 0.1
+    assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS + 3)
