@@ -15,7 +15,10 @@ from transfermart.models.valuation import LENIENT
 from transfermart.operators import clustering, key_filter
 from transfermart.plans.drift import drift_from_rebuild
 from transfermart.plans.enrichment import build_enriched, enrich
+from transfermart.plans.monitoring import Alert
 from transfermart.plans.repair import build_as_loaded_nightly, repair_prices
+from transfermart.plans.schedule import scheduled_run
+from transfermart.plans.setup import set_up_warehouse
 from transfermart.storage.warehouse import Warehouse
 
 EVENTS, BULK_BYTES = 1000, 2048
@@ -114,3 +117,13 @@ def test_a_lookback_does_not_shuffle_the_rows_beside_a_replaced_one(session, war
     build_enriched(warehouse, replayed, lookback=timedelta(hours=1))
     assert shuffles() < 0.1
     assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS + 3)
+
+
+def test_a_scheduled_run_shuffles_a_transfer_once(session, warehouse, shuffles):
+    set_up_warehouse(warehouse, bulky_history(session))
+    feeds = [frame(session, name, []) for name in ("price_responses", "log_messages")]
+    shuffles()
+    with pytest.raises(Alert, match="nothing was written"):
+        scheduled_run(warehouse, *feeds)
+    assert shuffles() < 1.5
+    assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS)

@@ -39,7 +39,8 @@ RUN_LOG = TableSpec(
     key=("run_number", "stage"),
 )
 
-# What derives the enriched table's rows from the transfers that a run takes.
+# What derives the enriched table's rows from the transfers that a run takes. They are stored as they
+# come, so it should leave them clustered by time, as `enrich` does.
 Model = Callable[[History, Leniency], DataFrame]
 
 
@@ -96,7 +97,8 @@ def _counts(loaded: Loaded) -> tuple[int, int]:
 def _enrich(warehouse: Warehouse, model: Model) -> tuple[int, int]:
     table = warehouse.table(ENRICHED)
     taken = not_yet_enriched(table, History.stored(warehouse))
-    written = table.upsert(model(taken, Leniency.of(table)), audit=require_transfer_key)
+    rows = model(taken, Leniency.of(table))
+    written = table.upsert(rows, audit=require_transfer_key, clustered=True)
     return taken.transfers.count(), written.count()
 
 
