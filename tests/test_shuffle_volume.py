@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import frame, history, price, transfer
+from tests.rows import at, frame, history, price, transfer
 from transfermart.models.history import History
 from transfermart.models.tables import ENRICHED
 from transfermart.models.valuation import LENIENT
@@ -127,3 +127,11 @@ def test_a_scheduled_run_shuffles_a_transfer_once(session, warehouse, shuffles):
         scheduled_run(warehouse, *feeds)
     assert shuffles() < 1.5
     assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS)
+
+
+def test_incremental_runs_shuffle_a_transfer_once(session, warehouse, shuffles):
+    known = bulky_history(session)
+    for cutoff in (at("01 09:30"), None):
+        build_enriched(warehouse, known.known_before(cutoff))
+    assert shuffles() < 1.5
+    assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS)
