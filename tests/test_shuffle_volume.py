@@ -14,7 +14,7 @@ from transfermart.models.tables import ENRICHED
 from transfermart.models.valuation import LENIENT
 from transfermart.operators import clustering, key_filter
 from transfermart.plans.drift import drift_from_rebuild
-from transfermart.plans.enrichment import build_enriched, enrich
+from transfermart.plans.enrichment import build_enriched, enrich, require_transfer_key
 from transfermart.plans.monitoring import Alert
 from transfermart.plans.repair import build_as_loaded_nightly, repair_prices
 from transfermart.plans.schedule import scheduled_run
@@ -135,3 +135,9 @@ def test_incremental_runs_shuffle_a_transfer_once(session, warehouse, shuffles):
         build_enriched(warehouse, known.known_before(cutoff))
     assert shuffles() < 1.5
     assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS)
+
+
+def test_sound_keys_are_tested_without_shuffling_them(session, shuffles):
+    transfers = bulky_history(session, "blockchain").transfers
+    require_transfer_key(transfers.where("transaction_hash NOT IN ('1', '2')"))
+    assert shuffles() < 0.1

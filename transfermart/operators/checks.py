@@ -24,9 +24,18 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise unless the key columns are never null and unique together."""
-    has_null = any_of(F.isnull(name) for name in key)
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    """Raise unless the key columns are never null and unique together.
+
+    Hashes are counted first. Only keys that hold a null or share a hash are counted themselves.
+    """
+    has_null, key_hash = any_of(F.isnull(name) for name in key), F.xxhash64(*key)
+    by_hash = rows.groupBy(key_hash.alias("suspect_hash"))
+    judged = by_hash.agg(((F.count("*") > 1) | F.bool_or(has_null)).alias("is_suspect"))
+    hashes = judged.where("is_suspect")
+    if not hashes.count():
+        return
+    suspects = rows.select(*key).join(hashes, key_hash == F.col("suspect_hash"), "semi")
+    counted = suspects.groupBy(*key).agg(F.count("*").alias("row_count"))
     nulls, repeats = counted.agg(F.count_if(has_null), F.count_if(F.col("row_count") > 1)).first()
     if nulls or repeats:
         raise DataTestFailure(
