@@ -19,7 +19,9 @@ from transfermart.plans.monitoring import Alert
 from transfermart.plans.repair import build_as_loaded_nightly, repair_prices
 from transfermart.plans.schedule import scheduled_run
 from transfermart.plans.setup import set_up_warehouse
+from transfermart.sources.tables import stream_source
 from transfermart.storage.warehouse import Warehouse
+from transfermart.streaming.enrichment import start_enriched_upsert
 
 EVENTS, BULK_BYTES = 1000, 2048
 
@@ -141,3 +143,13 @@ def test_sound_keys_are_tested_without_shuffling_them(session, shuffles):
     transfers = bulky_history(session, "blockchain").transfers
     require_transfer_key(transfers.where("transaction_hash NOT IN ('1', '2')"))
     assert shuffles() < 0.1
+
+
+def test_a_stream_shuffles_a_transfer_by_key_and_by_hour(session, warehouse, shuffles, tmp_path):
+    known, inbox = bulky_history(session), str(tmp_path / "inbox")
+    known.transfers.write.parquet(inbox)
+    stream, progress = stream_source(session, inbox, "token_transfers"), str(tmp_path / "progress")
+    readers = lambda: known.prices, lambda: known.metadata
+    start_enriched_upsert(stream, warehouse, progress, *readers).awaitTermination()
+    assert shuffles() < 2.6
+    assert stored_totals(warehouse) == (EVENTS, 2 * EVENTS)

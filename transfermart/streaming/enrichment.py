@@ -75,7 +75,8 @@ def start_enriched_upsert(
         inputs = quotes, metadata(), Leniency.of(table)
         days = days_of(seen_on, "col") | table.days_of_others(batch.progress.writer)
         if not days:
-            table.append(value_at_hour(events, *inputs), batch.progress)
+            valued = value_at_hour(events, *inputs, batch.scratch)
+            table.append(valued, batch.progress, clustered=True)
             return
         stored = table.read_around(events, days)
         winners, displaced = settle_against_stored(events, stored, batch.scratch)
