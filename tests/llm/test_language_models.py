@@ -49,6 +49,19 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_many_small_partitions_share_their_counting_tables(spark, monkeypatch):
+    tasks, tables, cores = [], lm_scoring._tables, spark.sparkContext.defaultParallelism
+
+    def counted_tables(texts, slot_bits):
+        tasks.append(texts.rdd.getNumPartitions())
+        return tables(texts, slot_bits)
+
+    monkeypatch.setattr(lm_scoring, "_tables", counted_tables)
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(40)])
+    lm_scoring.train(docs.repartition(2 * cores), 12)
+    assert tasks == [cores]
+
+
 def test_unseen_prose_costs_far_less_than_the_same_letters_backwards(model, unseen):
     forwards, backwards = (bits_of([x[::way] for x in unseen], model).sum() for way in (1, -1))
     assert forwards < 3 * sum(len(text.encode()) for text in unseen) < backwards / 2

@@ -47,6 +47,9 @@ MOST_SLOT_BITS = 18
 # The mixer is learnt in as many tasks as it takes to give each about this much text.
 _LEARNING_BYTES = 1 << 23
 
+# A counting task fills and sends tables of its own, which pays off from about this much text.
+_COUNTING_BYTES = 1 << 26
+
 _FEWEST_SLOT_BITS = 12
 _SEGMENT_CELLS = 1 << 16
 
@@ -94,7 +97,8 @@ def train(
     (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     slot_bits = max(min(size.bit_length() - 1, most_slot_bits), _FEWEST_SLOT_BITS)
     unigrams = Unigrams.of(texts, frequent_words)
-    table, outside = _tables(texts, slot_bits)
+    tasks = max(size // _COUNTING_BYTES + 1, spark.sparkContext.defaultParallelism)
+    table, outside = _tables(texts.coalesce(tasks), slot_bits)
 
     # The mixer must learn how far to trust predictors on text that they have not seen, so it reads
     # each text with the counts outside that text's fold.

@@ -67,7 +67,7 @@ class Summary:
     def partial_figures(self, words: Words, bits: np.ndarray) -> Columns:
         """The `PARTIAL_FIGURES`, given the `bits` of each word with the blank or end after it."""
         values, odds = words.values.cast(pa.binary()), self._odds(words, bits)
-        counts = self.frequent["count"].take(pc.index_in(values, self.frequent["word"]))
+        counts = self._counts_of(values)
         is_frequent, counts = np.asarray(counts.is_valid()), counts.drop_null().to_numpy()
         offsets = ragged.offsets_of(is_frequent)[words.offsets]
         with np.errstate(divide="ignore"):
@@ -85,7 +85,7 @@ class Summary:
     def partial_gains(self, words: Words, bits: np.ndarray) -> Columns:
         """One row of `PARTIAL_GAINS`, for `words` and `bits` of texts that were not counted."""
         values, odds = words.values.cast(pa.binary()), self._odds(words, bits)
-        counts = self.frequent["count"].take(pc.index_in(values, self.frequent["word"]))
+        counts = self._counts_of(values)
         is_rare, counts = np.asarray(counts.is_null()), counts.fill_null(0).to_numpy()
         rare = pa.StructArray.from_arrays([values.filter(is_rare), odds[is_rare]], ["word", "odds"])
         listed = odds[counts > 1] + np.log(counts[counts > 1] - 1, dtype=np.float32)
@@ -102,6 +102,17 @@ class Summary:
         shares = np.array([replace(self, weight=weight).byte_share for weight in _WEIGHTS])
         return shares, _WEIGHTS / shares * self.byte_share / self.weight
 
+    def _counts_of(self, values: pa.BinaryArray) -> pa.ChunkedArray:
+        """The count of each word that is frequent, else null.
+
+        The hash table is built from the chunk's distinct words, which are far fewer than those.
+        """
+        encoded = values.dictionary_encode()
+        places = pc.index_in(self.frequent["word"], encoded.dictionary)
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+        return self.frequent["count"].take(pa.array(rows, mask=rows < 0)).take(encoded.indices)
+
     def _odds(self, words: Words, bits: np.ndarray) -> np.ndarray:
         """The natural log-odds of one use in the dictionary against the byte-level model."""
         ending = (self.texts + SMOOTHING) / (self.words + self.texts + 2 * SMOOTHING)
