@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, lowered, odd_rows, prose, texts_in, words_of
-from transfermart.llm import context_mixing, lm_scoring, ragged
+from transfermart.llm import context_mixing, lm_scoring, ragged, unigram
 from transfermart.llm.context_mixing import Mixer, Stream, code_lengths, stretches, table_cells
 from transfermart.llm.corpus import read_documents
 from transfermart.llm.unigram import Unigrams
@@ -49,6 +49,44 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_a_block_is_mixed_and_learnt_from_just_as_it_is_looked_up():
+    # Table and mixer are made up for the test, to reach every range of the map and beyond.
+    random, stream = np.random.default_rng(1), Stream(pa.array([prose(1, 40), "", "a b"]), 12)
+    table = random.integers(-127, 128, 4 * table_cells(12), np.int8).view(np.uint32)
+    mixer = Mixer.of(random.random(len(Mixer().numbers)))
+    cells, gates = stream.cells(0, len(stream.data))
+    inputs = table.take(cells).view(np.int8).astype(np.float32)
+    bits, learnt = mixer.read(inputs, gates, learn=True)
+
+    costs, by_weight, by_range = np.zeros(len(gates)), np.zeros((8, 4, 8)), np.zeros(49)
+    for place, bit in np.ndindex(len(gates), 8):
+        logits, gate = inputs.reshape(4, -1, 8)[:, place, bit] / 12, gates[place]
+        mixed = min(max(float(mixer.weights[gate, :, bit] @ logits), -12), 12)
+        chance = 1 / (1 + math.exp(-mixed - mixer.corrections[round(2 * mixed) + 24]))
+        costs[place] -= math.log2(chance)
+        by_weight[gate, :, bit] += (1 - chance) * logits
+        by_range[round(2 * mixed) + 24] += 1 - chance
+    step = np.append(0.001 * by_weight, 0.002 * (by_range - by_range[::-1])).clip(-0.1, 0.1)
+    assert by_range.all()
+    assert bits == pytest.approx(costs, rel=1e-5)
+    assert learnt.numbers == pytest.approx(mixer.numbers + step, abs=1e-6)
+
+
+@pytest.mark.parametrize("slot_bits", [1, 20])
+def test_frequent_words_are_indexed_once_and_found_in_shared_slots(slot_bits, monkeypatch):
+    hashed, slots_of = [], unigram._slots_of
+    monkeypatch.setattr(unigram, "_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(unigram, "_slots_of", lambda x: hashed.append(len(x)) or slots_of(x))
+    # These words are made up for the test, to differ only where the hash does not look.
+    alike = [b"12345678%c12345678" % byte for byte in b"xyz"]
+    counts = {b"a": 5, b"a\0": 0, b"\xff": 2, alike[0]: 3, alike[1]: 4}
+    summary = unigram.Summary(1, 14, 4, pa.table({"word": [*counts], "count": [*counts.values()]}))
+    for words in ([*counts, *alike, b"a\0\0", b"b"], [b"a"], []):
+        found = summary._counts_of(pa.array(words, pa.binary()))
+        assert found.to_pylist() == [counts.get(word) for word in words]
+    assert hashed == [5, 10, 1, 0]
+
+
 def test_many_small_partitions_share_their_counting_tables(spark, monkeypatch):
     tasks, tables, cores = [], lm_scoring._tables, spark.sparkContext.defaultParallelism
 

@@ -31,16 +31,35 @@ BLOCK_BYTES = 1024
 
 _HISTORY = 8
 _BLANK, _END = b" \n"
-_SLICE_BYTES = 1 << 14
+_SLICE_BYTES = 1 << 16
 _STEPS_PER_LOGIT = 12
 _MAP_STEPS_PER_LOGIT, _MAP_REACH = 2, 24
+_WEIGHTS, _RANGES = _HISTORY * PREDICTORS * 8, 2 * _MAP_REACH + 1
 _WEIGHT_RATE, _MAP_RATE, _LARGEST_STEP = 0.001, 0.002, 0.1
 _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# Adds up, for each of a byte's bits, the columns that the predictors have for it; and the way back.
-_BY_BIT = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1)) / _STEPS_PER_LOGIT
-_BY_COLUMN = _BY_BIT.T.copy()
+# For a byte at each of these distances after a text's end, the part of its history that it may see.
+_DISTANCES = np.arange(1, _HISTORY)
+_VISIBLE = ~np.uint64(0) << (64 - 8 * _DISTANCES).astype(np.uint64)
+
+# For each byte, what its high nibble adds to the hash for the low one, and how far the cell of
+# either nibble lies before the last one of its row.
+_NIBBLES = np.uint64([divmod(byte, 16) for byte in range(256)])
+_AFTER_HIGH, _WAY_BACK = (_NIBBLES[:, 0] + 1) * _OTHER_ODD, 15 - _NIBBLES
+
+# Sums are taken as matrix products: over the predictors, a byte's bits, and the bytes of a gate.
+_LOGIT_STEP = np.float32(1 / _STEPS_PER_LOGIT)
+_BY_BIT = np.full(PREDICTORS, _LOGIT_STEP)
 _BY_BYTE = np.ones(8, np.float32)
+_BY_GATE = np.eye(_HISTORY, dtype=np.float32)
+
+# The ends of the map, for each bit of a block. Rows are compared faster than single numbers.
+_HIGHEST = np.full(8 * BLOCK_BYTES, _MAP_REACH / _MAP_STEPS_PER_LOGIT, np.float32)
+_LOWEST = -_HIGHEST
+
+# Floats this large lie one step of the map apart. Added to log-odds, this rounds them and leaves
+# the number of their range in the lowest byte.
+_ROUNDER = np.float32((2**23 + 256 + _MAP_REACH) / _MAP_STEPS_PER_LOGIT)
 
 
 class Stream:
@@ -64,35 +83,31 @@ class Stream:
         """Add each nibble to its cell in the flat tables of all predictors."""
         size, one = len(self.data), counts.dtype.type(1)
         for begin in range(0, size, _SLICE_BYTES):
-            np.add.at(counts, self.cells(begin, min(begin + _SLICE_BYTES, size))[0].ravel(), one)
+            np.add.at(counts, self.cells(begin, min(begin + _SLICE_BYTES, size))[0], one)
 
     def cells(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """A row of cells per predictor and nibble, and each byte's place in its word, up to 7."""
+        """The cells by predictor, byte and nibble, and each byte's place in its word, up to 7."""
         size, window = end - begin, self._padded[begin : end + _HISTORY]
         # Read little-endian, the latest of the eight bytes before each byte is the highest.
         history = np.ndarray(size, "<u8", window, strides=(1,)).copy()
-        text_ends = np.flatnonzero(window == _END) - _HISTORY
-        for distance in range(1, _HISTORY):
-            after = text_ends[(text_ends >= -distance) & (text_ends < size - distance)] + distance
-            history[after] &= ~np.uint64((1 << 64 - 8 * distance) - 1)
+        after = np.flatnonzero(window == _END)[:, None] + (_DISTANCES - _HISTORY)
+        ends, distances = np.nonzero((after >= 0) & (after < size))
+        np.bitwise_and.at(history, after[ends, distances], _VISIBLE[distances])
         places = np.arange(len(window) - 1, dtype=np.int32)
         breaks = places * ((window[:-1] == _BLANK) | (window[:-1] == _END))
         in_word = np.minimum(places - np.maximum.accumulate(breaks), _HISTORY - 1)[_HISTORY - 1 :]
 
-        coming = window[_HISTORY:].astype(np.uint64)
-        high, low = coming >> 4, coming & 15
-        after_high = (high + 1) * _OTHER_ODD
+        coming = window[_HISTORY:].astype(np.intp)
+        after_high, way_back = _AFTER_HIGH.take(coming), _WAY_BACK.take(coming, axis=0)
         forgotten = [*(64 - 8 * order for order in ORDERS), (56 - 8 * in_word).astype(np.uint64)]
-        cells = np.empty((PREDICTORS, 2, size), np.uint64)
-        for predictor, (pair, shift) in enumerate(zip(cells, forgotten)):
-            np.multiply(history >> shift, _ODD, out=pair[0])
-            np.add(pair[0], after_high, out=pair[1])
-            pair >>= 64 - self._slot_bits
-            pair |= predictor << self._slot_bits
-            pair <<= 4
-            pair[0] |= high
-            pair[1] |= low
-        return cells.reshape(-1, size).view(np.int64), in_word
+        cells = np.empty((PREDICTORS, size, 2), np.uint64)
+        for predictor, (pairs, shift) in enumerate(zip(cells, forgotten)):
+            np.multiply(history >> shift, _ODD, out=pairs[:, 0])
+            np.add(pairs[:, 0], after_high, out=pairs[:, 1])
+            pairs >>= 60 - self._slot_bits
+            pairs |= predictor << self._slot_bits + 4 | 15
+            pairs -= way_back
+        return cells.ravel().view(np.int64), in_word.astype(np.intp)
 
 
 def table_cells(slot_bits: int) -> int:
@@ -117,47 +132,58 @@ class Mixer:
     """The gated `weights`, and the `corrections` that the map adds to each range of log-odds.
 
     Corrections are odd in the log-odds, so the probabilities of a bit's two values add up to 1.
+    Both lie in one row of `numbers`, in which form mixers take steps and are averaged.
     """
 
-    weights: np.ndarray = field(
-        default_factory=lambda: np.full((_HISTORY, 8 * PREDICTORS), 1 / PREDICTORS, np.float32)
-    )
-    corrections: np.ndarray = field(
-        default_factory=lambda: np.zeros(2 * _MAP_REACH + 1, np.float32)
+    numbers: np.ndarray = field(
+        default_factory=lambda: np.float32([1 / PREDICTORS, 0]).repeat([_WEIGHTS, _RANGES])
     )
 
     @classmethod
     def of(cls, numbers: np.ndarray) -> Self:
         """The mixer that has these `numbers`."""
-        weights, corrections = np.split(numbers.astype(np.float32), [_HISTORY * 8 * PREDICTORS])
-        return cls(weights.reshape(_HISTORY, -1), corrections)
+        return cls(numbers.astype(np.float32))
 
     @property
-    def numbers(self) -> np.ndarray:
-        """Weights and corrections in one row, in which form mixers are averaged."""
-        return np.concatenate([self.weights.ravel(), self.corrections])
+    def weights(self) -> np.ndarray:
+        """The weights by gate, predictor and bit."""
+        return self.numbers[:_WEIGHTS].reshape(_HISTORY, PREDICTORS, 8)
+
+    @property
+    def corrections(self) -> np.ndarray:
+        """What the map adds to each range of log-odds, from the lowest up."""
+        return self.numbers[_WEIGHTS:]
 
     def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool) -> tuple[np.ndarray, Self]:
-        """The bits that each byte of a block costs, and the mixer that has learnt from it."""
-        products = self.weights.take(gates, axis=0)
+        """The bits that each byte of a block costs, and the mixer that has learnt from it.
+
+        A block has at most `BLOCK_BYTES`. Its `inputs` go by predictor, byte and bit, as they are
+        looked up, so that every step runs over long rows.
+        """
+        inputs = inputs.reshape(PREDICTORS, -1)
+        by_byte = self.weights.swapaxes(0, 1).take(gates, axis=1, mode="wrap")
+        products = by_byte.reshape(PREDICTORS, -1)
         products *= inputs
-        mixed = products @ _BY_BIT
-        mixed.clip(-_MAP_REACH / _MAP_STEPS_PER_LOGIT, _MAP_REACH / _MAP_STEPS_PER_LOGIT, out=mixed)
-        ranges = (np.rint(mixed * _MAP_STEPS_PER_LOGIT) + _MAP_REACH).astype(np.intp)
-        surprise = 1 + np.exp(-(mixed + self.corrections.take(ranges)))
-        bits = np.log2(surprise) @ _BY_BYTE
+        mixed = _BY_BIT @ products
+        np.maximum(mixed, _LOWEST[: len(mixed)], out=mixed)
+        np.minimum(mixed, _HIGHEST[: len(mixed)], out=mixed)
+        ranges = (mixed + _ROUNDER).view(np.int32).astype(np.uint8).astype(np.intp)
+        surprise = (-self.corrections).take(ranges, mode="wrap")
+        surprise -= mixed
+        np.exp(surprise, out=surprise)
+        surprise += 1
+        bits = np.log2(surprise, out=mixed).reshape(-1, 8) @ _BY_BYTE
         if not learn:
             return bits, self
-        errors = 1 - 1 / surprise
-        is_gate = (gates == np.arange(_HISTORY, dtype=gates.dtype)[:, None]).astype(np.float32)
-        np.matmul(errors, _BY_COLUMN, out=products)
-        products *= inputs
-        by_weight = is_gate @ products
-        by_range = np.bincount(ranges.ravel(), errors.ravel(), len(self.corrections))
-        return bits, Mixer(
-            self.weights + _step(_WEIGHT_RATE * by_weight),
-            self.corrections + _step(_MAP_RATE * (by_range - by_range[::-1])),
-        )
+        errors = np.subtract(1, np.divide(1, surprise, out=surprise), out=surprise)
+        by_range = np.bincount(ranges, errors, _RANGES)
+        errors *= _LOGIT_STEP
+        np.multiply(inputs, errors, out=products)
+        by_weight = (by_byte.mT @ _BY_GATE.take(gates, axis=0)).transpose(2, 0, 1).ravel()
+        steps = _WEIGHT_RATE * by_weight, _MAP_RATE * (by_range - by_range[::-1])
+        step = np.concatenate(steps, dtype=np.float32)
+        step = np.minimum(np.maximum(step, -_LARGEST_STEP), _LARGEST_STEP)
+        return bits, Mixer(self.numbers + step)
 
 
 def code_lengths(stream: Stream, table: np.ndarray, start: Mixer) -> tuple[np.ndarray, Mixer]:
@@ -201,12 +227,8 @@ def _blocks(
         first, bounds = int(begins[part.start]), ragged.offsets_of(sizes[part]).tolist()
         cells, gates = stream.cells(first, first + bounds[-1])
         # Every cell is in range. Of the modes, this one spends least on making sure.
-        inputs = np.ascontiguousarray(table.take(cells, mode="wrap").T).view(np.int8)
+        inputs = table.take(cells, mode="wrap").view(np.int8).reshape(PREDICTORS, -1, 8)
         for block, learn in zip(map(slice, bounds, bounds[1:]), goes_on[part]):
-            bits, learnt = mixer.read(inputs[block].astype(np.float32), gates[block], learn)
+            bits, learnt = mixer.read(inputs[:, block].astype(np.float32), gates[block], learn)
             mixer = learnt if learn else start
             yield first + block.start, bits, mixer
-
-
-def _step(gradient: np.ndarray) -> np.ndarray:
-    return gradient.clip(-_LARGEST_STEP, _LARGEST_STEP).astype(np.float32)

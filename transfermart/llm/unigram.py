@@ -10,6 +10,7 @@ The counts stay a table: only the most frequent words are broadcast, and all oth
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -34,6 +35,11 @@ _WEIGHTS = [1 / (1 + 2**power) for power in range(10, -6, -1)]
 # At most this many words, of at most this many bytes each, are broadcast.
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 250_000, 32
 
+# A worker indexes the frequent words once, in slots with this many address bits.
+_SLOT_BITS = 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.uint64([256**size - 1 for size in range(9)])
+
 _RARE = "rare array<struct<word: binary, odds: float>>"
 
 # What the frequent words add to a text's figures, and the words that are left to be joined.
@@ -102,16 +108,27 @@ class Summary:
         shares = np.array([replace(self, weight=weight).byte_share for weight in _WEIGHTS])
         return shares, _WEIGHTS / shares * self.byte_share / self.weight
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of `frequent` in each slot, or -1, and the rows whose slot another has taken."""
+        own = _slots_of(self.frequent["word"].combine_chunks())
+        slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        commonest_last = np.argsort(self.frequent["count"].to_numpy())
+        slots[own[commonest_last]] = commonest_last
+        return slots, np.flatnonzero(slots[own] != np.arange(len(own)))
+
     def _counts_of(self, values: pa.BinaryArray) -> pa.ChunkedArray:
         """The count of each word that is frequent, else null.
 
-        The hash table is built from the chunk's distinct words, which are far fewer than those.
+        A word is compared with the one in its slot and, if they differ, sought among the displaced.
         """
-        encoded = values.dictionary_encode()
-        places = pc.index_in(self.frequent["word"], encoded.dictionary)
-        rows = np.full(len(encoded.dictionary), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
-        return self.frequent["count"].take(pa.array(rows, mask=rows < 0)).take(encoded.indices)
+        (slots, displaced), words = self._index, self.frequent["word"]
+        rows = slots.take(_slots_of(values))
+        differs = pc.not_equal(words.take(pa.array(rows, mask=rows < 0)), values)
+        clashes = np.flatnonzero(differs.fill_null(False).to_numpy())
+        places = pc.index_in(values.take(clashes), words.take(displaced)).fill_null(-1)
+        rows[clashes] = np.append(displaced, -1)[places.to_numpy()]
+        return self.frequent["count"].take(pa.array(rows, mask=rows < 0))
 
     def _odds(self, words: Words, bits: np.ndarray) -> np.ndarray:
         """The natural log-odds of one use in the dictionary against the byte-level model."""
@@ -166,10 +183,14 @@ class Unigrams:
         rare = lookup(rows.select(fold, F.inline("rare")), self.counts.where("count > 1"), ["word"])
         # The logarithm is null, and the word gains nothing, unless it was used twice or more.
         odds = F.col("odds") + F.log(F.array(*_OUTSIDE)[fold] - 1)
-        shifts = np.log([summary.candidates()[1] for summary in self.outside]).T.tolist()
+        factors = np.transpose([summary.candidates()[1] for summary in self.outside]).tolist()
         listed = rare.select(fold, odds.alias("odds")).where(F.isnotnull("odds"))
-        of_rare = listed.select(*(_gain(F.col("odds") + F.lit(x)[fold]) for x in shifts))
-        of_frequent = rows.selectExpr(*(f"gains[{n}] AS gain_{n}" for n in range(len(shifts))))
+        # As in `partial_gains`, all weights share a word's two probabilities.
+        listed = listed.withColumn("larger", F.greatest("odds", F.lit(0)))
+        listed = listed.selectExpr("*", "exp(-larger) AS mixed", "exp(odds - larger) AS counted")
+        larger, mixed, counted = map(F.col, ("larger", "mixed", "counted"))
+        of_rare = listed.select([larger + F.log(mixed + F.lit(x)[fold] * counted) for x in factors])
+        of_frequent = rows.selectExpr(*(f"gains[{n}] AS gain_{n}" for n in range(len(factors))))
         return np.array([x or 0.0 for x in of_frequent.union(of_rare).groupBy().sum().first()])
 
     def fitted_to(self, rows: DataFrame) -> Self:
@@ -216,6 +237,15 @@ class Unigrams:
         )
 
 
+def _slots_of(words: pa.BinaryArray) -> np.ndarray:
+    """Each word's slot: a hash of its first and its last eight bytes."""
+    data, offsets = ragged.from_binary(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    starts, inside = offsets[:-1], _FIRST_BYTES.take(np.diff(offsets), mode="clip")
+    first, last = (eights[at] & inside for at in (starts, np.maximum(offsets[1:] - 8, starts)))
+    return ((first * _ODD + last) * _ODD >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _gain(odds: Column) -> Column:
     return F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds)))
 
