@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, lowered, odd_rows, prose, texts_in, words_of
@@ -72,6 +74,34 @@ def test_a_block_is_mixed_and_learnt_from_just_as_it_is_looked_up():
     assert learnt.numbers == pytest.approx(mixer.numbers + step, abs=1e-6)
 
 
+@pytest.mark.parametrize("go_through", [code_lengths, context_mixing.learn_from])
+def test_all_blocks_are_mixed_in_the_same_memory(go_through, model, monkeypatch):
+    # The arrays are held on to, so that a new one cannot get the address of an earlier one.
+    held, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x, **options: held.append(x) or exp(x, **options))
+    stream = Stream(pa.array(["a" * (5 * context_mixing.BLOCK_BYTES - 1)] * 2), model.slot_bits)
+    go_through(stream, model.table, model.mixer)
+    assert len(held) == 10
+    assert len({array.ctypes.data for array in held}) == 1
+
+
+def test_a_block_hands_on_nothing_but_what_the_mixer_has_learnt(model):
+    stream = Stream(pa.array([prose(1, 700), "", prose(2, 20_000), "a b"]), model.slot_bits)
+    before = model.mixer.numbers.copy()
+    bits, learnt, total = context_mixing.learn_from(stream, model.table, model.mixer)
+    assert np.array_equal(model.mixer.numbers, before)
+
+    mixer, sums = model.mixer, np.zeros(len(before))
+    for first, last in pairwise(stream.offsets):
+        for begin, end in pairwise([*range(first, last, context_mixing.BLOCK_BYTES), last]):
+            cells, gates = stream.cells(begin, end)
+            inputs = model.table.take(cells).view(np.int8).astype(np.float32)
+            own, mixer = mixer.read(inputs, gates, learn=True)
+            assert np.array_equal(bits[begin:end], own)
+            sums += len(own) * mixer.numbers
+    assert np.array_equal(learnt.numbers, mixer.numbers) and np.array_equal(total, sums)
+
+
 @pytest.mark.parametrize("slot_bits", [1, 20])
 def test_frequent_words_are_indexed_once_and_found_in_shared_slots(slot_bits, monkeypatch):
     hashed, slots_of = [], unigram._slots_of
@@ -87,6 +117,26 @@ def test_frequent_words_are_indexed_once_and_found_in_shared_slots(slot_bits, mo
     assert hashed == [5, 10, 1, 0]
 
 
+def test_frequent_words_are_told_apart_by_their_size_and_by_every_byte():
+    # These words are made up for the test, to differ from each other as little as they can.
+    plain = [byte * size for byte in (b"a", b"\0") for size in range(1, 21)]
+    words = plain + [word[:at] + b"b" + word[at + 1 :] for word in plain for at in range(len(word))]
+    for frequent in (plain[::2], plain[1::2], words[::3]):
+        table = pa.table({"word": frequent, "count": range(len(frequent))})
+        found = unigram.Summary(1, 1, 1, table)._counts_of(pa.array(words))
+        assert found.to_pylist() == [frequent.index(x) if x in frequent else None for x in words]
+
+
+def test_training_makes_no_pass_over_the_texts_only_to_measure_them(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+    rows = [(n, prose(n, 20) + " é") for n in range(10)]
+    learnt = lm_scoring.train(documents(spark, rows).withColumn("text", counted("text")), 12)
+    # The passes count words, texts and contexts, and learn the mixer.
+    assert reads.value == 4 * len(rows)
+    assert learnt.unigrams.text_bytes == sum(len(text.encode()) for _, text in rows)
+
+
 def test_many_small_partitions_share_their_counting_tables(spark, monkeypatch):
     tasks, tables, cores = [], lm_scoring._tables, spark.sparkContext.defaultParallelism
 

@@ -12,6 +12,7 @@ four bits, so that two lookups serve a byte.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -31,7 +32,7 @@ BLOCK_BYTES = 1024
 
 _HISTORY = 8
 _BLANK, _END = b" \n"
-_SLICE_BYTES = 1 << 16
+_SLICE_BYTES, _RUN_CELLS = 1 << 16, 1 << 15
 _STEPS_PER_LOGIT = 12
 _MAP_STEPS_PER_LOGIT, _MAP_REACH = 2, 24
 _WEIGHTS, _RANGES = _HISTORY * PREDICTORS * 8, 2 * _MAP_REACH + 1
@@ -45,10 +46,12 @@ _VISIBLE = ~np.uint64(0) << (64 - 8 * _DISTANCES).astype(np.uint64)
 # For each byte, what its high nibble adds to the hash for the low one, and how far the cell of
 # either nibble lies before the last one of its row.
 _NIBBLES = np.uint64([divmod(byte, 16) for byte in range(256)])
-_AFTER_HIGH, _WAY_BACK = (_NIBBLES[:, 0] + 1) * _OTHER_ODD, 15 - _NIBBLES
+_AFTER_HIGH, _WAY_BACK = (_NIBBLES[:, 0] + 1) * _OTHER_ODD, np.uint32(15 - _NIBBLES)
+
+# NumPy would turn a plain number into such an array in every call.
+_ONE, _LOGIT_STEP = np.array(1, np.float32), np.array(1 / _STEPS_PER_LOGIT, np.float32)
 
 # Sums are taken as matrix products: over the predictors, a byte's bits, and the bytes of a gate.
-_LOGIT_STEP = np.float32(1 / _STEPS_PER_LOGIT)
 _BY_BIT = np.full(PREDICTORS, _LOGIT_STEP)
 _BY_BYTE = np.ones(8, np.float32)
 _BY_GATE = np.eye(_HISTORY, dtype=np.float32)
@@ -59,7 +62,7 @@ _LOWEST = -_HIGHEST
 
 # Floats this large lie one step of the map apart. Added to log-odds, this rounds them and leaves
 # the number of their range in the lowest byte.
-_ROUNDER = np.float32((2**23 + 256 + _MAP_REACH) / _MAP_STEPS_PER_LOGIT)
+_ROUNDER = np.array((2**23 + 256 + _MAP_REACH) / _MAP_STEPS_PER_LOGIT, np.float32)
 
 
 class Stream:
@@ -83,7 +86,17 @@ class Stream:
         """Add each nibble to its cell in the flat tables of all predictors."""
         size, one = len(self.data), counts.dtype.type(1)
         for begin in range(0, size, _SLICE_BYTES):
-            np.add.at(counts, self.cells(begin, min(begin + _SLICE_BYTES, size))[0], one)
+            cells, _ = self.cells(begin, min(begin + _SLICE_BYTES, size))
+            for run in _runs(cells):
+                np.add.at(counts, cells[run], one)
+
+    def look_up(self, table: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds in `table` by predictor, byte and bit, and each byte's place in its word."""
+        cells, gates = self.cells(begin, end)
+        for run in _runs(cells):
+            # Every cell is in range. Of the modes, this one spends least on making sure.
+            table.take(cells[run].astype(np.intp), out=cells[run], mode="wrap")
+        return cells.view(np.int8).reshape(PREDICTORS, -1), gates
 
     def cells(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The cells by predictor, byte and nibble, and each byte's place in its word, up to 7."""
@@ -93,21 +106,26 @@ class Stream:
         after = np.flatnonzero(window == _END)[:, None] + (_DISTANCES - _HISTORY)
         ends, distances = np.nonzero((after >= 0) & (after < size))
         np.bitwise_and.at(history, after[ends, distances], _VISIBLE[distances])
-        places = np.arange(len(window) - 1, dtype=np.int32)
-        breaks = places * ((window[:-1] == _BLANK) | (window[:-1] == _END))
-        in_word = np.minimum(places - np.maximum.accumulate(breaks), _HISTORY - 1)[_HISTORY - 1 :]
+        is_letter = ((window != _BLANK) & (window != _END)).view(np.uint8)
+        in_word = np.zeros(size, np.uint8)
+        for place in range(1, _HISTORY):
+            in_word += 1
+            in_word *= is_letter[place : place + size]
 
         coming = window[_HISTORY:].astype(np.intp)
-        after_high, way_back = _AFTER_HIGH.take(coming), _WAY_BACK.take(coming, axis=0)
-        forgotten = [*(64 - 8 * order for order in ORDERS), (56 - 8 * in_word).astype(np.uint64)]
-        cells = np.empty((PREDICTORS, size, 2), np.uint64)
+        after_high, way_back = _AFTER_HIGH.take(coming), _WAY_BACK.take(coming, axis=0).ravel()
+        forgotten = [*(64 - 8 * order for order in ORDERS), 56 - 8 * in_word]
+        cells, hashes = np.empty((PREDICTORS, 2 * size), "<u4"), np.empty(size, "<u8")
         for predictor, (pairs, shift) in enumerate(zip(cells, forgotten)):
-            np.multiply(history >> shift, _ODD, out=pairs[:, 0])
-            np.add(pairs[:, 0], after_high, out=pairs[:, 1])
-            pairs >>= 60 - self._slot_bits
+            np.right_shift(history, shift, out=hashes)
+            hashes *= _ODD
+            # Only the upper half of a hash is needed, so those of both nibbles fit into one.
+            np.add(hashes, after_high, out=pairs.view("<u8"))
+            pairs[::2] = hashes.view("<u4")[1::2]
+            pairs >>= 28 - self._slot_bits
             pairs |= predictor << self._slot_bits + 4 | 15
             pairs -= way_back
-        return cells.ravel().view(np.int64), in_word.astype(np.intp)
+        return cells.ravel(), in_word.astype(np.intp)
 
 
 def table_cells(slot_bits: int) -> int:
@@ -160,41 +178,102 @@ class Mixer:
         A block has at most `BLOCK_BYTES`. Its `inputs` go by predictor, byte and bit, as they are
         looked up, so that every step runs over long rows.
         """
-        inputs = inputs.reshape(PREDICTORS, -1)
-        by_byte = self.weights.swapaxes(0, 1).take(gates, axis=1, mode="wrap")
-        products = by_byte.reshape(PREDICTORS, -1)
-        products *= inputs
-        mixed = _BY_BIT @ products
-        np.maximum(mixed, _LOWEST[: len(mixed)], out=mixed)
-        np.minimum(mixed, _HIGHEST[: len(mixed)], out=mixed)
-        ranges = (mixed + _ROUNDER).view(np.int32).astype(np.uint8).astype(np.intp)
-        surprise = (-self.corrections).take(ranges, mode="wrap")
+        reader, bits = _Reader(self), np.empty(len(gates), np.float32)
+        reader.read(inputs.reshape(PREDICTORS, -1), gates, learn, bits)
+        return bits, Mixer(reader.exported(reader.numbers))
+
+
+class _Workspace:
+    """The arrays for a block of `size` bytes, which lie one after the other in `room`."""
+
+    # A row has a float for each bit of the block.
+    ROWS = 2 * PREDICTORS + 4
+
+    def __init__(self, room: np.ndarray, size: int):
+        rows = room[: self.ROWS * 8 * size].reshape(self.ROWS, -1)
+        by_byte = rows.reshape(self.ROWS, size, 8)
+        self.inputs, self.inputs_by_byte = rows[:PREDICTORS], by_byte[:PREDICTORS]
+        self.products, self.products_by_byte = rows[PREDICTORS:-4], by_byte[PREDICTORS:-4]
+        self.mixed, self.mixed_by_byte, self.surprise = rows[-4], by_byte[-4], rows[-3]
+        self.rounded, self.ranges = self.surprise.view(np.int32), rows[-2:].ravel().view(np.int64)
+        self.lowest, self.highest = _LOWEST[: 8 * size], _HIGHEST[: 8 * size]
+
+
+class _Reader:
+    """A mixer that learns in place, and works on one block after another in the same memory.
+
+    Blocks are so small that making arrays for each would take a good part of the time. The
+    `numbers` are kept as they are used: weights by predictor, gate and bit, corrections negated.
+    """
+
+    def __init__(self, start: Mixer):
+        self.numbers = np.append(start.weights.swapaxes(0, 1), -start.corrections)
+        self._step = np.empty_like(self.numbers)
+        self._weights, self._corrections = self._parts(self.numbers)
+        self._weight_step, self._map_step = self._parts(self._step)
+        self._rates = np.array(_WEIGHT_RATE, np.float32), np.array(_MAP_RATE)
+        self._limits = [np.full_like(self._step, sign * _LARGEST_STEP) for sign in (-1, 1)]
+        # Unlike NumPy's, Arrow's buffers begin at a cache line, so no vector load straddles two.
+        room = pa.allocate_buffer(_Workspace.ROWS * _HIGHEST.nbytes)
+        self._room = np.frombuffer(room, np.float32)
+        self._full = _Workspace(self._room, BLOCK_BYTES)
+
+    def read(self, inputs: np.ndarray, gates: np.ndarray, learn: bool, bits: np.ndarray) -> None:
+        """Put into `bits` what each byte of a block costs, then `learn` from the block or not."""
+        work = self._full if len(gates) == BLOCK_BYTES else _Workspace(self._room, len(gates))
+        products, mixed, surprise = work.products, work.mixed, work.surprise
+        work.inputs[...] = inputs
+        self._weights.take(gates, axis=1, out=work.products_by_byte, mode="clip")
+        products *= work.inputs
+        np.matmul(_BY_BIT, products, out=mixed)
+        np.maximum(mixed, work.lowest, out=mixed)
+        np.minimum(mixed, work.highest, out=mixed)
+        np.add(mixed, _ROUNDER, out=surprise)
+        work.ranges[...] = work.rounded.astype(np.uint8)
+        self._corrections.take(work.ranges, out=surprise, mode="wrap")
         surprise -= mixed
         np.exp(surprise, out=surprise)
-        surprise += 1
-        bits = np.log2(surprise, out=mixed).reshape(-1, 8) @ _BY_BYTE
-        if not learn:
-            return bits, self
-        errors = np.subtract(1, np.divide(1, surprise, out=surprise), out=surprise)
-        by_range = np.bincount(ranges, errors, _RANGES)
+        surprise += _ONE
+        np.log2(surprise, out=mixed)
+        np.matmul(work.mixed_by_byte, _BY_BYTE, out=bits)
+        if learn:
+            self._learn(work, gates)
+
+    def exported(self, numbers: np.ndarray) -> np.ndarray:
+        """A reader's `numbers`, or a sum of them, as a `Mixer` has them."""
+        weights, corrections = self._parts(numbers)
+        return np.append(weights.swapaxes(0, 1), -corrections)
+
+    def _learn(self, work: _Workspace, gates: np.ndarray) -> None:
+        (weight_rate, map_rate), (lowest, highest), step = self._rates, self._limits, self._step
+        errors = np.divide(_ONE, work.surprise, out=work.surprise)
+        np.subtract(_ONE, errors, out=errors)
+        by_range = np.bincount(work.ranges, errors, _RANGES)
+        self._map_step[...] = map_rate * (by_range[::-1] - by_range)
         errors *= _LOGIT_STEP
-        np.multiply(inputs, errors, out=products)
-        by_weight = (by_byte.mT @ _BY_GATE.take(gates, axis=0)).transpose(2, 0, 1).ravel()
-        steps = _WEIGHT_RATE * by_weight, _MAP_RATE * (by_range - by_range[::-1])
-        step = np.concatenate(steps, dtype=np.float32)
-        step = np.minimum(np.maximum(step, -_LARGEST_STEP), _LARGEST_STEP)
-        return bits, Mixer(self.numbers + step)
+        work.inputs *= errors
+        by_gate = _BY_GATE.take(gates, axis=0, out=work.mixed_by_byte, mode="clip")
+        np.matmul(by_gate.T, work.inputs_by_byte, out=self._weight_step)
+        self._weight_step *= weight_rate
+        self.numbers += np.minimum(np.maximum(step, lowest, out=step), highest, out=step)
+
+    @staticmethod
+    def _parts(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return numbers[:_WEIGHTS].reshape(PREDICTORS, _HISTORY, 8), numbers[_WEIGHTS:]
 
 
 def code_lengths(stream: Stream, table: np.ndarray, start: Mixer) -> tuple[np.ndarray, Mixer]:
-    """The bits of each byte under a `table` of `stretches`, and the mixer at the end.
+    """The bits of each byte under a `table` of `stretches`, and the mixer for the next text.
 
     Every text begins with the mixer `start`, so that its bits do not depend on its neighbours.
     """
-    bits, mixer = np.empty(len(stream.data), np.float32), start
-    for begin, own, mixer in _blocks(stream, table, start, keep_learning=False):
-        bits[begin : begin + len(own)] = own
-    return bits, mixer
+    bits, reader = np.empty(len(stream.data), np.float32), _Reader(start)
+    at_first = reader.numbers.copy()
+    for block, inputs, gates, goes_on in _blocks(stream, table):
+        reader.read(inputs, gates, goes_on, bits[block])
+        if not goes_on:
+            reader.numbers[...] = at_first
+    return bits, start
 
 
 def learn_from(
@@ -205,30 +284,31 @@ def learn_from(
     The mixer at the end mostly reflects the last blocks. So this also gives the sum of its
     `numbers` after each block, times the block's bytes, for a mean in which all texts count.
     """
-    bits, mixer = np.empty(len(stream.data), np.float32), start
+    bits, reader = np.empty(len(stream.data), np.float32), _Reader(start)
     total = np.zeros(len(start.numbers))
-    for begin, own, mixer in _blocks(stream, table, start, keep_learning=True):
-        bits[begin : begin + len(own)] = own
-        total += len(own) * mixer.numbers
-    return bits, mixer, total
+    for block, inputs, gates, _ in _blocks(stream, table):
+        reader.read(inputs, gates, True, bits[block])
+        total += len(gates) * reader.numbers
+    return bits, Mixer(reader.exported(reader.numbers)), reader.exported(total)
 
 
 def _blocks(
-    stream: Stream, table: np.ndarray, start: Mixer, keep_learning: bool
-) -> Iterator[tuple[int, np.ndarray, Mixer]]:
-    """Where each block begins, the bits of its bytes, and the mixer for the next block."""
+    stream: Stream, table: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, bool]]:
+    """Where each block lies, its inputs and gates, and whether its text goes on after it."""
     counts = -(-np.diff(stream.offsets) // BLOCK_BYTES)
     owners = ragged.owners_of(counts)
     begins = stream.offsets[owners] + BLOCK_BYTES * ragged.ranges(np.zeros_like(counts), counts)
     sizes = np.diff(begins, append=stream.offsets[-1])
-    goes_on = (begins + sizes < stream.offsets[owners + 1]) | keep_learning
-    mixer = start
+    goes_on = (begins + sizes < stream.offsets[owners + 1]).tolist()
     for part in slices(sizes, _SLICE_BYTES):
         first, bounds = int(begins[part.start]), ragged.offsets_of(sizes[part]).tolist()
-        cells, gates = stream.cells(first, first + bounds[-1])
-        # Every cell is in range. Of the modes, this one spends least on making sure.
-        inputs = table.take(cells, mode="wrap").view(np.int8).reshape(PREDICTORS, -1, 8)
-        for block, learn in zip(map(slice, bounds, bounds[1:]), goes_on[part]):
-            bits, learnt = mixer.read(inputs[:, block].astype(np.float32), gates[block], learn)
-            mixer = learnt if learn else start
-            yield first + block.start, bits, mixer
+        inputs, gates = stream.look_up(table, first, first + bounds[-1])
+        for (begin, end), more in zip(pairwise(bounds), goes_on[part]):
+            block = slice(first + begin, first + end)
+            yield block, inputs[:, 8 * begin : 8 * end], gates[begin:end], more
+
+
+def _runs(cells: np.ndarray) -> Iterator[slice]:
+    """Runs of `cells` that stay in the processor's cache when they are widened to indexes."""
+    return (slice(at, at + _RUN_CELLS) for at in range(0, len(cells), _RUN_CELLS))

@@ -94,9 +94,9 @@ def train(
     Without any text, each byte costs eight bits.
     """
     spark, texts = docs.sparkSession, docs.select(text(), text_fold())
-    (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    slot_bits = max(min(size.bit_length() - 1, most_slot_bits), _FEWEST_SLOT_BITS)
     unigrams = Unigrams.of(texts, frequent_words)
+    size = unigrams.text_bytes
+    slot_bits = max(min(size.bit_length() - 1, most_slot_bits), _FEWEST_SLOT_BITS)
     tasks = max(size // _COUNTING_BYTES + 1, spark.sparkContext.defaultParallelism)
     table, outside = _tables(texts.coalesce(tasks), slot_bits)
 

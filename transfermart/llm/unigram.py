@@ -40,6 +40,10 @@ _SLOT_BITS = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.uint64([256**size - 1 for size in range(9)])
 
+# A word's first eight bytes, its last eight if it has more, and its size. These hold the whole of a
+# word of up to this many bytes.
+_KEY, _KEY_BYTES = np.dtype([("first", np.uint64), ("last", np.uint64), ("size", np.int64)]), 16
+
 _RARE = "rare array<struct<word: binary, odds: float>>"
 
 # What the frequent words add to a text's figures, and the words that are left to be joined.
@@ -109,25 +113,33 @@ class Summary:
         return shares, _WEIGHTS / shares * self.byte_share / self.weight
 
     @cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of `frequent` in each slot, or -1, and the rows whose slot another has taken."""
-        own = _slots_of(self.frequent["word"].combine_chunks())
-        slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.BinaryArray]:
+        """The row of `frequent` in each slot, or -1, and the rows' keys.
+
+        Then follow the rows and words that cannot be found by these: long words, and those whose
+        slot another has taken.
+        """
+        words = self.frequent["word"].combine_chunks()
+        keys = _keys_of(words)
+        own, slots = _slots_of(keys), np.full(1 << _SLOT_BITS, -1, np.int32)
         commonest_last = np.argsort(self.frequent["count"].to_numpy())
         slots[own[commonest_last]] = commonest_last
-        return slots, np.flatnonzero(slots[own] != np.arange(len(own)))
+        others = np.flatnonzero((slots[own] != np.arange(len(own))) | (keys["size"] > _KEY_BYTES))
+        # An empty slot leads to the added key.
+        return slots, np.append(keys, np.zeros(1, _KEY)), others, words.take(others)
 
     def _counts_of(self, values: pa.BinaryArray) -> pa.ChunkedArray:
         """The count of each word that is frequent, else null.
 
-        A word is compared with the one in its slot and, if they differ, sought among the displaced.
+        A word's key is compared with the one in its slot. If they differ, or the key does not hold
+        the whole word, it is sought among the other words of the index.
         """
-        (slots, displaced), words = self._index, self.frequent["word"]
-        rows = slots.take(_slots_of(values))
-        differs = pc.not_equal(words.take(pa.array(rows, mask=rows < 0)), values)
-        clashes = np.flatnonzero(differs.fill_null(False).to_numpy())
-        places = pc.index_in(values.take(clashes), words.take(displaced)).fill_null(-1)
-        rows[clashes] = np.append(displaced, -1)[places.to_numpy()]
+        (slots, known, others, other_words), keys = self._index, _keys_of(values)
+        rows = slots.take(_slots_of(keys))
+        in_doubt = (known.take(rows) != keys) | (keys["size"] > _KEY_BYTES)
+        clashes = np.flatnonzero(in_doubt & (rows >= 0))
+        places = pc.index_in(values.take(clashes), other_words).fill_null(-1)
+        rows[clashes] = np.append(others, -1)[places.to_numpy()]
         return self.frequent["count"].take(pa.array(rows, mask=rows < 0))
 
     def _odds(self, words: Words, bits: np.ndarray) -> np.ndarray:
@@ -143,12 +155,13 @@ class Summary:
 class Unigrams:
     """The table of every ``word`` and its ``count``, kept in the shared folder, and a summary.
 
-    `outside` has, for each fold, the summary of all other folds.
+    `outside` has, for each fold, the summary of all other folds. `text_bytes` is the texts' size.
     """
 
     counts: DataFrame
     summary: Summary
     outside: list[Summary]
+    text_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Self:
@@ -163,7 +176,8 @@ class Unigrams:
         too_few = int(uses[np.cumsum(words) > frequent_words].max(initial=0))
         chosen = (F.col("count") > too_few) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
         frequent = counts.where(chosen).toArrow().combine_chunks()
-        sizes = dict(texts.groupBy("fold").count().collect())
+        folds = texts.groupBy("fold").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+        sizes = {fold: n_texts for fold, n_texts, _ in folds}
         whole = sum(sizes.values()), int(uses @ words), int(words.sum())
         totals = (F.array(F.zeroifnull(F.sum(x)), F.count_if(F.col(x) > 0)) for x in _OUTSIDE)
         of_folds = enumerate(counts.agg(*totals).first())
@@ -172,7 +186,7 @@ class Unigrams:
             Summary(*figures, pa.table({"word": frequent["word"], "count": frequent[name]}))
             for name, figures in zip(names, [whole, *parts])
         )
-        return cls(counts, summary, outside)
+        return cls(counts, summary, outside, sum(n_bytes for *_, n_bytes in folds))
 
     def gains(self, rows: DataFrame) -> np.ndarray:
         """The nats that each weight would save on pinned `rows` of ``fold`` and `PARTIAL_GAINS`.
@@ -237,13 +251,20 @@ class Unigrams:
         )
 
 
-def _slots_of(words: pa.BinaryArray) -> np.ndarray:
-    """Each word's slot: a hash of its first and its last eight bytes."""
+def _keys_of(words: pa.BinaryArray) -> np.ndarray:
+    """Each word's `_KEY`."""
     data, offsets = ragged.from_binary(words)
-    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    starts, inside = offsets[:-1], _FIRST_BYTES.take(np.diff(offsets), mode="clip")
-    first, last = (eights[at] & inside for at in (starts, np.maximum(offsets[1:] - 8, starts)))
-    return ((first * _ODD + last) * _ODD >> 64 - _SLOT_BITS).view(np.int64)
+    eights = np.ndarray(len(data) + 1, "V8", np.pad(data, (0, 8)), strides=(1,))
+    keys, sizes = np.zeros(len(words), _KEY), np.diff(offsets)
+    keys["first"] = eights[offsets[:-1]].view("<u8") & _FIRST_BYTES.take(sizes, mode="clip")
+    keys["size"], longer = sizes, np.flatnonzero(sizes > 8)
+    keys["last"][longer] = eights[offsets[1:].take(longer) - 8].view("<u8")
+    return keys
+
+
+def _slots_of(keys: np.ndarray) -> np.ndarray:
+    """Each word's slot: a hash of the bytes in its key."""
+    return ((keys["first"] * _ODD + keys["last"]) * _ODD >> 64 - _SLOT_BITS).view(np.int64)
 
 
 def _gain(odds: Column) -> Column:
